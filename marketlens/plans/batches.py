@@ -91,8 +91,7 @@ class Fetch:
         self.marketplace = marketplace
         self.checked = scratch.keep(marketplace.check(landed))
         self.rejects = marketplace.rejects(self.checked, self.checked, batches)
-        failed = self.rejects.select(*batches.columns).distinct()
-        self.sound = scratch.keep(batches.join(failed, batches.columns, "left_anti"))
+        self.sound = scratch.keep(batches.subtract(self.rejects.select(*batches.columns).distinct()))
 
     def only_sound(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Those of the rows that belong to a sound batch."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.warehouse import Mark, Table, Warehouse
 
 
@@ -16,14 +17,12 @@ def merge_into(stream: DataFrame, table: Table, merge: Callable[[DataFrame, Data
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Counting also runs a replayed batch, whose state Spark must commit even though the table skips it.
-            if batch.count() or table.version().number == 0:
-                table.vacuum()
-                table.rewrite(batch, lambda stored: merge(stored, batch), Mark("stream", batch_id))
-        finally:
-            batch.unpersist()
+        with Scratch(table.spark) as scratch:
+            # This also runs a replayed batch, whose state Spark must commit even though the table skips it.
+            rows = scratch.keep(batch)
+            # Clearing up before the write leaves readers of the current version one batch to finish.
+            table.vacuum()
+            table.rewrite(rows, lambda stored: merge(stored, rows), Mark("stream", batch_id))
 
     checkpoint = f"{table.folder.path}/_checkpoint"
     return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
