@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.html import row_cells, table_rows
+from marketlens.functions.html import nth_table, table_cells
 from marketlens.functions.numbers import parse_count, parse_won
 from marketlens.functions.times import parse_timestamp
 from marketlens.schemas import data_columns
@@ -65,9 +65,9 @@ LAYOUTS = {
 }
 
 
-def data_rows(html: Column) -> Column:
-    """The markup of each data row; null for a page without the data table, such as a login page."""
-    return table_rows(html, table_index=1)
+def data_table(html: Column) -> Column:
+    """The markup of the data table; null for a page without one, such as a login page."""
+    return nth_table(html, 1)
 
 
 def page_rows(pages: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def page_rows(pages: DataFrame) -> DataFrame:
     """
     page = ["user_id", "entity", "page_id"]
     return (
-        pages.select(*page, data_rows(F.col("html")).alias("rows"))
-        .select(*page, F.col("rows").isNotNull().alias("has_table"), "rows")
-        .select(*page, "has_table", F.posexplode_outer(F.transform("rows", row_cells)).alias("index", "cells"))
+        pages.select(*page, data_table(F.col("html")).alias("table"))
+        .withColumn("has_table", F.col("table").isNotNull())
+        .select(*page, "has_table", F.posexplode_outer(table_cells(F.col("table"))).alias("index", "cells"))
         .select(*page, "has_table", (F.col("index") + 1).alias("row_no"), "cells")
     )
 

@@ -11,7 +11,7 @@ from marketlens.functions.documents import parse_object
 from marketlens.functions.numbers import parse_integer, parse_percentage, truncate_amount, zero_to_null
 from marketlens.functions.text import blank_to_null, strip_label_prefix
 from marketlens.functions.times import iso_date
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.versions import latest
 from marketlens.schemas import data_columns
 from marketlens.settings import MALL
@@ -178,7 +178,7 @@ def products(checked: DataFrame) -> DataFrame:
         *MALL, "product.product_no", "response_id", F.get("product.category", 0)["category_no"].alias("category_no")
     )
     primary = latest(details, product, ["response_id"]).drop("response_id")
-    return salted_join(listed_products(checked), primary, product, "left", spread_by=POSITION)
+    return skew_join(listed_products(checked), primary, product, "left", spread_by=POSITION)
 
 
 def size_and_colour(options: Column) -> tuple[Column, Column]:

@@ -12,22 +12,24 @@ from marketlens.functions.text import blank_to_null
 # The entities besides the no-break space. The ampersand comes last, so that each is decoded only once.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
-_TAG_OTHER_THAN_CELL = r"<(?!/?td[\s>])[^>]*>"
+_TAG_INSIDE_OR_AROUND_CELLS = r"<(?!/?t[dr][\s>])[^>]*>"
 
 
-def _contents(markup: Column, tag: str) -> Column:
-    return F.regexp_extract_all(markup, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?>(.*?)</{tag}>"))
+def nth_table(html: Column, index: int) -> Column:
+    """The markup of one of the page's tables, counted from 0; null if the page has no such table."""
+    pieces = F.split(html, "</table>", index + 2)
+    return F.when(F.size(pieces) > index + 1, F.substring_index(F.get(pieces, index), "<table", -1))
 
 
-def table_rows(html: Column, table_index: int) -> Column:
-    """The markup of each row of one table, counted from 0; null if the page has no such table."""
-    return _contents(F.get(_contents(html, "table"), table_index), "tr")
+def table_cells(table: Column) -> Column:
+    """An array of rows, each an array of cell texts as a reader sees them: no tags, single spaces, null if empty.
 
-
-def row_cells(row: Column) -> Column:
-    """A row's cell texts as a reader sees them: no tags, single spaces, trimmed, and null when empty."""
-    bare = F.replace(F.regexp_replace(row, _TAG_OTHER_THAN_CELL, ""), F.lit("&nbsp;"), F.lit(" "))
-    return F.transform(_contents(F.regexp_replace(bare, r"[\s\xA0]+", " "), "td"), _cell_text)
+    Tags and white space are dealt with for the whole table at once, which is twice as fast as cell by cell.
+    """
+    bare = F.replace(F.regexp_replace(table, _TAG_INSIDE_OR_AROUND_CELLS, ""), F.lit("&nbsp;"), F.lit(" "))
+    after_row_starts = F.split(F.regexp_replace(bare, r"[\s\xA0]+", " "), "<tr")
+    rows = F.filter(after_row_starts, lambda _, index: index > 0)
+    return F.transform(rows, lambda row: F.transform(F.regexp_extract_all(row, F.lit("<td[^>]*>([^<]*)")), _cell_text))
 
 
 def _cell_text(cell: Column) -> Column:

@@ -54,9 +54,10 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_seconds(column: str) -> Column:
-    """Whole seconds of wall-clock time since 1970."""
-    return F.timestamp_diff("SECOND", wall_clock(date(1970, 1, 1)), column)
+def epoch_micros(column: str) -> Column:
+    """Microseconds of wall-clock time since 1970. Every day has 24 hours, whatever the session's zone thinks."""
+    seconds = (F.col(column) - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def months_before(moment: Moment, months: int) -> Moment:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import character_grams, fold, has_text
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.reports.malls import CATEGORY, current
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
@@ -22,7 +22,7 @@ _SHARPNESS = 6
 def named_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product rows that have a name, with it folded as `name` and with the category that they are filed under."""
     filed = current(categories, "category_no", "mid_category").withColumnRenamed("mid_category", "filed_category")
-    joined = salted_join(products.where(has_text("product_name")), filed, CATEGORY, "left", spread_by=["row_id"])
+    joined = skew_join(products.where(has_text("product_name")), filed, CATEGORY, "left", spread_by=["row_id"])
     return joined.select("row_id", "user_id", "product_name", "filed_category", "created_date", fold(F.col("product_name")).alias("name"))
 
 
@@ -55,9 +55,9 @@ def train(filed: DataFrame) -> DataFrame:
 
 def suggest(model: DataFrame, named: DataFrame) -> DataFrame:
     """Add the category for which a name's clues vote as `suggested_category`; null only if the model is empty."""
-    votes = salted_join(_with_clues(named.select("name").distinct()), model, ["clue"])
+    votes = skew_join(_with_clues(named.select("name").distinct()), model, ["clue"])
     winners = _strongest(votes, "name").select("name", F.col("category").alias("suggested_category"))
-    return salted_join(named, winners, ["name"], "left", spread_by=["row_id"], salts=2)
+    return skew_join(named, winners, ["name"], "left", spread_by=["row_id"])
 
 
 def category_suggestion(spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 1, 1)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import null_to_zero, parse_stock, sum_or_zero
 from marketlens.functions.text import has_text
 from marketlens.functions.times import wall_clock
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.versions import latest
 from marketlens.reports.listings import LISTING, current_listings, paid_between
 from marketlens.reports.products import PRODUCT
@@ -150,7 +150,7 @@ def reorder_plan(
     # Orders arrive at random, so demand is taken to vary at least as much as a Poisson count.
     variance = F.greatest((F.col("mean_square") - F.col("mean") ** 2) / F.col("listings"), rate)
     safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(variance * lead_days))
-    levels = salted_join(listings, shared, PRODUCT, "left").select(
+    levels = skew_join(listings, shared, PRODUCT, "left").select(
         *LISTING,
         "product_name",
         parse_stock(F.col("stock")).alias("stock_units"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.sources.scratch import materialize
 
 
@@ -35,12 +35,12 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _hand_down_higher_neighbours(edges: DataFrame) -> DataFrame:
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return salted_join(edges, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return skew_join(edges, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _merge_lower_neighbours(edges: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return salted_join(edges, _lowest_neighbours(edges), ["node"]).select(moved.alias("node"), F.col("lowest").alias("root"))
+    return skew_join(edges, _lowest_neighbours(edges), ["node"]).select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def ancestors(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def ancestors(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     paths, reach = materialize(parents.select(*scope, "node", "ancestor", F.lit(1).alias("distance"))), 1
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
         heads = longest.select(*scope, "node", F.col("ancestor").alias("via"))
-        longer = salted_join(heads, paths.withColumnRenamed("node", "via"), [*scope, "via"]).select(
+        longer = skew_join(heads, paths.withColumnRenamed("node", "via"), [*scope, "via"]).select(
             *scope, "node", "ancestor", (F.col("distance") + reach).alias("distance")
         )
         nearest = paths.unionByName(longer).groupBy(*scope, "node", "ancestor").agg(F.min("distance").alias("distance"))

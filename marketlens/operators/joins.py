@@ -1,14 +1,19 @@
 """Joins whose key may be hot, such as the largest seller or their best-selling product."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import null_to_zero
+from marketlens.operators.sizes import is_small, shuffle_partitions
 from marketlens.operators.unions import union_labelled
 
-SALTS = 4
+SALTS = 16
+
+_PROBED_SHARE = 0.01
+_MAX_HOT_KEYS = 1000
 
 
 def salted_join(
@@ -20,29 +25,56 @@ def salted_join(
     spread_by: Sequence[str] | None = None,
     salts: int | Column = SALTS,
 ) -> DataFrame:
-    """Join `rows` to `other` (inner, left, left_semi or left_anti) with each key split over `salts` partitions.
+    """Join (inner, left, left_semi or left_anti) with each key's rows split over `salts` partitions.
 
-    The salt is a hash of the `spread_by` columns of `rows`, all of them by default, so a retried task sends every row
-    to the same place. `other` is repeated once per salt. A few salts are enough for a lookup: they also give both
-    sides a shuffle of their own that nothing downstream relies on, which is what adaptive execution needs before it
-    will cut an oversized partition into as many pieces as it takes. For a many-to-many join, put the key's size among
-    the keys and pass `salts_for` it.
+    `other` is repeated once per salt, so it should be much smaller than `rows`, like one row per seller; otherwise
+    use `skew_join`. The salt is a hash of the `spread_by` columns, all by default, so a retried task sends every row
+    to the same place. Salting also gives both sides a shuffle of their own that nothing downstream relies on, which
+    lets adaptive execution cut a partition that is still too large into more pieces.
     """
-    salts = F.lit(salts)
+    if is_small(rows) or is_small(other):
+        return rows.join(other, list(keys), how)
+    salts = F.lit(salts).cast("int")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts.cast("int") - 1)))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def salts_for(size: Column) -> Column:
-    """Salts for a many-to-many join in which a key has `size` rows on the left: one per 256 rows, up to 4096."""
+    """Salts for a many-to-many join that has each key's `size` among its keys: one per 256 rows, up to 4096."""
     return F.least(F.ceil(size / 256), F.lit(4096))
 
 
+def skew_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Join two large sides, salting only the keys that would fill more than a partition by themselves.
+
+    Hot keys are found in a random hundredth of the key columns of `rows`, which should therefore be cheap to scan.
+    That probe decides only how the work is spread; every row is joined.
+    """
+    if is_small(rows) or is_small(other):
+        return rows.join(other, list(keys), how)
+    key = F.xxhash64(*keys)
+    probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).rollup("key").count()
+    counts = dict(probe.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
+    hot = [value for value, count in counts.items() if count > fair_share]
+    if not hot:
+        return rows.join(other, list(keys), how)
+    salts = F.when(key.isin(hot), 4 * math.ceil(max(counts.values()) / fair_share)).otherwise(1)
+    return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
+
+
 def with_exists_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean, never null, that says whether `other` has a row with the same keys."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return salted_join(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+    return skew_join(rows, present, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def row_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -53,5 +85,5 @@ def row_counts(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFram
 
 def with_row_counts(rows: DataFrame, tables: Mapping[str, DataFrame], keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Add `row_counts` to the rows, with 0 for a key that a table lacks."""
-    counted = salted_join(rows, row_counts(tables, keys), keys, "left")
+    counted = skew_join(rows, row_counts(tables, keys), keys, "left")
     return counted.select(*rows.columns, *(null_to_zero(name).alias(name) for name in tables))

@@ -1,13 +1,20 @@
 """Ranks, running totals and ids that never sort a whole group in one task."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import null_to_zero
+from marketlens.operators.sizes import shuffle_partitions
 from marketlens.operators.unions import union_all
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import Scratch
+
+# Fewer rows than this are not worth a task of their own.
+_MIN_PART_ROWS = 10_000
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:
@@ -20,7 +27,49 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column) -> DataFrame:
+def rank_all(rows: DataFrame, key: Column, rank: str) -> DataFrame:
+    """Add `rank`, 1 plus the number of rows with a lower `key` (a non-null integer), and sort the rows by it.
+
+    Quantiles of the key cut the rows into parts of equal size, and a count per part says where its ranks start, so
+    the rows are shuffled only once. Rows equal to a cut all tie; a key so frequent that it is several cuts is shared
+    out among their parts.
+    """
+    keyed, parts = rows.withColumn("_key", key), shuffle_partitions(rows)
+    quantiles = F.percentile_approx("_key", [(part + 1) / parts for part in range(parts)], 10 * parts)
+    count, cuts = keyed.agg(F.count("*"), quantiles).first()
+    step = math.ceil(parts * _MIN_PART_ROWS / max(count, 1))
+    cuts = (cuts or [])[step - 1 : -1 : step]
+
+    # Group 2n holds the keys between the cuts n - 1 and n, and group 2n + 1 those equal to cut n.
+    tied = F.col("_key").eqNullSafe(_element(cuts, "_below"))
+    grouped = _with_cuts_below(keyed, cuts).withColumn("_group", 2 * F.col("_below") + tied.cast("int"))
+    sizes = dict(grouped.groupBy("_group").count().collect()) if cuts else {}
+    starts = list(accumulate((sizes.get(group, 0) for group in range(2 * len(cuts))), initial=0))
+
+    copies = Counter(cuts)
+    share = F.pmod(F.xxhash64(*rows.columns), _element([copies[cut] for cut in cuts], "_below"))
+    placed = grouped.withColumn("_part", (F.col("_below") + F.when(tied, share).otherwise(0)).cast("int"))
+    in_part = F.rank().over(Window.partitionBy("_part").orderBy("_key"))
+    ranks = _element(starts, "_group") + F.when(tied, 1).otherwise(in_part)
+    return placed.repartitionById(len(cuts) + 1, "_part").select(ranks.alias(rank), *rows.columns)
+
+
+def _element(values: list[int], index: Column | str) -> Column:
+    return F.get(F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)"), index)
+
+
+def _with_cuts_below(keyed: DataFrame, cuts: list[int]) -> DataFrame:
+    """Add `_below`, the number of the sorted cuts that are less than `_key`, by binary search."""
+    below, keyed = F.col("_below"), keyed.withColumn("_below", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        passed = _element(cuts, below + (step - 1)) < F.col("_key")
+        keyed = keyed.withColumn("_below", below + F.when(passed, step).otherwise(0))
+    return keyed
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column, scratch: Scratch | None = None
+) -> DataFrame:
     """Add `before`, the sum of `value` over the group's earlier rows, and `total`, its sum over the whole group.
 
     Keys must not be null and `order` must leave no ties; without keys all rows are one group. The rows are cut into
@@ -28,7 +77,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     of the ranges before it. The cut is written down first because Spark would choose other bounds the next time.
     """
     piece = [*keys, "_range"]
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = (scratch or Scratch(rows.sparkSession)).keep(ranged)
     group = Window.partitionBy(*keys)
     starts = (
         ranged.groupBy(*piece)

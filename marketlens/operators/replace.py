@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 
 
 def without_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match no row of `keys` on its columns."""
     spread_by = ["row_id"] if "row_id" in stored.columns else None
-    return salted_join(stored, keys, keys.columns, "left_anti", spread_by=spread_by).select(*stored.columns)
+    return skew_join(stored, keys, keys.columns, "left_anti", spread_by=spread_by).select(*stored.columns)
 
 
 def replace_rows(stored: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:

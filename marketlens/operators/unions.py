@@ -1,11 +1,14 @@
-"""Stacking DataFrames."""
+"""Stacking DataFrames and cutting them apart."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.times import wall_clock
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
@@ -15,3 +18,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """`union_all` with a first column that names the part each row came from."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+
+
+def split_at(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[DataFrame]:
+    """The rows before each of the rising cuts in turn, and then the rest, by a time that is never null."""
+    spans = []
+    for cut in cuts:
+        spans.append(rows.where(F.col(column) < wall_clock(cut)))
+        rows = rows.where(F.col(column) >= wall_clock(cut))
+    return [*spans, rows]

@@ -6,7 +6,8 @@ snapshot would silently delete the rows it lacks. All sellers go through one pla
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ class Marketplace:
         """Each seller with an account here, once."""
         return accounts.where(F.col("platform") == self.name).select("user_id").distinct()
 
+    def sound(self, checked: DataFrame, batches: DataFrame) -> DataFrame:
+        """Those of the batches that have every required entity and no fault."""
+        passes = reduce(and_, (F.bool_or(F.col("entity") == entity) for entity in self.required), F.count("reason") == 0)
+        passed = checked.groupBy(*batches.columns).agg(passes.alias("passes")).where("passes")
+        return batches.join(passed, batches.columns, "left_semi")
+
     def rejects(self, landed: DataFrame, checked: DataFrame, batches: DataFrame) -> DataFrame:
         """Every fault of the given batches, with the raw cells or JSON that show it, and every entity they lack."""
         keys = batches.columns
@@ -83,15 +90,17 @@ MARKETPLACES = (ABLY, CAFE24)
 class Fetch:
     """A fetch that has been parsed once and validated. It is usable for as long as `scratch` lives.
 
-    `batches` lists the batches to judge, each once: by user_id, or by user_id and mall_id. `rejects` holds their
-    faults and `sound` the batches without any.
+    `batches` lists the batches to judge, each once: by user_id, or by user_id and mall_id. `sound` holds those
+    without a fault.
     """
 
     def __init__(self, marketplace: Marketplace, landed: DataFrame, batches: DataFrame, scratch: Scratch):
-        self.marketplace = marketplace
+        self.marketplace, self.batches = marketplace, batches
         self.checked = scratch.keep(marketplace.check(landed))
-        self.rejects = marketplace.rejects(self.checked, self.checked, batches)
-        self.sound = scratch.keep(batches.subtract(self.rejects.select(*batches.columns).distinct()))
+        self.sound = scratch.keep(marketplace.sound(self.checked, batches))
+
+    def rejects(self) -> DataFrame:
+        return self.marketplace.rejects(self.checked, self.checked, self.batches)
 
     def only_sound(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Those of the rows that belong to a sound batch."""

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
 from marketlens.functions.numbers import sum_or_zero
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.plans.batches import MARKETPLACES, Fetch, Marketplace
 from marketlens.plans.refresh import todays_fetch
 from marketlens.reports.quality import account_row_counts, missing_products_issue, quality_findings
-from marketlens.reports.sellers import roster
+from marketlens.reports.sellers import ACCOUNT, roster
 from marketlens.schemas import ABLY_TABLES, STORED_TABLES
 from marketlens.settings import DEFAULT_AS_OF
 from marketlens.sources.scratch import Scratch
@@ -108,7 +108,7 @@ class DailyRun:
             stored = [self.warehouse.stored(name).read() for name in marketplace.tables]
             outcomes = seller_outcomes(marketplace.account_holders(self.accounts), fetch, stored)
             # The outcomes count rows that the load deletes, so they are written before it and only once per run.
-            records = {f"{marketplace.name}_rejects": fetch.rejects, f"{marketplace.name}_outcomes": outcomes}
+            records = {f"{marketplace.name}_rejects": fetch.rejects(), f"{marketplace.name}_outcomes": outcomes}
             run_together(self.spark, [partial(self.warehouse.publish, *record, mark=self.mark) for record in records.items()])
             fetch.load(self.warehouse, tables, self.mark)
 
@@ -128,8 +128,9 @@ class DailyRun:
 
     def _check(self, outcomes: Mapping[str, DataFrame]) -> DataFrame:
         tables = {name: self.warehouse.stored(name).read() for name in STORED_TABLES}
-        accounts = account_row_counts(roster(self.accounts, read_table(self.spark, self.source, "sellers")), tables)
-        results = salted_join(accounts, union_labelled(outcomes, "platform"), ["user_id", "platform"]).select(
+        accounts = roster(self.accounts, self.warehouse.stored("sellers").read())
+        accounts = skew_join(accounts, union_labelled(outcomes, "platform"), ACCOUNT)
+        results = account_row_counts(accounts, tables).select(
             "account_id",
             "user_id",
             "platform",

@@ -10,13 +10,13 @@ from pyspark.sql.types import StructType
 
 from marketlens.concurrency import run_together
 from marketlens.functions.times import PERIODS
+from marketlens.operators.sizes import input_bytes
 from marketlens.operators.unions import union_all
 from marketlens.reports import dashboard
 from marketlens.reports.figures import FIGURES, in_periods, line_figures, platform_entries, totals, trailing
 from marketlens.settings import DEFAULT_AS_OF
-from marketlens.sources.folders import Folder
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.tables import read_table, table_path
+from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Table, Warehouse
 
 EXPORTED_PERIODS = ("week", "month", "year")
@@ -26,11 +26,6 @@ _SELLER_DOCUMENT = """
     platforms array<struct<platform string, sales bigint, order_count bigint, return_count bigint>>"""
 
 
-def newest_first(details: DataFrame, *by: str) -> DataFrame:
-    """Sort ranked lines for writing. Ties are ordered by a hash, so that one busy moment can span several files."""
-    return details.orderBy(*by, "recency_rank", F.xxhash64(*dashboard.DETAIL_COLUMNS))
-
-
 def publish_dashboard(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
     """Write every panel for the periods as a `dashboard_*` result, and return the key figures.
 
@@ -45,7 +40,7 @@ def publish_dashboard(warehouse: Warehouse, lines: DataFrame, periods: Sequence[
     def publish_details() -> None:
         # A shorter period is the head of the year's list, so one ranking serves them all.
         details = in_periods(dashboard.ranked_details(trailing(lines, max(periods, key=PERIODS.index), as_of)), periods, as_of)
-        warehouse.publish("dashboard_order_details", newest_first(details, *by), by)
+        warehouse.publish("dashboard_order_details", details.sortWithinPartitions(*by, "recency_rank"), by)
 
     def publish_totals() -> DataFrame:
         with Scratch(spark) as scratch:
@@ -81,7 +76,7 @@ def order_details(
 ) -> DataFrame:
     """Write every order line of the trailing period, newest first, and return the list."""
     details = dashboard.ranked_details(dashboard.read_period(spark, source, period, as_of))
-    return Warehouse(spark, output).publish("order_details", newest_first(details))
+    return Warehouse(spark, output).publish("order_details", details)
 
 
 def platform_order_tabs(
@@ -129,5 +124,5 @@ def order_line_numbers_export(spark: SparkSession, source: str, output: str | No
     """Export each seller's distinct Ably order-line numbers as JSON, and read them back."""
     export = order_line_numbers(Warehouse(spark, output))
     numbers = read_table(spark, source, "ably_sales").select(*export.schema.names).distinct()
-    export.overwrite(numbers, expected_bytes=Folder(spark, table_path(source, "ably_sales")).size())
+    export.overwrite(numbers, expected_bytes=input_bytes(numbers))
     return export.read()

@@ -43,7 +43,7 @@ def refresh_sellers(
         landed = read_landing(spark, source, marketplace.landing)
         wanted = salted_join(landed, batches, keys, "left_semi", spread_by=marketplace.position[:1])
         fetch = Fetch(marketplace, wanted, batches, scratch)
-        run_together(spark, [partial(fetch.load, warehouse, tables), partial(warehouse.publish, f"{job}_rejects", fetch.rejects)])
+        run_together(spark, [partial(fetch.load, warehouse, tables), partial(warehouse.publish, f"{job}_rejects", fetch.rejects())])
         loaded = fetch.sound.select("user_id", F.lit("loaded").alias("outcome"))
         refusal = F.when(F.col("account_id").isNull(), "no_account").otherwise("failed")
         outcomes = asking.join(loaded, "user_id", "left").withColumn("outcome", F.coalesce("outcome", refusal))

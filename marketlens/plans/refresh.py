@@ -35,7 +35,7 @@ def refresh(spark: SparkSession, source: str, output: str | None, marketplace: M
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
         fetch = todays_fetch(spark, source, marketplace, scratch)
-        write_rejects = partial(warehouse.publish, f"{marketplace.name}_rejects", fetch.rejects)
+        write_rejects = partial(warehouse.publish, f"{marketplace.name}_rejects", fetch.rejects())
         run_together(spark, [write_rejects, partial(fetch.load, warehouse)])
     return warehouse
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.functions.text import blank_to_null, has_text
-from marketlens.functions.times import month_label, month_of, wall_clock
+from marketlens.functions.times import month_label, month_of
+from marketlens.operators.unions import split_at
 from marketlens.reports.figures import FIGURES, dated, figure_sums, is_return, line_figures, totals
 from marketlens.settings import ALL, PLATFORMS, SMART_STORE
 from marketlens.sources.tables import read_table
@@ -41,9 +41,8 @@ def monthly_sales_incremental(
 ) -> DataFrame:
     """Build the monthly summary per seller and platform from the ledger, one span of arrival times after another."""
     warehouse, ledger = Warehouse(spark, output), read_table(spark, source, "order_ledger")
-    for batch, (start, end) in enumerate(pairwise([None, *cuts, None])):
-        lines = ledger.where(F.col("loaded_at") >= wall_clock(start)) if start else ledger
-        add_to_monthly_summary(warehouse, lines.where(F.col("loaded_at") < wall_clock(end)) if end else lines, batch)
+    for batch, lines in enumerate(split_at(ledger, "loaded_at", cuts)):
+        add_to_monthly_summary(warehouse, lines, batch)
     return warehouse.read("monthly_summary")
 
 

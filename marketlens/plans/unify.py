@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.replace import replace_rows
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import latest
@@ -42,7 +42,7 @@ def ably_lines(sales: DataFrame) -> DataFrame:
 def cafe24_lines(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Cafe24 orders with the name and cost of their first item. `catalogue` must hold each product once."""
     status = F.when(F.col("canceled") == "T", "canceled").when(F.col("paid") == "T", "paid").otherwise("unpaid")
-    return salted_join(orders, catalogue, _PRODUCT, "left", spread_by=["order_id", "order_date"]).select(
+    return skew_join(orders, catalogue, _PRODUCT, "left", spread_by=["order_id", "order_date"]).select(
         "user_id",
         F.lit(HOMEPAGE).alias("platform"),
         F.col("order_id").alias("order_no"),

@@ -6,122 +6,151 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import has_text
-from marketlens.operators.joins import salted_join, salts_for
+from marketlens.operators.joins import salted_join, salts_for, skew_join
 from marketlens.operators.unions import union_all
+from marketlens.reports.products import PRODUCT
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import read_table
 
 _BASKET = ("user_id", "order_no")
-_PRODUCT = ("user_id", "product_name")
+_PAIR = ("user_id", "product_a", "product_b")
+_SET = ("user_id", "seller_baskets", "product_names")
+
+# An order with more lines than this is a bulk order. Its products are never gathered or paired off wholesale.
+BULK_LINES = 32
 
 
 class Baskets:
-    """Finds sets of products in at least `min_count` (two or more) of a seller's baskets, and in `min_share` of them."""
+    """Finds sets of products in at least `min_count` of a seller's baskets and in at least `min_share` of them."""
 
     def __init__(self, lines: DataFrame, min_count: int, min_share: Fraction = Fraction(0)):
         if min_count < 2:
             raise ValueError("products go together only if they share at least two baskets")
         self.min_count, self.min_share = min_count, min_share
-        items = lines.where(has_text("order_no") & has_text("product_name")).select(*_BASKET, "product_name").distinct()
-        sizes = items.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-        self.items = materialize(salted_join(items, sizes, _BASKET, salts=2))
-        sellers = self.items.groupBy("user_id").agg(F.count_distinct("order_no").alias("seller_baskets"))
-        products = self.items.groupBy(*_PRODUCT).agg(
-            F.count("*").alias("basket_count"), F.max(F.struct("size", "order_no")).alias("largest")
-        )
-        self.products = salted_join(products, sellers, ["user_id"], spread_by=["product_name"]).where(self._frequent())
+        lines = lines.where(has_text("order_no") & has_text("product_name")).select(*_BASKET, "product_name")
+        sizes = lines.groupBy(*_BASKET).agg(F.count("*").alias("size"))
+        bulk_orders = materialize(sizes.where(F.col("size") > BULK_LINES))
+
+        # A bulk basket is kept as one row per product. Other baskets are short arrays, and equal ones share a row.
+        self.bulk = None
+        if not bulk_orders.isEmpty():
+            self.bulk = materialize(salted_join(lines, bulk_orders, _BASKET).distinct())
+            lines = salted_join(lines, bulk_orders, _BASKET, "left_anti")
+        self.ordinary = materialize(_add_up(_gather(lines, *_BASKET), "user_id", "products"))
 
     def _frequent(self) -> Column:
         count, share = F.col("basket_count"), self.min_share
         return (count >= self.min_count) & (count * share.denominator >= F.col("seller_baskets") * share.numerator)
 
-    def pairs(self) -> DataFrame:
-        """Frequent pairs with their `basket_count`, each product's own count and the seller's number of baskets.
+    def _counts(self) -> tuple[DataFrame, DataFrame]:
+        """The number of baskets of each product and of each seller."""
+        items = [self.ordinary.withColumn("product_name", F.explode("products"))]
+        baskets = [self.ordinary]
+        if self.bulk is not None:
+            items.append(self.bulk.withColumn("basket_count", F.lit(1)))
+            baskets.append(items[-1].select(*_BASKET, "basket_count").distinct())
+        return _add_up(union_all(items), *PRODUCT), _add_up(union_all(baskets), "user_id")
 
-        A basket is never expanded into all its pairs. A pair has to share two baskets, and the smaller of those is
-        not the largest basket of either product. So every product is left out of its largest basket, which empties a
-        bulk order of everything that does not recur in a still larger one. The one basket that a pair can lose this
-        way is looked up afterwards, so the counts are exact.
-        """
-        place = [*_BASKET, "size", "seller_baskets"]
-        mixed = self.items.where(F.col("size") > 1)
-        recurring = salted_join(mixed, self.products, _PRODUCT).where(F.col("order_no") != F.col("largest.order_no"))
-        recurring = materialize(recurring.select(*place, F.struct("largest", "product_name", "basket_count").alias("a")))
-        met = salted_join(recurring, recurring.withColumnRenamed("a", "b"), place, salts=salts_for(F.col("size")))
-        counted = met.where(F.col("a.product_name") < F.col("b.product_name")).groupBy("user_id", "seller_baskets", "a", "b").count()
-        # The smaller of the two largest baskets holds one of the products; it counts if it holds the other too.
-        probes = counted.withColumns(
-            {"order_no": F.least("a", "b")["largest"]["order_no"], "product_name": F.greatest("a", "b")["product_name"]}
-        )
-        return (
-            salted_join(probes, mixed, [*_BASKET, "product_name"], "left", salts=2)
-            .select(
-                "user_id",
-                F.col("a.product_name").alias("product_a"),
-                F.col("b.product_name").alias("product_b"),
-                (F.col("count") + F.col("size").isNotNull().cast("bigint")).alias("basket_count"),
-                F.col("a.basket_count").alias("baskets_a"),
-                F.col("b.basket_count").alias("baskets_b"),
-                "seller_baskets",
-            )
-            .where(self._frequent())
-        )
+    def pairs(self) -> DataFrame:
+        """Frequent pairs with their `basket_count`, each product's own count and the seller's number of baskets."""
+        firsts = self.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
+        met = firsts.withColumn("product_b", F.explode(F.slice("products", F.col("index") + 2, BULK_LINES)))
+        pairs = _add_up(met, *_PAIR) if self.bulk is None else _add_bulk_pairs(met, self.bulk)
+        pairs = pairs.where(F.col("basket_count") >= self.min_count)
+        products, sellers = self._counts()
+        for side in "ab":
+            own = products.toDF("user_id", f"product_{side}", f"baskets_{side}")
+            pairs = salted_join(pairs, own, own.columns[:2], salts=2)
+        return salted_join(pairs, sellers.toDF("user_id", "seller_baskets"), ["user_id"]).where(self._frequent())
 
     def sets(self) -> DataFrame:
         """Frequent sets of two or more products, as sorted `product_names`, found one size at a time.
 
         A set grows only by products that form a frequent pair with each of its members, and only while it is
-        frequent itself. Arrays hold nothing but products of frequent pairs, so the thresholds bound their length.
+        frequent itself. A bulk basket takes part with just its products from frequent pairs.
         """
         pairs = materialize(self.pairs())
-        partners = pairs.groupBy("user_id", F.col("product_a").alias("product_name")).agg(F.collect_list("product_b").alias("later"))
-        paired = pairs.select("user_id", "seller_baskets", F.explode(F.array("product_a", "product_b")).alias("product_name"))
-        baskets = (
-            salted_join(self.items.where(F.col("size") > 2), paired.distinct(), _PRODUCT)
-            .groupBy(*_BASKET, "seller_baskets")
-            .agg(F.sort_array(F.collect_list("product_name")).alias("open"))
-            .withColumns({"product_names": F.array().cast("array<string>"), "basket_count": F.lit(1)})
+        partners = pairs.groupBy("user_id", "product_a").agg(F.collect_list("product_b")).toDF(*PRODUCT, "later")
+        sellers = pairs.select("user_id", "seller_baskets").distinct()
+        baskets = [self.ordinary.where(F.size("products") > 2)]
+        if self.bulk is not None:
+            paired = pairs.select("user_id", F.explode(F.array("product_a", "product_b")).alias("product_name"))
+            baskets.append(_gather(self.bulk.join(paired, list(PRODUCT), "left_semi"), *_BASKET))
+        empty_sets = salted_join(union_all(baskets), sellers, ["user_id"]).withColumn(
+            "product_names", F.array().cast("array<string>")
         )
-        key = ["user_id", "seller_baskets", "product_names"]
-        found = [pairs.withColumn("product_names", F.array("product_a", "product_b")).select(*key, "basket_count")]
-        growing = _grow(_grow(baskets, partners), partners)
-        while not (grown := materialize(_add_up(_grow(growing, partners), *key, "open"))).isEmpty():
-            found.append(_add_up(grown, *key).where(self._frequent()))
-            growing = salted_join(grown.where(F.size("open") > 0), found[-1].select(*key), key, "left_semi")
+
+        found = [pairs.withColumn("product_names", F.array("product_a", "product_b")).select(*_SET, "basket_count")]
+        growing = _grow(_grow(empty_sets, partners), partners)
+        while not (grown := materialize(_add_up(_grow(growing, partners), *_SET, "products"))).isEmpty():
+            found.append(_add_up(grown, *_SET).where(self._frequent()))
+            growing = skew_join(grown.where(F.size("products") > 0), found[-1].select(*_SET), _SET, "left_semi")
         return union_all(found)
 
 
+def _gather(items: DataFrame, *by: str) -> DataFrame:
+    products = F.sort_array(F.collect_set("product_name"))
+    return items.groupBy(*by).agg(products.alias("products"), F.lit(1).alias("basket_count"))
+
+
+def _add_up(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.sum("basket_count").alias("basket_count"))
+
+
+def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Count pairs over ordinary and bulk baskets; exactly, for every pair that shares two baskets or more.
+
+    The smaller of two shared baskets is not the largest basket of either product. So each product can be left out
+    of its largest bulk basket, which empties a bulk order of everything that does not recur in a still larger one,
+    and no such pair goes unnoticed. The one basket that a pair can lose this way is looked up afterwards.
+    """
+    largest = bulk.groupBy(*PRODUCT).agg(F.max(F.struct("size", "order_no")).alias("largest"))
+    recurring = skew_join(bulk, largest, PRODUCT).where(F.col("order_no") != F.col("largest.order_no"))
+    basket = [*_BASKET, "size"]
+    a, b = (recurring.select(*basket, F.col("product_name").alias(f"product_{side}")) for side in "ab")
+    met = salted_join(a, b, basket, salts=salts_for(F.col("size"))).where(F.col("product_a") < F.col("product_b"))
+    pairs = _add_up(union_all([ordinary_pairs, met.withColumn("basket_count", F.lit(1))]), *_PAIR)
+    for side in "ab":
+        own = largest.toDF("user_id", f"product_{side}", f"largest_{side}")
+        pairs = salted_join(pairs, own, own.columns[:2], "left", salts=2)
+
+    # The smaller of the two largest baskets holds one of the products, and counts if it holds the other too.
+    a_smaller = F.col("largest_a") <= F.col("largest_b")
+    other = F.when(a_smaller, F.col("product_b")).when(~a_smaller, F.col("product_a"))
+    probes = pairs.withColumns({"order_no": F.least("largest_a", "largest_b")["order_no"], "product_name": other})
+    probed = salted_join(probes, bulk, [*_BASKET, "product_name"], "left", salts=2)
+    return probed.select(*_PAIR, (F.col("basket_count") + F.col("size").isNotNull().cast("int")).alias("basket_count"))
+
+
 def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each product still `open` in its basket. Only that product's later partners stay open."""
-    extended = salted_join(sets.withColumn("product_name", F.explode("open")), partners, _PRODUCT, "left")
+    """Extend each set by each of the `products` left in its basket. Only that product's later partners stay left."""
+    extended = salted_join(sets.withColumn("product_name", F.explode("products")), partners, PRODUCT, "left", salts=4)
     return extended.select(
         "user_id",
         "seller_baskets",
         F.array_append("product_names", F.col("product_name")).alias("product_names"),
-        F.array_intersect("open", F.coalesce("later", F.array())).alias("open"),
+        F.array_intersect("products", F.coalesce("later", F.array())).alias("products"),
         "basket_count",
     )
 
 
-def _add_up(sets: DataFrame, *by: str) -> DataFrame:
-    return sets.groupBy(*by).agg(F.sum("basket_count").alias("basket_count"))
-
-
 def bought_together(spark: SparkSession, source: str, min_count: int = 2) -> DataFrame:
     """Pairs of a seller's products that share baskets, with the confidence in both directions and the lift."""
-    count = F.col("basket_count")
-    return Baskets(read_table(spark, source, "order_ledger"), min_count).pairs().select(
-        "user_id",
-        "product_a",
-        "product_b",
+    pairs = Baskets(read_table(spark, source, "order_ledger"), min_count).pairs()
+    shared, a, b = (F.col(name).cast("double") for name in ("basket_count", "baskets_a", "baskets_b"))
+    return pairs.select(
+        *_PAIR,
         "basket_count",
-        (count / F.col("baskets_a")).alias("confidence_a"),
-        (count / F.col("baskets_b")).alias("confidence_b"),
-        (count.cast("double") * F.col("seller_baskets") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"),
+        (shared / a).alias("confidence_a"),
+        (shared / b).alias("confidence_b"),
+        (shared * F.col("seller_baskets") / (a * b)).alias("lift"),
     )
 
 
-def frequent_baskets(spark: SparkSession, source: str, min_count: int = 3, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
+def frequent_baskets(
+    spark: SparkSession, source: str, min_count: int = 3, min_share: Fraction = Fraction(1, 1000)
+) -> DataFrame:
     """Sets of any size that a seller's buyers often order together: candidates for bundles."""
     sets = Baskets(read_table(spark, source, "order_ledger"), min_count, min_share).sets()
-    return sets.select("user_id", "product_names", "basket_count", (F.col("basket_count") / F.col("seller_baskets")).alias("support"))
+    support = F.col("basket_count") / F.col("seller_baskets")
+    return sets.select("user_id", "product_names", "basket_count", support.alias("support"))

@@ -9,7 +9,7 @@ from marketlens.functions.numbers import sum_or_zero
 from marketlens.functions.text import spaces_to_null
 from marketlens.functions.times import month_label, month_of
 from marketlens.operators.graphs import connected_components
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.ranking import running_total
 from marketlens.reports.malls import standing_orders
 from marketlens.settings import DEFAULT_AS_OF, MALL
@@ -47,7 +47,7 @@ def score_members(members: DataFrame) -> DataFrame:
     worse = running_total(values.groupBy(*value).count(), [*MALL, "measure"], [F.col("merit")], F.col("count"))
     scores = worse.select(*value, F.expr("1 + (5 * before) div total").cast("int").alias("score"))
     columns = (F.max(F.when(F.col("measure") == i, F.col("score"))).alias(f"{letter}_score") for i, letter in enumerate("rfm"))
-    return salted_join(values, scores, value, spread_by=["member_id"]).groupBy(*members.columns).agg(*columns)
+    return skew_join(values, scores, value, spread_by=["member_id"]).groupBy(*members.columns).agg(*columns)
 
 
 def customer_rfm(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -95,14 +95,14 @@ def identify_customers(orders: DataFrame) -> DataFrame:
     anchored = rows
     for anchor, keys in (("by_member", MEMBER), ("by_email", ("user_id", "email"))):
         firsts = rows.groupBy(*keys).agg(F.min("row_id").alias(anchor))
-        anchored = salted_join(anchored, firsts, keys, "left", spread_by=["row_id"], salts=2)
+        anchored = skew_join(anchored, firsts, keys, "left", spread_by=["row_id"])
     anchored = materialize(anchored.select("row_id", "user_id", F.coalesce("by_member", "by_email", "row_id").alias("node"), "by_email"))
     roots = connected_components(anchored.select("node", "by_email"))
-    labelled = salted_join(anchored, roots, ["node"], "left", spread_by=["row_id"]).select(
+    labelled = skew_join(anchored, roots, ["node"], "left", spread_by=["row_id"]).select(
         "row_id", "user_id", F.coalesce("root", "node").alias("customer_id")
     )
     sizes = labelled.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
-    return salted_join(labelled, sizes, ["customer_id"], salts=2).select(*labelled.columns, "customer_rows")
+    return skew_join(labelled, sizes, ["customer_id"]).select(*labelled.columns, "customer_rows")
 
 
 def customer_identity(spark: SparkSession, source: str) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import null_to_zero, with_thousands
 from marketlens.functions.text import dash_if_missing
-from marketlens.functions.times import month_label, month_of, time_text
-from marketlens.operators.joins import salted_join
-from marketlens.operators.ranking import running_total
+from marketlens.functions.times import epoch_micros, month_label, month_of, time_text
+from marketlens.operators.ranking import rank_all
 from marketlens.reports.figures import line_figures, platform_totals, trailing
 from marketlens.settings import DEFAULT_AS_OF, HOMEPAGE, PLATFORMS
 from marketlens.sources.tables import read_table
@@ -67,14 +66,8 @@ def product_shares(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def ranked_details(lines: DataFrame) -> DataFrame:
-    """The lines' display columns with `recency_rank`: 1 plus the number of later lines.
-
-    Ranks are worked out over the distinct times and joined back, so no task ever sorts all the lines.
-    """
-    times = lines.groupBy("order_ts").agg(F.count("*").alias("lines"))
-    ranks = running_total(times, [], [F.desc("order_ts")], F.col("lines"))
-    ranks = ranks.select("order_ts", (F.col("before") + 1).alias("recency_rank"))
-    return salted_join(lines.select(*DETAIL_COLUMNS), ranks, ["order_ts"], salts=2).select("recency_rank", *DETAIL_COLUMNS)
+    """The lines' display columns, newest first, with `recency_rank`: 1 plus the number of later lines."""
+    return rank_all(lines.select(*DETAIL_COLUMNS), -epoch_micros("order_ts"), "recency_rank")
 
 
 def order_tabs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

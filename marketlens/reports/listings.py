@@ -10,7 +10,7 @@ from marketlens.functions.numbers import null_to_zero, parse_stock, sum_or_zero
 from marketlens.functions.text import character_grams, fold, has_text, letters_and_digits, without_tags
 from marketlens.functions.times import parse_date, wall_clock
 from marketlens.operators.columns import with_columns_once
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.similarity import jaccard_join
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.operators.versions import latest
@@ -37,7 +37,7 @@ def days_of_stock(products: DataFrame, sales: DataFrame, end: date, days: int =
     recent = paid_between(sales, end - timedelta(days), end)
     sold = recent.groupBy(*PRODUCT).agg(F.count_distinct("product_order_number").alias("lines_sold"))
     stock = parse_stock(F.col("stock"))
-    return salted_join(current_listings(products, "stock"), sold, PRODUCT, "left").select(
+    return skew_join(current_listings(products, "stock"), sold, PRODUCT, "left").select(
         *LISTING,
         "product_name",
         stock.alias("stock_units"),
@@ -80,7 +80,7 @@ def discount_effects(products: DataFrame, sales: DataFrame) -> DataFrame:
         return sum_or_zero(name, F.col("mark") == mark + 1) - sum_or_zero(name, F.col("mark") == mark)
 
     spans = (between(name, mark).alias(f"{name}_{span}") for span, mark in (("during", 1), ("before", 0)) for name in ("lines", "sales"))
-    looked_up = salted_join(marks, running, [*PRODUCT, "day_no"], "left", spread_by=["product_number"], salts=2)
+    looked_up = skew_join(marks, running, [*PRODUCT, "day_no"], "left", spread_by=["product_number"])
     return looked_up.groupBy(*LISTING, "period_start", "period_end").agg(*spans)
 
 
@@ -124,9 +124,9 @@ def matching_listings(ably: DataFrame, cafe24: DataFrame, threshold: Fraction) -
     sides = {"left": "ably", "right": "cafe24"}
     matches = jaccard_join(*(sets.where(F.col("platform") == platform) for platform in sides.values()), ["user_id"], threshold)
     for side, platform in sides.items():
-        copies = salted_join(rows.where(F.col("platform") == platform), names, name, spread_by=["row_id"], salts=2)
+        copies = skew_join(rows.where(F.col("platform") == platform), names, name, spread_by=["row_id"])
         copies = copies.select(F.col("id").alias(f"{side}_id"), F.col("row_id").alias(f"{platform}_row_id"))
-        matches = salted_join(copies, matches, [f"{side}_id"])
+        matches = skew_join(copies, matches, [f"{side}_id"])
     return matches.select("ably_row_id", "cafe24_row_id", "user_id", "similarity")
 
 

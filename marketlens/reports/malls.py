@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.extract import cafe24
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.operators.graphs import ancestors
-from marketlens.operators.joins import salted_join, with_exists_flag
+from marketlens.operators.joins import skew_join, with_exists_flag
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import latest
 from marketlens.settings import MALL
@@ -42,7 +42,7 @@ def order_profits(checked: DataFrame, products: DataFrame) -> DataFrame:
     )
     items = latest(records, ORDER, cafe24.POSITION).select(*ORDER, "payment_amount", F.posexplode_outer("items").alias("place", "item"))
     costs = current(products, "product_code", "supply_price")
-    costed = salted_join(items.select("*", "item.*"), costs, [*MALL, "product_code"], "left", spread_by=["order_id", "place"])
+    costed = skew_join(items.select("*", "item.*"), costs, [*MALL, "product_code"], "left", spread_by=["order_id", "place"])
     cost = F.col("quantity") * F.col("supply_price")
     uncosted = F.count("place") - F.count(cost)
     return (
@@ -71,7 +71,7 @@ def category_totals(orders: DataFrame, products: DataFrame, categories: DataFram
     product = [*MALL, "product_no"]
     sold = orders.groupBy(*product).agg(F.count("*").alias("order_rows"), F.sum("payment_amount").alias("sales"))
     filed = sold.join(current(products, "product_no", "category_no"), product, "left")
-    named = salted_join(filed, current(categories, "category_no", *CATEGORY_LEVELS), CATEGORY, "left", spread_by=["product_no"])
+    named = skew_join(filed, current(categories, "category_no", *CATEGORY_LEVELS), CATEGORY, "left", spread_by=["product_no"])
     levels = [[*MALL, *CATEGORY_LEVELS[:depth]] for depth in range(len(CATEGORY_LEVELS) + 1)]
     level_no = (len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("level_no")
     groups = named.groupingSets(levels, *levels[-1]).agg(level_no, F.sum("order_rows").alias("order_rows"), sum_or_zero("sales").alias("sales"))
@@ -87,7 +87,7 @@ def category_lineage(categories: DataFrame) -> DataFrame:
     """Each category with itself and all its ancestors, found from the parent pointers alone."""
     nodes = current(categories, "category_no", "parent_category_no").toDF(*MALL, "node", "ancestor")
     itself = nodes.select(*MALL, "node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
-    paths = ancestors(salted_join(nodes, itself, [*MALL, "ancestor"], "left_semi"), MALL)
+    paths = ancestors(skew_join(nodes, itself, [*MALL, "ancestor"], "left_semi"), MALL)
     comes_back = F.col("node") == F.col("ancestor")
     lineage = with_exists_flag(itself.unionByName(paths.where(~comes_back)), paths.where(comes_back), [*MALL, "node"], "in_loop")
     return lineage.withColumnsRenamed({"node": "category_no", "ancestor": "ancestor_no"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.extract.cafe24 import payload_text
 from marketlens.functions.numbers import sum_or_zero
-from marketlens.operators.joins import row_counts, salted_join, with_row_counts
+from marketlens.operators.joins import row_counts, salted_join, skew_join, with_row_counts
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, PRODUCT_TABLES, roster
 from marketlens.schemas import STORED_TABLES
@@ -119,7 +119,7 @@ def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
             # Top categories point at a number that is no category by design.
             rows = rows.where(F.col("category_depth") > 1)
         targets = tables[target].select(*scope, F.col(target_column).alias(column)).distinct()
-        missing = salted_join(rows, targets, [*scope, column], "left_anti", spread_by=["row_id"])
+        missing = skew_join(rows, targets, [*scope, column], "left_anti", spread_by=["row_id"])
         orphans[name] = missing.select("row_id", "user_id", F.col(column).cast("string").alias("missing_value"))
     return union_labelled(orphans, "table_name")
 

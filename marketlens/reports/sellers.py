@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import blank_to_null
-from marketlens.operators.joins import salted_join, with_exists_flag
+from marketlens.operators.joins import skew_join, with_exists_flag
 from marketlens.operators.unions import union_labelled
 from marketlens.settings import ACCOUNT_PLATFORMS, DEFAULT_AS_OF, MALL
 from marketlens.sources.tables import read_table
@@ -27,7 +27,7 @@ HISTORY_START = date(2022, 2, 14)
 def roster(accounts: DataFrame, sellers: DataFrame) -> DataFrame:
     """The marketplace accounts of known sellers, active or not, with the seller's name."""
     connected = accounts.where(F.col("platform").isin(*ACCOUNT_PLATFORMS))
-    named = salted_join(connected, sellers.select("user_id", "username"), ["user_id"], spread_by=["account_id"])
+    named = skew_join(connected, sellers.select("user_id", "username"), ["user_id"], spread_by=["account_id"])
     return named.select("account_id", "user_id", "username", "platform", "mall_id")
 
 
@@ -42,7 +42,7 @@ def account_roster(spark: SparkSession, source: str) -> DataFrame:
     accounts = read_table(spark, source, "shop_accounts")
     firsts = accounts.groupBy(*ACCOUNT).agg(F.min("account_id").alias("first_id"))
     orders = {platform: read_table(spark, source, name).select("user_id") for platform, name in ORDER_TABLES.items()}
-    listed = salted_join(roster(accounts, read_table(spark, source, "sellers")), firsts, ACCOUNT)
+    listed = skew_join(roster(accounts, read_table(spark, source, "sellers")), firsts, ACCOUNT)
     flagged = with_exists_flag(listed, union_labelled(orders, "platform"), ACCOUNT, "has_orders")
     is_first = (F.col("account_id") == F.col("first_id")).alias("is_first")
     return flagged.select("account_id", "user_id", "username", "platform", "mall_id", is_first, "has_orders")

@@ -59,7 +59,7 @@ def fetch_health_writer(warehouse: Warehouse, pages: DataFrame, responses: DataF
     sellers needs.
     """
     failed = {
-        "ably": (pages, ably.data_rows(F.col("html")).isNull()),
+        "ably": (pages, ably.data_table(F.col("html")).isNull()),
         "cafe24": (responses, cafe24.payload_text(F.col("body"), F.col("entity")).isNull()),
     }
     fetches = {

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.extract.posts import SALES_FORM, check_posts
-from marketlens.functions.times import epoch_seconds
 from marketlens.reports.sellers import ACCOUNT
 from marketlens.schemas import data_columns
 from marketlens.sources.warehouse import Warehouse
@@ -62,7 +61,7 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     Bursts that start within one gap-long slot of the clock belong together, so they are fused by aggregation first.
     That leaves the window at most one row per slot, even for a client that retries without pause.
     """
-    slots = _fuse(bursts.withColumn("slot", F.floor(epoch_seconds("burst_start") / BURST_GAP_SECONDS)), "slot")
+    slots = _fuse(bursts.withColumn("slot", F.window("burst_start", f"{BURST_GAP_SECONDS} seconds")), "slot")
     timeline = Window.partitionBy(*ACCOUNT).orderBy("burst_start")
     quiet_since = F.max("burst_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("burst_start") > quiet_since + F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS")

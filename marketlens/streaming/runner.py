@@ -1,6 +1,7 @@
 """Feeding a streaming job from a folder, and backfilling it from a stored table."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.concurrency import run_together
-from marketlens.functions.times import epoch_seconds
+from marketlens.operators.unions import split_at
 from marketlens.schemas import SCHEMAS
 from marketlens.sources.folders import Folder
 from marketlens.sources.tables import read_table
@@ -51,10 +52,8 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
 
 def by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
     """Cut the rows into consecutive spans of arrival time that together hold each row once."""
-    second = epoch_seconds(arrival)
-    first, last = (value or 0 for value in rows.agg(F.min(second), F.max(second)).first())
-    part = F.floor((second - first) * parts / (last - first + 1))
-    return [rows.where(part == number) for number in range(parts)]
+    first, last = (moment or datetime.min for moment in rows.agg(F.min(arrival), F.max(arrival)).first())
+    return split_at(rows, arrival, [first + (last - first) * part / parts for part in range(1, parts)])
 
 
 def backfill(
