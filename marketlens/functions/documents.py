@@ -10,13 +10,17 @@ def parse_object(text: Column, schema: str) -> Column:
     """A JSON object as the struct or map type `schema`; null unless the whole text is one valid object of that shape.
 
     On its own, `from_json` keeps the readable part of a damaged document and ignores whatever follows the first
-    value. Here the text is parsed inside an envelope whose last field is reached only if the document ends where it
-    should. The envelope passes through a one-element array so that it is parsed once however often it is inspected.
+    value. Here the text is parsed as the only element of an array in an envelope, whose last field is reached only if
+    the document ends where it should. The envelope is inspected in a lambda so that it is parsed once.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document {schema}, complete boolean, corrupt string",
+        F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
+        f"documents array<{schema}>, complete boolean, corrupt string",
         _STRICT,
     )
-    sound = F.filter(F.array(envelope), lambda parsed: parsed["complete"] & parsed["corrupt"].isNull())
-    return F.get(sound, 0)["document"]
+    return F.get(F.transform(F.array(envelope), _only_document), 0)
+
+
+def _only_document(envelope: Column) -> Column:
+    documents = envelope["documents"]
+    return F.when(envelope["complete"] & envelope["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))

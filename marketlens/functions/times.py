@@ -54,9 +54,9 @@ def wall_clock(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_micros(column: str) -> Column:
+def epoch_micros(moment: Column) -> Column:
     """Microseconds of wall-clock time since 1970. Every day has 24 hours, whatever the session's zone thinks."""
-    seconds = (F.col(column) - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)")
+    seconds = (moment - wall_clock(date(1970, 1, 1))).cast("decimal(18,6)")
     return (seconds * 1_000_000).cast("bigint")
 
 

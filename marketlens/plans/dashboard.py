@@ -14,13 +14,16 @@ from marketlens.operators.sizes import input_bytes
 from marketlens.operators.unions import union_all
 from marketlens.reports import dashboard
 from marketlens.reports.figures import FIGURES, in_periods, line_figures, platform_entries, totals, trailing
-from marketlens.settings import DEFAULT_AS_OF
+from marketlens.settings import ABLY, DEFAULT_AS_OF, HOMEPAGE, SMART_STORE
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Table, Warehouse
 
 EXPORTED_PERIODS = ("week", "month", "year")
 
+# Folder names are plain ASCII, which any file system and locale can hold.
+_TABS = {ABLY: "ably", HOMEPAGE: "homepage", SMART_STORE: "smart_store"}
+
 _SELLER_DOCUMENT = """
     user_id bigint, period string, as_of string,
     platforms array<struct<platform string, sales bigint, order_count bigint, return_count bigint>>"""
@@ -84,7 +87,13 @@ def platform_order_tabs(
 ) -> DataFrame:
     """Write each platform's order table for the trailing period to a folder of its own, and return them all."""
     tabs = dashboard.order_tabs(dashboard.read_period(spark, source, period, as_of))
-    return Warehouse(spark, output).publish("platform_order_tabs", tabs, ["platform"])
+    filed = tabs.withColumn("tab", F.col("platform")).replace(_TABS, subset="tab")
+    return Warehouse(spark, output).publish("platform_order_tabs", filed, ["tab"]).drop("tab")
+
+
+def order_tab(warehouse: Warehouse, platform: str) -> DataFrame:
+    """One platform's published order table; the others' files are not read."""
+    return warehouse.read("platform_order_tabs").where(F.col("tab") == _TABS[platform]).drop("tab")
 
 
 def seller_documents(lines: DataFrame, sellers: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:

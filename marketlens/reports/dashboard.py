@@ -67,7 +67,7 @@ def product_shares(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def ranked_details(lines: DataFrame) -> DataFrame:
     """The lines' display columns, newest first, with `recency_rank`: 1 plus the number of later lines."""
-    return rank_all(lines.select(*DETAIL_COLUMNS), -epoch_micros("order_ts"), "recency_rank")
+    return rank_all(lines.select(*DETAIL_COLUMNS), -epoch_micros(F.col("order_ts")), "recency_rank")
 
 
 def order_tabs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

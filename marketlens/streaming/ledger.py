@@ -14,7 +14,7 @@ from marketlens.streaming.runner import backfill
 from marketlens.streaming.sinks import upsert_into
 
 
-def seller_kpis_writer(warehouse: Warehouse, as_of: datetime, lines: DataFrame) -> DataStreamWriter:
+def seller_kpis_writer(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> DataStreamWriter:
     """Publish in `live_seller_kpis` each seller's figures, per platform and overall, since a year before `as_of`."""
     counted_under = F.when(F.col("platform").isin(*PLATFORMS), F.array("platform", F.lit(ALL))).otherwise(F.lit([ALL]))
     figures = line_figures(trailing(lines, "year", as_of)).select("user_id", F.explode(counted_under).alias("platform"), *FIGURES)
@@ -25,7 +25,7 @@ def seller_kpis_writer(warehouse: Warehouse, as_of: datetime, lines: DataFrame)
 def stream_dashboard_kpis(spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Keep every seller's yearly revenue, orders and returns current as order lines arrive, and return them."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of))
+    backfill(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of=as_of))
     return warehouse.read("live_seller_kpis")
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from marketlens.session import build_session
 from marketlens.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
@@ -29,6 +30,11 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def source(tmp_path_factory):
     """Make a source folder from lists of rows by table name. Other tables are empty."""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.definitions import definition
 from marketlens.schemas import SCHEMAS, column_types
+from marketlens.sources.folders import Folder
 
 INPUT_TABLES = [name for name in SCHEMAS if name != "unified_orders"]
 
+# With nothing small enough to broadcast, small tables take the shuffles and salted joins that large ones do.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -115,6 +120,32 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_writes(table: str, after_commit: bool = False) -> Iterator[None]:
+    """Stop a job at its write to one table, just before or just after that write takes effect."""
+    create_text = Folder.create_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        stops = folder.path.endswith(f"/{table}")
+        if after_commit or not stops:
+            create_text(folder, name, text)
+        if stops:
+            raise OSError("stopped by the test")
+
+    with mock.patch.object(Folder, "create_text", interrupted):
+        yield
+
+
+def lowest_connected(links: list[tuple[int, int]]) -> dict[int, int]:
+    """For each linked number, the lowest one that it is connected to."""
+    groups: dict[int, set[int]] = {}
+    for a, b in links:
+        small, large = sorted((groups.setdefault(a, {a}), groups.setdefault(b, {b})), key=len)
+        large |= small
+        groups |= dict.fromkeys(small, large)
+    return {number: min(group) for number, group in groups.items()}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that ran."""
     return frame._jdf.queryExecution().executedPlan().toString()

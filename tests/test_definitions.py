@@ -4,7 +4,7 @@ import pytest
 
 from marketlens.cli import jobs
 from marketlens.definitions import has_definition
-from tests.support import assert_as_defined
+from tests.support import AS_IF_LARGE, assert_as_defined, settings
 
 JOBS = jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -14,3 +14,9 @@ DEFINED = [name for name in JOBS if has_definition(name)]
 def test_on_sample_tables(spark, samples, name):
     source = str(samples / "sf0.01")
     assert_as_defined(JOBS[name](spark, source), name, source)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_as_defined(JOBS[name](spark, awkward), name, awkward)
