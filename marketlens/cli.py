@@ -43,6 +43,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.name == "database":
         command.add_argument(flag, type=Database, metavar="JDBC_URL")
+    elif parameter.name in ("as_of", "loaded_on"):
+        # A scheduled job that fell back on a fixed date would quietly repeat an old run.
+        command.add_argument(flag, type=_reader(default), required=True)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=_reader(default[0]), nargs="+", default=default)
     else:
@@ -61,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "output":
                 _add_option(command, parameter)
+    listing = commands.add_parser("superseded", help="List a warehouse's folders that no current version uses.")
+    listing.add_argument("warehouse")
     return parser
 
 
@@ -68,7 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show the start of its result. A report that writes nothing itself is published to `--output`."""
     logging.basicConfig(level=logging.WARNING)
     options = vars(_parser().parse_args(arguments))
-    job, spark = options.pop("job"), build_session()
+    job, spark = options.pop("job", None), build_session()
+    if job is None:
+        print(*Warehouse(spark, options["warehouse"]).superseded(), sep="\n")
+        return
     publish_to = None if "output" in inspect.signature(job).parameters else options.pop("output")
     result = job(spark, **options)
     if publish_to:

@@ -28,14 +28,16 @@ class Layout:
     def _text(self, column: str) -> Column:
         return F.get("cells", self.cells.index(column))
 
+    def _value(self, column: str) -> Column:
+        return self.parsers[column](self._text(column)) if column in self.parsers else self._text(column)
+
     def columns(self) -> list[Column]:
         """The typed columns, from `cells`."""
-        texts = {name: self._text(name) for name in self.cells if name}
-        return [(self.parsers[name](text) if name in self.parsers else text).alias(name) for name, text in texts.items()]
+        return [self._value(name).alias(name) for name in self.cells if name]
 
     def fault(self) -> Column:
         """Why `cells` cannot be loaded, or null. An empty cell is no fault."""
-        unreadable = (self._text(name).isNotNull() & parse(self._text(name)).isNull() for name, parse in self.parsers.items())
+        unreadable = (self._text(name).isNotNull() & self._value(name).isNull() for name in self.parsers)
         return F.when(F.size("cells") != len(self.cells), "cell_count").when(reduce(or_, unreadable), "bad_value")
 
 

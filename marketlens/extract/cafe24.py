@@ -89,9 +89,10 @@ def parse_responses(responses: DataFrame, entities: Sequence[str]) -> DataFrame:
     """
     documents, arrays = {}, {}
     for entity in entities:
-        payload = F.col(f"_{entity}.{entity}")
         shape = RECORDS[entity] if entity == "product" else f"array<{RECORDS[entity]}>"
-        documents[f"_{entity}"] = F.when(F.col("entity") == entity, parse_object(F.col("body"), f"struct<{entity} {shape}>"))
+        document = parse_object(F.col("body"), f"struct<{entity} {shape}>")
+        documents[f"_{entity}"] = F.when(F.col("entity") == entity, document)
+        payload = F.col(f"_{entity}.{entity}")
         arrays[entity] = F.when(payload.isNotNull(), F.array(payload)) if entity == "product" else payload
     valid = reduce(or_, (F.col(name).isNotNull() for name in documents))
     sound = reduce(or_, (array.isNotNull() for array in arrays.values()))

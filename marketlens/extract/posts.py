@@ -11,7 +11,7 @@ from marketlens.functions.numbers import INTEGER, parse_integer
 from marketlens.functions.text import if_matches, strip_white_space
 from marketlens.functions.times import CLOCK, DASHED_DATE, parse_timestamp
 from marketlens.operators.columns import with_columns_once
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.schemas import column_types
 
 
@@ -89,6 +89,22 @@ PRODUCTS_FORM = Form(
 )
 
 
+def _with_fields(posts: DataFrame, form: Form) -> DataFrame:
+    """Add the structs `texts` and `kinds`, with each field's text and JSON type. An absent field has no type.
+
+    Reading the fields as strings gives their text. Only reading them as variants tells absent from null and true
+    from "true".
+    """
+
+    def fields_as(kind: str) -> Column:
+        fields = ", ".join(f"{name} {kind}" for name in form.fields)
+        return parse_object(F.col("body"), f"struct<{fields}>")
+
+    parsed = with_columns_once(posts, texts=fields_as("string"), variants=fields_as("variant"))
+    kinds = (F.substring_index(F.schema_of_variant(f"variants.{name}"), "<", 1).alias(name) for name in form.fields)
+    return with_columns_once(parsed, kinds=F.struct(*kinds))
+
+
 def _field_error(name: str, rule: Text | Whole) -> Column:
     """'field:code' for the first rule that the field breaks, or null."""
     kind = F.col(f"kinds.{name}")
@@ -112,24 +128,17 @@ def check_posts(requests: DataFrame, sellers: DataFrame, form: Form) -> DataFram
         .dropDuplicates(["request_id"])
     )
     known = sellers.select("user_id", F.lit(True).alias("known"))
-    posts = salted_join(posts, known, ["user_id"], "left", spread_by=["request_id"])
+    posts = _with_fields(skew_join(posts, known, ["user_id"], "left", spread_by=["request_id"]), form)
 
-    # Read as strings, the fields give their text. Read as variants, they tell absent from null and true from "true".
-    texts, values = (
-        parse_object(F.col("body"), f"struct<{', '.join(f'{name} {kind}' for name in form.fields)}>")
-        for kind in ("string", "variant")
-    )
-    kinds = F.struct(*(F.substring_index(F.schema_of_variant(f"values.{name}"), "<", 1).alias(name) for name in form.fields))
-    parsed = with_columns_once(with_columns_once(posts, texts=texts, values=values), kinds=kinds)
+    problems = [F.when(F.col("known").isNull(), "user_id:unknown")]
+    problems += [_field_error(name, rule) for name, rule in form.fields.items()]
+    no_object = F.col("texts").isNull()
+    errors = F.when(no_object, F.lit(["body:invalid"])).otherwise(F.sort_array(F.array_compact(F.array(*problems))))
 
-    problems = F.array(
-        F.when(F.col("known").isNull(), "user_id:unknown"), *(_field_error(name, rule) for name, rule in form.fields.items())
-    )
-    errors = F.when(F.col("texts").isNull(), F.array(F.lit("body:invalid"))).otherwise(F.sort_array(F.array_compact(problems)))
     accepted, types = F.size("errors") == 0, column_types(form.table)
-    fields = (
-        F.when(accepted, rule.value(F.col(f"texts.{name}"))).cast(types[name]).alias(name) for name, rule in form.fields.items()
-    )
-    return with_columns_once(parsed, errors=errors).select(
-        "request_id", "user_id", "body", "errors", accepted.alias("accepted"), *fields
-    )
+    values = [
+        F.when(accepted, rule.value(F.col(f"texts.{name}"))).cast(types[name]).alias(name)
+        for name, rule in form.fields.items()
+    ]
+    judged = with_columns_once(posts, errors=errors)
+    return judged.select("request_id", "user_id", "body", "errors", accepted.alias("accepted"), *values)

@@ -1,7 +1,8 @@
 WITH labelled AS (
     SELECT *,
            [coalesce(string_split(name, ') ')[2], name)
-            FOR name IN [r ->> 'category_name', r ->> '$.full_category_name.3', r ->> '$.full_category_name.4']] AS clean
+            FOR name IN [r ->> 'category_name', r ->> '$.full_category_name.3', r ->> '$.full_category_name.4']]
+                AS clean
     FROM cafe24_records
     WHERE entity = 'categories'
 )

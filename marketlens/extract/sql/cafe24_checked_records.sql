@@ -2,7 +2,8 @@
 WITH texts AS (
     SELECT *,
            CASE entity
-               WHEN 'products' THEN [r ->> 'price_excluding_tax', r ->> 'price', r ->> 'retail_price', r ->> 'supply_price']
+               WHEN 'products' THEN [r ->> 'price_excluding_tax', r ->> 'price', r ->> 'retail_price',
+                                     r ->> 'supply_price']
                WHEN 'orders' THEN [r ->> '$.actual_order_amount.coupon_discount_price',
                                    r ->> '$.initial_order_amount.order_price_amount',
                                    r ->> '$.actual_order_amount.order_price_amount',

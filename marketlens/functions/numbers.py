@@ -1,5 +1,7 @@
 """Reading, adding and displaying amounts. Money is whole won in 64 bits."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ INTEGER = r"[+-]?[0-9]+"
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def parse_won(text: Column) -> Column:
     """'29,900원' or '29,900' as 29900."""
     return F.translate(text, ",원", "").try_cast("bigint")
@@ -50,13 +56,17 @@ def null_to_zero(number: Column | str) -> Column:
 
 def sum_or_zero(number: Column | str, where: Column | None = None) -> Column:
     """An aggregate sum, optionally of some rows only, that is 0 when there is nothing to add."""
-    number = F.col(number) if isinstance(number, str) else number
-    return null_to_zero(F.sum(number if where is None else F.when(where, number)))
+    return null_to_zero(F.sum(number if where is None else F.when(where, _column(number))))
 
 
 def exact(number: Column | str) -> Column:
     """A whole number widened to 38 digits, for products and squares that would overflow 64 bits."""
-    return (F.col(number) if isinstance(number, str) else number).cast("decimal(38,0)")
+    return _column(number).cast("decimal(38,0)")
+
+
+def reaches_share(part: Column | str, whole: Column | str, share: Fraction) -> Column:
+    """Whether `part` is at least `share` of `whole`, compared in whole numbers so that the boundary is exact."""
+    return _column(part) * share.denominator >= _column(whole) * share.numerator
 
 
 def with_thousands(number: Column) -> Column:

@@ -44,7 +44,7 @@ def order_features(orders: DataFrame) -> DataFrame:
 
 def train(features: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to the labelled orders; None if there are none."""
-    labelled = features.where(F.col("was_canceled").isNotNull()).withColumn("label", F.col("was_canceled").cast("double"))
+    labelled = features.withColumn("label", F.col("was_canceled").cast("double")).where("label IS NOT NULL")
     if labelled.isEmpty():
         return None
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -63,21 +63,26 @@ def quality(scored: DataFrame) -> DataFrame:
 
     Risks are grouped to four decimals first, so the one ordered window holds at most 10,001 rows.
     """
-    cancelled = F.col("was_canceled")
-    steps = scored.where(cancelled.isNotNull()).groupBy(F.round("risk", 4).alias("step")).agg(
-        F.count_if(cancelled).cast("double").alias("cancelled"), F.count_if(~cancelled).alias("kept"), F.sum("risk").alias("risk")
+    label = F.col("was_canceled")
+    steps = (
+        scored.where(label.isNotNull())
+        .groupBy(F.round("risk", 4).alias("step"))
+        .agg(F.count_if(label).alias("cancelled"), F.count_if(~label).alias("kept"), F.sum("risk").alias("risk"))
+        .withColumn("outranked", F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2)
     )
-    outranked = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
-    orders = F.sum("cancelled") + F.sum("kept")
-    return steps.withColumn("outranked", outranked).agg(
-        orders.cast("bigint").alias("orders"),
-        F.try_divide(F.sum(F.col("cancelled") * F.col("outranked")), F.sum("cancelled") * F.sum("kept")).alias("area_under_roc"),
-        (F.sum("risk") / orders).alias("mean_risk"),
-        (F.sum("cancelled") / orders).alias("cancelled_share"),
+    cancelled, kept = F.sum("cancelled"), F.sum("kept")
+    pairs_in_order = F.sum(F.col("cancelled") * F.col("outranked"))
+    return steps.agg(
+        (cancelled + kept).alias("orders"),
+        F.try_divide(pairs_in_order, cancelled.cast("double") * kept).alias("area_under_roc"),
+        (F.sum("risk") / (cancelled + kept)).alias("mean_risk"),
+        (cancelled / (cancelled + kept)).alias("cancelled_share"),
     )
 
 
-def cancellation_risk(spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 10, 1)) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 10, 1)
+) -> DataFrame:
     """Learn from orders before `cutoff` and return the risk of all later ones.
 
     Writes `cancellation_model`, for scoring new orders, and `cancellation_quality`.

@@ -23,7 +23,9 @@ def named_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product rows that have a name, with it folded as `name` and with the category that they are filed under."""
     filed = current(categories, "category_no", "mid_category").withColumnRenamed("mid_category", "filed_category")
     joined = skew_join(products.where(has_text("product_name")), filed, CATEGORY, "left", spread_by=["row_id"])
-    return joined.select("row_id", "user_id", "product_name", "filed_category", "created_date", fold(F.col("product_name")).alias("name"))
+    return joined.select(
+        "row_id", "user_id", "product_name", "filed_category", "created_date", fold(F.col("product_name")).alias("name")
+    )
 
 
 def _with_clues(named: DataFrame) -> DataFrame:
@@ -32,14 +34,18 @@ def _with_clues(named: DataFrame) -> DataFrame:
     Every name also has the empty clue, which points at the commonest category.
     """
     padded = F.concat(F.lit(" "), F.regexp_replace("name", r"[^\p{L}\p{Nd}]+", " "), F.lit(" "))
-    return named.withColumn("clue", F.explode(F.concat(F.lit([""]), character_grams(padded, 2), character_grams(padded, 3))))
+    clues = F.concat(F.lit([""]), character_grams(padded, 2), character_grams(padded, 3))
+    return named.withColumn("clue", F.explode(clues))
 
 
 def _strongest(votes: DataFrame, by: str) -> DataFrame:
     """Per group, the category with the most weight (the first by name on a tie), that weight and the total."""
     tally = votes.groupBy(by, "category").agg(F.sum("weight").alias("weight"))
-    winner = F.min_by("category", F.struct(-F.col("weight"), "category"))
-    return tally.groupBy(by).agg(winner.alias("category"), F.max("weight").alias("weight"), F.sum("weight").alias("total"))
+    return tally.groupBy(by).agg(
+        F.min_by("category", F.struct(-F.col("weight"), "category")).alias("category"),
+        F.max("weight").alias("weight"),
+        F.sum("weight").alias("total"),
+    )
 
 
 def train(filed: DataFrame) -> DataFrame:
@@ -47,7 +53,8 @@ def train(filed: DataFrame) -> DataFrame:
 
     Sellers invent their own category names, so a dense matrix of clues by categories would grow without bound.
     """
-    clues = _strongest(_with_clues(filed).select("clue", F.col("filed_category").alias("category"), F.lit(1).alias("weight")), "clue")
+    sightings = _with_clues(filed).select("clue", F.col("filed_category").alias("category"), F.lit(1).alias("weight"))
+    clues = _strongest(sightings, "clue")
     weight = F.pow(F.col("weight") / (F.col("total") + _DOUBT), _SHARPNESS)
     # Whole-number weights add up to the same score in any order.
     return clues.select("clue", "category", F.ceil(weight * 1e9).alias("weight"))
@@ -60,8 +67,10 @@ def suggest(model: DataFrame, named: DataFrame) -> DataFrame:
     return skew_join(named, winners, ["name"], "left", spread_by=["row_id"])
 
 
-def category_suggestion(spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 1, 1)) -> DataFrame:
-    """Learn from products filed before `cutoff` and suggest a category for all others.
+def category_suggestion(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 1, 1)
+) -> DataFrame:
+    """Learn from filed products created before `cutoff` and suggest a category for all others.
 
     Writes `category_model`, the suggestions, and `category_accuracy` over those that are filed already.
     """
@@ -71,10 +80,9 @@ def category_suggestion(spark: SparkSession, source: str, output: str | None = N
     with Scratch(spark) as scratch:
         named = scratch.keep(named_products(products, categories))
         model = warehouse.publish("category_model", train(named.where(teaches)))
-        suggested = suggest(model, named.where(~teaches))
-        suggested = warehouse.publish(
-            "category_suggestions", suggested.select("row_id", "user_id", "product_name", "filed_category", "suggested_category")
-        )
+        suggested = suggest(model, named.where(~teaches)).drop("name", "created_date")
+        suggested = warehouse.publish("category_suggestions", suggested)
     right = (F.col("filed_category") == F.col("suggested_category")).cast("int")
-    warehouse.publish("category_accuracy", suggested.agg(F.count("filed_category").alias("tested"), F.avg(right).alias("accuracy")))
+    accuracy = suggested.agg(F.count("filed_category").alias("tested"), F.avg(right).alias("accuracy"))
+    warehouse.publish("category_accuracy", accuracy)
     return suggested

@@ -4,7 +4,7 @@ Most sellers and products sell on few days, which is too little to fit a model t
 exponentially weighted daily average. That is a plain weighted sum, so all series are fitted in one aggregation.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,7 @@ from marketlens.operators.versions import latest
 from marketlens.reports.listings import LISTING, current_listings, paid_between
 from marketlens.reports.products import PRODUCT
 from marketlens.reports.sales import daily_revenue
-from marketlens.settings import CANCELLED_OR_RETURNED, DEFAULT_AS_OF
+from marketlens.settings import CANCELLED_OR_RETURNED, DEFAULT_AS_OF, DEFAULT_LOADED_ON
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
@@ -58,7 +58,8 @@ def forecast_revenue(lines: DataFrame, cutoff: date) -> DataFrame:
 
     `baseline` repeats the last week before the cut-off, and `actual` is what the lines show for the day.
     """
-    days = materialize(daily_revenue(_up_to_horizon(lines, cutoff)).withColumn("day", F.datediff("sale_date", F.lit(cutoff))))
+    days = daily_revenue(_up_to_horizon(lines, cutoff))
+    days = materialize(days.withColumn("day", F.datediff("sale_date", F.lit(cutoff))))
     last_five_weeks = F.map_from_entries(F.collect_list(F.when(F.col("day") >= -7, F.struct("day", "sales"))))
     sellers = (
         days.groupBy("user_id")
@@ -80,7 +81,9 @@ def _rmse(predicted: Column, actual: str) -> Column:
     return F.sqrt(F.avg(F.pow(predicted.cast("double") - F.col(actual), 2)))
 
 
-def sales_forecast(spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def sales_forecast(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast every seller's daily revenue four weeks ahead. Writes the forecasts and `sales_forecast_errors`."""
     warehouse = Warehouse(spark, output)
     forecasts = warehouse.publish("sales_forecast", forecast_revenue(read_table(spark, source, "order_ledger"), cutoff))
@@ -112,25 +115,22 @@ def forecast_demand(lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def product_demand_forecast(spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each product's units for four weeks. Writes the forecasts and `product_demand_errors`."""
-    warehouse = Warehouse(spark, output)
-    forecasts = warehouse.publish("product_demand_forecast", forecast_demand(read_table(spark, source, "order_ledger"), cutoff))
+    warehouse, lines = Warehouse(spark, output), read_table(spark, source, "order_ledger")
+    forecasts = warehouse.publish("product_demand_forecast", forecast_demand(lines, cutoff))
     rivals = {"forecast": F.col("forecast_units"), "baseline": F.col("baseline_units"), "zero": F.lit(0)}
     errors = (_rmse(units, "actual_units").alias(f"{name}_error") for name, units in rivals.items())
     warehouse.publish("product_demand_errors", forecasts.agg(F.count("*").alias("products"), *errors))
     return forecasts
 
 
-def reorder_plan(
-    products: DataFrame, sales: DataFrame, today: date, lead_days: int, review_days: int, service_level: float
-) -> DataFrame:
-    """For each Ably listing, when to reorder and how much.
+def listing_demand(products: DataFrame, sales: DataFrame, today: date) -> DataFrame:
+    """Each Ably listing's stock, and the mean and variance of its daily demand as forecast from the last year.
 
-    The reorder point is the demand expected during the lead time plus safety stock for the service level. An order
-    lifts the stock to cover the review period as well. Cancelled and returned lines are no demand, and listings with
-    one name share its demand equally. `action` is 'order_now', 'order_later', 'overstocked' (for over a year),
-    'no_demand' or, where the stock is unlimited or unreadable, 'not_tracked'.
+    Cancelled and returned lines are no demand, and listings with one name share its demand equally.
     """
     line = ["user_id", "product_order_number"]
     lines = latest(sales.select("row_id", *line, "product_name", "payment_date", "order_status"), line)
@@ -145,21 +145,27 @@ def reorder_plan(
     )
     listings = current_listings(products, "stock")
     shared = demand.join(listings.groupBy(*PRODUCT).agg(F.count("*").alias("listings")), list(PRODUCT))
-
     rate = null_to_zero(F.col("mean") / F.col("listings"))
     # Orders arrive at random, so demand is taken to vary at least as much as a Poisson count.
     variance = F.greatest((F.col("mean_square") - F.col("mean") ** 2) / F.col("listings"), rate)
-    safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(variance * lead_days))
-    levels = skew_join(listings, shared, PRODUCT, "left").select(
+    return skew_join(listings, shared, PRODUCT, "left", probe=products).select(
         *LISTING,
         "product_name",
         parse_stock(F.col("stock")).alias("stock_units"),
         rate.alias("daily_demand"),
-        safety.alias("safety_stock"),
-        (F.ceil(rate * lead_days) + safety).alias("reorder_point"),
+        variance.alias("daily_variance"),
     )
 
-    stock, point, rate = F.col("stock_units"), F.col("reorder_point"), F.col("daily_demand")
+
+def reorder_plan(demand: DataFrame, today: date, lead_days: int, review_days: int, service_level: float) -> DataFrame:
+    """For each listing, when to reorder and how much.
+
+    The reorder point is the demand expected during the lead time plus safety stock for the service level. An order
+    lifts the stock to cover the review period as well. `action` is 'order_now', 'order_later', 'overstocked' (for over
+    a year), 'no_demand' or, where the stock is unlimited or unreadable, 'not_tracked'.
+    """
+    stock, rate, point = F.col("stock_units"), F.col("daily_demand"), F.col("reorder_point")
+    safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(F.col("daily_variance") * lead_days))
     days_left = F.try_divide(F.greatest(stock - point, F.lit(0)), rate)
     action = (
         F.when(stock.isNull(), "not_tracked")
@@ -169,22 +175,24 @@ def reorder_plan(
         .otherwise("overstocked")
     )
     ordering = F.col("action").isin("order_now", "order_later")
-    return levels.withColumn("action", action).withColumns(
-        {
-            "reorder_date": F.when(ordering, F.date_add(F.lit(today), F.least(days_left, F.lit(365)).cast("int"))),
-            "reorder_units": F.when(ordering, point + F.ceil(rate * review_days) - F.least(stock, point)).otherwise(0),
-        }
+    units = point + F.ceil(rate * review_days) - F.least(stock, point)
+    return (
+        demand.withColumns({"safety_stock": safety, "reorder_point": F.ceil(rate * lead_days) + safety})
+        .withColumn("action", action)
+        .withColumn("reorder_date", F.date_add(F.lit(today), F.when(ordering, days_left).cast("int")))
+        .withColumn("reorder_units", F.when(ordering, units).otherwise(0))
+        .drop("daily_variance")
     )
 
 
 def stock_optimisation(
     spark: SparkSession,
     source: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    loaded_on: date = DEFAULT_LOADED_ON,
     lead_days: int = 7,
     review_days: int = HORIZON_DAYS,
     service_level: float = 0.95,
 ) -> DataFrame:
-    """Recommend when and how much of each Ably product to reorder, as of the start of the month."""
+    """Recommend when and how much of each Ably product to reorder, counting from the day its stock was loaded."""
     products, sales = read_table(spark, source, "ably_products"), read_table(spark, source, "ably_sales")
-    return reorder_plan(products, sales, as_of.date().replace(day=1), lead_days, review_days, service_level)
+    return reorder_plan(listing_demand(products, sales, loaded_on), loaded_on, lead_days, review_days, service_level)

@@ -17,8 +17,11 @@ from marketlens.sources.warehouse import Warehouse
 def with_points(members: DataFrame) -> DataFrame:
     """Add `point`: the logarithm of each measure, standardised over all members. A constant measure gives 0."""
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEMBER_MEASURES]
-    scales = members.agg(*(F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logs)).first()
-    axes = ((value - mean) / deviation if varies else F.lit(0.0) for value, (mean, deviation, varies) in zip(logs, scales))
+    scales = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logs]
+    axes = [
+        (value - mean) / deviation if varies else F.lit(0.0)
+        for value, (mean, deviation, varies) in zip(logs, members.agg(*scales).first())
+    ]
     return members.withColumn("point", F.array(*axes))
 
 
@@ -42,7 +45,9 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("members"), centre.alias("centre"), *averages)
 
 
-def customer_segments(spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Group all malls' members into four segments. Writes them and, as `segment_centres`, what each is like."""
     warehouse = Warehouse(spark, output)
     with Scratch(spark) as scratch:

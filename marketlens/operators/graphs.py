@@ -1,4 +1,4 @@
-"""Following links of any length. Both algorithms need a number of passes that grows only with its logarithm."""
+"""Following chains of links. Both algorithms need a number of passes that grows with the logarithm of their length."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import skew_join
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,46 +15,50 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is the alternating star algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     A node's neighbours are reduced to their minimum and never gathered, so a hub of any size is safe.
     """
+    scratch = Scratch(links.sparkSession)
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    edges = materialize(ends.where(F.col("node") != F.col("root")).distinct())
+    edges = scratch.keep(ends.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = materialize(_merge_lower_neighbours(_hand_down_higher_neighbours(edges)).distinct())
+        edges = scratch.keep_only(_small_star(_large_star(edges), probe=edges).distinct())
     return edges
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("end", "id"))
-    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.min("end").alias("end"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
+    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.bool_or(F.col("end") == 0).alias("points"))
+    return degrees.where(F.col("points") & (F.col("degree") > 1)).isEmpty()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _hand_down_higher_neighbours(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours on to its lowest one."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
     return skew_join(edges, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _merge_lower_neighbours(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, probe: DataFrame) -> DataFrame:
+    """Every node links itself and its other lower neighbours to its lowest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return skew_join(edges, _lowest_neighbours(edges), ["node"]).select(moved.alias("node"), F.col("lowest").alias("root"))
+    with_lowest = skew_join(edges, _lowest_neighbours(edges), ["node"], probe=probe)
+    return with_lowest.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def ancestors(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
     """From (`scope`, node, ancestor) parent links, all that one or more steps reach, with the least `distance`.
 
     Each pass continues the longest known paths by every known path, which doubles the reach. A loop ends by itself,
-    because going round it again finds nothing nearer; a node in a loop is listed as its own ancestor.
+    because repeating it finds nothing nearer; a node in a loop is listed as its own ancestor.
     """
-    paths, reach = materialize(parents.select(*scope, "node", "ancestor", F.lit(1).alias("distance"))), 1
+    scratch, path = Scratch(parents.sparkSession), [*scope, "node", "ancestor"]
+    paths, reach = scratch.keep(parents.select(*path, F.lit(1).alias("distance"))), 1
     while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
         heads = longest.select(*scope, "node", F.col("ancestor").alias("via"))
-        longer = skew_join(heads, paths.withColumnRenamed("node", "via"), [*scope, "via"]).select(
-            *scope, "node", "ancestor", (F.col("distance") + reach).alias("distance")
-        )
-        nearest = paths.unionByName(longer).groupBy(*scope, "node", "ancestor").agg(F.min("distance").alias("distance"))
-        paths, reach = materialize(nearest), reach * 2
+        continued = skew_join(heads, paths.withColumnRenamed("node", "via"), [*scope, "via"])
+        longer = continued.select(*path, (F.col("distance") + reach).alias("distance"))
+        paths = scratch.keep_only(paths.unionByName(longer).groupBy(*path).agg(F.min("distance").alias("distance")))
+        reach *= 2
     return paths

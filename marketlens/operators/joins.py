@@ -1,4 +1,8 @@
-"""Joins whose key may be hot, such as the largest seller or their best-selling product."""
+"""Joins whose key may be hot, such as the largest seller or their best-selling product.
+
+Both joins take inner, left, left_semi and left_anti, and give the result of a plain join. Neither hints at a
+broadcast: where a side is small, they leave the choice to Spark, which checks its size.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -10,65 +14,67 @@ from marketlens.functions.numbers import null_to_zero
 from marketlens.operators.sizes import is_small, shuffle_partitions
 from marketlens.operators.unions import union_labelled
 
-SALTS = 16
-
 _PROBED_SHARE = 0.01
 _MAX_HOT_KEYS = 1000
 
 
-def salted_join(
+def skew_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
     spread_by: Sequence[str] | None = None,
-    salts: int | Column = SALTS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join (inner, left, left_semi or left_anti) with each key's rows split over `salts` partitions.
+    """Join, salting just the keys that would fill more than a partition by themselves, as finely as they need.
 
-    `other` is repeated once per salt, so it should be much smaller than `rows`, like one row per seller; otherwise
-    use `skew_join`. The salt is a hash of the `spread_by` columns, all by default, so a retried task sends every row
-    to the same place. Salting also gives both sides a shuffle of their own that nothing downstream relies on, which
-    lets adaptive execution cut a partition that is still too large into more pieces.
+    Hot keys are found in a random hundredth of the key columns of `rows`, or of a `probe` that has the same hot keys
+    and is cheaper to scan. That decides only how the work is spread; every row is joined. A stream cannot be
+    probed, so all its keys are salted.
     """
+    if rows.isStreaming:
+        return salted_join(rows, other, keys, how, spread_by=spread_by)
     if is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
-    salts = F.lit(salts).cast("int")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def salts_for(size: Column) -> Column:
-    """Salts for a many-to-many join that has each key's `size` among its keys: one per 256 rows, up to 4096."""
-    return F.least(F.ceil(size / 256), F.lit(4096))
+    key = F.xxhash64(*keys)
+    probed = (rows if probe is None else probe).select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
+    hot = [value for value, count in counts.items() if count > fair_share]
+    if not hot:
+        return rows.join(other, list(keys), how)
+    # Several salts per partition needed, because salts land on partitions at random.
+    salts = F.when(key.isin(hot), 4 * math.ceil(max(counts.values()) / fair_share)).otherwise(1)
+    return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
 
 
-def skew_join(
+def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
     spread_by: Sequence[str] | None = None,
+    salts: int | Column = 16,
 ) -> DataFrame:
-    """Join two large sides, salting only the keys that would fill more than a partition by themselves.
+    """Join with every key's rows split over `salts` partitions, without looking at the rows first.
 
-    Hot keys are found in a random hundredth of the key columns of `rows`, which should therefore be cheap to scan.
-    That probe decides only how the work is spread; every row is joined.
+    `other` is repeated once per salt, so it should be far smaller than `rows`. The salt is a hash of the `spread_by`
+    columns, all by default, so a retried task sends every row to the same place. Salting also gives both sides a
+    shuffle that nothing downstream relies on, which lets adaptive execution cut a partition that is still too large.
     """
     if is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
-    key = F.xxhash64(*keys)
-    probe = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0).rollup("key").count()
-    counts = dict(probe.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
-    hot = [value for value, count in counts.items() if count > fair_share]
-    if not hot:
-        return rows.join(other, list(keys), how)
-    salts = F.when(key.isin(hot), 4 * math.ceil(max(counts.values()) / fair_share)).otherwise(1)
-    return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
+    salts = F.lit(salts).cast("int")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int"))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def salts_for(size: Column) -> Column:
+    """Salts for a many-to-many join that has each key's `size` among its keys: one per 256 rows, up to 4096."""
+    return F.least(F.ceil(size / 256), F.lit(4096))
 
 
 def with_exists_flag(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import salted_join, salts_for
+from marketlens.functions.numbers import reaches_share
+from marketlens.operators.joins import salted_join, salts_for, skew_join
 from marketlens.operators.unions import union_labelled
 from marketlens.sources.scratch import materialize
 
@@ -18,41 +19,50 @@ def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], thresho
     share one of the rarest tokens of each, so only sets that do are compared, and then on all their tokens (Xiao et
     al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). No match is missed.
     """
-    rare = materialize(_rarest_tokens(left, right, keys, threshold))
+    sides = {"left": left, "right": right}
+    rare = materialize(_rarest_tokens(union_labelled(sides, "side"), keys, threshold))
     meeting = [*keys, "token", "left_sets"]
-    left_rare, right_rare = (
-        rare.where(F.col("side") == side).select(*meeting, *(F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "rest")))
-        for side in ("left", "right")
-    )
 
-    def enough(shared):
-        return shared * threshold.denominator >= (F.col("left_size") + F.col("right_size") - shared) * threshold.numerator
+    def rare_tokens(side: str) -> DataFrame:
+        facts = (F.col(name).alias(f"{side}_{name}") for name in ("id", "size", "rest", "bits"))
+        return rare.where(F.col("side") == side).select(*meeting, *facts)
 
-    # At the rarest token that two sets share, they can share no more than either has left.
+    # Two upper bounds on the shared tokens rule out most meetings before anything is shuffled. At the rarest token
+    # that two sets share, they can share no more than either has left; and each differing bit is an unshared token.
+    sizes = F.col("left_size") + F.col("right_size")
+    unshared = F.bit_count(F.col("left_bits").bitwiseXOR(F.col("right_bits")))
+    at_most = F.least("left_rest", "right_rest", F.floor((sizes - unshared) / 2))
+    salts = salts_for(F.col("left_sets"))
     candidates = (
-        salted_join(left_rare, right_rare, meeting, spread_by=["left_id"], salts=salts_for(F.col("left_sets")))
-        .where(enough(F.least("left_rest", "right_rest")))
+        salted_join(rare_tokens("left"), rare_tokens("right"), meeting, spread_by=["left_id"], salts=salts)
+        .where(reaches_share(at_most, sizes - at_most, threshold))
         .select(*keys, "left_id", "right_id", "left_size", "right_size")
         .distinct()
     )
-    for side, sets in (("left", left), ("right", right)):
-        tokens = sets.select(F.col("id").alias(f"{side}_id"), F.col("tokens").alias(f"{side}_tokens"))
-        candidates = candidates.join(tokens, f"{side}_id")
+    for side, sets in sides.items():
+        candidates = candidates.join(sets.select("id", "tokens").toDF(f"{side}_id", f"{side}_tokens"), f"{side}_id")
     shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    similarity = shared / (F.col("left_size") + F.col("right_size") - shared)
-    return candidates.where(enough(shared)).select(*keys, "left_id", "right_id", similarity.alias("similarity"))
+    matches = candidates.where(reaches_share(shared, sizes - shared, threshold))
+    return matches.select(*keys, "left_id", "right_id", (shared / (sizes - shared)).alias("similarity"))
+
 
+def _fingerprint(tokens: str) -> Column:
+    """64 bits, of which each token sets one."""
+    return F.expr(f"aggregate({tokens}, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash(token), 64)))")
 
-def _rarest_tokens(left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
-    """Each set's tokens that could be the rarest it shares with a match. `rest` counts a token and all commoner ones."""
-    sets = union_labelled({"left": left, "right": right}, "side")
-    tokens = sets.select("side", *keys, "id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    usage = tokens.groupBy(*keys, "token").agg(*(F.count_if(F.col("side") == side).alias(f"{side}_sets") for side in ("left", "right")))
+
+def _rarest_tokens(sets: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The tokens that could be the rarest a set shares with a match. `rest` counts a token and all commoner ones."""
+    described = sets.withColumns({"size": F.size("tokens"), "bits": _fingerprint("tokens")})
+    tokens = described.select("side", *keys, "id", "size", "bits", F.explode("tokens").alias("token"))
+    usage = tokens.groupBy(*keys, "token").agg(
+        F.count_if(F.col("side") == "left").alias("left_sets"),
+        F.count_if(F.col("side") == "right").alias("right_sets"),
+    )
     meetings = F.col("left_sets").cast("double") * F.col("right_sets")
     commonest_first = Window.partitionBy("side", "id").orderBy(meetings.desc(), "token")
     return (
-        salted_join(tokens, usage, [*keys, "token"], spread_by=["id"])
-        .where(meetings > 0)
+        skew_join(tokens, usage.where(meetings > 0), [*keys, "token"], spread_by=["id"])
         .withColumn("rest", F.row_number().over(commonest_first))
-        .where(F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator)
+        .where(reaches_share("rest", "size", threshold))
     )

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from marketlens.concurrency import run_together
 from marketlens.operators.joins import with_row_counts
 from marketlens.operators.ranking import with_new_ids
-from marketlens.operators.unions import union_labelled
 from marketlens.reports.quality import row_count_changes
-from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, first_accounts
+from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, first_accounts, owners
 from marketlens.settings import ACCOUNT_PLATFORMS
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
@@ -37,7 +36,11 @@ def saved_accounts(requests: DataFrame, accounts: DataFrame, sellers: DataFrame)
     forms = (
         _account_requests(requests, "save_account")
         .groupBy(*ACCOUNT)
-        .agg(last_form.alias("form"), F.min("requested_at").alias("first_saved"), F.max("requested_at").alias("updated_at"))
+        .agg(
+            last_form.alias("form"),
+            F.min("requested_at").alias("first_saved"),
+            F.max("requested_at").alias("updated_at"),
+        )
         .join(sellers, "user_id", "left_semi")
     )
     existing = first_accounts(accounts).select(*ACCOUNT, F.col("account_id").alias("old_account_id"), "created_at")
@@ -80,12 +83,12 @@ def account_upsert(spark: SparkSession, source: str, output: str | None = None)
 def account_removal(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Delete the accounts that sellers asked to remove. Their orders stay; the result counts both."""
     warehouse = Warehouse(spark, output, source)
-    table = warehouse.stored("shop_accounts")
-    asked = _account_requests(read_table(spark, source, "seller_requests"), "remove_account").select(*ACCOUNT).distinct()
+    table, requests = warehouse.stored("shop_accounts"), read_table(spark, source, "seller_requests")
+    asked = _account_requests(requests, "remove_account").select(*ACCOUNT).distinct()
     before = table.read()
     table.delete(asked)
-    orders = {platform: warehouse.stored(name).read().select("user_id") for platform, name in ORDER_TABLES.items()}
-    counted = with_row_counts(asked, {"accounts_removed": before, "order_rows_kept": union_labelled(orders, "platform")}, ACCOUNT)
+    orders = owners({name: warehouse.stored(name).read() for name in ORDER_TABLES.values()}, ORDER_TABLES)
+    counted = with_row_counts(asked, {"accounts_removed": before, "order_rows_kept": orders}, ACCOUNT)
     counted = with_row_counts(counted, {"accounts_left": table.read()})
     return counted.select(*ACCOUNT, "accounts_removed", "accounts_left", "order_rows_kept")
 

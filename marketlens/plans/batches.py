@@ -4,7 +4,7 @@ A seller's batch is everything fetched for them on one marketplace. One fault ho
 snapshot would silently delete the rows it lacks. All sellers go through one plan; nothing loops over them.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -14,18 +14,24 @@ from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
 from marketlens.extract import ably, cafe24
-from marketlens.operators.joins import salted_join
+from marketlens.operators.joins import skew_join
 from marketlens.operators.ranking import with_new_ids
 from marketlens.operators.replace import without_keys
 from marketlens.operators.unions import union_all
 from marketlens.schemas import data_columns
+from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.warehouse import Mark, Warehouse
+from marketlens.sources.tables import read_landing
+from marketlens.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Marketplace:
-    """How one marketplace's fetch is checked and which stored tables it fills."""
+    """How one marketplace's fetch is checked and which stored tables it fills.
+
+    `check` parses the `landing` table into rows that have the two `position` columns, a `reason` if they are faulty,
+    and their raw form in the `evidence` column. Each function in `tables` picks one stored table's rows from those.
+    """
 
     name: str
     landing: str
@@ -41,22 +47,18 @@ class Marketplace:
 
     def sound(self, checked: DataFrame, batches: DataFrame) -> DataFrame:
         """Those of the batches that have every required entity and no fault."""
-        passes = reduce(and_, (F.bool_or(F.col("entity") == entity) for entity in self.required), F.count("reason") == 0)
-        passed = checked.groupBy(*batches.columns).agg(passes.alias("passes")).where("passes")
-        return batches.join(passed, batches.columns, "left_semi")
+        complete = reduce(and_, (F.bool_or(F.col("entity") == entity) for entity in self.required))
+        verdicts = checked.groupBy(*batches.columns).agg((complete & (F.count("reason") == 0)).alias("sound"))
+        return batches.join(verdicts.where("sound"), batches.columns, "left_semi")
 
     def rejects(self, landed: DataFrame, checked: DataFrame, batches: DataFrame) -> DataFrame:
         """Every fault of the given batches, with the raw cells or JSON that show it, and every entity they lack."""
         keys = batches.columns
-        faults = checked.where(F.col("reason").isNotNull()).select(*keys, "entity", *self.position, "reason", self.evidence)
+        faults = checked.select(*keys, "entity", *self.position, "reason", self.evidence).where("reason IS NOT NULL")
+        faults = skew_join(faults, batches, keys, "left_semi", spread_by=self.position, probe=landed)
         expected = batches.withColumn("entity", F.explode(F.lit(list(self.required))))
         missing = expected.join(landed.select(*expected.columns).distinct(), expected.columns, "left_anti")
-        return union_all(
-            [
-                salted_join(faults, batches, keys, "left_semi", spread_by=self.position),
-                missing.withColumn("reason", F.lit("missing")),
-            ]
-        )
+        return union_all([faults, missing.withColumn("reason", F.lit("missing"))])
 
 
 ABLY = Marketplace(
@@ -95,20 +97,19 @@ class Fetch:
     """
 
     def __init__(self, marketplace: Marketplace, landed: DataFrame, batches: DataFrame, scratch: Scratch):
-        self.marketplace, self.batches = marketplace, batches
+        self.marketplace = marketplace
+        self.batches = batches
         self.checked = scratch.keep(marketplace.check(landed))
         self.sound = scratch.keep(marketplace.sound(self.checked, batches))
 
     def rejects(self) -> DataFrame:
+        """Why the other batches are held back."""
         return self.marketplace.rejects(self.checked, self.checked, self.batches)
 
-    def only_sound(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Those of the rows that belong to a sound batch."""
-        return salted_join(rows, self.sound, self.sound.columns, "left_semi", spread_by=spread_by)
-
     def rows(self, table: str) -> DataFrame:
         """The sound batches' rows for a stored table, with the position at which each arrived."""
-        return self.only_sound(self.marketplace.tables[table](self.checked), self.marketplace.position)
+        rows, position = self.marketplace.tables[table](self.checked), self.marketplace.position
+        return skew_join(rows, self.sound, self.sound.columns, "left_semi", spread_by=position, probe=self.checked)
 
     def applied_to(self, stored: DataFrame, table: str) -> DataFrame:
         """What the table would hold after the load, without row ids and without writing it."""
@@ -123,3 +124,14 @@ class Fetch:
         table = warehouse.stored(name)
         rows = with_new_ids(self.rows(name), table.read(), "row_id", *self.marketplace.position, arrivals=self.checked)
         table.replace(self.sound, rows, mark)
+
+
+def todays_fetch(warehouse: Warehouse, marketplace: Marketplace, scratch: Scratch) -> Fetch:
+    """Validate the batch of every account holder, from the landing table in the warehouse's source."""
+    holders = marketplace.account_holders(warehouse.stored("shop_accounts").read())
+    return Fetch(marketplace, read_landing(warehouse.spark, warehouse.source, marketplace.landing), holders, scratch)
+
+
+def todays_fetches(warehouse: Warehouse, scratch: Scratch) -> list[Fetch]:
+    """The same for Ably and Cafe24 side by side."""
+    return run_together(warehouse.spark, [partial(todays_fetch, warehouse, each, scratch) for each in MARKETPLACES])

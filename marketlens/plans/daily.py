@@ -5,7 +5,7 @@ finished tables are left alone, and a marketplace whose tables are all finished
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
 from marketlens.functions.numbers import sum_or_zero
-from marketlens.operators.joins import skew_join
+from marketlens.operators.joins import row_counts, skew_join
 from marketlens.operators.unions import union_all, union_labelled
-from marketlens.plans.batches import MARKETPLACES, Fetch, Marketplace
-from marketlens.plans.refresh import todays_fetch
+from marketlens.plans.batches import MARKETPLACES, Fetch, Marketplace, todays_fetch, todays_fetches
 from marketlens.reports.quality import account_row_counts, missing_products_issue, quality_findings
 from marketlens.reports.sellers import ACCOUNT, roster
 from marketlens.schemas import ABLY_TABLES, STORED_TABLES
 from marketlens.settings import DEFAULT_AS_OF
+from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.tables import read_table
-from marketlens.sources.warehouse import Mark, Warehouse
+from marketlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +40,27 @@ CONTROL_COLUMNS = {
 }
 
 
-def seller_outcomes(holders: DataFrame, fetch: Fetch | None = None, stored: Iterable[DataFrame] = ()) -> DataFrame:
-    """Per account holder, whether their batch loads and how many rows it deletes and adds. Without a fetch all fail."""
-    tallies = [(holders, "attempted"), *((rows, "stored") for rows in stored)]
-    if fetch:
-        tallies += [(fetch.sound, "sound"), *((fetch.rows(name), "fresh") for name in fetch.marketplace.tables)]
-    events = union_all(rows.select("user_id", F.lit(kind).alias("kind")) for rows, kind in tallies)
-    attempted, sound, kept, fresh = (F.count_if(F.col("kind") == kind) for kind in ("attempted", "sound", "stored", "fresh"))
-    counters = (attempted, sound, attempted - sound, kept * sound, fresh)
-    outcomes = events.groupBy("user_id").agg(*(value.alias(name) for name, value in zip(_COUNTERS, counters)))
-    return outcomes.where(F.col("attempted") > 0)
+def seller_outcomes(fetch: Fetch, warehouse: Warehouse) -> DataFrame:
+    """Per account holder, whether their batch loads, and how many rows that deletes and adds. Ask before loading."""
+    tables = fetch.marketplace.tables
+    counted = {
+        "attempted": fetch.batches,
+        "succeeded": fetch.sound,
+        "stored": union_all(warehouse.stored(name).read().select("user_id") for name in tables),
+        "fetched": union_all(extract(fetch.checked).select("user_id") for extract in tables.values()),
+    }
+    return row_counts(counted, ["user_id"]).where("attempted = 1").selectExpr(
+        "user_id",
+        "attempted",
+        "succeeded",
+        "attempted - succeeded AS failed",
+        "stored * succeeded AS rows_deleted",
+        "fetched * succeeded AS rows_loaded",
+    )
+
+
+def _all_failed(sellers: DataFrame) -> DataFrame:
+    return sellers.selectExpr("user_id", "1L", "0L", "1L", "0L", "0L").toDF("user_id", *_COUNTERS)
 
 
 def with_platform_totals(outcomes: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,10 +86,9 @@ class DailyRun:
     """One attempt at the run for `as_of`. It knows nothing but its inputs and what the warehouse holds."""
 
     def __init__(self, spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF):
-        self.spark, self.source = spark, source
+        self.spark = spark
         self.warehouse = Warehouse(spark, output, source)
         self.mark = Mark("daily_refresh", int(f"{as_of:%Y%m%d%H%M%S}"))
-        self.accounts = read_table(spark, source, "shop_accounts")
         self.errors: dict[str, Exception] = {}
 
     def pending(self) -> list[str]:
@@ -87,48 +96,58 @@ class DailyRun:
         return [name for name in STORED_TABLES if not self.warehouse.output(name).has(self.mark)]
 
     def load(self, tables: Sequence[str] = STORED_TABLES) -> None:
-        """Load those of the tables that are pending. A marketplace that breaks is noted in `errors`; the other goes on."""
+        """Validate the fetches behind those of the tables that are pending, and then load them."""
         due = [name for name in self.pending() if name in tables]
+        log.info("Tables to load for run %d: %s", self.mark.position, ", ".join(due) or "none")
+        fetches: dict[str, Fetch] = {}
+        with Scratch(self.spark) as scratch:
+
+            def validate(marketplace: Marketplace) -> None:
+                fetches[marketplace.name] = todays_fetch(self.warehouse, marketplace, scratch)
+
+            def write(marketplace: Marketplace) -> None:
+                self._write(fetches[marketplace.name], [name for name in due if name in marketplace.tables])
+
+            self._for_each([each for each in MARKETPLACES if set(due) & set(each.tables)], validate)
+            self._for_each([each for each in MARKETPLACES if each.name in fetches], write)
+
+    def _for_each(self, marketplaces: Iterable[Marketplace], step: Callable[[Marketplace], None]) -> None:
+        """Take a step for the marketplaces side by side. One that breaks is noted in `errors` and stops no other."""
 
         def attempt(marketplace: Marketplace) -> None:
             try:
-                self._load(marketplace, [name for name in due if name in marketplace.tables])
-                self.errors.pop(marketplace.name, None)
+                step(marketplace)
             except Exception as error:
-                log.exception("Loading %s failed; starting the run again resumes it", marketplace.name)
+                log.exception("The %s branch of run %d failed", marketplace.name, self.mark.position)
                 self.errors[marketplace.name] = error
 
-        run_together(self.spark, [partial(attempt, marketplace) for marketplace in MARKETPLACES])
+        run_together(self.spark, [partial(attempt, marketplace) for marketplace in marketplaces])
 
-    def _load(self, marketplace: Marketplace, tables: list[str]) -> None:
-        if not tables:
-            return
-        with Scratch(self.spark) as scratch:
-            fetch = todays_fetch(self.spark, self.source, marketplace, scratch)
-            stored = [self.warehouse.stored(name).read() for name in marketplace.tables]
-            outcomes = seller_outcomes(marketplace.account_holders(self.accounts), fetch, stored)
-            # The outcomes count rows that the load deletes, so they are written before it and only once per run.
-            records = {f"{marketplace.name}_rejects": fetch.rejects(), f"{marketplace.name}_outcomes": outcomes}
-            run_together(self.spark, [partial(self.warehouse.publish, *record, mark=self.mark) for record in records.items()])
-            fetch.load(self.warehouse, tables, self.mark)
-
-    def _outcomes(self, marketplace: Marketplace) -> DataFrame:
-        if set(marketplace.tables) & set(self.pending()):
-            return seller_outcomes(marketplace.account_holders(self.accounts))
-        return self.warehouse.read(f"{marketplace.name}_outcomes")
+    def _write(self, fetch: Fetch, tables: list[str]) -> None:
+        # The outcomes count rows that the load deletes, so they are written before it and only once per run.
+        name = fetch.marketplace.name
+        records = {f"{name}_rejects": fetch.rejects(), f"{name}_outcomes": seller_outcomes(fetch, self.warehouse)}
+        self.warehouse.publish_all(records, self.mark)
+        fetch.load(self.warehouse, tables, self.mark)
 
     def report(self) -> DataFrame:
         """Write the load summary and the quality report, and return each account's result.
 
         Every seller counts as failed on a marketplace that is not completely loaded.
         """
-        outcomes = {marketplace.name: self._outcomes(marketplace) for marketplace in MARKETPLACES}
+        accounts, pending, outcomes = self.warehouse.stored("shop_accounts").read(), set(self.pending()), {}
+        for marketplace in MARKETPLACES:
+            if pending & set(marketplace.tables):
+                outcomes[marketplace.name] = _all_failed(marketplace.account_holders(accounts))
+            else:
+                outcomes[marketplace.name] = self.warehouse.read(f"{marketplace.name}_outcomes")
         write_summary = partial(self.warehouse.publish, "load_summary", with_platform_totals(outcomes))
-        return run_together(self.spark, [partial(self._check, outcomes), write_summary])[0]
+        results, _ = run_together(self.spark, [partial(self._check, accounts, outcomes), write_summary])
+        return results
 
-    def _check(self, outcomes: Mapping[str, DataFrame]) -> DataFrame:
+    def _check(self, accounts: DataFrame, outcomes: Mapping[str, DataFrame]) -> DataFrame:
         tables = {name: self.warehouse.stored(name).read() for name in STORED_TABLES}
-        accounts = roster(self.accounts, self.warehouse.stored("sellers").read())
+        accounts = roster(accounts, self.warehouse.stored("sellers").read())
         accounts = skew_join(accounts, union_labelled(outcomes, "platform"), ACCOUNT)
         results = account_row_counts(accounts, tables).select(
             "account_id",
@@ -145,15 +164,25 @@ class DailyRun:
         self.warehouse.publish("quality_report", quality_findings(results, tables))
         return results
 
+    def raise_errors(self) -> None:
+        """Fail, so that a scheduler starts the run again, if a marketplace could not be read or written."""
+        if self.errors:
+            raise ExceptionGroup(f"not loaded: {', '.join(self.errors)}", list(self.errors.values()))
+
 
-def daily_refresh(spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Refresh all six stored tables from today's fetch. Returns each account's outcome, row counts and issue.
 
-    Also writes both marketplaces' rejects, the load summary and the quality report. Issues never fail the run.
+    Also writes both marketplaces' rejects, the load summary and the quality report. Failed sellers and quality issues
+    never fail the run. A whole marketplace that breaks does, but only after everything else has been written.
     """
     run = DailyRun(spark, source, output, as_of)
     run.load()
-    return run.report()
+    results = run.report()
+    run.raise_errors()
+    return results
 
 
 def daily_refresh_restart(
@@ -168,21 +197,14 @@ def daily_refresh_restart(
     stopped.load(stop_after)
     resumed = DailyRun(spark, source, stopped.warehouse.path, as_of)
     resumed.load()
-    if resumed.errors:
-        raise ExceptionGroup("the resumed run could not finish", list(resumed.errors.values()))
+    resumed.raise_errors()
     return control_totals(resumed.warehouse)
 
 
 def load_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Sellers attempted, succeeded and failed, and rows deleted and loaded, by today's run. No table is changed."""
     warehouse = Warehouse(spark, output, source)
-    accounts = read_table(spark, source, "shop_accounts")
     with Scratch(spark) as scratch:
-
-        def outcomes(marketplace: Marketplace) -> tuple[str, DataFrame]:
-            fetch = todays_fetch(spark, source, marketplace, scratch)
-            stored = [warehouse.stored(name).read() for name in marketplace.tables]
-            return marketplace.name, seller_outcomes(marketplace.account_holders(accounts), fetch, stored)
-
-        by_platform = dict(run_together(spark, [partial(outcomes, marketplace) for marketplace in MARKETPLACES]))
-        return warehouse.publish("load_summary", with_platform_totals(by_platform))
+        fetches = todays_fetches(warehouse, scratch)
+        outcomes = {fetch.marketplace.name: seller_outcomes(fetch, warehouse) for fetch in fetches}
+        return warehouse.publish("load_summary", with_platform_totals(outcomes))

@@ -20,6 +20,7 @@ from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Table, Warehouse
 
 EXPORTED_PERIODS = ("week", "month", "year")
+_EXPORTED_BYTES_PER_SELLER = 1200
 
 # Folder names are plain ASCII, which any file system and locale can hold.
 _TABS = {ABLY: "ably", HOMEPAGE: "homepage", SMART_STORE: "smart_store"}
@@ -29,49 +30,57 @@ _SELLER_DOCUMENT = """
     platforms array<struct<platform string, sales bigint, order_count bigint, return_count bigint>>"""
 
 
-def publish_dashboard(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
-    """Write every panel for the periods as a `dashboard_*` result, and return the key figures.
+def _publish_totals(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> None:
+    """Four panels from one scan that adds up each period, platform and month. The trend always covers the year."""
+    figures = dashboard.monthly_figures(in_periods(lines, [*periods, "year"], as_of))
+    sums = figures.groupBy("period", "platform", "month").agg(*(F.sum(name).alias(name) for name in FIGURES))
+    # A row without figures for each period makes a period without sales show zeros.
+    every_period = warehouse.spark.range(1).select(F.explode(F.lit(list(periods))).alias("period"))
+    with Scratch(warehouse.spark) as scratch:
+        sums = scratch.keep(sums)
+        asked, year = sums.where(F.col("period").isin(*periods)), sums.where(F.col("period") == "year")
+        panels = {
+            "dashboard_key_figures": dashboard.key_figures(union_all([asked, every_period]), ["period"]),
+            "dashboard_platform_mix": dashboard.platform_shares(asked, ["period"]),
+            "dashboard_trend": dashboard.revenue_trend(year),
+            "dashboard_platform_trend": dashboard.platform_trend(year),
+        }
+        warehouse.publish_all(panels)
+
+
+def _publish_details(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> None:
+    """A shorter period's list is the head of a longer one's, so one ranking serves them all."""
+    ranked = dashboard.ranked_details(trailing(lines, max(periods, key=PERIODS.index), as_of))
+    details = in_periods(ranked, periods, as_of).sortWithinPartitions("period", "recency_rank")
+    warehouse.publish("dashboard_order_details", details, ["period"])
 
-    One scan reduces the lines to a total per period, platform and month, which is enough for four of the panels.
-    The trend covers the trailing year whatever the periods are.
-    """
-    if not periods:
-        raise ValueError("name at least one period")
-    spark, by = warehouse.spark, ["period"]
-    products = dashboard.product_shares(in_periods(lines, periods, as_of), by)
-
-    def publish_details() -> None:
-        # A shorter period is the head of the year's list, so one ranking serves them all.
-        details = in_periods(dashboard.ranked_details(trailing(lines, max(periods, key=PERIODS.index), as_of)), periods, as_of)
-        warehouse.publish("dashboard_order_details", details.sortWithinPartitions(*by, "recency_rank"), by)
-
-    def publish_totals() -> DataFrame:
-        with Scratch(spark) as scratch:
-            figures = dashboard.monthly_figures(in_periods(lines, [*periods, "year"], as_of))
-            cube = scratch.keep(figures.groupBy(*by, "platform", "month").agg(*(F.sum(name).alias(name) for name in FIGURES)))
-            asked, year = cube.where(F.col("period").isin(*periods)), cube.where(F.col("period") == "year")
-            every_period = spark.range(1).select(F.explode(F.lit(list(periods))).alias("period"))
-            panels = {
-                "dashboard_key_figures": dashboard.key_figures(union_all([asked, every_period]), by),
-                "dashboard_platform_mix": dashboard.platform_shares(asked, by),
-                "dashboard_trend": dashboard.revenue_trend(year),
-                "dashboard_platform_trend": dashboard.platform_trend(year),
-            }
-            return run_together(spark, [partial(warehouse.publish, *panel) for panel in panels.items()])[0]
-
-    publish_products = partial(warehouse.publish, "dashboard_product_mix", products, by)
-    return run_together(spark, [publish_totals, publish_products, publish_details])[0]
+
+def publish_dashboard(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
+    """Write every panel for the periods as a `dashboard_*` result, and return the key figures."""
+    products = dashboard.product_shares(in_periods(lines, periods, as_of), ["period"])
+    writes = [
+        partial(_publish_totals, warehouse, lines, periods, as_of),
+        partial(_publish_details, warehouse, lines, periods, as_of),
+        partial(warehouse.publish, "dashboard_product_mix", products, ["period"]),
+    ]
+    run_together(warehouse.spark, writes)
+    return warehouse.read("dashboard_key_figures")
 
 
 def dashboard_build(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    periods: Sequence[str] = PERIODS,
+    periods: str | Sequence[str] = PERIODS,
     as_of: datetime = DEFAULT_AS_OF,
+    lines: str = "order_ledger",
 ) -> DataFrame:
-    """Write key figures, trend, platform and product mix and order details per period. Returns the key figures."""
-    return publish_dashboard(Warehouse(spark, output), read_table(spark, source, "order_ledger"), periods, as_of)
+    """Write key figures, trend, platform and product mix and order details per period. Returns the key figures.
+
+    `lines` names the input table: the ledger, or 'unified_orders'. An unknown period is refused before any work.
+    """
+    periods = [periods] if isinstance(periods, str) else periods
+    return publish_dashboard(Warehouse(spark, output), read_table(spark, source, lines), periods, as_of)
 
 
 def order_details(
@@ -116,10 +125,11 @@ def seller_dashboards(warehouse: Warehouse) -> Table:
 def seller_dashboard_export(
     spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Export every seller's weekly, monthly and yearly figures as JSON in place of the last export, and read it back."""
+    """Export every seller's weekly, monthly and yearly figures as JSON, replacing the last export, and read it back."""
     lines, sellers = read_table(spark, source, "order_ledger"), read_table(spark, source, "sellers")
+    documents = seller_documents(lines, sellers, EXPORTED_PERIODS, as_of)
     export = seller_dashboards(Warehouse(spark, output))
-    export.overwrite(seller_documents(lines, sellers, EXPORTED_PERIODS, as_of), expected_bytes=sellers.count() * 1200)
+    export.overwrite(documents, expected_bytes=sellers.count() * _EXPORTED_BYTES_PER_SELLER)
     return export.read().select("user_id", "period", F.inline("platforms"))
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.extract import cafe24
+from marketlens.operators.joins import skew_join
 from marketlens.operators.ranking import with_new_ids
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import compare_versions, latest
-from marketlens.plans.batches import ABLY, CAFE24
-from marketlens.plans.refresh import todays_fetch
+from marketlens.plans.batches import ABLY, CAFE24, todays_fetch
 from marketlens.schemas import data_columns
 from marketlens.settings import DEFAULT_AS_OF, MALL
 from marketlens.sources.scratch import Scratch
@@ -49,7 +49,7 @@ def ably_sales_merge(spark: SparkSession, source: str, output: str | None = None
     warehouse = Warehouse(spark, output, source)
     table = warehouse.stored("ably_sales")
     with Scratch(spark) as scratch:
-        fetch = todays_fetch(spark, source, ABLY, scratch)
+        fetch = todays_fetch(warehouse, ABLY, scratch)
         fresh = with_new_ids(fetch.rows("ably_sales"), table.read(), "row_id", *ABLY.position, arrivals=fetch.checked)
         merged = scratch.keep(merge_lines(table.read(), fresh))
         table.overwrite(merged)
@@ -70,8 +70,9 @@ def cafe24_order_changes(spark: SparkSession, source: str, output: str | None =
     """What today's fetch changes in each sound seller's Cafe24 orders. Run it before the refresh."""
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
-        fetch = todays_fetch(spark, source, CAFE24, scratch)
-        stored = fetch.only_sound(warehouse.stored("cafe24_orders").read(), ["row_id"])
+        fetch = todays_fetch(warehouse, CAFE24, scratch)
+        stored = warehouse.stored("cafe24_orders").read()
+        stored = skew_join(stored, fetch.sound, ["user_id"], "left_semi", spread_by=["row_id"])
         return warehouse.publish("cafe24_order_changes", order_changes(stored, fetch.rows("cafe24_orders")))
 
 

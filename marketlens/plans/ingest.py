@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.concurrency import run_together
 from marketlens.extract import ably, cafe24
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.settings import MALL
@@ -14,6 +13,8 @@ from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_landing
 from marketlens.sources.warehouse import Warehouse
 
+_DOCUMENT = (*MALL, "response_id")
+
 
 def ingest_pages(spark: SparkSession, path: str) -> DataFrame:
     """The raw cells of every data row in a folder of saved pages, traceable to its page and row."""
@@ -28,32 +29,32 @@ def page_files_ingest(spark: SparkSession, source: str, output: str | None = Non
     return ingest_pages(spark, *files.paths())
 
 
+def _records(parsed: DataFrame, entity: str) -> DataFrame:
+    records = parsed.where(F.col("entity") == entity).select(*_DOCUMENT, F.posexplode(f"records.{entity}"))
+    return records.select(*_DOCUMENT, (F.col("pos") + 1).alias("record_no"), "col.*")
+
+
 def ingest_responses(warehouse: Warehouse, path: str) -> DataFrame:
     """Unwrap a folder of saved responses into `cafe24_<entity>_records`, and quarantine the unusable documents.
 
     Returns, per mall and entity, how many documents there were, how many of them were corrupt or were refusals such as
     error answers, and how many records the rest held.
     """
-    spark, document = warehouse.spark, [*MALL, "response_id"]
     unusable = F.col("records").isNull()
-    with Scratch(spark) as scratch:
-        parsed = cafe24.parse_responses(archive.read_responses(spark, path), list(cafe24.RECORDS))
+    reason = F.when(F.col("corrupt"), "corrupt").otherwise("refused")
+    parsed = cafe24.parse_responses(archive.read_responses(warehouse.spark, path), list(cafe24.RECORDS))
+    with Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(parsed.withColumn("body", F.when(unusable, F.col("body"))))
-        results = {
-            "cafe24_ingest_counts": parsed.groupBy(*MALL, "entity").agg(
-                F.count("*").alias("document_count"),
-                F.count_if("corrupt").alias("corrupt_count"),
-                F.count_if(unusable & ~F.col("corrupt")).alias("refused_count"),
-                sum_or_zero(F.array_size("records")).alias("record_count"),
-            ),
-            "cafe24_document_quarantine": parsed.where(unusable).select(
-                *document, "entity", F.when(F.col("corrupt"), "corrupt").otherwise("refused").alias("reason"), "body"
-            ),
-        }
-        for entity in cafe24.RECORDS:
-            records = parsed.where(F.col("entity") == entity).select(*document, F.posexplode(f"records.{entity}"))
-            results[f"cafe24_{entity}_records"] = records.select(*document, (F.col("pos") + 1).alias("record_no"), "col.*")
-        return run_together(spark, [partial(warehouse.publish, *result) for result in results.items()])[0]
+        quarantine = parsed.where(unusable).select(*_DOCUMENT, "entity", reason.alias("reason"), "body")
+        counts = parsed.groupBy(*MALL, "entity").agg(
+            F.count("*").alias("document_count"),
+            F.count_if("corrupt").alias("corrupt_count"),
+            F.count_if(unusable & ~F.col("corrupt")).alias("refused_count"),
+            sum_or_zero(F.array_size("records")).alias("record_count"),
+        )
+        records = {f"cafe24_{entity}_records": _records(parsed, entity) for entity in cafe24.RECORDS}
+        warehouse.publish_all(records | {"cafe24_document_quarantine": quarantine, "cafe24_ingest_counts": counts})
+    return warehouse.read("cafe24_ingest_counts")
 
 
 def response_files_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

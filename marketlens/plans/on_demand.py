@@ -1,12 +1,9 @@
 """Refreshes for just the sellers who asked. Nobody else's pages are parsed and nobody else's rows change."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.concurrency import run_together
-from marketlens.operators.joins import salted_join, with_row_counts
+from marketlens.operators.joins import skew_join, with_row_counts
 from marketlens.operators.ranking import top_k
 from marketlens.plans.batches import ABLY, CAFE24, Fetch, Marketplace
 from marketlens.reports.sellers import ORDER_STATUS, first_accounts, order_statuses
@@ -36,18 +33,19 @@ def refresh_sellers(
     """
     spark, source = warehouse.spark, warehouse.source
     keys = list(MALL) if marketplace is CAFE24 else ["user_id"]
-    accounts = first_accounts(read_table(spark, source, "shop_accounts").where(F.col("platform") == marketplace.name))
+    accounts = first_accounts(warehouse.stored("shop_accounts").read().where(F.col("platform") == marketplace.name))
     with Scratch(spark) as scratch:
         asking = scratch.keep(sellers.join(accounts, "user_id", "left").select("user_id", "account_id", "mall_id"))
         batches = asking.where(F.col("account_id").isNotNull()).select(*keys)
         landed = read_landing(spark, source, marketplace.landing)
-        wanted = salted_join(landed, batches, keys, "left_semi", spread_by=marketplace.position[:1])
+        wanted = skew_join(landed, batches, keys, "left_semi", spread_by=marketplace.position[:1])
         fetch = Fetch(marketplace, wanted, batches, scratch)
-        run_together(spark, [partial(fetch.load, warehouse, tables), partial(warehouse.publish, f"{job}_rejects", fetch.rejects())])
         loaded = fetch.sound.select("user_id", F.lit("loaded").alias("outcome"))
         refusal = F.when(F.col("account_id").isNull(), "no_account").otherwise("failed")
         outcomes = asking.join(loaded, "user_id", "left").withColumn("outcome", F.coalesce("outcome", refusal))
-        return warehouse.publish(f"{job}_outcomes", outcomes)
+        fetch.load(warehouse, tables)
+        warehouse.publish_all({f"{job}_outcomes": outcomes, f"{job}_rejects": fetch.rejects()})
+    return warehouse.read(f"{job}_outcomes")
 
 
 def _refresh_ably(spark: SparkSession, source: str, output: str | None, entity: str) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +54,7 @@ def _refresh_ably(spark: SparkSession, source: str, output: str | None, entity:
     sellers = sellers_asking(read_table(spark, source, "seller_requests"), ABLY.name, entity)
     outcomes = refresh_sellers(warehouse, ABLY, sellers, [table], f"{table}_on_demand")
     loaded = outcomes.where(F.col("outcome") == "loaded").select("user_id")
-    return outcomes, salted_join(warehouse.read(table), loaded, ["user_id"], "left_semi", spread_by=["row_id"])
+    return outcomes, skew_join(warehouse.read(table), loaded, ["user_id"], "left_semi", spread_by=["row_id"])
 
 
 def ably_sales_on_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -9,8 +9,11 @@ from marketlens.concurrency import run_together
 from marketlens.extract.posts import PRODUCTS_FORM, SALES_FORM, Form, check_posts
 from marketlens.operators.ranking import with_new_ids
 from marketlens.schemas import data_columns
+from marketlens.sources.outputs import Mark
 from marketlens.sources.tables import read_table
-from marketlens.sources.warehouse import Mark, Table, Warehouse
+from marketlens.sources.warehouse import Table, Warehouse
+
+_QUARANTINED = ("request_id", "user_id", "body", "errors")
 
 
 def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataFrame:
@@ -21,7 +24,7 @@ def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataF
     request that is delivered again adds nothing, and a run that stopped halfway is completed by the next.
     """
     checked = check_posts(requests, warehouse.stored("sellers").read(), form).withColumn("intake", F.lit(0))
-    journal = warehouse.table(f"{form.table}_posts", checked.schema, bucket_by=["request_id"])
+    journal = warehouse.table(f"{form.table}_posts", checked.schema, bucket_by="request_id")
     mark = Mark("posts", journal.version().number + 1)
     journal.append(checked.join(journal.read(), "request_id", "left_anti").withColumn("intake", F.lit(mark.position)))
     verdicts = journal.read()
@@ -31,9 +34,10 @@ def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataF
         return verdicts.where((F.col("intake") > taken) & (F.col("accepted") == accepted))
 
     table = warehouse.stored(form.table)
-    rows = with_new_ids(due(table, True), table.read(), "row_id", "request_id")
-    quarantine = warehouse.table(f"{form.table}_quarantine", verdicts.select("request_id", "user_id", "body", "errors").schema)
-    run_together(warehouse.spark, [partial(table.append, rows, mark), partial(quarantine.append, due(quarantine, False), mark)])
+    rows = with_new_ids(due(table, accepted=True), table.read(), "row_id", "request_id")
+    quarantine = warehouse.table(f"{form.table}_quarantine", verdicts.select(*_QUARANTINED).schema)
+    refused = due(quarantine, accepted=False)
+    run_together(warehouse.spark, [partial(table.append, rows, mark), partial(quarantine.append, refused, mark)])
     return verdicts
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.concurrency import run_together
 from marketlens.operators.ranking import with_new_ids
-from marketlens.plans.batches import ABLY, CAFE24, Fetch, Marketplace
+from marketlens.plans.batches import ABLY, CAFE24, Marketplace, todays_fetch
 from marketlens.reports.quality import row_count_changes
 from marketlens.schemas import data_columns
 from marketlens.sources.scratch import Scratch
@@ -14,12 +14,6 @@ from marketlens.sources.tables import read_landing, read_table
 from marketlens.sources.warehouse import Warehouse
 
 
-def todays_fetch(spark: SparkSession, source: str, marketplace: Marketplace, scratch: Scratch) -> Fetch:
-    """Validate the batch of every account holder."""
-    holders = marketplace.account_holders(read_table(spark, source, "shop_accounts"))
-    return Fetch(marketplace, read_landing(spark, source, marketplace.landing), holders, scratch)
-
-
 def quarantine(spark: SparkSession, source: str, output: str | None, marketplace: Marketplace) -> DataFrame:
     """Write the faults of today's fetch without loading anything, and return them without the raw evidence."""
     rejects = marketplace.rejects(
@@ -34,7 +28,7 @@ def refresh(spark: SparkSession, source: str, output: str | None, marketplace: M
     """Load the sound sellers into the marketplace's tables and quarantine the faults of the others."""
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
-        fetch = todays_fetch(spark, source, marketplace, scratch)
+        fetch = todays_fetch(warehouse, marketplace, scratch)
         write_rejects = partial(warehouse.publish, f"{marketplace.name}_rejects", fetch.rejects())
         run_together(spark, [write_rejects, partial(fetch.load, warehouse)])
     return warehouse

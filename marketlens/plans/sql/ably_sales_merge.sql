@@ -15,4 +15,5 @@ SELECT *, 'inserted' FROM new ANTI JOIN old USING (user_id, product_order_number
 UNION ALL
 SELECT *, 'unchanged' FROM (SELECT * FROM new INTERSECT SELECT * FROM old)
 UNION ALL
-SELECT *, 'updated' FROM (SELECT * FROM new EXCEPT SELECT * FROM old) SEMI JOIN old USING (user_id, product_order_number)
+SELECT *, 'updated' FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+SEMI JOIN old USING (user_id, product_order_number)

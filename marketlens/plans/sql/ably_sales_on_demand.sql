@@ -1,5 +1,6 @@
 WITH asking AS (
-    SELECT user_id FROM seller_requests WHERE request_type = 'refresh' AND platform = 'ably' AND entity IN ('sales', 'all')
+    SELECT user_id FROM seller_requests
+    WHERE request_type = 'refresh' AND platform = 'ably' AND entity IN ('sales', 'all')
 ), lines AS (
     SELECT DISTINCT user_id, product_order_number, product_name, order_status
     FROM ably_sales_extract SEMI JOIN asking USING (user_id) SEMI JOIN sound_ably_sellers USING (user_id)

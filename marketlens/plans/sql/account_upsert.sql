@@ -9,7 +9,8 @@ WITH forms AS (
     FROM shop_accounts SEMI JOIN forms USING (user_id, platform)
     QUALIFY row_number() OVER (PARTITION BY user_id, platform ORDER BY account_id) = 1
 )
-SELECT user_id, platform, account_id AS old_account_id, login_id, mall_id, created_at, updated_at, 'unchanged' AS outcome
+SELECT user_id, platform, account_id AS old_account_id, login_id, mall_id, created_at, updated_at,
+       'unchanged' AS outcome
 FROM shop_accounts ANTI JOIN targets USING (account_id)
 UNION ALL
 SELECT user_id, platform, account_id, login_id, mall_id, coalesce(created_at, first_saved), requested_at,

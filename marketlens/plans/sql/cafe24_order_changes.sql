@@ -1,5 +1,6 @@
 SELECT user_id, mall_id, order_id,
-       CASE WHEN old.row_id IS NULL THEN 'new' WHEN new.response_id IS NULL THEN 'gone' ELSE 'changed' END AS change_type,
+       CASE WHEN old.row_id IS NULL THEN 'new' WHEN new.response_id IS NULL THEN 'gone' ELSE 'changed' END
+           AS change_type,
        old.paid AS old_paid, new.paid AS new_paid, old.canceled AS old_canceled, new.canceled AS new_canceled,
        old.payment_amount AS old_payment_amount, new.payment_amount AS new_payment_amount
 FROM current_orders old FULL JOIN cafe24_newest_orders new USING (user_id, mall_id, order_id)

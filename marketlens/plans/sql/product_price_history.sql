@@ -7,7 +7,8 @@ WITH old AS (
     SELECT user_id, mall_id, product_code, price, created_date
     FROM cafe24_products_seen
     WHERE product_code IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, mall_id, product_code ORDER BY response_id DESC, record_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY user_id, mall_id, product_code
+                               ORDER BY response_id DESC, record_no DESC) = 1
 ), repriced AS (
     SELECT user_id, mall_id, product_code, new.price AS new_price, DATE '2024-03-31' AS changed_on
     FROM old JOIN new USING (user_id, mall_id, product_code)

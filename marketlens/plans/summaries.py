@@ -12,8 +12,9 @@ from marketlens.functions.times import month_label, month_of
 from marketlens.operators.unions import split_at
 from marketlens.reports.figures import FIGURES, dated, figure_sums, is_return, line_figures, totals
 from marketlens.settings import ALL, PLATFORMS, SMART_STORE
+from marketlens.sources.outputs import Mark
 from marketlens.sources.tables import read_table
-from marketlens.sources.warehouse import Mark, Warehouse
+from marketlens.sources.warehouse import Warehouse
 
 _MONTH = ("user_id", "platform", "sales_month")
 
@@ -31,13 +32,17 @@ def add_to_monthly_summary(warehouse: Warehouse, lines: DataFrame, batch: int) -
     )
 
     def add(stored: DataFrame) -> DataFrame:
-        return stored.unionByName(increment).groupBy(*_MONTH).agg(*figure_sums(), F.max("last_batch").alias("last_batch"))
+        months = stored.unionByName(increment).groupBy(*_MONTH)
+        return months.agg(*figure_sums(), F.max("last_batch").alias("last_batch"))
 
     warehouse.table("monthly_summary", increment.schema).rewrite(lines.select("user_id"), add, Mark("increment", batch))
 
 
 def monthly_sales_incremental(
-    spark: SparkSession, source: str, output: str | None = None, cuts: Sequence[date] = (date(2024, 3, 1), date(2024, 3, 16))
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cuts: Sequence[date] = (date(2024, 3, 1), date(2024, 3, 16)),
 ) -> DataFrame:
     """Build the monthly summary per seller and platform from the ledger, one span of arrival times after another."""
     warehouse, ledger = Warehouse(spark, output), read_table(spark, source, "order_ledger")
@@ -83,12 +88,11 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
 
 def buyer_totals(sketches: DataFrame) -> DataFrame:
     """Estimates per platform and month and for 'ALL' of either. Merged sketches count a returning buyer once."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers"))
-    groups = sketches.cube("platform", "sales_month").agg(F.sum("row_count").alias("row_count"), estimate.alias("buyer_estimate"))
-    return groups.fillna(ALL)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate")
+    return sketches.cube("platform", "sales_month").agg(F.sum("row_count").alias("row_count"), estimate).fillna(ALL)
 
 
 def approx_buyer_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate distinct buyers per platform and month, and every coarser total, from small written sketches."""
-    sketches = Warehouse(spark, output).publish("buyer_sketches", buyer_sketches(read_table(spark, source, "order_ledger")))
-    return buyer_totals(sketches)
+    sketches = buyer_sketches(read_table(spark, source, "order_ledger"))
+    return buyer_totals(Warehouse(spark, output).publish("buyer_sketches", sketches))

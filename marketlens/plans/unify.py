@@ -1,18 +1,15 @@
 """Every platform's orders in the one table that the dashboard reads."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.concurrency import run_together
 from marketlens.operators.joins import skew_join
 from marketlens.operators.replace import replace_rows
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import latest
-from marketlens.plans.batches import MARKETPLACES
-from marketlens.plans.refresh import todays_fetch
+from marketlens.plans.batches import todays_fetches
 from marketlens.reports.figures import line_figures, totals, trailing
 from marketlens.settings import ABLY, CANCELLED_OR_RETURNED, DEFAULT_AS_OF, HOMEPAGE, MALL, SMART_STORE
 from marketlens.sources.scratch import Scratch
@@ -75,8 +72,12 @@ def _smart_store_lines(spark: SparkSession, source: str) -> DataFrame:
 def unify_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the stored Ably and Cafe24 orders and the ledger's Smart Store lines as one table, and return it."""
     warehouse = Warehouse(spark, output, source)
-    sales, orders, products = (warehouse.stored(name).read() for name in ("ably_sales", "cafe24_orders", "cafe24_products"))
-    lines = unify(ably_lines(sales), cafe24_lines(orders, product_catalogue(products)), _smart_store_lines(spark, source))
+    catalogue = product_catalogue(warehouse.stored("cafe24_products").read())
+    lines = unify(
+        ably_lines(warehouse.stored("ably_sales").read()),
+        cafe24_lines(warehouse.stored("cafe24_orders").read(), catalogue),
+        _smart_store_lines(spark, source),
+    )
     return warehouse.publish("unified_orders", lines)
 
 
@@ -89,7 +90,7 @@ def landing_to_dashboard(
     """
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
-        ably, cafe24 = run_together(spark, [partial(todays_fetch, spark, source, each, scratch) for each in MARKETPLACES])
+        ably, cafe24 = todays_fetches(warehouse, scratch)
         sales = ably.applied_to(warehouse.stored("ably_sales").read(), "ably_sales")
         orders = cafe24.applied_to(warehouse.stored("cafe24_orders").read(), "cafe24_orders")
         catalogue = replace_rows(

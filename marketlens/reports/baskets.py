@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import reaches_share
 from marketlens.functions.text import has_text
 from marketlens.operators.joins import salted_join, salts_for, skew_join
 from marketlens.operators.unions import union_all
@@ -39,8 +40,8 @@ class Baskets:
         self.ordinary = materialize(_add_up(_gather(lines, *_BASKET), "user_id", "products"))
 
     def _frequent(self) -> Column:
-        count, share = F.col("basket_count"), self.min_share
-        return (count >= self.min_count) & (count * share.denominator >= F.col("seller_baskets") * share.numerator)
+        count = F.col("basket_count")
+        return (count >= self.min_count) & reaches_share(count, "seller_baskets", self.min_share)
 
     def _counts(self) -> tuple[DataFrame, DataFrame]:
         """The number of baskets of each product and of each seller."""
@@ -56,11 +57,11 @@ class Baskets:
         firsts = self.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
         met = firsts.withColumn("product_b", F.explode(F.slice("products", F.col("index") + 2, BULK_LINES)))
         pairs = _add_up(met, *_PAIR) if self.bulk is None else _add_bulk_pairs(met, self.bulk)
-        pairs = pairs.where(F.col("basket_count") >= self.min_count)
+        pairs = counted = materialize(pairs.where(F.col("basket_count") >= self.min_count))
         products, sellers = self._counts()
         for side in "ab":
             own = products.toDF("user_id", f"product_{side}", f"baskets_{side}")
-            pairs = salted_join(pairs, own, own.columns[:2], salts=2)
+            pairs = skew_join(pairs, own, own.columns[:2], probe=counted)
         return salted_join(pairs, sellers.toDF("user_id", "seller_baskets"), ["user_id"]).where(self._frequent())
 
     def sets(self) -> DataFrame:
@@ -109,22 +110,23 @@ def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     basket = [*_BASKET, "size"]
     a, b = (recurring.select(*basket, F.col("product_name").alias(f"product_{side}")) for side in "ab")
     met = salted_join(a, b, basket, salts=salts_for(F.col("size"))).where(F.col("product_a") < F.col("product_b"))
-    pairs = _add_up(union_all([ordinary_pairs, met.withColumn("basket_count", F.lit(1))]), *_PAIR)
+    met = union_all([ordinary_pairs, met.withColumn("basket_count", F.lit(1))])
+    pairs = counted = materialize(_add_up(met, *_PAIR))
     for side in "ab":
         own = largest.toDF("user_id", f"product_{side}", f"largest_{side}")
-        pairs = salted_join(pairs, own, own.columns[:2], "left", salts=2)
+        pairs = skew_join(pairs, own, own.columns[:2], "left", probe=counted)
 
     # The smaller of the two largest baskets holds one of the products, and counts if it holds the other too.
     a_smaller = F.col("largest_a") <= F.col("largest_b")
     other = F.when(a_smaller, F.col("product_b")).when(~a_smaller, F.col("product_a"))
     probes = pairs.withColumns({"order_no": F.least("largest_a", "largest_b")["order_no"], "product_name": other})
-    probed = salted_join(probes, bulk, [*_BASKET, "product_name"], "left", salts=2)
+    probed = skew_join(probes, bulk, [*_BASKET, "product_name"], "left")
     return probed.select(*_PAIR, (F.col("basket_count") + F.col("size").isNotNull().cast("int")).alias("basket_count"))
 
 
 def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
     """Extend each set by each of the `products` left in its basket. Only that product's later partners stay left."""
-    extended = salted_join(sets.withColumn("product_name", F.explode("products")), partners, PRODUCT, "left", salts=4)
+    extended = skew_join(sets.withColumn("product_name", F.explode("products")), partners, PRODUCT, "left")
     return extended.select(
         "user_id",
         "seller_baskets",

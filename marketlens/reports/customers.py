@@ -46,7 +46,9 @@ def score_members(members: DataFrame) -> DataFrame:
     value = [*MALL, "measure", "merit"]
     worse = running_total(values.groupBy(*value).count(), [*MALL, "measure"], [F.col("merit")], F.col("count"))
     scores = worse.select(*value, F.expr("1 + (5 * before) div total").cast("int").alias("score"))
-    columns = (F.max(F.when(F.col("measure") == i, F.col("score"))).alias(f"{letter}_score") for i, letter in enumerate("rfm"))
+    columns = (
+        F.max(F.when(F.col("measure") == i, F.col("score"))).alias(f"{letter}_score") for i, letter in enumerate("rfm")
+    )
     return skew_join(values, scores, value, spread_by=["member_id"]).groupBy(*members.columns).agg(*columns)
 
 
@@ -57,9 +59,11 @@ def customer_rfm(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_
 
 def cohorts(orders: DataFrame) -> DataFrame:
     """Per mall, month of first order and later month, the members who ordered. Both windows hold a row per month."""
-    active = member_orders(orders).groupBy(*MEMBER, month_of("order_date").alias("month")).agg(F.sum("payment_amount").alias("sales"))
     cells = (
-        active.withColumn("cohort", F.min("month").over(Window.partitionBy(*MEMBER)))
+        member_orders(orders)
+        .groupBy(*MEMBER, month_of("order_date").alias("month"))
+        .agg(F.sum("payment_amount").alias("sales"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy(*MEMBER)))
         .groupBy(*MALL, "cohort", "month")
         .agg(F.count("*").alias("active_members"), sum_or_zero("sales").alias("sales"))
         .withColumn("cohort_size", F.max("active_members").over(Window.partitionBy(*MALL, "cohort")))
@@ -95,8 +99,9 @@ def identify_customers(orders: DataFrame) -> DataFrame:
     anchored = rows
     for anchor, keys in (("by_member", MEMBER), ("by_email", ("user_id", "email"))):
         firsts = rows.groupBy(*keys).agg(F.min("row_id").alias(anchor))
-        anchored = skew_join(anchored, firsts, keys, "left", spread_by=["row_id"])
-    anchored = materialize(anchored.select("row_id", "user_id", F.coalesce("by_member", "by_email", "row_id").alias("node"), "by_email"))
+        anchored = skew_join(anchored, firsts, keys, "left", spread_by=["row_id"], probe=rows)
+    node = F.coalesce("by_member", "by_email", "row_id").alias("node")
+    anchored = materialize(anchored.select("row_id", "user_id", node, "by_email"))
     roots = connected_components(anchored.select("node", "by_email"))
     labelled = skew_join(anchored, roots, ["node"], "left", spread_by=["row_id"]).select(
         "row_id", "user_id", F.coalesce("root", "node").alias("customer_id")

@@ -49,7 +49,9 @@ def chart_series(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The monthly trend of each platform and overall as aligned arrays, which hold one element per month."""
     points = F.sort_array(F.collect_list(F.struct("month", month_label("month").alias("label"), "sales")))
     series = platform_totals(figures, [*by, "month"], ["sales"]).groupBy(*by, "platform").agg(points.alias("points"))
-    return series.select(*by, "platform", F.col("points.label").alias("month_labels"), F.col("points.sales").alias("totals"))
+    return series.select(
+        *by, "platform", F.col("points.label").alias("month_labels"), F.col("points.sales").alias("totals")
+    )
 
 
 def platform_shares(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +89,9 @@ def read_period(spark: SparkSession, source: str, period: str, as_of: datetime)
     return trailing(read_table(spark, source, "order_ledger"), period, as_of)
 
 
-def dashboard_kpis(spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dashboard_kpis(
+    spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Revenue, orders and returns of the trailing period, per platform and overall."""
     return key_figures(line_figures(read_period(spark, source, period, as_of)))
 

@@ -36,6 +36,8 @@ def trailing(lines: DataFrame, period: str, as_of: datetime) -> DataFrame:
 
 def in_periods(lines: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
     """Each line once per trailing period that holds it, named in `period`, from a single scan."""
+    if not periods:
+        raise ValueError("name at least one period")
     starts = {period: period_start(period, as_of) for period in periods}
     holding = F.array(*(F.when(F.col("order_ts") >= wall_clock(start), period) for period, start in starts.items()))
     longest = trailing(lines, min(starts, key=starts.get), as_of)
@@ -71,7 +73,11 @@ def platform_entries(names: Sequence[str] = FIGURES, platforms: Sequence[str] =
 
 
 def platform_totals(
-    figures: DataFrame, by: Sequence[str] = (), names: Sequence[str] = FIGURES, platforms: Sequence[str] = PLATFORMS_AND_TOTAL
+    figures: DataFrame,
+    by: Sequence[str] = (),
+    names: Sequence[str] = FIGURES,
+    platforms: Sequence[str] = PLATFORMS_AND_TOTAL,
 ) -> DataFrame:
     """One row per group and platform, gaps filled, from one aggregation and no join."""
-    return figures.groupBy(*by).agg(platform_entries(names, platforms).alias("_entries")).select(*by, F.inline("_entries"))
+    groups = figures.groupBy(*by).agg(platform_entries(names, platforms).alias("_entries"))
+    return groups.select(*by, F.inline("_entries"))

@@ -1,6 +1,6 @@
 """Ably listings: how long their stock lasts, what their discounts bring, and how they compare with the Cafe24 mall."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +15,7 @@ from marketlens.operators.similarity import jaccard_join
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.operators.versions import latest
 from marketlens.reports.products import PRODUCT
-from marketlens.settings import DEFAULT_AS_OF
+from marketlens.settings import DEFAULT_LOADED_ON
 from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def days_of_stock(products: DataFrame, sales: DataFrame, end: date, days: int =
     recent = paid_between(sales, end - timedelta(days), end)
     sold = recent.groupBy(*PRODUCT).agg(F.count_distinct("product_order_number").alias("lines_sold"))
     stock = parse_stock(F.col("stock"))
-    return skew_join(current_listings(products, "stock"), sold, PRODUCT, "left").select(
+    return skew_join(current_listings(products, "stock"), sold, PRODUCT, "left", probe=products).select(
         *LISTING,
         "product_name",
         stock.alias("stock_units"),
@@ -46,10 +46,9 @@ def days_of_stock(products: DataFrame, sales: DataFrame, end: date, days: int =
     )
 
 
-def stock_cover(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """How many days each Ably product's stock lasts at its rate of sales in the 90 days before this month."""
-    products, sales = read_table(spark, source, "ably_products"), read_table(spark, source, "ably_sales")
-    return days_of_stock(products, sales, as_of.date().replace(day=1))
+def stock_cover(spark: SparkSession, source: str, loaded_on: date = DEFAULT_LOADED_ON) -> DataFrame:
+    """How many days each Ably product's stock lasts at its rate of sales in the 90 days before it was loaded."""
+    return days_of_stock(read_table(spark, source, "ably_products"), read_table(spark, source, "ably_sales"), loaded_on)
 
 
 def discount_effects(products: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,23 +64,29 @@ def discount_effects(products: DataFrame, sales: DataFrame) -> DataFrame:
         .where(F.col("period_start") <= F.col("period_end"))
     )
     eve, last = F.unix_date("period_start") - 1, F.unix_date("period_end")
-    marks = periods.select("*", F.posexplode(F.array(2 * eve - last, eve, last)).alias("mark", "day_no"))
-    paid = sales.where(F.col("payment_date").isNotNull()).select(
-        *PRODUCT, F.unix_date(F.to_date("payment_date")).alias("day_no"), F.lit(1).alias("lines"), F.col("total").alias("sales")
-    )
+    marks = periods.select("*", F.posexplode(F.array(eve - (last - eve), eve, last)).alias("mark", "day_no"))
+    paid = sales.where(F.col("payment_date").isNotNull()).withColumn("day_no", F.unix_date(F.to_date("payment_date")))
     so_far = Window.partitionBy(*PRODUCT).orderBy("day_no")
     running = (
         union_all([paid, marks.select(*PRODUCT, "day_no")])
         .groupBy(*PRODUCT, "day_no")
-        .agg(*(F.sum(sum_or_zero(name)).over(so_far).alias(name) for name in ("lines", "sales")))
+        .agg(F.count("payment_date").alias("lines"), F.sum("total").alias("sales"))
+        .withColumns({name: F.sum(name).over(so_far) for name in ("lines", "sales")})
     )
 
-    def between(name: str, mark: int) -> Column:
-        return sum_or_zero(name, F.col("mark") == mark + 1) - sum_or_zero(name, F.col("mark") == mark)
+    def between(name: str, start: int, end: int) -> Column:
+        return sum_or_zero(name, F.col("mark") == end) - sum_or_zero(name, F.col("mark") == start)
 
-    spans = (between(name, mark).alias(f"{name}_{span}") for span, mark in (("during", 1), ("before", 0)) for name in ("lines", "sales"))
-    looked_up = skew_join(marks, running, [*PRODUCT, "day_no"], "left", spread_by=["product_number"])
-    return looked_up.groupBy(*LISTING, "period_start", "period_end").agg(*spans)
+    return (
+        skew_join(marks, running, [*PRODUCT, "day_no"], "left", spread_by=["product_number"])
+        .groupBy(*LISTING, "period_start", "period_end")
+        .agg(
+            between("lines", 1, 2).alias("lines_during"),
+            between("sales", 1, 2).alias("sales_during"),
+            between("lines", 0, 1).alias("lines_before"),
+            between("sales", 0, 1).alias("sales_before"),
+        )
+    )
 
 
 def discount_lift(spark: SparkSession, source: str) -> DataFrame:
@@ -90,18 +95,21 @@ def discount_lift(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _both_catalogues(ably: DataFrame, cafe24: DataFrame, *columns: str) -> DataFrame:
-    return union_labelled({"ably": ably.select(*PRODUCT, *columns), "cafe24": cafe24.select(*PRODUCT, *columns)}, "platform")
+    return union_labelled({"ably": ably, "cafe24": cafe24}, "platform").select("platform", *PRODUCT, *columns)
 
 
 def price_gaps(ably: DataFrame, cafe24: DataFrame) -> DataFrame:
     """Each side's lowest price for names that are equal but for case, spacing, symbols and promotional tags."""
+
+    def lowest_price(platform: str) -> Column:
+        return F.min(F.when(F.col("platform") == platform, F.col("price"))).alias(f"{platform}_price")
+
     priced = _both_catalogues(ably, cafe24, "price").where(F.col("price").isNotNull())
-    named = with_columns_once(priced, match_name=letters_and_digits(without_tags(fold(F.col("product_name")))))
-    lowest = (F.min(F.when(F.col("platform") == side, F.col("price"))).alias(f"{side}_price") for side in ("ably", "cafe24"))
     return (
-        named.where(has_text("match_name"))
+        with_columns_once(priced, match_name=letters_and_digits(without_tags(fold(F.col("product_name")))))
+        .where(has_text("match_name"))
         .groupBy("user_id", "match_name")
-        .agg(*lowest)
+        .agg(lowest_price("ably"), lowest_price("cafe24"))
         .withColumn("price_gap", F.col("ably_price") - F.col("cafe24_price"))
         .where(F.col("price_gap").isNotNull())
     )
@@ -117,19 +125,19 @@ def matching_listings(ably: DataFrame, cafe24: DataFrame, threshold: Fraction) -
 
     Each distinct name is compared once, through its first row; its copies receive the matches afterwards.
     """
-    rows = _both_catalogues(ably, cafe24, "row_id").withColumn("product_name", letters_and_digits(fold(F.col("product_name"))))
-    rows, name = materialize(rows), ["platform", *PRODUCT]
-    names = materialize(rows.where(has_text("product_name")).groupBy(*name).agg(F.min("row_id").alias("id")))
+    bare_name, same_name = letters_and_digits(fold(F.col("product_name"))), ["platform", *PRODUCT]
+    rows = materialize(_both_catalogues(ably, cafe24, "row_id").withColumn("product_name", bare_name))
+    names = materialize(rows.where(has_text("product_name")).groupBy(*same_name).agg(F.min("row_id").alias("id")))
     sets = names.withColumn("tokens", character_grams(F.col("product_name"), 2))
-    sides = {"left": "ably", "right": "cafe24"}
-    matches = jaccard_join(*(sets.where(F.col("platform") == platform) for platform in sides.values()), ["user_id"], threshold)
-    for side, platform in sides.items():
-        copies = skew_join(rows.where(F.col("platform") == platform), names, name, spread_by=["row_id"])
-        copies = copies.select(F.col("id").alias(f"{side}_id"), F.col("row_id").alias(f"{platform}_row_id"))
-        matches = skew_join(copies, matches, [f"{side}_id"])
+    matches = jaccard_join(sets.where("platform = 'ably'"), sets.where("platform = 'cafe24'"), ["user_id"], threshold)
+    copies = skew_join(rows, names, same_name, spread_by=["row_id"])
+    for name_id, platform in (("left_id", "ably"), ("right_id", "cafe24")):
+        own = copies.where(F.col("platform") == platform).select("id", "row_id").toDF(name_id, f"{platform}_row_id")
+        matches = skew_join(own, matches, [name_id])
     return matches.select("ably_row_id", "cafe24_row_id", "user_id", "similarity")
 
 
 def similar_listings(spark: SparkSession, source: str, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """Find a seller's Ably and Cafe24 listings that are probably the same product although their names differ."""
-    return matching_listings(read_table(spark, source, "ably_products"), read_table(spark, source, "cafe24_products"), threshold)
+    ably, cafe24 = read_table(spark, source, "ably_products"), read_table(spark, source, "cafe24_products")
+    return matching_listings(ably, cafe24, threshold)

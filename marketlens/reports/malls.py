@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.extract import cafe24
-from marketlens.functions.numbers import sum_or_zero
+from marketlens.functions.numbers import null_to_zero, sum_or_zero
 from marketlens.operators.graphs import ancestors
 from marketlens.operators.joins import skew_join, with_exists_flag
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import latest
 from marketlens.settings import MALL
+from marketlens.sources.scratch import materialize
 from marketlens.sources.tables import read_landing, read_table
 
 ORDER = (*MALL, "order_id")
@@ -40,13 +41,16 @@ def order_profits(checked: DataFrame, products: DataFrame) -> DataFrame:
         cafe24.converted("orders", "payment_amount").alias("payment_amount"),
         F.transform("orders.items", lambda item: item.dropFields("product_no", "options")).alias("items"),
     )
-    items = latest(records, ORDER, cafe24.POSITION).select(*ORDER, "payment_amount", F.posexplode_outer("items").alias("place", "item"))
-    costs = current(products, "product_code", "supply_price")
-    costed = skew_join(items.select("*", "item.*"), costs, [*MALL, "product_code"], "left", spread_by=["order_id", "place"])
+    items = (
+        materialize(latest(records, ORDER, cafe24.POSITION))
+        .select(*ORDER, "payment_amount", F.posexplode_outer("items").alias("place", "item"))
+        .select(*ORDER, "payment_amount", "place", "item.*")
+    )
     cost = F.col("quantity") * F.col("supply_price")
     uncosted = F.count("place") - F.count(cost)
     return (
-        costed.groupBy(*ORDER, "payment_amount")
+        skew_join(items, current(products, "product_code", "supply_price"), [*MALL, "product_code"], "left")
+        .groupBy(*ORDER, "payment_amount")
         .agg(
             F.count("place").alias("item_count"),
             sum_or_zero("quantity").alias("units"),
@@ -66,31 +70,40 @@ def order_profit_all_items(spark: SparkSession, source: str) -> DataFrame:
 def category_totals(orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Order rows and revenue per mall at each level, from 3 (small category) up to 0 (the whole mall).
 
-    Orders are added up per product before any join. Those whose product or category is unknown count under nulls.
+    Orders are added up per product and then per category before each join, so both joins have unique keys. Orders
+    whose product or category is unknown count under nulls.
     """
     product = [*MALL, "product_no"]
-    sold = orders.groupBy(*product).agg(F.count("*").alias("order_rows"), F.sum("payment_amount").alias("sales"))
-    filed = sold.join(current(products, "product_no", "category_no"), product, "left")
-    named = skew_join(filed, current(categories, "category_no", *CATEGORY_LEVELS), CATEGORY, "left", spread_by=["product_no"])
+    sums = [sum_or_zero(name).alias(name) for name in ("order_rows", "sales")]
     levels = [[*MALL, *CATEGORY_LEVELS[:depth]] for depth in range(len(CATEGORY_LEVELS) + 1)]
-    level_no = (len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("level_no")
-    groups = named.groupingSets(levels, *levels[-1]).agg(level_no, F.sum("order_rows").alias("order_rows"), sum_or_zero("sales").alias("sales"))
-    return groups.select(*MALL, "level_no", *CATEGORY_LEVELS, "order_rows", "sales")
+    return (
+        orders.groupBy(*product)
+        .agg(F.count("*").alias("order_rows"), F.sum("payment_amount").alias("sales"))
+        .join(current(products, "product_no", "category_no"), product, "left")
+        .groupBy(*CATEGORY)
+        .agg(*sums)
+        .join(current(categories, "category_no", *CATEGORY_LEVELS), list(CATEGORY), "left")
+        .groupingSets(levels, *MALL, *CATEGORY_LEVELS)
+        .agg((len(CATEGORY_LEVELS) - F.bit_count(F.grouping_id())).alias("level_no"), *sums)
+        .select(*MALL, "level_no", *CATEGORY_LEVELS, "order_rows", "sales")
+    )
 
 
 def category_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Cafe24 revenue by large, mid and small category, with subtotals for each mall."""
-    return category_totals(*(read_table(spark, source, f"cafe24_{name}") for name in ("orders", "products", "categories")))
+    tables = ("cafe24_orders", "cafe24_products", "cafe24_categories")
+    return category_totals(*(read_table(spark, source, name) for name in tables))
 
 
 def category_lineage(categories: DataFrame) -> DataFrame:
     """Each category with itself and all its ancestors, found from the parent pointers alone."""
-    nodes = current(categories, "category_no", "parent_category_no").toDF(*MALL, "node", "ancestor")
+    nodes = materialize(current(categories, "category_no", "parent_category_no").toDF(*MALL, "node", "ancestor"))
     itself = nodes.select(*MALL, "node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
     paths = ancestors(skew_join(nodes, itself, [*MALL, "ancestor"], "left_semi"), MALL)
     comes_back = F.col("node") == F.col("ancestor")
-    lineage = with_exists_flag(itself.unionByName(paths.where(~comes_back)), paths.where(comes_back), [*MALL, "node"], "in_loop")
-    return lineage.withColumnsRenamed({"node": "category_no", "ancestor": "ancestor_no"})
+    lineage = itself.unionByName(paths.where(~comes_back))
+    flagged = with_exists_flag(lineage, paths.where(comes_back), [*MALL, "node"], "in_loop")
+    return flagged.withColumnsRenamed({"node": "category_no", "ancestor": "ancestor_no"})
 
 
 def category_ancestry(spark: SparkSession, source: str) -> DataFrame:
@@ -118,11 +131,13 @@ def option_demand(spark: SparkSession, source: str) -> DataFrame:
 
 def coupon_use(coupons: DataFrame, orders: DataFrame) -> DataFrame:
     """Per mall with a coupon or an order: coupons live and issued, and orders with and without a discount."""
-    offered = current(coupons, "coupon_no", "deleted", "issued_count").withColumn("live", ~F.col("deleted").eqNullSafe("T"))
+    offered = current(coupons, "coupon_no", "deleted", "issued_count")
+    offered = offered.withColumn("live", ~F.col("deleted").eqNullSafe("T"))
     placed = current(orders, "order_id", "benefit_price", "payment_amount")
+    placed = placed.withColumn("used", null_to_zero("benefit_price") > 0)
     used = F.col("used")
     return (
-        union_all([offered, placed.withColumn("used", F.coalesce(F.col("benefit_price") > 0, F.lit(False)))])
+        union_all([offered, placed])
         .groupBy(*MALL)
         .agg(
             F.count_if("live").alias("live_coupons"),

@@ -1,21 +1,20 @@
-"""Checks on what was fetched and stored. They report; none of them fails a run."""
+"""Checks on the stored tables. They report; none of them fails a run."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.extract.cafe24 import payload_text
-from marketlens.functions.numbers import sum_or_zero
-from marketlens.operators.joins import row_counts, salted_join, skew_join, with_row_counts
+from marketlens.operators.joins import row_counts, skew_join, with_row_counts
 from marketlens.operators.unions import union_all, union_labelled
-from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, PRODUCT_TABLES, roster
+from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, PRODUCT_TABLES, owners, roster
 from marketlens.schemas import STORED_TABLES
 from marketlens.settings import MALL
-from marketlens.sources.scratch import materialize
-from marketlens.sources.tables import read_landing, read_table
+from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
 
+_NO_PRODUCTS_AT_ALL = "No product data found across all platforms"
+
 # Per referring table: its column, the table and column that it points at, and the columns within which it does so.
 LINKS = {
     "ably_sales": ("product_name", "ably_products", "product_name", ("user_id",)),
@@ -24,12 +23,8 @@ LINKS = {
     "cafe24_categories": ("parent_category_no", "cafe24_categories", "category_no", MALL),
 }
 
-PROFILED_COLUMNS = (
-    "order_no", "status", "order_ts", "customer_name", "product_name", "quantity", "sale_price", "profit", "cancel_return",
-)
-
 
-def _read_stored(spark: SparkSession, source: str, names=STORED_TABLES) -> dict[str, DataFrame]:
+def _read_stored(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, source, name) for name in names}
 
 
@@ -37,11 +32,6 @@ def _read_roster(spark: SparkSession, source: str) -> DataFrame:
     return roster(read_table(spark, source, "shop_accounts"), read_table(spark, source, "sellers"))
 
 
-def _owners(tables: Mapping[str, DataFrame], by_platform: Mapping[str, str]) -> DataFrame:
-    """The platform and seller of every row in one table per platform."""
-    return union_labelled({platform: tables[name].select("user_id") for platform, name in by_platform.items()}, "platform")
-
-
 def row_count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and seller with rows in either state of it, how many there were before and after."""
     states = {
@@ -53,13 +43,14 @@ def row_count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataF
 
 def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of rows in each of the six stored tables."""
-    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in _read_stored(spark, source).items()}
+    tables = _read_stored(spark, source, STORED_TABLES)
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
     return union_labelled(counts, "table_name")
 
 
 def account_row_counts(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add the seller's `product_rows` and `order_rows` on the account's platform, over all their malls."""
-    counted = {"product_rows": _owners(tables, PRODUCT_TABLES), "order_rows": _owners(tables, ORDER_TABLES)}
+    counted = {"product_rows": owners(tables, PRODUCT_TABLES), "order_rows": owners(tables, ORDER_TABLES)}
     return with_row_counts(accounts, counted, ACCOUNT)
 
 
@@ -88,24 +79,22 @@ def missing_products_issue() -> Column:
 
 def quality_findings(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A row per account with an `issue`, one more if no platform has any product, and the verdict."""
-    one = F.lit(1).cast("bigint").alias("issue_count")
-    products = _owners(tables, PRODUCT_TABLES).agg(F.count("*").alias("product_rows"))
-    issues = {
-        "account": accounts.where(F.col("issue").isNotNull()).select("account_id", F.col("issue").alias("message"), one),
-        "global": products.where(F.col("product_rows") == 0).select(
-            F.lit("No product data found across all platforms").alias("message"), one
-        ),
-    }
-    verdict = union_all(issues.values()).agg(
-        F.when(F.count("*") == 0, "passed").otherwise("failed").alias("message"), F.count("*").alias("issue_count")
+    per_account = accounts.select("account_id", F.col("issue").alias("message")).where("message IS NOT NULL")
+    products = owners(tables, PRODUCT_TABLES).agg(F.count("*").alias("products"))
+    overall = products.where("products = 0").select(F.lit(_NO_PRODUCTS_AT_ALL).alias("message"))
+    issues = union_labelled({"account": per_account, "global": overall}, "kind").withColumn("issue_count", F.lit(1))
+    verdict = issues.agg(
+        F.lit("verdict").alias("kind"),
+        F.when(F.count("*") == 0, "passed").otherwise("failed").alias("message"),
+        F.count("*").alias("issue_count"),
     )
-    return union_labelled(issues | {"verdict": verdict}, "kind")
+    return union_all([issues, verdict])
 
 
 def quality_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write and return the check that follows a load: accounts without products, and whether it passed."""
     tables = _read_stored(spark, source, PRODUCT_TABLES.values())
-    accounts = with_row_counts(_read_roster(spark, source), {"product_rows": _owners(tables, PRODUCT_TABLES)}, ACCOUNT)
+    accounts = with_row_counts(_read_roster(spark, source), {"product_rows": owners(tables, PRODUCT_TABLES)}, ACCOUNT)
     findings = quality_findings(accounts.withColumn("issue", missing_products_issue()), tables)
     return Warehouse(spark, output).publish("quality_report", findings)
 
@@ -127,53 +116,3 @@ def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Stored rows that point at a product or category that the seller does not have."""
     return broken_links(_read_stored(spark, source, [*LINKS, "ably_products"]))
-
-
-def field_census(responses: DataFrame) -> DataFrame:
-    """Per entity and top-level field, how many records there are, how many carry it and how many fill it."""
-    # A lone object, as product details are sent, reads as an array of one.
-    elements = F.from_json("payload", "array<string>")
-    records = (
-        responses.select("entity", payload_text(F.col("body"), F.col("entity")).alias("payload"))
-        .select("entity", F.explode(F.when(F.col("entity") == "product", F.array("payload")).otherwise(elements)).alias("text"))
-        .where(F.col("text").startswith("{"))
-        .select("entity", F.from_json("text", "map<string,string>").alias("record"))
-    )
-    # Each record is also counted under a null field name, which gives the entity's total from the same pass.
-    names = F.array_append(F.array_distinct(F.map_keys("record")), F.lit(None).cast("string"))
-    fields = F.transform(
-        names, lambda name: F.struct(name.alias("field_name"), F.try_element_at("record", name).isNotNull().alias("filled"))
-    )
-    counts = materialize(
-        records.select("entity", F.inline(fields))
-        .groupBy("entity", "field_name")
-        .agg(F.count("*").alias("present_count"), F.count_if("filled").alias("filled_count"))
-    )
-    entity_totals = counts.where(F.col("field_name").isNull()).select("entity", F.col("present_count").alias("record_count"))
-    census = salted_join(counts.where(F.col("field_name").isNotNull()), entity_totals, ["entity"])
-    return census.select("entity", "field_name", "record_count", "present_count", "filled_count")
-
-
-def response_field_census(spark: SparkSession, source: str) -> DataFrame:
-    """Count the fields that Cafe24 records really carry, declared or not, to notice when the API changes."""
-    return field_census(read_landing(spark, source, "cafe24_responses"))
-
-
-def column_profile(rows: DataFrame, by: str, columns: tuple[str, ...]) -> DataFrame:
-    """Null, empty and exactly distinct values per group and column.
-
-    Counting each value first spreads a large group over the cluster and leaves the second step little to do.
-    """
-    texts = rows.select(by, *(F.col(name).cast("string") for name in columns))
-    values = texts.unpivot(by, list(columns), "column_name", "value").groupBy(by, "column_name", "value").count()
-    return values.groupBy(by, "column_name").agg(
-        F.sum("count").alias("row_count"),
-        sum_or_zero("count", F.col("value").isNull()).alias("null_count"),
-        sum_or_zero("count", F.col("value") == "").alias("empty_count"),
-        F.count("value").alias("distinct_count"),
-    )
-
-
-def ledger_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Missing, empty and distinct values in each ledger column, per platform."""
-    return column_profile(read_table(spark, source, "order_ledger"), "platform", PROFILED_COLUMNS)

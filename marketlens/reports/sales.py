@@ -23,20 +23,24 @@ UNUSUAL_DEVIATIONS = 3
 QUANTILE_ACCURACY = 2000
 
 
+def _revenue(lines: DataFrame, period: Column) -> DataFrame:
+    return dated(lines).groupBy("user_id", period).agg(sum_or_zero("sale_price").alias("sales"))
+
+
 def daily_revenue(lines: DataFrame) -> DataFrame:
-    return dated(lines).groupBy("user_id", F.to_date("order_ts").alias("sale_date")).agg(sum_or_zero("sale_price").alias("sales"))
+    return _revenue(lines, F.to_date("order_ts").alias("sale_date"))
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
-    return dated(lines).groupBy("user_id", month_of("order_ts").alias("month")).agg(sum_or_zero("sale_price").alias("sales"))
+    return _revenue(lines, month_of("order_ts").alias("month"))
 
 
 def calendar_totals(lines: DataFrame) -> DataFrame:
     """Figures per seller and calendar day, week (from Monday), month and year, all rolled up from the days."""
     days = totals(line_figures(dated(lines)), "user_id", F.to_date("order_ts").alias("day"))
     starts = {grain: F.col("day") if grain == "day" else F.trunc("day", grain) for grain in PERIODS}
-    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
-    return totals(days.select("*", F.inline(grains)), "user_id", "grain", "period_start")
+    grains = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    return totals(days.select("*", F.inline(F.array(*grains))), "user_id", "grain", "period_start")
 
 
 def sales_by_calendar_period(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +56,8 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
         monthly_revenue(lines)
         .withColumn("silent_after", silent_after)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "silent_after")))
-        .withColumns({"month": F.add_months("month", "step"), "sales": F.when(F.col("step") == 0, F.col("sales")).otherwise(0)})
+        .withColumn("month", F.add_months("month", "step"))
+        .withColumn("sales", F.when(F.col("step") == 0, F.col("sales")).otherwise(0))
     )
 
     def growth(months_back: int) -> Column:
@@ -80,7 +85,9 @@ def unusual_days(lines: DataFrame) -> DataFrame:
     The verdict compares whole numbers, so a day exactly at the limit is never flagged by a rounding error.
     """
     before = Window.partitionBy("user_id").orderBy("day_no").rangeBetween(-BASELINE_DAYS, -1)
-    days = daily_revenue(lines).withColumns({"day_no": F.unix_date("sale_date"), "square": exact("sales") * F.col("sales")})
+    days = daily_revenue(lines).withColumns(
+        {"day_no": F.unix_date("sale_date"), "square": exact("sales") * F.col("sales")}
+    )
     days = days.withColumns(
         {
             "total": null_to_zero(F.sum("sales").over(before)),
@@ -91,6 +98,7 @@ def unusual_days(lines: DataFrame) -> DataFrame:
     # The variance and the distance from the mean, multiplied by the number of days often enough to be whole.
     spread = F.col("squares") * BASELINE_DAYS - exact("total") * F.col("total")
     distance = exact("sales") * BASELINE_DAYS - F.col("total")
+    far = distance * distance > spread * UNUSUAL_DEVIATIONS**2
     return days.select(
         "user_id",
         "sale_date",
@@ -98,7 +106,7 @@ def unusual_days(lines: DataFrame) -> DataFrame:
         (F.col("total") / BASELINE_DAYS).alias("baseline_mean"),
         (F.sqrt(spread) / BASELINE_DAYS).alias("baseline_stddev"),
         "active_days",
-        ((F.col("active_days") >= MIN_ACTIVE_DAYS) & (distance * distance > spread * UNUSUAL_DEVIATIONS**2)).alias("unusual"),
+        (far & (F.col("active_days") >= MIN_ACTIVE_DAYS)).alias("unusual"),
     )
 
 
@@ -148,7 +156,9 @@ def order_value_quantiles(lines: DataFrame) -> DataFrame:
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     groups = orders.rollup("user_id").agg(F.count("*").alias("order_count"), quantiles.alias("quantiles"))
-    return groups.select("user_id", "order_count", *(F.get("quantiles", i).alias(f"p{percent}") for i, percent in enumerate(percents)))
+    return groups.select(
+        "user_id", "order_count", *(F.get("quantiles", i).alias(f"p{percent}") for i, percent in enumerate(percents))
+    )
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sellers, their accounts and the lists shown on their account pages."""
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,12 @@ LAST_SLICE = 3
 HISTORY_START = date(2022, 2, 14)
 
 
+def owners(tables: Mapping[str, DataFrame], by_platform: Mapping[str, str]) -> DataFrame:
+    """The platform and seller of every row in the table that `by_platform` names for each platform."""
+    sellers = {platform: tables[name].select("user_id") for platform, name in by_platform.items()}
+    return union_labelled(sellers, "platform")
+
+
 def roster(accounts: DataFrame, sellers: DataFrame) -> DataFrame:
     """The marketplace accounts of known sellers, active or not, with the seller's name."""
     connected = accounts.where(F.col("platform").isin(*ACCOUNT_PLATFORMS))
@@ -33,17 +40,17 @@ def roster(accounts: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def first_accounts(accounts: DataFrame) -> DataFrame:
     """Each seller's account with the lowest id on each platform: the one used where only one can be."""
-    others = [name for name in accounts.columns if name not in ACCOUNT]
-    return accounts.groupBy(*ACCOUNT).agg(F.min_by(F.struct(*others), "account_id").alias("first")).select(*ACCOUNT, "first.*")
+    first = F.min_by(F.struct(*(name for name in accounts.columns if name not in ACCOUNT)), "account_id")
+    return accounts.groupBy(*ACCOUNT).agg(first.alias("first")).select(*ACCOUNT, "first.*")
 
 
 def account_roster(spark: SparkSession, source: str) -> DataFrame:
     """The accounts to collect for, with which comes first and whether the seller has orders stored on its platform."""
     accounts = read_table(spark, source, "shop_accounts")
     firsts = accounts.groupBy(*ACCOUNT).agg(F.min("account_id").alias("first_id"))
-    orders = {platform: read_table(spark, source, name).select("user_id") for platform, name in ORDER_TABLES.items()}
+    orders = owners({name: read_table(spark, source, name) for name in ORDER_TABLES.values()}, ORDER_TABLES)
     listed = skew_join(roster(accounts, read_table(spark, source, "sellers")), firsts, ACCOUNT)
-    flagged = with_exists_flag(listed, union_labelled(orders, "platform"), ACCOUNT, "has_orders")
+    flagged = with_exists_flag(listed, orders, ACCOUNT, "has_orders")
     is_first = (F.col("account_id") == F.col("first_id")).alias("is_first")
     return flagged.select("account_id", "user_id", "username", "platform", "mall_id", is_first, "has_orders")
 

@@ -3,7 +3,8 @@ WITH filing AS (
     FROM cafe24_products
     QUALIFY row_number() OVER (PARTITION BY user_id, mall_id, product_no ORDER BY row_id DESC) = 1
 ), levelled AS (
-    SELECT user_id, mall_id, large_category, mid_category, small_category, payment_amount, unnest([0, 1, 2, 3]) AS level_no
+    SELECT user_id, mall_id, large_category, mid_category, small_category, payment_amount,
+           unnest([0, 1, 2, 3]) AS level_no
     FROM cafe24_orders
     LEFT JOIN filing USING (user_id, mall_id, product_no)
     LEFT JOIN current_categories USING (user_id, mall_id, category_no)

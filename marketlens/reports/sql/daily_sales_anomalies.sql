@@ -8,7 +8,8 @@ WITH days AS (
     FROM (SELECT *, sale_date - unnest(range(1, 29))::INTEGER AS past_date FROM days) d
     LEFT JOIN days earlier ON earlier.user_id = d.user_id AND earlier.sale_date = d.past_date
 )
-SELECT user_id, sale_date, sales, avg(coalesce(past, 0)) AS baseline_mean, stddev_pop(coalesce(past, 0)) AS baseline_stddev,
+SELECT user_id, sale_date, sales, avg(coalesce(past, 0)) AS baseline_mean,
+       stddev_pop(coalesce(past, 0)) AS baseline_stddev,
        count(past)::INTEGER AS active_days,
        active_days >= 14
        AND (28 * sales - sum(past)) * (28 * sales - sum(past)) > 9 * (28 * sum(past * past) - sum(past) * sum(past))

@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT platform,
-           unnest(['order_no', 'status', 'order_ts', 'customer_name', 'product_name', 'quantity', 'sale_price', 'profit',
-                   'cancel_return']) AS column_name,
+           unnest(['order_no', 'status', 'order_ts', 'customer_name', 'product_name', 'quantity', 'sale_price',
+                   'profit', 'cancel_return']) AS column_name,
            unnest([order_no, status, order_ts::VARCHAR, customer_name, product_name, quantity::VARCHAR,
                    sale_price::VARCHAR, profit::VARCHAR, cancel_return]) AS value
     FROM order_ledger

@@ -11,7 +11,8 @@ WITH costs AS (
     FROM items LEFT JOIN costs USING (user_id, mall_id, product_code)
 )
 SELECT user_id, mall_id, order_id, payment_amount, count(item) AS item_count, coalesce(sum(units), 0)::BIGINT AS units,
-       count(item) FILTER (cost IS NULL) AS uncosted_items, IF(uncosted_items = 0, sum(cost), NULL)::BIGINT AS total_cost,
+       count(item) FILTER (cost IS NULL) AS uncosted_items,
+       IF(uncosted_items = 0, sum(cost), NULL)::BIGINT AS total_cost,
        payment_amount - total_cost AS profit
 FROM cafe24_newest_orders LEFT JOIN costed USING (user_id, mall_id, order_id)
 GROUP BY user_id, mall_id, order_id, payment_amount

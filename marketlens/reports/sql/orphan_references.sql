@@ -12,5 +12,6 @@ WHERE category_no IS NOT NULL
 UNION ALL
 SELECT 'cafe24_categories', row_id, user_id, parent_category_no::VARCHAR
 FROM cafe24_categories c
-ANTI JOIN cafe24_categories p ON p.user_id = c.user_id AND p.mall_id = c.mall_id AND p.category_no = c.parent_category_no
+ANTI JOIN cafe24_categories p
+    ON p.user_id = c.user_id AND p.mall_id = c.mall_id AND p.category_no = c.parent_category_no
 WHERE parent_category_no IS NOT NULL AND category_depth > 1

@@ -1,7 +1,7 @@
 WITH issues AS (
     SELECT 'account' AS kind, account_id,
-           IF(platform = 'ably', 'No products for Ably user ' || username, concat('No products for Cafe24 mall ', mall_id))
-               AS message,
+           IF(platform = 'ably', 'No products for Ably user ' || username,
+              concat('No products for Cafe24 mall ', mall_id)) AS message,
            1 AS issue_count
     FROM account_statistics
     WHERE product_rows = 0

@@ -4,7 +4,8 @@ WITH revenue AS (
     WHERE order_ts IS NOT NULL
     GROUP BY ALL
 ), axis AS (
-    SELECT user_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM revenue GROUP BY user_id
+    SELECT user_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+    FROM revenue GROUP BY user_id
 ), months AS (
     SELECT user_id, month, coalesce(amount, 0)::BIGINT AS sales,
            lag(sales, 1) OVER seller AS month_base, lag(sales, 12) OVER seller AS year_base

@@ -1,10 +1,13 @@
 """Names and defaults that every job shares."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 # Jobs never read the clock. This shop wall-clock time is "now" unless the caller passes `as_of`.
 DEFAULT_AS_OF = datetime(2024, 3, 31, 8, 0)
 
+# The day of the load that the stored tables come from, unless the caller passes `loaded_on`.
+DEFAULT_LOADED_ON = date(2024, 3, 1)
+
 # Platform labels in the order ledger. A Cafe24 mall is the seller's own home page.
 ABLY = "ABLY"
 HOMEPAGE = "Homepage"

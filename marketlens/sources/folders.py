@@ -25,8 +25,8 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
-    def size(self, name: str = "") -> int:
-        """Bytes in this folder or in one of its entries."""
+    def size(self, name: str) -> int:
+        """Bytes in one of the entries."""
         return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
@@ -58,6 +58,11 @@ class Folder:
         """Whether the entry is, or lies in, a subfolder that `new_name` handed out."""
         return name.partition("/")[0] in self._made
 
+    def rename_own(self, name: str, target: str) -> None:
+        """Give a finished subfolder from `new_name` the name under which readers look for it."""
+        if not self.is_own(name) or not self._files.rename(self._at(name), self._at(target)):
+            raise OSError(f"cannot rename {self.path}/{name} to {target}")
+
     def remove_own(self, name: str) -> None:
         """Remove an entry that was made through this object. Nothing else can be removed."""
         if not self.is_own(name):

@@ -9,7 +9,7 @@ from marketlens.sources.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by `spark.checkpoint.dir`. Only a session on a single machine may leave it unset."""
+    """Our part of the folder named by `spark.checkpoint.dir`. Only a session on one machine may leave that unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
@@ -33,6 +33,14 @@ class Scratch:
         rows.write.parquet(path)
         return self._shared.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_only(self, rows: DataFrame) -> DataFrame:
+        """`keep` for one pass of an iteration: what was kept before is removed afterwards."""
+        earlier = self._shared.names(self._name)
+        kept = self.keep(rows)
+        for name in earlier:
+            self._shared.remove_own(f"{self._name}/{name}")
+        return kept
+
     def __enter__(self) -> "Scratch":
         return self
 

@@ -1,28 +1,35 @@
-"""Input tables: a source folder holds each as `<name>.parquet`, which may be one file or a folder of files."""
+"""Input tables. A source folder holds each as `<name>.parquet`, which may be one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.sizes import input_bytes
 from marketlens.schemas import SCHEMAS, column_types
+from marketlens.sources.outputs import Output
 
+# With less than this per core, a table has too few row groups to keep every core busy.
+_BYTES_PER_CORE = 32 << 20
 
-def table_path(source: str, table: str) -> str:
-    return f"{source}/{table}.parquet"
+
+def table_paths(spark: SparkSession, source: str, table: str) -> list[str]:
+    """The table's files. If the source is also a warehouse in which a job wrote the table, that version counts."""
+    written = Output(spark, f"{source}/{table}")
+    return written.paths() if written.version().number else [f"{source}/{table}.parquet"]
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(*table_paths(spark, source, table))
 
 
 def read_landing(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read saved pages or responses for parsing.
 
-    They compress so well that a fetch can be much work and still have fewer splits than there are cores. Only then
-    is it spread out; a large fetch is parsed where it is read.
+    They compress so well that a few files can be minutes of work. Such a fetch is first spread over the cores by its
+    id column; a large one is parsed where it is read.
     """
     landed = read_table(spark, source, table)
     cores = spark.sparkContext.defaultParallelism
-    return landed.repartition(cores, landed.columns[0]) if landed.rdd.getNumPartitions() < cores else landed
+    return landed.repartition(cores, landed.columns[0]) if input_bytes(landed) < cores * _BYTES_PER_CORE else landed
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

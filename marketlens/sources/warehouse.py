@@ -1,119 +1,31 @@
-"""The folder in which jobs keep their tables and publish their results.
+"""The folder in which jobs keep their tables and publish their results."""
 
-Plain files have no transactions, so nothing is changed in place. Spark writes a new folder, and only then a small
-numbered note says which folders make up the table. A job that stops anywhere leaves each table as it was or as it
-should be, and a reader never sees half a write. Each table has one writer at a time.
-
-    <warehouse>/<table>/data-<id>/                 files written by Spark
-    <warehouse>/<table>/_versions/00000007.json    the note with the highest number is current
-"""
-
-import json
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.concurrency import run_together
 from marketlens.operators.replace import replace_rows, without_keys
+from marketlens.operators.sizes import input_bytes
 from marketlens.schemas import SCHEMAS
 from marketlens.sources.folders import Folder
+from marketlens.sources.outputs import Mark, Output
 from marketlens.sources.scratch import shared_folder
-from marketlens.sources.tables import table_path
+from marketlens.sources.tables import table_paths
 
 BUCKET_BYTES = 1 << 30
 MAX_BUCKETS = 4096
 
 
-class Mark(NamedTuple):
-    """How far a job has got, such as a batch id or a run time. It is recorded together with the rows it wrote."""
-
-    job: str
-    position: int
-
-
-@dataclass(frozen=True)
-class Version:
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    format: str = "parquet"
-    schema: dict | None = None
-    buckets: int = 1
-    marks: dict[str, int] = field(default_factory=dict)
-
-
-class Output:
-    """A result that is replaced as a whole: a report, an export or a model."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self._version: Version | None = None
-
-    def version(self) -> Version:
-        """The current note; number 0 if nothing was written yet."""
-        if self._version is None:
-            notes = [name for name in self.folder.names("_versions") if name.endswith(".json")]
-            self._version = Version(**json.loads(self.folder.read_text(f"_versions/{notes[-1]}")) if notes else {})
-        return self._version
-
-    def paths(self) -> list[str]:
-        """Where the current files are, for readers that do not use this library."""
-        return [f"{self.folder.path}/{name}" for name in self.version().folders]
-
-    def has(self, mark: Mark | None) -> bool:
-        """Whether the job has already written this position or a later one."""
-        return mark is not None and self.version().marks.get(mark.job, -math.inf) >= mark.position
-
-    def read(self) -> DataFrame:
-        version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table is published at {self.folder.path}")
-        return self.spark.read.load(self.paths(), version.format, StructType.fromJson(version.schema))
-
-    def publish(self, write: Callable[[str], None], mark: Mark | None = None, **description) -> None:
-        """Let `write` fill a new folder, then make that folder the current one."""
-        if not self.has(mark):
-            name = self.folder.new_name("data")
-            write(f"{self.folder.path}/{name}")
-            self._commit(mark, folders=[name], **description)
-
-    def vacuum(self) -> list[str]:
-        """Remove the superseded folders that this run wrote, and return those left by earlier runs.
-
-        Those are never touched: whoever runs the storage decides when they expire.
-        """
-        current, left = set(self.version().folders), []
-        in_use = {name.partition("/")[0] for name in current}
-        for top in self.folder.names():
-            if top.startswith("data-") and top not in current:
-                for name in set(self._bucket_folders(top)) - current if top in in_use else [top]:
-                    if self.folder.is_own(name):
-                        self.folder.remove_own(name)
-                    else:
-                        left.append(f"{self.folder.path}/{name}")
-        return sorted(left)
-
-    def _bucket_folders(self, top: str) -> list[str]:
-        return [f"{top}/{name}" for name in self.folder.names(top) if name.startswith("bucket=")]
-
-    def _commit(self, mark: Mark | None, **changes) -> None:
-        previous = self.version()
-        marks = previous.marks | (dict([mark]) if mark else {})
-        version = replace(previous, number=previous.number + 1, marks=marks, **changes)
-        self.folder.create_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)))
-        self._version = version
-
-
 class Table(Output):
     """A table that jobs change piece by piece.
 
     Rows are hashed by `bucket_by` into folders of about `bucket_bytes`, and a change reads and rewrites only the
-    buckets that its keys fall into. Until its first write the table holds the rows at `seed`, which is never changed.
-    A write with a `mark` that the table already has is skipped, which makes a replayed batch harmless.
+    buckets that its keys fall into. Until its first write the table holds the rows of the `seed` files, which are
+    only ever read. A write with a `mark` that the table already has is skipped, so a replayed batch is harmless.
     """
 
     def __init__(
@@ -122,33 +34,35 @@ class Table(Output):
         path: str,
         schema: StructType,
         *,
-        bucket_by: Sequence[str] = ("user_id",),
+        bucket_by: str = "user_id",
         bucket_bytes: int = BUCKET_BYTES,
-        seed: str | None = None,
+        seed: Sequence[str] = (),
         format: str = "parquet",
     ):
         super().__init__(spark, path)
-        self.schema, self.bucket_by, self.bucket_bytes = schema, list(bucket_by), bucket_bytes
-        self.seed, self.format = seed, format
+        self.schema = schema.toNullable()
+        self.bucket_by = bucket_by
+        self.bucket_bytes = bucket_bytes
+        self.seed = list(seed)
+        self.format = format
 
     def paths(self) -> list[str]:
-        return [self.seed] if self._reads_seed() else super().paths()
+        return self.seed if self._reads_seed() else super().paths()
 
     def read(self) -> DataFrame:
-        return self._load(self.paths())
+        return self._load(self.paths(), self.format, self.schema)
 
-    def lookup(self, *key) -> DataFrame:
-        """The rows with these values in the `bucket_by` columns, read from their one bucket."""
-        values = {name: F.lit(value).cast(self.schema[name].dataType) for name, value in zip(self.bucket_by, key)}
-        rows = self._load_folders(self._folders_holding(self.spark.range(1).withColumns(values)))
-        for name, value in values.items():
-            rows = rows.where(F.col(name) == value)
-        return rows
+    def lookup(self, key: object) -> DataFrame:
+        """The rows with this value in the `bucket_by` column, read from their one bucket."""
+        value = F.lit(key).cast(self.schema[self.bucket_by].dataType)
+        keys = self.spark.range(1).select(value.alias(self.bucket_by))
+        rows = self.read() if self._reads_seed() else self._read_folders(self._folders_holding(keys))
+        return rows.where(F.col(self.bucket_by) == value)
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None, expected_bytes: int = 0) -> None:
         """Replace every row. `expected_bytes` sizes the buckets of a table that has no earlier size to go by."""
         if not self.has(mark):
-            self._write(rows, [], max(self._wanted_buckets(), self._buckets_for(expected_bytes)), mark)
+            self._write(rows, [], self._wanted_buckets(expected_bytes), mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add rows without reading the stored ones."""
@@ -158,16 +72,16 @@ class Table(Output):
             self._write(rows, self.version().folders, self.version().buckets, mark)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None) -> None:
-        """Pass the stored rows around `keys` through `change`, which must leave rows of other keys as they are."""
+        """Pass the buckets that hold `keys` through `change`, which must leave the rows of other keys as they are."""
         if self.has(mark):
             return
         version = self.version()
-        if self._reads_seed() or self._wanted_buckets() != version.buckets:
+        if self._reads_seed() or self._wanted_buckets() > version.buckets:
             self.overwrite(change(self.read()), mark)
             return
-        touched = set(self._folders_holding(keys))
-        untouched = [name for name in version.folders if name not in touched]
-        self._write(change(self._load_folders(sorted(touched))), untouched, version.buckets, mark)
+        touched = self._folders_holding(keys)
+        untouched = sorted(set(version.folders) - set(touched))
+        self._write(change(self._read_folders(touched)), untouched, version.buckets, mark)
 
     def replace(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
         """Delete every row that matches `keys` and add `rows`, in one step."""
@@ -178,29 +92,20 @@ class Table(Output):
         self.rewrite(keys, lambda stored: without_keys(stored, keys))
 
     def _reads_seed(self) -> bool:
-        return self.seed is not None and self.version().number == 0
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).select().to(self.schema)
-        return self.spark.read.load(paths, self.format, self.schema)
+        return bool(self.seed) and self.version().number == 0
 
-    def _load_folders(self, names: list[str]) -> DataFrame:
-        return self._load([f"{self.folder.path}/{name}" for name in names])
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        return self._load([f"{self.folder.path}/{name}" for name in names], self.format, self.schema)
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).alias("bucket")
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).alias("bucket")
 
-    def _buckets_for(self, size: int) -> int:
-        return min(MAX_BUCKETS, 1 << (size // self.bucket_bytes).bit_length())
-
-    def _wanted_buckets(self) -> int:
-        """The count only doubles, so all the rehashing of a growing table costs no more than writing it twice."""
+    def _wanted_buckets(self, expected_bytes: int = 0) -> int:
+        """A power of two that never falls, so all the rehashing of a growing table costs two rewrites at most."""
         version = self.version()
-        if version.buckets == MAX_BUCKETS:
-            return MAX_BUCKETS
-        size = Folder(self.spark, self.seed).size() if self._reads_seed() else sum(map(self.folder.size, version.folders))
-        return max(version.buckets, self._buckets_for(size))
+        stored_bytes = input_bytes(self.read()) if self._reads_seed() else sum(version.folder_bytes.values())
+        needed = 1 << (max(stored_bytes, expected_bytes) // self.bucket_bytes).bit_length()
+        return max(version.buckets, min(needed, MAX_BUCKETS))
 
     def _folders_holding(self, keys: DataFrame) -> list[str]:
         version = self.version()
@@ -220,13 +125,22 @@ class Table(Output):
             bucketed = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
             bucketed.write.save(path, self.format, partitionBy="bucket", ignoreNullFields=False)
             written = self._bucket_folders(name)
-        self._commit(mark, folders=kept + written, buckets=buckets, format=self.format, schema=self.schema.jsonValue())
+        sizes = {folder: self.version().folder_bytes[folder] for folder in kept}
+        sizes |= {folder: self.folder.size(folder) for folder in written}
+        self._commit(
+            mark,
+            folders=list(sizes),
+            folder_bytes=sizes,
+            buckets=buckets,
+            format=self.format,
+            schema=self.schema.jsonValue(),
+        )
 
 
 class Warehouse:
     """A folder of tables and results. Without a path it is a fresh folder in the cluster's shared folder.
 
-    Stored tables start as copies of those in `source`, which is only ever read.
+    Stored tables start as copies of those in `source`.
     """
 
     def __init__(
@@ -235,16 +149,19 @@ class Warehouse:
         if path is None:
             shared = shared_folder(spark)
             path = f"{shared.path}/{shared.new_name('warehouse')}"
-        self.spark, self.path, self.source, self.bucket_bytes = spark, str(path), source, bucket_bytes
+        self.spark = spark
+        self.path = str(path)
+        self.source = source
+        self.bucket_bytes = bucket_bytes
 
     def stored(self, name: str) -> Table:
         """One of the declared tables."""
-        seed = table_path(self.source, name) if self.source else None
+        seed = table_paths(self.spark, self.source, name) if self.source else []
         return self.table(name, StructType.fromDDL(SCHEMAS[name]), seed=seed)
 
     def table(self, name: str, schema: StructType, **options) -> Table:
-        """A table that starts empty."""
-        return Table(self.spark, f"{self.path}/{name}", schema.toNullable(), bucket_bytes=self.bucket_bytes, **options)
+        """A table of the job's own, which starts empty."""
+        return Table(self.spark, f"{self.path}/{name}", schema, bucket_bytes=self.bucket_bytes, **options)
 
     def output(self, name: str) -> Output:
         return Output(self.spark, f"{self.path}/{name}")
@@ -253,10 +170,19 @@ class Warehouse:
         """The current rows of any table or result that was written here."""
         return self.output(name).read()
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), mark: Mark | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), mark: Mark | None = None
+    ) -> DataFrame:
         """Write a result in place of the previous one and return it read back."""
         output = self.output(name)
-        output.publish(
-            lambda path: rows.write.parquet(path, partitionBy=list(partition_by)), mark, schema=rows.schema.jsonValue()
-        )
+        output.publish(partial(rows.write.parquet, partitionBy=list(partition_by)), mark, rows.schema)
         return output.read().select(*rows.columns)
+
+    def publish_all(self, results: Mapping[str, DataFrame], mark: Mark | None = None) -> dict[str, DataFrame]:
+        """Publish several results at the same time."""
+        writes = [partial(self.publish, name, rows, mark=mark) for name, rows in results.items()]
+        return dict(zip(results, run_together(self.spark, writes)))
+
+    def superseded(self) -> list[str]:
+        """The folders that no current version uses. Ask while no job runs, as a write in progress is among them."""
+        return [path for name in Folder(self.spark, self.path).names() for path in self.output(name).vacuum()]

@@ -27,7 +27,8 @@ def ably_sales_writer(intake: Intake, pages: DataFrame) -> DataStreamWriter:
     identity = F.struct("user_id", "cells", F.when(faulty, F.struct(*ably.POSITION)).alias("fault_at"))
     new = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(identity), 256))).dropDuplicates(["digest"])
     evidence = [*ably.POSITION, "reason", F.when(faulty, F.col("cells")).alias("cells")]
-    return intake.writer(new.select("user_id", *ably.LAYOUTS["sales"].columns(), *evidence, (~faulty).alias("accepted")))
+    lines = new.select("user_id", *ably.LAYOUTS["sales"].columns(), *evidence, (~faulty).alias("accepted"))
+    return intake.writer(lines)
 
 
 def stream_ably_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -72,18 +73,19 @@ def fetch_health_writer(warehouse: Warehouse, pages: DataFrame, responses: DataF
         .agg(F.count("*").alias("fetches"))
         .select("platform", F.col("window.start").alias("window_start"), "failed_seller", "fetches")
     )
-    table = warehouse.table("live_fetch_counts", counts.schema, bucket_by=["window_start"])
+    table = warehouse.table("live_fetch_counts", counts.schema, bucket_by="window_start")
     return upsert_into(counts, table, ["platform", "window_start", "failed_seller"])
 
 
 def fetch_health(warehouse: Warehouse) -> DataFrame:
     """The health of collection so far; it can be read while the job runs."""
+    failures = sum_or_zero("fetches", F.col("failed_seller").isNotNull())
     return (
         warehouse.read("live_fetch_counts")
         .groupBy("platform", "window_start")
         .agg(
             F.sum("fetches").alias("fetch_count"),
-            (failures := sum_or_zero("fetches", F.col("failed_seller").isNotNull())).alias("failure_count"),
+            failures.alias("failure_count"),
             (failures / F.sum("fetches")).alias("failure_rate"),
             F.count("failed_seller").alias("failed_sellers"),
         )

@@ -17,12 +17,14 @@ from marketlens.streaming.sinks import upsert_into
 def seller_kpis_writer(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> DataStreamWriter:
     """Publish in `live_seller_kpis` each seller's figures, per platform and overall, since a year before `as_of`."""
     counted_under = F.when(F.col("platform").isin(*PLATFORMS), F.array("platform", F.lit(ALL))).otherwise(F.lit([ALL]))
-    figures = line_figures(trailing(lines, "year", as_of)).select("user_id", F.explode(counted_under).alias("platform"), *FIGURES)
+    figures = line_figures(trailing(lines, "year", as_of)).withColumn("platform", F.explode(counted_under))
     kpis = totals(figures, "user_id", "platform")
     return upsert_into(kpis, warehouse.table("live_seller_kpis", kpis.schema), ["user_id", "platform"])
 
 
-def stream_dashboard_kpis(spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_dashboard_kpis(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Keep every seller's yearly revenue, orders and returns current as order lines arrive, and return them."""
     warehouse = Warehouse(spark, output, source)
     backfill(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of=as_of))
@@ -38,7 +40,7 @@ def trailing_week_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWr
         .agg(*figure_sums(), F.count_if(late).alias("late_rows"))
         .select("platform", F.to_date("window.start").alias("window_start"), *FIGURES, "late_rows")
     )
-    table = warehouse.table("live_trailing_week", weeks.schema, bucket_by=["window_start"])
+    table = warehouse.table("live_trailing_week", weeks.schema, bucket_by="window_start")
     return upsert_into(weeks, table, ["platform", "window_start"])
 
 

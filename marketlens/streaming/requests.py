@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,7 +13,7 @@ from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.runner import backfill
 from marketlens.streaming.sinks import Intake, merge_into, upsert_into
 
-BURST_GAP_SECONDS = 300
+BURST_GAP = "300 seconds"
 
 
 def _distinct_requests(requests: DataFrame, *types: str) -> DataFrame:
@@ -34,7 +34,15 @@ def account_state_writer(warehouse: Warehouse, requests: DataFrame) -> DataStrea
         _distinct_requests(requests, "save_account", "remove_account")
         .groupBy(*ACCOUNT)
         .agg(F.max(setting).alias("last"), F.count("*").alias("request_count"))
-        .select(*ACCOUNT, "last.connected", "last.login_id", "last.mall_id", "last.last_request_id", "last.changed_at", "request_count")
+        .select(
+            *ACCOUNT,
+            "last.connected",
+            "last.login_id",
+            "last.mall_id",
+            "last.last_request_id",
+            "last.changed_at",
+            "request_count",
+        )
     )
     return upsert_into(state, warehouse.table("live_account_state", state.schema), ACCOUNT)
 
@@ -46,13 +54,14 @@ def stream_account_state(spark: SparkSession, source: str, output: str | None =
     return warehouse.read("live_account_state")
 
 
-def _fuse(bursts: DataFrame, by: str) -> DataFrame:
-    return bursts.groupBy(*ACCOUNT, by).agg(
+def _fuse(bursts: DataFrame, together: Column) -> DataFrame:
+    fused = bursts.withColumn("together", together).groupBy(*ACCOUNT, "together").agg(
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
         F.sum("request_count").alias("request_count"),
         F.min("first_request_id").alias("first_request_id"),
-    ).drop(by)
+    )
+    return fused.drop("together")
 
 
 def join_bursts(bursts: DataFrame) -> DataFrame:
@@ -61,11 +70,11 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     Bursts that start within one gap-long slot of the clock belong together, so they are fused by aggregation first.
     That leaves the window at most one row per slot, even for a client that retries without pause.
     """
-    slots = _fuse(bursts.withColumn("slot", F.window("burst_start", f"{BURST_GAP_SECONDS} seconds")), "slot")
+    slots = _fuse(bursts, F.window("burst_start", BURST_GAP))
     timeline = Window.partitionBy(*ACCOUNT).orderBy("burst_start")
     quiet_since = F.max("burst_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col("burst_start") > quiet_since + F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS")
-    return _fuse(slots.withColumn("opens", opens).withColumn("burst_no", F.count_if("opens").over(timeline)), "burst_no")
+    opens = F.col("burst_start") > quiet_since + F.expr(f"INTERVAL {BURST_GAP}")
+    return _fuse(slots.withColumn("opens", opens), F.count_if("opens").over(timeline))
 
 
 def refresh_bursts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:

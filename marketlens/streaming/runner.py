@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.concurrency import run_together
 from marketlens.operators.unions import split_at
@@ -33,27 +33,44 @@ _STATE_ON_DISK = {
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """Stream the Parquet files that appear in subfolders of `inbox`. A backlog is taken in batches of `batch_bytes`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(f"{inbox}/*")
+    """Stream the Parquet files that appear in subfolders of `inbox`, but for those whose name starts with '_'.
 
+    A backlog is taken in batches of `batch_bytes`.
+    """
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(f"{inbox}/[^_]*")
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process everything that has landed, and stop."""
+
+def start(spark: SparkSession, writer: DataStreamWriter, **trigger) -> StreamingQuery:
+    """Start a job, or resume it from its checkpoint, with its state on disk. `trigger` is as in Spark's own writer."""
+    # A query copies the session's settings when it starts, so they are only needed until then.
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])
     try:
-        query = writer.trigger(availableNow=True).start()
+        return writer.trigger(**trigger).start()
     finally:
         for key in unset:
             spark.conf.unset(key)
-    query.awaitTermination()
 
 
-def by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    """Cut the rows into consecutive spans of arrival time that together hold each row once."""
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has landed, and stop."""
+    start(spark, writer, availableNow=True).awaitTermination()
+
+
+def _instalments(spark: SparkSession, source: str, table: str, count: int) -> list[DataFrame]:
+    """The table cut into consecutive spans of arrival time, which together hold each row once."""
+    rows, arrival = read_table(spark, source, table), ARRIVAL[table]
     first, last = (moment or datetime.min for moment in rows.agg(F.min(arrival), F.max(arrival)).first())
-    return split_at(rows, arrival, [first + (last - first) * part / parts for part in range(1, parts)])
+    return split_at(rows, arrival, [first + (last - first) * number / count for number in range(1, count)])
+
+
+def _deliver(inbox: Folder, name: str, rows: DataFrame) -> None:
+    """Let the rows appear in the inbox all at once, unless they are there already."""
+    if name not in inbox.names():
+        draft = inbox.new_name("_draft")
+        rows.write.parquet(f"{inbox.path}/{draft}")
+        inbox.rename_own(draft, name)
 
 
 def backfill(
@@ -61,18 +78,15 @@ def backfill(
 ) -> None:
     """Deliver source tables to a job in order of arrival. It stops after each instalment and resumes for the next.
 
-    `writer` gets one stream per table. Repeating a backfill delivers only the instalments that are still missing.
+    `writer` gets one stream per table, from `<warehouse>/inbox/<table>`. Repeating a backfill delivers nothing twice
+    and also takes in whatever else has been put there, so scheduling it keeps the job's table current.
     """
     spark = warehouse.spark
-    inboxes = {table: Folder(spark, f"{warehouse.path}/inbox/{table}") for table in tables}
-    parts = {table: by_arrival(read_table(spark, warehouse.source, table), ARRIVAL[table], instalments) for table in tables}
-
-    def deliver(table: str, number: int) -> None:
-        name = f"instalment-{number}"
-        if "_SUCCESS" not in inboxes[table].names(name):
-            parts[table][number].write.mode("append").parquet(f"{inboxes[table].path}/{name}")
-
-    job = writer(*(read_inbox(spark, inbox.path, table) for table, inbox in inboxes.items()))
-    for number in range(instalments):
-        run_together(spark, [partial(deliver, table, number) for table in tables])
+    inboxes = [Folder(spark, f"{warehouse.path}/inbox/{table}") for table in tables]
+    job = writer(*(read_inbox(spark, inbox.path, table) for inbox, table in zip(inboxes, tables)))
+    spans = zip(*(_instalments(spark, warehouse.source, table, instalments) for table in tables))
+    for number, span in enumerate(spans):
+        run_together(
+            spark, [partial(_deliver, inbox, f"backfill-{number}", rows) for inbox, rows in zip(inboxes, span)]
+        )
         catch_up(spark, job)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.warehouse import Mark, Table, Warehouse
+from marketlens.sources.warehouse import Table, Warehouse
 
 
 def merge_into(stream: DataFrame, table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataStreamWriter:
@@ -29,7 +30,7 @@ def merge_into(stream: DataFrame, table: Table, merge: Callable[[DataFrame, Data
 
 
 def upsert_into(stream: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep the table equal to a streaming aggregate, which sends each changed group once per batch. Keys may be null."""
+    """Keep the table equal to a streaming aggregate, which sends each changed group once per batch."""
 
     def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
         both = stored.withColumn("_age", F.lit(1)).unionByName(changed.withColumn("_age", F.lit(0)))
@@ -60,4 +61,5 @@ class Intake:
         return self._read("quarantine")
 
     def _read(self, route: str) -> DataFrame:
-        return self._spark.read.load(f"{self._path}/rows", "parquet", self._schema).where(F.col("route") == route).drop("route")
+        rows = self._spark.read.load(f"{self._path}/rows", "parquet", self._schema)
+        return rows.where(F.col("route") == route).drop("route")

@@ -192,7 +192,12 @@ class _Maker:
 
     def cafe24_responses(self) -> list[dict]:
         responses = []
-        for user_id, mall_id in [(1, "mall"), (1, "mall"), (1, "other mall"), *((user, "mall") for user in range(2, 9))]:
+        for user_id, mall_id in [
+            (1, "mall"),
+            (1, "mall"),
+            (1, "other mall"),
+            *((user, "mall") for user in range(2, 9)),
+        ]:
             dirt = 0.15 if user_id in (4, 6) else 0
             records = {
                 entity: [self.record(entity, dirt) for _ in range(0 if user_id == 3 else 14)]
@@ -210,7 +215,22 @@ class _Maker:
 
     def requests(self) -> list[dict]:
         def body(fields: dict):
-            odd = (None, "", "\t ", True, [], {}, "x" * 21, "😀" * 151, " padded\n", 12.5, "+7", "1,000", 2**31, -(2**31))
+            odd = (
+                None,
+                "",
+                "\t ",
+                True,
+                [],
+                {},
+                "x" * 21,
+                "😀" * 151,
+                " padded\n",
+                12.5,
+                "+7",
+                "1,000",
+                2**31,
+                -(2**31),
+            )
             fields = {name: self.rarely(value, *odd, share=0.07) for name, value in fields.items()}
             text = json.dumps({name: value for name, value in fields.items() if self.random.random() > 0.01})
             return self.rarely(text, text[:-1], text + "}", "[]", "7", None)

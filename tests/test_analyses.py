@@ -22,7 +22,9 @@ def tables(request, samples, awkward) -> str:
 
 
 def ledger_of(baskets: list[list[str]]) -> list[dict]:
-    return [{"order_no": f"o{number}", "product_name": name} for number, basket in enumerate(baskets) for name in basket]
+    return [
+        {"order_no": f"o{number}", "product_name": name} for number, basket in enumerate(baskets) for name in basket
+    ]
 
 
 def test_customers_are_the_connected_sets_of_orders(spark, tables):
@@ -38,7 +40,9 @@ def test_customers_are_the_connected_sets_of_orders(spark, tables):
     sizes = Counter(customer.values())
     with settings(spark, AS_IF_LARGE):
         found = rows_of(customer_identity(spark, tables))
-    assert found == ordered((row_id, user_id, customer[row_id], sizes[customer[row_id]]) for row_id, user_id, *_ in orders)
+    assert found == ordered(
+        (row_id, user_id, customer[row_id], sizes[customer[row_id]]) for row_id, user_id, *_ in orders
+    )
 
 
 def test_a_giant_order_is_counted_without_being_expanded(spark, source):
@@ -46,7 +50,10 @@ def test_a_giant_order_is_counted_without_being_expanded(spark, source):
     giant = [f"p{number:05d}" for number in range(30_000)]
     baskets = [giant, giant[:2], giant[1:3], giant[1:3], *([name] for name in giant)]
     pairs = bought_together(spark, source(order_ledger=ledger_of(baskets)))
-    assert rows_of(pairs, "product_a", "product_b", "basket_count") == [("p00000", "p00001", 2), ("p00001", "p00002", 3)]
+    assert rows_of(pairs, "product_a", "product_b", "basket_count") == [
+        ("p00000", "p00001", 2),
+        ("p00001", "p00002", 3),
+    ]
 
 
 def test_frequent_sets_equal_counting_every_subset(spark, source):
@@ -67,15 +74,17 @@ def test_buyer_estimates_are_close_at_every_level(spark, tables):
         FROM (SELECT *, strftime(order_ts, '%Y-%m') AS month FROM order_ledger)
         WHERE customer_name <> '' AND month IS NOT NULL AND platform IN ('ABLY', 'Homepage', '스마트스토어')
         GROUP BY CUBE (platform, month)"""
-    for found, wanted in zip(rows_of(approx_buyer_counts(spark, tables)), ordered(sql(tables, exact).fetchall()), strict=True):
+    for found, wanted in zip(
+        rows_of(approx_buyer_counts(spark, tables)), ordered(sql(tables, exact).fetchall()), strict=True
+    ):
         assert found[:3] == wanted[:3] and abs(found[3] - wanted[3]) <= max(2, 0.05 * wanted[3])
 
 
 def test_order_value_quantiles_are_values_of_nearly_the_right_rank(spark, tables):
     exact = """
         SELECT user_id, list_sort(list(value))
-        FROM (SELECT user_id, sum(sale_price) AS value FROM order_ledger WHERE order_no IS NOT NULL GROUP BY user_id, order_no)
-        WHERE value IS NOT NULL
+        FROM (SELECT user_id, order_no, sum(sale_price) AS value FROM order_ledger GROUP BY ALL)
+        WHERE order_no IS NOT NULL AND value IS NOT NULL
         GROUP BY ROLLUP (user_id)"""
     groups, found = dict(sql(tables, exact).fetchall()), approx_order_value_quantiles(spark, tables).collect()
     assert {row.user_id: row.order_count for row in found} == {user: len(values) for user, values in groups.items()}
@@ -95,7 +104,10 @@ def test_a_day_exactly_three_deviations_away_is_not_unusual(spark, source):
         for day in range(0, 29, 2)
     ]
     days = daily_sales_anomalies(spark, source(order_ledger=lines)).where("active_days = 14")
-    assert rows_of(days, "sales", "baseline_mean", "baseline_stddev", "unusual") == [(400, 100, 100, False), (401, 100, 100, True)]
+    assert rows_of(days, "sales", "baseline_mean", "baseline_stddev", "unusual") == [
+        (400, 100, 100, False),
+        (401, 100, 100, True),
+    ]
 
 
 def test_trend_of_a_straight_and_of_a_flat_year(spark, source):
@@ -105,4 +117,7 @@ def test_trend_of_a_straight_and_of_a_flat_year(spark, source):
         for slope in (0, 10)
         for number, month in enumerate(months)
     ]
-    assert rows_of(sales_trend(spark, source(order_ledger=lines))) == [(0, 12, 0, 100, 100, None), (10, 12, 10, 100, 220, 1)]
+    assert rows_of(sales_trend(spark, source(order_ledger=lines))) == [
+        (0, 12, 0, 100, 100, None),
+        (10, 12, 10, 100, 220, 1),
+    ]

@@ -25,7 +25,13 @@ def test_saving_accounts_again_leaves_the_table_as_it_is(spark, source, output,
     tables = source(
         sellers=[{}, {}],
         shop_accounts=accounts("ably", 1, 1),
-        seller_requests=[save(1, None, 9), save(1, "stale", 8), save(2, "first", 8), save(2, "last", 9), save(3, "x", 9)],
+        seller_requests=[
+            save(1, None, 9),
+            save(1, "stale", 8),
+            save(2, "first", 8),
+            save(2, "last", 9),
+            save(3, "x", 9),
+        ],
     )
     assert rows_of(account_upsert(spark, tables, output), "user_id", "old_account_id", "login_id", "outcome") == [
         (1, 1, None, "updated"),
@@ -92,7 +98,11 @@ def test_merging_keeps_old_lines_and_changes_nothing_the_second_time(spark, sour
         ("old", None, "retained"),
     ]
     written = rows_of(warehouse.read("ably_sales"))
-    assert rows_of(ably_sales_merge(spark, tables, output), "outcome") == [("retained",), ("unchanged",), ("unchanged",)]
+    assert rows_of(ably_sales_merge(spark, tables, output), "outcome") == [
+        ("retained",),
+        ("unchanged",),
+        ("unchanged",),
+    ]
     assert rows_of(warehouse.read("ably_sales")) == written
 
 
@@ -120,7 +130,11 @@ def test_an_increment_counts_once_and_reopens_a_closed_month(spark, source, outp
     add_to_monthly_summary(warehouse, ledger, 0)
     for _ in range(2):
         add_to_monthly_summary(warehouse, ledger.where("user_id = 2"), 1)
-    assert rows_of(warehouse.read("monthly_summary"), "user_id", "sales", "last_batch") == [(1, 10, 0), (2, 20, 1), (3, 10, 0)]
+    assert rows_of(warehouse.read("monthly_summary"), "user_id", "sales", "last_batch") == [
+        (1, 10, 0),
+        (2, 20, 1),
+        (3, 10, 0),
+    ]
 
 
 def test_a_product_listed_twice_does_not_double_revenue(spark, source):
@@ -128,4 +142,6 @@ def test_a_product_listed_twice_does_not_double_revenue(spark, source):
         cafe24_orders=[{"product_no": 1, "payment_amount": 1000, "quantity": 2, "paid": "T"}],
         cafe24_products=[{"product_no": 1, "supply_price": price} for price in (100, 300)],
     )
-    assert rows_of(unify_orders(spark, tables), "platform", "status", "sale_price", "profit") == [("Homepage", "paid", 1000, 400)]
+    assert rows_of(unify_orders(spark, tables), "platform", "status", "sale_price", "profit") == [
+        ("Homepage", "paid", 1000, 400)
+    ]

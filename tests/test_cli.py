@@ -1,4 +1,5 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,18 @@ from tests.support import rows_of
 
 def test_a_report_is_published_with_its_options(spark, source, output, warehouse, capsys):
     lines = [{"order_ts": datetime(2020, 1, day), "sale_price": 1000} for day in (1, 9)]
-    main(["dashboard_kpis", source(order_ledger=lines), "--output", output, "--period", "week", "--as-of", "2020-01-10 08:00"])
+    main(
+        [
+            "dashboard_kpis",
+            source(order_ledger=lines),
+            "--output",
+            output,
+            "--period",
+            "week",
+            "--as-of",
+            "2020-01-10 08:00",
+        ]
+    )
     assert rows_of(warehouse.read("dashboard_kpis").where("platform = 'ALL'"), "sales") == [(1000,)]
     assert "1,000" in capsys.readouterr().out
 
@@ -17,3 +29,11 @@ def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert "daily_refresh" in capsys.readouterr().out
+
+
+def test_superseded_folders_are_listed_and_left_in_place(spark, warehouse, capsys):
+    warehouse.publish("numbers", spark.range(1))
+    (first,) = warehouse.output("numbers").paths()
+    warehouse.publish("numbers", spark.range(2))
+    main(["superseded", warehouse.path])
+    assert capsys.readouterr().out.split() == [first] and Path(first).exists()

@@ -22,7 +22,10 @@ def ranks_in_file_order(folder: str) -> list[int]:
 
 def test_a_period_includes_its_start_and_the_future(spark, source):
     times = [datetime(2024, 3, 24, 8), datetime(2024, 3, 24, 7, 59, 59), datetime(2030, 1, 1), None]
-    lines = [{"order_ts": time, "sale_price": 1000 * 10**i, "status": "", "cancel_return": "T"} for i, time in enumerate(times)]
+    lines = [
+        {"order_ts": time, "sale_price": 1000 * 10**i, "status": "", "cancel_return": "T"}
+        for i, time in enumerate(times)
+    ]
     kpis = dashboard.dashboard_kpis(spark, source(order_ledger=lines), "week")
     assert rows_of(kpis)[:2] == [("ABLY", 0, 0, 0, "0"), ("ALL", 101_000, 2, 2, "101,000")]
 
@@ -30,7 +33,9 @@ def test_a_period_includes_its_start_and_the_future(spark, source):
 def test_panels_split_by_seller_in_one_pass(spark, source):
     lines = [{"user_id": user_id, "platform": "ABLY", "sale_price": user_id} for user_id in (1, 2, 2)]
     figures = line_figures(read_table(spark, source(order_ledger=lines), "order_ledger"))
-    assert rows_of(dashboard.key_figures(figures, ["user_id"]).where("platform = 'ALL'"), "user_id", "sales") == [(1, 1), (2, 4)]
+    assert rows_of(
+        dashboard.key_figures(figures, ["user_id"]).where("platform = 'ALL'"), "user_id", "sales"
+    ) == [(1, 1), (2, 4)]
 
 
 def test_an_empty_ledger_gives_zeros_for_every_period_and_platform(spark, source):
@@ -53,9 +58,9 @@ def test_every_panel_is_written_for_each_period(spark, awkward, output, warehous
         written = warehouse.read(f"dashboard_{panel}")
         assert_as_defined(written.where("period = 'year'").drop("period"), panel, awkward)
         assert rows_of(written.select("period").distinct()) == [("week",), ("year",)]
-    week = "SELECT rank() OVER (ORDER BY order_ts DESC) FROM order_ledger WHERE order_ts >= '2024-03-24 08:00:00' ORDER BY 1"
+    week = "SELECT rank() OVER (ORDER BY order_ts DESC) FROM order_ledger WHERE order_ts >= '2024-03-24 08:00:00'"
     (details,) = warehouse.output("dashboard_order_details").paths()
-    assert ranks_in_file_order(f"{details}/period=week") == [rank for (rank,) in sql(awkward, week).fetchall()]
+    assert ranks_in_file_order(f"{details}/period=week") == sorted(row[0] for row in sql(awkward, week).fetchall())
 
 
 def test_the_trend_covers_the_year_whatever_the_period(spark, awkward, output, warehouse):
@@ -92,7 +97,9 @@ def test_a_new_export_replaces_the_old_one(spark, source, output, warehouse):
 
 
 def test_one_sellers_line_numbers_are_served_alone(spark, source, output, warehouse):
-    sales = [{"user_id": user_id, "product_order_number": number} for user_id in (1, 2) for number in ("007", "007", None)]
+    sales = [
+        {"user_id": user_id, "product_order_number": number} for user_id in (1, 2) for number in ("007", "007", None)
+    ]
     publishing.order_line_numbers_export(spark, source(ably_sales=sales), output)
     assert rows_of(publishing.order_line_numbers(warehouse).lookup(2)) == [(2, None), (2, "007")]
 
@@ -100,5 +107,9 @@ def test_one_sellers_line_numbers_are_served_alone(spark, source, output, wareho
 def test_quality_verdict(spark, source):
     account = {"sellers": [{}], "shop_accounts": accounts("ably", 1)}
     assert rows_of(quality_report(spark, source(**account, ably_products=[{}]))) == [("verdict", None, "passed", 0)]
-    assert rows_of(quality_report(spark, source(**account)), "kind", "issue_count") == [("account", 1), ("global", 1), ("verdict", 2)]
+    assert rows_of(quality_report(spark, source(**account)), "kind", "issue_count") == [
+        ("account", 1),
+        ("global", 1),
+        ("verdict", 2),
+    ]
     assert rows_of(table_row_counts(spark, source()), "row_count") == [(0,)] * 6

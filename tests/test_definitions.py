@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from marketlens.cli import jobs
@@ -10,13 +12,33 @@ JOBS = jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
 
 
+def compare_selected(request, spark, source: str) -> dict[str, Future]:
+    """Compare the jobs that the selected tests ask for, several at a time: on small tables they mostly wait."""
+
+    def compare(name: str) -> None:
+        assert_as_defined(JOBS[name](spark, source), name, source)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, samples):
+    return compare_selected(request, spark, str(samples / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward):
+    with settings(spark, AS_IF_LARGE):
+        return compare_selected(request, spark, awkward)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, samples, name):
-    source = str(samples / "sf0.01")
-    assert_as_defined(JOBS[name](spark, source), name, source)
+def test_on_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_as_defined(JOBS[name](spark, awkward), name, awkward)
+def test_on_awkward_tables_with_the_plans_for_large_ones(awkward_comparisons, name):
+    awkward_comparisons[name].result()

@@ -36,7 +36,9 @@ def test_options_become_size_and_colour(spark, source):
         ([length], None, "long"),
         ([], None, None),
     ]
-    orders = [{"order_id": str(i), "items": [{"options": case[0]}, {"options": [size]}]} for i, case in enumerate(cases)]
+    orders = [
+        {"order_id": str(i), "items": [{"options": case[0]}, {"options": [size]}]} for i, case in enumerate(cases)
+    ]
     extracted = cafe24.cafe24_orders_extract(spark, source(cafe24_responses=[response(1, "orders", orders)]))
     expected = [(str(i), *case[1:]) for i, case in enumerate(cases)]
     assert rows_of(extracted, "order_id", "option_size", "option_color") == expected
@@ -73,7 +75,9 @@ def test_each_posted_field_gets_the_first_error_that_applies(spark, source):
     ]
     requests = [post("sales", body) for body, _ in cases] + [post("sales", POSTED_SALE, user_id=None)]
     tables = source(seller_requests=requests, sellers=[{}])
-    checked = check_posts(read_table(spark, tables, "seller_requests"), read_table(spark, tables, "sellers"), SALES_FORM)
+    checked = check_posts(
+        read_table(spark, tables, "seller_requests"), read_table(spark, tables, "sellers"), SALES_FORM
+    )
     verdicts = sorted(checked.collect(), key=lambda row: row.request_id)
     assert [row.errors for row in verdicts] == [errors for _, errors in cases] + [["user_id:unknown"]]
     assert (verdicts[0].total, verdicts[0].product_order_number, verdicts[0].order_name) == (12, "7", "😀" * 20)
@@ -83,16 +87,25 @@ def test_each_posted_field_gets_the_first_error_that_applies(spark, source):
 @pytest.mark.parametrize("entity", ["sales", "a_b=c/50%+ d", ""])
 def test_a_saved_page_is_traced_by_its_path(spark, source, entity):
     pages = [page(-4, entity, ["한\n글"], [], page_id=7), {"entity": "sales", "html": None}]
-    assert rows_of(page_files_ingest(spark, source(ably_pages=pages))) == [(7, 1, -4, entity, ["한 글"]), (7, 2, -4, entity, [])]
+    assert rows_of(page_files_ingest(spark, source(ably_pages=pages))) == [
+        (7, 1, -4, entity, ["한 글"]),
+        (7, 2, -4, entity, []),
+    ]
 
 
 def test_saved_responses_are_unwrapped_or_quarantined(spark, source, output, warehouse):
     # The first body is cut off on purpose.
     cut, refusal = '{"orders": [{"order_id": "lost"}', '{"error":\n{"code": 429}}'
     responses = [{"entity": "orders", "body": body} for body in (cut, refusal, None)]
-    responses += [response(1, "orders", [{"order_id": "a"}, {"order_id": "b"}]), response(1, "product", {"product_no": 5})]
+    responses += [
+        response(1, "orders", [{"order_id": "a"}, {"order_id": "b"}]),
+        response(1, "product", {"product_no": 5}),
+    ]
     counts = response_files_ingest(spark, source(cafe24_responses=responses), output)
     assert rows_of(counts) == [(1, "mall", "orders", 3, 1, 1, 2), (1, "mall", "product", 1, 0, 0, 1)]
     assert rows_of(warehouse.read("cafe24_orders_records"), "record_no", "order_id") == [(1, "a"), (2, "b")]
     assert rows_of(warehouse.read("cafe24_product_records"), "product_no") == [(5,)]
-    assert rows_of(warehouse.read("cafe24_document_quarantine"), "reason", "body") == [("corrupt", cut), ("refused", refusal)]
+    assert rows_of(warehouse.read("cafe24_document_quarantine"), "reason", "body") == [
+        ("corrupt", cut),
+        ("refused", refusal),
+    ]

@@ -36,19 +36,28 @@ def test_models_cope_with_no_rows_and_with_awkward_ones(spark, source, awkward,
     assert jobs()[name](spark, source()).isEmpty()
     with settings(spark, AS_IF_LARGE):
         found = jobs()[name](spark, awkward).collect()
-    assert found and all(np.isfinite(value) and value >= 0 for row in found for value in row if isinstance(value, float))
+    assert found and all(
+        np.isfinite(value) and value >= 0 for row in found for value in row if isinstance(value, float)
+    )
 
 
 def test_revenue_forecast_beats_repeating_last_week(spark, large, output, warehouse):
     days = forecasts.sales_forecast(spark, large, output).toPandas()
-    daily = "SELECT user_id, order_ts::DATE, coalesce(sum(sale_price), 0) FROM order_ledger WHERE order_ts IS NOT NULL GROUP BY ALL"
+    daily = """
+        SELECT user_id, order_ts::DATE, coalesce(sum(sale_price), 0)
+        FROM order_ledger WHERE order_ts IS NOT NULL GROUP BY ALL"""
     sales = {(user_id, day): amount for user_id, day, amount in sql(large, daily).fetchall()}
     assert len(days) == 28 * len({user_id for user_id, day in sales if day < date(2024, 3, 3)})
     for row in days.itertuples():
         same_weekday = date(2024, 2, 25) + timedelta((row.sale_date - date(2024, 3, 3)).days % 7)
-        assert (row.actual, row.baseline) == tuple(sales.get((row.user_id, day), 0) for day in (row.sale_date, same_weekday))
+        assert (row.actual, row.baseline) == tuple(
+            sales.get((row.user_id, day), 0) for day in (row.sale_date, same_weekday)
+        )
 
-    model, baseline = (((days[name] - days.actual) ** 2.0).groupby(days.user_id).mean().pow(0.5).sum() for name in ("forecast", "baseline"))
+    model, baseline = (
+        ((days[name] - days.actual) ** 2.0).groupby(days.user_id).mean().pow(0.5).sum()
+        for name in ("forecast", "baseline")
+    )
     assert model < 0.85 * baseline and days.forecast.sum() == pytest.approx(days.actual.sum(), rel=0.2)
     reported = warehouse.read("sales_forecast_errors").first()
     assert (reported.forecast_error, reported.baseline_error) == pytest.approx((model, baseline))
@@ -63,14 +72,19 @@ def test_demand_forecast_beats_the_last_four_weeks_and_zero(spark, large, output
         FROM order_ledger WHERE quantity > 0 AND product_name <> '' GROUP BY ALL HAVING min(order_ts) < '2024-03-03'"""
     assert_same_rows(found.drop("forecast_units").collect(), sql(large, units).fetchall())
     products, reported = found.toPandas(), warehouse.read("product_demand_errors").first()
-    assert reported.forecast_error == pytest.approx(((products.forecast_units - products.actual_units) ** 2).mean() ** 0.5)
+    assert reported.forecast_error == pytest.approx(
+        ((products.forecast_units - products.actual_units) ** 2).mean() ** 0.5
+    )
     assert reported.forecast_error < 0.9 * min(reported.baseline_error, reported.zero_error)
 
 
 @pytest.mark.parametrize("forecast", [forecasts.forecast_revenue, forecasts.forecast_demand])
 def test_later_rows_never_change_a_forecast(spark, awkward, forecast):
     lines, cutoff = read_table(spark, awkward, "order_ledger"), date(2024, 3, 3)
-    seen, blind = (forecast(rows, cutoff).drop("actual", "actual_units") for rows in (lines, lines.where(F.to_date("order_ts") < cutoff)))
+    seen, blind = (
+        forecast(rows, cutoff).drop("actual", "actual_units")
+        for rows in (lines, lines.where(F.to_date("order_ts") < cutoff))
+    )
     assert_same_rows(seen.collect(), blind.collect())
 
 
@@ -87,16 +101,29 @@ def test_reordering_follows_stock_and_demand(spark, source):
         for line in range(730)
     ]
     products = [{"product_number": name, "product_name": name, "stock": stock} for name, stock in stocks.items()]
-    plan = {row.product_name: row for row in forecasts.stock_optimisation(spark, source(ably_products=products, ably_sales=sales)).collect()}
-    assert [plan[name].action for name in stocks] == ["order_now", "order_later", "overstocked", "not_tracked", "no_demand"]
+    plan = {
+        row.product_name: row
+        for row in forecasts.stock_optimisation(spark, source(ably_products=products, ably_sales=sales)).collect()
+    }
+    assert [plan[name].action for name in stocks] == [
+        "order_now",
+        "order_later",
+        "overstocked",
+        "not_tracked",
+        "no_demand",
+    ]
     assert plan["some"].daily_demand == pytest.approx(2, rel=0.01)
     # Two a day: 14 units during the lead time, 7 for safety and 56 until the next review.
-    assert (plan["sold out"].reorder_point, plan["sold out"].reorder_units, plan["sold out"].reorder_date) == (21, 77, date(2024, 3, 1))
+    assert (
+        plan["sold out"].reorder_point,
+        plan["sold out"].reorder_units,
+        plan["sold out"].reorder_date,
+    ) == (21, 77, date(2024, 3, 1))
     assert (plan["some"].reorder_units, plan["some"].reorder_date) == (56, date(2024, 3, 1) + timedelta(39))
 
 
 def test_reorder_points_cover_the_following_week_at_the_service_level(spark, large):
-    plan = forecasts.stock_optimisation(spark, large, datetime(2023, 12, 1)).where("daily_demand > 0").toPandas()
+    plan = forecasts.stock_optimisation(spark, large, date(2023, 12, 1)).where("daily_demand > 0").toPandas()
     week = """
         SELECT user_id, product_name, count(DISTINCT product_order_number) AS sold FROM ably_sales
         WHERE payment_date::DATE BETWEEN '2023-12-01' AND '2023-12-07' AND NOT regexp_matches(order_status, '취소|반품')
@@ -111,7 +138,8 @@ def test_risk_ranks_better_than_the_payment_method_and_the_saved_model_agrees(sp
     newest = """
         SELECT user_id, mall_id, order_id, payment_method_name AS method, order_date >= '2023-10-01' AS later, canceled
         FROM cafe24_orders WHERE order_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY user_id, mall_id, order_id ORDER BY row_id DESC) = 1 AND later IS NOT NULL"""
+        QUALIFY row_number() OVER (PARTITION BY user_id, mall_id, order_id ORDER BY row_id DESC) = 1
+            AND later IS NOT NULL"""
     orders = frame(large, newest)
     assert found.count() == orders.later.sum()
     labelled = orders[orders.canceled.isin(["T", "F"])].assign(label=lambda rows: rows.canceled == "T")
@@ -131,7 +159,9 @@ def test_risk_ranks_better_than_the_payment_method_and_the_saved_model_agrees(sp
 
 def test_risk_when_nothing_was_ever_cancelled(spark, source):
     orders = [{"order_id": str(year), "order_date": date(year, 1, 1), "canceled": "F"} for year in (2023, 2024)]
-    assert rows_of(cancellations.cancellation_risk(spark, source(cafe24_orders=orders)), "order_id", "risk") == [("2024", 0)]
+    assert rows_of(
+        cancellations.cancellation_risk(spark, source(cafe24_orders=orders)), "order_id", "risk"
+    ) == [("2024", 0)]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -163,8 +193,14 @@ def test_suggested_categories_match_the_filed_ones(spark, large, output, warehou
 
 def test_a_suggestion_depends_on_the_name_alone_and_always_exists(spark, source):
     taught = [("wool coat", 1), ("rain coat", 1), ("linen skirt", 2), ("long skirt", 2), ("mini skirt", 2)]
-    products = [{"product_name": name, "category_no": number, "created_date": date(2022, 1, 1)} for name, number in taught]
-    products += [{"product_name": "new COAT", "category_no": 2}, {"product_name": "New Coat", "user_id": 9}, {"product_name": "?"}]
+    products = [
+        {"product_name": name, "category_no": number, "created_date": date(2022, 1, 1)} for name, number in taught
+    ]
+    products += [
+        {"product_name": "new COAT", "category_no": 2},
+        {"product_name": "New Coat", "user_id": 9},
+        {"product_name": "?"},
+    ]
     filing = [{"category_no": 1, "mid_category": "outer"}, {"category_no": 2, "mid_category": "skirts"}]
     suggested = categories.category_suggestion(spark, source(cafe24_products=products, cafe24_categories=filing))
     assert rows_of(suggested, "row_id", "suggested_category") == [(6, "outer"), (7, "outer"), (8, "skirts")]
@@ -179,10 +215,16 @@ def test_recommendations_are_new_to_the_buyer_and_beat_best_sellers(spark, large
     )
     earlier = purchases[~purchases.later]
     owned, later, offered = (
-        rows.groupby(["user_id", "customer_name"]).product_name.agg(set).to_dict() for rows in (earlier, purchases[purchases.later], found)
+        rows.groupby(["user_id", "customer_name"]).product_name.agg(set).to_dict() for rows in (
+            earlier,
+            purchases[purchases.later],
+            found,
+        )
     )
     buyers = earlier.groupby(["user_id", "product_name"]).size().reset_index(name="buyers")
-    popular = buyers.sort_values(["buyers", "product_name"], ascending=[False, True]).groupby("user_id").product_name.agg(list)
+    popular = buyers.sort_values(
+        ["buyers", "product_name"], ascending=[False, True]
+    ).groupby("user_id").product_name.agg(list)
 
     model_hits = baseline_hits = 0
     for buyer, products in owned.items():

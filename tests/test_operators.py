@@ -116,7 +116,9 @@ def test_ancestors_along_a_long_chain_that_ends_in_a_loop(spark):
         for distance in range(1, 30):
             reached = parent[reached]
             expected.setdefault((node, reached), distance)
-    links = spark.createDataFrame([("mall", *link) for link in parent.items()], "scope string, node long, ancestor long")
+    links = spark.createDataFrame(
+        [("mall", *link) for link in parent.items()], "scope string, node long, ancestor long"
+    )
     found = rows_of(ancestors(links, ["scope"]), "node", "ancestor", "distance")
     assert found == ordered((*path, distance) for path, distance in expected.items())
 

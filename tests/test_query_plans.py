@@ -21,7 +21,9 @@ def test_no_python_workers_and_no_cross_joins(plan, name):
     assert not [step for step in ("Python", "Pandas", "CartesianProduct", "NestedLoop") if step in steps]
 
 
-@pytest.mark.parametrize("name", ["dashboard_kpis", "monthly_sales", "monthly_sales_by_platform", "platform_mix", "product_mix"])
+@pytest.mark.parametrize(
+    "name", ["dashboard_kpis", "monthly_sales", "monthly_sales_by_platform", "platform_mix", "product_mix"]
+)
 def test_a_panel_is_one_filtered_narrow_scan_and_one_shuffle(plan, name):
     steps = plan(name)
     assert steps.count("FileScan") == 1 and steps.count("Exchange") == 1 and "partial_" in steps

@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 
 from marketlens.plans.daily import DailyRun, control_totals, daily_refresh
+from marketlens.plans.dashboard import dashboard_build
 from marketlens.plans.on_demand import ably_sales_on_demand, cafe24_on_demand
 from marketlens.plans.refresh import ably_refresh, cafe24_full_reload, cafe24_refresh
+from marketlens.plans.unify import unify_orders
+from marketlens.reports.sellers import order_status_list
 from marketlens.schemas import ABLY_TABLES, STORED_TABLES
 from tests.payloads import ably_fetch, accounts, cafe24_fetch, product_cells, sale_cells
 from tests.support import assert_as_defined, rows_of
@@ -62,7 +65,9 @@ def test_ably_refresh_replaces_clears_and_keeps(spark, tables, output, warehouse
         sales = ably_refresh(spark, tables, output)
         assert rows_of(sales, "user_id", "product_order_number") == [(1, "first"), (1, "second"), *KEPT]
     assert rows_of(warehouse.read("ably_products"), "user_id", "price") == [(1, 9900), *KEPT]
-    assert rows_of(warehouse.read("ably_rejects"), "user_id", "entity", "reason", "cells")[0][:3] == (3, "products", "bad_value")
+    assert rows_of(
+        warehouse.read("ably_rejects"), "user_id", "entity", "reason", "cells"
+    )[0][:3] == (3, "products", "bad_value")
     assert "문의" in warehouse.read("ably_rejects").where("user_id = 3").first().cells
     by_row_id = rows_of(warehouse.read("ably_sales"), "row_id", "product_order_number")
     assert by_row_id[:3] == KEPT and [line for _, line in by_row_id[3:]] == ["first", "second"]
@@ -111,11 +116,14 @@ def test_a_stopped_run_resumes_without_reading_the_finished_platform(spark, sour
     assert_as_defined(warehouse.read("load_summary"), "load_summary", tables)
 
 
-def test_a_broken_platform_does_not_stop_the_other(spark, source, output, warehouse):
-    results = daily_refresh(spark, without(source, "cafe24_responses"), output)
-    assert set(rows_of(results.where("user_id = 1"), "platform", "outcome")) == {("ably", "loaded"), ("cafe24", "failed")}
+def test_a_broken_platform_does_not_stop_the_other(spark, source, tables, output, warehouse):
+    with pytest.raises(ExceptionGroup, match="not loaded: cafe24"):
+        daily_refresh(spark, without(source, "cafe24_responses"), output)
+    results = warehouse.read("account_results").where("user_id = 1")
+    assert set(rows_of(results, "platform", "outcome")) == {("ably", "loaded"), ("cafe24", "failed")}
     totals = warehouse.read("load_summary").where("user_id IS NULL")
     assert rows_of(totals, "platform", "succeeded", "failed", "rows_loaded") == [("ably", 2, 2, 3), ("cafe24", 0, 4, 0)]
+    assert_as_defined(daily_refresh(spark, tables, output), "daily_refresh", tables)
 
 
 def test_on_demand_touches_only_those_who_asked_and_records_refusals(spark, tables, output, warehouse):
@@ -131,4 +139,18 @@ def test_on_demand_touches_only_those_who_asked_and_records_refusals(spark, tabl
 def test_on_demand_leaves_the_sellers_other_mall(spark, tables, output, warehouse):
     cafe24_on_demand(spark, tables, output)
     orders = warehouse.read("cafe24_orders").where("user_id <= 2")
-    assert rows_of(orders, "user_id", "mall_id", "order_id") == [(1, "mall", "new"), (1, "second mall", None), (2, "mall", None)]
+    assert rows_of(orders, "user_id", "mall_id", "order_id") == [
+        (1, "mall", "new"),
+        (1, "second mall", None),
+        (2, "mall", None),
+    ]
+
+
+def test_in_one_folder_each_job_reads_what_the_one_before_wrote(spark, tables):
+    ably_refresh(spark, tables, tables)
+    assert rows_of(
+        order_status_list(spark, tables), "user_id", "product_order_number"
+    )[:2] == [(1, "first"), (1, "second")]
+    unify_orders(spark, tables, tables)
+    figures = dashboard_build(spark, tables, tables, "year", lines="unified_orders")
+    assert rows_of(figures.where("platform = 'ABLY'"), "sales", "order_count") == [(59_800, 2)]
