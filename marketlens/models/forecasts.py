@@ -162,14 +162,14 @@ def reorder_plan(demand: DataFrame, today: date, lead_days: int, review_days: in
 
     The reorder point is the demand expected during the lead time plus safety stock for the service level. An order
     lifts the stock to cover the review period as well. `action` is 'order_now', 'order_later', 'overstocked' (for over
-    a year), 'no_demand' or, where the stock is unlimited or unreadable, 'not_tracked'.
+    a year), 'no_demand' (under one unit a year) or, where the stock is unlimited or unreadable, 'not_tracked'.
     """
     stock, rate, point = F.col("stock_units"), F.col("daily_demand"), F.col("reorder_point")
-    safety = F.ceil(NormalDist().inv_cdf(service_level) * F.sqrt(F.col("daily_variance") * lead_days))
+    safety = NormalDist().inv_cdf(service_level) * F.sqrt(F.col("daily_variance") * lead_days)
     days_left = F.try_divide(F.greatest(stock - point, F.lit(0)), rate)
     action = (
         F.when(stock.isNull(), "not_tracked")
-        .when(rate == 0, "no_demand")
+        .when(rate * 365 < 1, "no_demand")
         .when(stock <= point, "order_now")
         .when(days_left <= 365, "order_later")
         .otherwise("overstocked")
@@ -177,7 +177,7 @@ def reorder_plan(demand: DataFrame, today: date, lead_days: int, review_days: in
     ordering = F.col("action").isin("order_now", "order_later")
     units = point + F.ceil(rate * review_days) - F.least(stock, point)
     return (
-        demand.withColumns({"safety_stock": safety, "reorder_point": F.ceil(rate * lead_days) + safety})
+        demand.withColumns({"safety_stock": safety, "reorder_point": F.ceil(rate * lead_days + safety)})
         .withColumn("action", action)
         .withColumn("reorder_date", F.date_add(F.lit(today), F.when(ordering, days_left).cast("int")))
         .withColumn("reorder_units", F.when(ordering, units).otherwise(0))

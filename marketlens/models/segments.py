@@ -1,12 +1,14 @@
 """Segments of mall members with a similar recency, frequency and spend."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.concurrency import run_together
 from marketlens.reports.customers import MEMBER, MEMBER_MEASURES, member_values
 from marketlens.settings import DEFAULT_AS_OF
 from marketlens.sources.scratch import Scratch
@@ -25,13 +27,17 @@ def with_points(members: DataFrame) -> DataFrame:
     return members.withColumn("point", F.array(*axes))
 
 
-def segment_members(members: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add each member's `point` and k-means `segment`, numbered from the lowest to the highest spend."""
+def segment_members(members: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
+    """Add each member's `point` and k-means `segment`, numbered from the lowest to the highest spend.
+
+    K-means can settle on a poor grouping, so the tightest of several seeded `starts` is kept.
+    """
     points = with_points(members)
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(vectors)
+    fits = [partial(KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit, vectors) for seed in range(starts)]
+    model = min(run_together(members.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

@@ -5,6 +5,7 @@ broadcast: where a side is small, they leave the choice to Spark, which checks i
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,17 +39,26 @@ def skew_join(
     if is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
     key = F.xxhash64(*keys)
-    probed = (rows if probe is None else probe).select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
-    hot = [value for value, count in counts.items() if count > fair_share]
+    hot = _hot_keys(rows if probe is None else probe, key)
     if not hot:
         return rows.join(other, list(keys), how)
-    # Several salts per partition needed, because salts land on partitions at random.
-    salts = F.when(key.isin(hot), 4 * math.ceil(max(counts.values()) / fair_share)).otherwise(1)
+    salts = F.coalesce(*(F.when(key.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
 
 
+def _hot_keys(rows: DataFrame, key: Column) -> dict[int, list[int]]:
+    """The values of `key` that are hot, by the number of salts they need."""
+    probed = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
+    hot = defaultdict(list)
+    for value, count in counts.items():
+        if count > fair_share:
+            # Four salts or more for each partition that the key fills, because salts land on partitions at random.
+            hot[4 << math.ceil(math.log2(count / fair_share))].append(value)
+    return hot
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

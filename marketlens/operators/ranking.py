@@ -47,7 +47,9 @@ def rank_all(rows: DataFrame, key: Column, rank: str) -> DataFrame:
     starts = list(accumulate((sizes.get(group, 0) for group in range(2 * len(cuts))), initial=0))
 
     copies = Counter(cuts)
-    share = F.pmod(F.xxhash64(*rows.columns), _element([copies[cut] for cut in cuts], "_below"))
+    # The input partition is hashed too, which parts exact copies of a row and is the same when a task is retried.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    share = F.pmod(row_hash, _element([copies[cut] for cut in cuts], "_below"))
     placed = grouped.withColumn("_part", (F.col("_below") + F.when(tied, share).otherwise(0)).cast("int"))
     in_part = F.rank().over(Window.partitionBy("_part").orderBy("_key"))
     ranks = _element(starts, "_group") + F.when(tied, 1).otherwise(in_part)

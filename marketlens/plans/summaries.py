@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.functions.text import blank_to_null, has_text
-from marketlens.functions.times import month_label, month_of
-from marketlens.operators.unions import split_at
+from marketlens.functions.times import month_label, month_of, wall_clock
 from marketlens.reports.figures import FIGURES, dated, figure_sums, is_return, line_figures, totals
 from marketlens.settings import ALL, PLATFORMS, SMART_STORE
 from marketlens.sources.outputs import Mark
@@ -45,9 +44,12 @@ def monthly_sales_incremental(
     cuts: Sequence[date] = (date(2024, 3, 1), date(2024, 3, 16)),
 ) -> DataFrame:
     """Build the monthly summary per seller and platform from the ledger, one span of arrival times after another."""
-    warehouse, ledger = Warehouse(spark, output), read_table(spark, source, "order_ledger")
-    for batch, lines in enumerate(split_at(ledger, "loaded_at", cuts)):
-        add_to_monthly_summary(warehouse, lines, batch)
+    warehouse, waiting = Warehouse(spark, output), read_table(spark, source, "order_ledger")
+    for batch, cut in enumerate(cuts):
+        arrived = F.col("loaded_at") < wall_clock(cut)
+        add_to_monthly_summary(warehouse, waiting.where(arrived), batch)
+        waiting = waiting.where(~arrived)
+    add_to_monthly_summary(warehouse, waiting, len(cuts))
     return warehouse.read("monthly_summary")
 
 

@@ -76,7 +76,7 @@ class Baskets:
         baskets = [self.ordinary.where(F.size("products") > 2)]
         if self.bulk is not None:
             paired = pairs.select("user_id", F.explode(F.array("product_a", "product_b")).alias("product_name"))
-            baskets.append(_gather(self.bulk.join(paired, list(PRODUCT), "left_semi"), *_BASKET))
+            baskets.append(_gather(self.bulk.join(paired.distinct(), list(PRODUCT), "left_semi"), *_BASKET))
         empty_sets = salted_join(union_all(baskets), sellers, ["user_id"]).withColumn(
             "product_names", F.array().cast("array<string>")
         )

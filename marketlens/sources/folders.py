@@ -25,6 +25,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(folder))
 
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isFile()
+
     def size(self, name: str) -> int:
         """Bytes in one of the entries."""
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -2,5 +2,5 @@
 
 Each `*_writer` takes streaming DataFrames from any source and returns a writer with its checkpoint set, to start with
 any trigger. None uses a watermark: orders arrive weeks late and requests are delivered again, and nothing may be
-dropped or counted twice. Each `stream_*` entry point backfills its job from a stored table.
+dropped or counted twice. Each `stream_*` entry point runs its job on source tables until it has caught up.
 """

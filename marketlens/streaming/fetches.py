@@ -13,7 +13,7 @@ from marketlens.operators.versions import latest
 from marketlens.reports.malls import ORDER
 from marketlens.schemas import data_columns
 from marketlens.sources.warehouse import Warehouse
-from marketlens.streaming.runner import backfill
+from marketlens.streaming.runner import follow
 from marketlens.streaming.sinks import Intake, merge_into, upsert_into
 
 
@@ -35,7 +35,7 @@ def stream_ably_sales(spark: SparkSession, source: str, output: str | None = Non
     """Turn Ably sales pages into order lines as they land, and return the table of distinct lines."""
     warehouse = Warehouse(spark, output, source)
     intake = Intake(warehouse, "live_ably_sales")
-    backfill(warehouse, ["ably_pages"], partial(ably_sales_writer, intake))
+    follow(warehouse, ["ably_pages"], partial(ably_sales_writer, intake))
     return intake.accepted().select(*data_columns("ably_sales"))
 
 
@@ -49,7 +49,7 @@ def cafe24_orders_writer(warehouse: Warehouse, responses: DataFrame) -> DataStre
 def stream_cafe24_order_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each Cafe24 order's latest state as responses land, and return it with the response it came from."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["cafe24_responses"], partial(cafe24_orders_writer, warehouse))
+    follow(warehouse, ["cafe24_responses"], partial(cafe24_orders_writer, warehouse))
     return warehouse.read("live_cafe24_orders").drop("record_no")
 
 
@@ -95,5 +95,5 @@ def fetch_health(warehouse: Warehouse) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Watch collection: fetches, failures and affected sellers per platform every five minutes."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["ably_pages", "cafe24_responses"], partial(fetch_health_writer, warehouse))
+    follow(warehouse, ["ably_pages", "cafe24_responses"], partial(fetch_health_writer, warehouse))
     return fetch_health(warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from marketlens.reports.figures import FIGURES, dated, figure_sums, line_figures, totals, trailing
 from marketlens.settings import ALL, DEFAULT_AS_OF, PLATFORMS
 from marketlens.sources.warehouse import Warehouse
-from marketlens.streaming.runner import backfill
+from marketlens.streaming.runner import follow
 from marketlens.streaming.sinks import upsert_into
 
 
@@ -27,7 +27,7 @@ def stream_dashboard_kpis(
 ) -> DataFrame:
     """Keep every seller's yearly revenue, orders and returns current as order lines arrive, and return them."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of=as_of))
+    follow(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of=as_of))
     return warehouse.read("live_seller_kpis")
 
 
@@ -47,5 +47,5 @@ def trailing_week_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWr
 def stream_trailing_week(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Maintain each platform's seven-day revenue, orders, returns and late arrivals for every day, and return them."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["order_ledger"], partial(trailing_week_writer, warehouse))
+    follow(warehouse, ["order_ledger"], partial(trailing_week_writer, warehouse))
     return warehouse.read("live_trailing_week")

@@ -10,7 +10,7 @@ from marketlens.extract.posts import SALES_FORM, check_posts
 from marketlens.reports.sellers import ACCOUNT
 from marketlens.schemas import data_columns
 from marketlens.sources.warehouse import Warehouse
-from marketlens.streaming.runner import backfill
+from marketlens.streaming.runner import follow
 from marketlens.streaming.sinks import Intake, merge_into, upsert_into
 
 BURST_GAP = "300 seconds"
@@ -50,7 +50,7 @@ def account_state_writer(warehouse: Warehouse, requests: DataFrame) -> DataStrea
 def stream_account_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Track each seller's current account settings from their saves and removals, and return them."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["seller_requests"], partial(account_state_writer, warehouse))
+    follow(warehouse, ["seller_requests"], partial(account_state_writer, warehouse))
     return warehouse.read("live_account_state")
 
 
@@ -97,7 +97,7 @@ def refresh_bursts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStre
 def stream_refresh_bursts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fold repeated presses of the refresh button into bursts, so that one collection can serve each."""
     warehouse = Warehouse(spark, output, source)
-    backfill(warehouse, ["seller_requests"], partial(refresh_bursts_writer, warehouse))
+    follow(warehouse, ["seller_requests"], partial(refresh_bursts_writer, warehouse))
     return warehouse.read("live_refresh_bursts")
 
 
@@ -111,5 +111,5 @@ def stream_posted_sales(spark: SparkSession, source: str, output: str | None = N
     """Validate posted order lines as they arrive, and return the table of accepted ones."""
     warehouse = Warehouse(spark, output, source)
     intake = Intake(warehouse, "live_posted_sales")
-    backfill(warehouse, ["seller_requests"], partial(posted_sales_writer, intake, warehouse.stored("sellers").read()))
+    follow(warehouse, ["seller_requests"], partial(posted_sales_writer, intake, warehouse.stored("sellers").read()))
     return intake.accepted().select("request_id", *data_columns("ably_sales"))

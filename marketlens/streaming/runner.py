@@ -1,22 +1,23 @@
-"""Feeding a streaming job from a folder, and backfilling it from a stored table."""
+"""Reading a table as a stream, and running a streaming job until it has caught up."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.concurrency import run_together
-from marketlens.operators.unions import split_at
+from marketlens.functions.times import epoch_micros
 from marketlens.schemas import SCHEMAS
 from marketlens.sources.folders import Folder
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
 
+# A backlog is taken in at least this many batches, so that results appear early, and in batches of at most this size.
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 256 << 30
+
 # When each table's rows arrived.
-ARRIVAL = {
+_ARRIVAL = {
     "ably_pages": "fetched_at",
     "cafe24_responses": "fetched_at",
     "seller_requests": "requested_at",
@@ -32,12 +33,9 @@ _STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, table: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """Stream the Parquet files that appear in subfolders of `inbox`, but for those whose name starts with '_'.
-
-    A backlog is taken in batches of `batch_bytes`.
-    """
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(f"{inbox}/[^_]*")
+def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that appear at `path`, with the table's declared schema."""
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, **trigger) -> StreamingQuery:
@@ -58,35 +56,50 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     start(spark, writer, availableNow=True).awaitTermination()
 
 
-def _instalments(spark: SparkSession, source: str, table: str, count: int) -> list[DataFrame]:
-    """The table cut into consecutive spans of arrival time, which together hold each row once."""
-    rows, arrival = read_table(spark, source, table), ARRIVAL[table]
-    first, last = (moment or datetime.min for moment in rows.agg(F.min(arrival), F.max(arrival)).first())
-    return split_at(rows, arrival, [first + (last - first) * number / count for number in range(1, count)])
+class _Replay:
+    """A table that is one file, cut into spans of arrival time that land in an inbox one after another."""
+
+    def __init__(self, warehouse: Warehouse, table: str):
+        self._inbox = Folder(warehouse.spark, f"{warehouse.path}/inbox/{table}")
+        self._waiting = self._inbox.new_name("waiting")
+        self.path = f"{self._inbox.path}/landed-*"
+
+        rows, moment = read_table(warehouse.spark, warehouse.source, table), epoch_micros(F.col(_ARRIVAL[table]))
+        first, last = (value or 0 for value in rows.agg(F.min(moment), F.max(moment)).first())
+        span = F.least(F.floor((moment - first) / (last - first + 1) * MIN_BATCHES), F.lit(MIN_BATCHES - 1))
+        rows.withColumn("span", span).write.parquet(f"{self._inbox.path}/{self._waiting}", partitionBy="span")
 
+    def land(self, span: int) -> None:
+        """Let the span's rows appear all at once, unless it has none or they landed in an earlier run."""
+        waiting, landed = f"span={span}", f"landed-{span}"
+        if waiting in self._inbox.names(self._waiting) and landed not in self._inbox.names():
+            self._inbox.rename_own(f"{self._waiting}/{waiting}", landed)
 
-def _deliver(inbox: Folder, name: str, rows: DataFrame) -> None:
-    """Let the rows appear in the inbox all at once, unless they are there already."""
-    if name not in inbox.names():
-        draft = inbox.new_name("_draft")
-        rows.write.parquet(f"{inbox.path}/{draft}")
-        inbox.rename_own(draft, name)
+    def close(self) -> None:
+        self._inbox.remove_own(self._waiting)
 
 
-def backfill(
-    warehouse: Warehouse, tables: Sequence[str], writer: Callable[..., DataStreamWriter], instalments: int = 3
-) -> None:
-    """Deliver source tables to a job in order of arrival. It stops after each instalment and resumes for the next.
+def follow(warehouse: Warehouse, tables: Sequence[str], writer: Callable[..., DataStreamWriter]) -> None:
+    """Give `writer` one stream per source table and run its job until it has caught up.
 
-    `writer` gets one stream per table, from `<warehouse>/inbox/<table>`. Repeating a backfill delivers nothing twice
-    and also takes in whatever else has been put there, so scheduling it keeps the job's table current.
+    A table that is a folder is streamed where it lies, and the next call resumes with the files added since. A single
+    file can never grow, so it is replayed in order of arrival, the job stopping and resuming between the spans.
     """
-    spark = warehouse.spark
-    inboxes = [Folder(spark, f"{warehouse.path}/inbox/{table}") for table in tables]
-    job = writer(*(read_inbox(spark, inbox.path, table) for inbox, table in zip(inboxes, tables)))
-    spans = zip(*(_instalments(spark, warehouse.source, table, instalments) for table in tables))
-    for number, span in enumerate(spans):
-        run_together(
-            spark, [partial(_deliver, inbox, f"backfill-{number}", rows) for inbox, rows in zip(inboxes, span)]
-        )
+    spark, source = warehouse.spark, Folder(warehouse.spark, warehouse.source)
+    streams, replays = [], []
+    for table in tables:
+        name = f"{table}.parquet"
+        if source.is_file(name):
+            replays.append(_Replay(warehouse, table))
+            streams.append(read_stream(spark, replays[-1].path, table))
+        else:
+            batch_bytes = min(source.size(name) // MIN_BATCHES + 1, MAX_BATCH_BYTES)
+            streams.append(read_stream(spark, f"{source.path}/{name}", table, batch_bytes))
+
+    job = writer(*streams)
+    for span in range(MIN_BATCHES if replays else 1):
+        for replay in replays:
+            replay.land(span)
         catch_up(spark, job)
+    for replay in replays:
+        replay.close()

@@ -25,6 +25,7 @@ def merge_into(stream: DataFrame, table: Table, merge: Callable[[DataFrame, Data
             table.vacuum()
             table.rewrite(rows, lambda stored: merge(stored, rows), Mark("stream", batch_id))
 
+    table.create()
     checkpoint = f"{table.folder.path}/_checkpoint"
     return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
 

@@ -6,7 +6,7 @@ import pytest
 
 from marketlens.cli import jobs
 from marketlens.definitions import has_definition
-from tests.support import AS_IF_LARGE, assert_as_defined, settings
+from tests.support import AS_IF_LARGE, assert_as_defined, settings, write_tables
 
 JOBS = jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -34,6 +34,11 @@ def awkward_comparisons(request, spark, awkward):
         return compare_selected(request, spark, awkward)
 
 
+@pytest.fixture(scope="module")
+def empty_comparisons(request, spark, tmp_path_factory):
+    return compare_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(sample_comparisons, name):
     sample_comparisons[name].result()
@@ -42,3 +47,8 @@ def test_on_sample_tables(sample_comparisons, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_tables_with_the_plans_for_large_ones(awkward_comparisons, name):
     awkward_comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_empty_tables(empty_comparisons, name):
+    empty_comparisons[name].result()

@@ -80,6 +80,12 @@ def test_rank_all_ranks_sorts_and_spreads_a_frequent_key(spark, skewed, partitio
     assert partitions == "1" or largest_partition_share(ranked) < 0.3
 
 
+def test_rank_all_spreads_exact_copies(spark):
+    copies = spark.range(0, 120_000, numPartitions=40).select(F.lit(7).alias("key"))
+    ranked = rank_all(copies, F.col("key"), "rank")
+    assert rows_of(ranked.groupBy("rank").count()) == [(1, 120_000)] and largest_partition_share(ranked) < 0.3
+
+
 def test_running_total_continues_across_ranges(spark):
     rows = spark.range(3000).select("id", F.least(F.col("id") % 10, F.lit(3)).alias("group"))
     with settings(spark, UNCOALESCED):

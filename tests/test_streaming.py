@@ -11,7 +11,7 @@ from marketlens.schemas import data_columns
 from marketlens.settings import DEFAULT_AS_OF
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming import fetches, ledger, requests
-from marketlens.streaming.runner import catch_up, read_inbox
+from marketlens.streaming.runner import catch_up, read_stream
 from marketlens.streaming.sinks import Intake
 from tests.awkward import awkward_tables
 from tests.support import assert_as_defined, failing_writes, rows_of, sql, write_table
@@ -50,7 +50,7 @@ class Feed:
     def __init__(self, spark, folder: Path, tables: list[str]):
         self.folder = folder
         self.rows = {table: random.Random(7).sample(complete_rows(table), len(TABLES[table])) for table in tables}
-        self.streams = [read_inbox(spark, str(folder / table), table) for table in tables]
+        self.streams = [read_stream(spark, f"{folder / table}/*", table) for table in tables]
 
     def deliver(self, part: int) -> None:
         for table, rows in self.rows.items():
@@ -69,12 +69,14 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkwar
     inputs, make_writer, table, read = MERGING[name]
     warehouse, feed = Warehouse(spark, output, bucket_bytes=4000), Feed(spark, tmp_path, inputs)
     writer = make_writer(warehouse, *feed.streams)
+    created = warehouse.output(table).version().number
+    assert warehouse.read(table).isEmpty()
     feed.deliver(0)
     with failing_writes(table, after_commit=True), pytest.raises(StreamingQueryException):
         catch_up(spark, writer)
     feed.deliver(1)
     catch_up(spark, make_writer(warehouse, *feed.streams))
-    assert warehouse.output(table).version().number == 2
+    assert warehouse.output(table).version().number == created + 2
     assert_as_defined(read(warehouse) if read else warehouse.read(table), name, awkward)
 
 
@@ -89,10 +91,21 @@ def test_pages_that_land_again_add_nothing(spark, awkward, tmp_path, warehouse):
     assert {reason for _, _, reason in faults} == {"no_table", "cell_count", "bad_value"}
 
 
-def test_repeating_a_backfill_adds_nothing_and_invalid_posts_are_kept(spark, awkward, output, warehouse):
+def test_repeating_a_replay_adds_nothing_and_invalid_posts_are_kept(spark, awkward, output, warehouse):
     for _ in range(2):
         accepted = requests.stream_posted_sales(spark, awkward, output)
         assert_as_defined(accepted, "stream_posted_sales", awkward)
     quarantined = Intake(warehouse, "live_posted_sales").quarantined()
     posts = "SELECT DISTINCT request_id FROM seller_requests WHERE request_type = 'post' AND entity = 'sales'"
     assert quarantined.where("size(errors) > 0").count() + accepted.count() == len(sql(awkward, posts).fetchall())
+
+
+def test_a_folder_is_followed_in_place_in_several_batches(spark, awkward, tmp_path, output, warehouse):
+    lines, growing = TABLES["order_ledger"], tmp_path / "source"
+    for parts in ((0, 1, 2, 3), (4,)):
+        for part in parts:
+            write_table(growing / "order_ledger.parquet" / f"{part}.parquet", "order_ledger", lines[part::5])
+        kpis = ledger.stream_dashboard_kpis(spark, str(growing), output)
+    assert_as_defined(kpis, "stream_dashboard_kpis", awkward)
+    assert warehouse.output("live_seller_kpis").version().marks["stream"] >= 3
+    assert not Path(output, "inbox").exists()
