@@ -1,11 +1,10 @@
 """Ranks, running totals and ids that never sort a whole group in one task."""
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import null_to_zero
@@ -34,11 +33,8 @@ def rank_all(rows: DataFrame, key: Column, rank: str) -> DataFrame:
     the rows are shuffled only once. Rows equal to a cut all tie; a key so frequent that it is several cuts is shared
     out among their parts.
     """
-    keyed, parts = rows.withColumn("_key", key), shuffle_partitions(rows)
-    quantiles = F.percentile_approx("_key", [(part + 1) / parts for part in range(parts)], 10 * parts)
-    count, cuts = keyed.agg(F.count("*"), quantiles).first()
-    step = math.ceil(parts * _MIN_PART_ROWS / max(count, 1))
-    cuts = (cuts or [])[step - 1 : -1 : step]
+    keyed = rows.withColumn("_key", key)
+    cuts = _even_cuts(keyed.select("_key"))
 
     # Group 2n holds the keys between the cuts n - 1 and n, and group 2n + 1 those equal to cut n.
     tied = F.col("_key").eqNullSafe(_element(cuts, "_below"))
@@ -56,6 +52,16 @@ def rank_all(rows: DataFrame, key: Column, rank: str) -> DataFrame:
     return placed.repartitionById(len(cuts) + 1, "_part").select(ranks.alias(rank), *rows.columns)
 
 
+def _even_cuts(keys: DataFrame) -> list[int]:
+    """Rough quantiles, from about a hundred keys per part. They affect how evenly work is spread, never a result."""
+    count = keys.count()
+    parts = min(shuffle_partitions(keys), count // _MIN_PART_ROWS)
+    if parts < 2:
+        return []
+    drawn = sorted(key for (key,) in keys.sample(100 * parts / count, seed=0).collect())
+    return [drawn[len(drawn) * part // parts] for part in range(1, parts)]
+
+
 def _element(values: list[int], index: Column | str) -> Column:
     return F.get(F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)"), index)
 
@@ -95,7 +101,7 @@ def running_total(
     return ranged.join(starts, piece).withColumn("before", before).drop("_range", "_start")
 
 
-def _sum_of_earlier(value: Column, ordered) -> Column:
+def _sum_of_earlier(value: Column, ordered: WindowSpec) -> Column:
     return null_to_zero(F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
 
@@ -111,7 +117,7 @@ def with_new_ids(
     """Add ids above all stored ones that rise with `arrival` and, within one arrival, with `position` (from 1).
 
     An id is worked out from the row alone, so it needs no shuffle and a retried task assigns the same one. Ids have
-    gaps. Only if the arrivals lie so far apart that 64 bits would run short are they numbered consecutively first.
+    gaps. Arrivals that lie so far apart as to use up a thousandth of the free ids are numbered consecutively first.
     `arrivals` may name a superset of the rows that is cheaper to scan for the bounds.
     """
     arrivals = rows if arrivals is None else arrivals
@@ -119,7 +125,7 @@ def with_new_ids(
     bounds = union_all([arrivals.select(arrival, place.alias("_place")), stored.select(F.col(name).alias("_used"))])
     extremes = bounds.agg(F.min(arrival), F.max(arrival), F.max("_place"), F.max("_used")).first()
     first, last, stride, used = (value or 0 for value in extremes)
-    if (last - first + 1) * stride <= (2**63 - used) >> 10:
+    if (last - first + 1) * stride <= (2**63 - used) // 1000:
         return rows.withColumn(name, (F.col(arrival) - first) * stride + place + used)
     numbered = running_total(arrivals.select(arrival).distinct(), [], [F.col(arrival)], F.lit(1))
     offsets = numbered.select(arrival, (F.col("before") * stride + used).alias(name))

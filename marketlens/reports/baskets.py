@@ -1,6 +1,7 @@
 """Products that are ordered together. A basket is the set of product names in one of a seller's orders."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,13 +78,13 @@ class Baskets:
         if self.bulk is not None:
             paired = pairs.select("user_id", F.explode(F.array("product_a", "product_b")).alias("product_name"))
             baskets.append(_gather(self.bulk.join(paired.distinct(), list(PRODUCT), "left_semi"), *_BASKET))
-        empty_sets = salted_join(union_all(baskets), sellers, ["user_id"]).withColumn(
-            "product_names", F.array().cast("array<string>")
-        )
+        empty_sets = salted_join(union_all(baskets), sellers, ["user_id"])
+        empty_sets = empty_sets.withColumn("product_names", F.array().cast("array<string>"))
 
         found = [pairs.withColumn("product_names", F.array("product_a", "product_b")).select(*_SET, "basket_count")]
-        growing = _grow(_grow(empty_sets, partners), partners)
-        while not (grown := materialize(_add_up(_grow(growing, partners), *_SET, "products"))).isEmpty():
+        grow = partial(_grow, partners=partners, probe=self.ordinary.withColumn("product_name", F.explode("products")))
+        growing = grow(grow(empty_sets))
+        while not (grown := materialize(_add_up(grow(growing), *_SET, "products"))).isEmpty():
             found.append(_add_up(grown, *_SET).where(self._frequent()))
             growing = skew_join(grown.where(F.size("products") > 0), found[-1].select(*_SET), _SET, "left_semi")
         return union_all(found)
@@ -119,14 +120,14 @@ def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     # The smaller of the two largest baskets holds one of the products, and counts if it holds the other too.
     a_smaller = F.col("largest_a") <= F.col("largest_b")
     other = F.when(a_smaller, F.col("product_b")).when(~a_smaller, F.col("product_a"))
-    probes = pairs.withColumns({"order_no": F.least("largest_a", "largest_b")["order_no"], "product_name": other})
-    probed = skew_join(probes, bulk, [*_BASKET, "product_name"], "left")
-    return probed.select(*_PAIR, (F.col("basket_count") + F.col("size").isNotNull().cast("int")).alias("basket_count"))
+    lookups = pairs.withColumns({"order_no": F.least("largest_a", "largest_b")["order_no"], "product_name": other})
+    found = skew_join(lookups, bulk, [*_BASKET, "product_name"], "left")
+    return found.select(*_PAIR, (F.col("basket_count") + F.col("size").isNotNull().cast("int")).alias("basket_count"))
 
 
-def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each of the `products` left in its basket. Only that product's later partners stay left."""
-    extended = skew_join(sets.withColumn("product_name", F.explode("products")), partners, PRODUCT, "left")
+def _grow(sets: DataFrame, partners: DataFrame, probe: DataFrame) -> DataFrame:
+    """Extend each set by each of the `products` left in its basket. Only its later partners remain after that."""
+    extended = skew_join(sets.withColumn("product_name", F.explode("products")), partners, PRODUCT, "left", probe=probe)
     return extended.select(
         "user_id",
         "seller_baskets",

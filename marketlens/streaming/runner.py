@@ -1,6 +1,7 @@
 """Reading a table as a stream, and running a streaming job until it has caught up."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.functions.times import epoch_micros
 from marketlens.schemas import SCHEMAS
+from marketlens.session import configured
 from marketlens.sources.folders import Folder
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
@@ -32,28 +34,31 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings when it starts. They are changed only until then, by one thread at a time.
+_STARTING = Lock()
+
 
 def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the Parquet files that appear at `path`, with the table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, **trigger) -> StreamingQuery:
-    """Start a job, or resume it from its checkpoint, with its state on disk. `trigger` is as in Spark's own writer."""
-    # A query copies the session's settings when it starts, so they are only needed until then.
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        return writer.trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None, **trigger) -> StreamingQuery:
+    """Start a job, or resume it from its checkpoint, with its state on disk. `trigger` is as in Spark's own writer.
+
+    The state is split into `partitions`, by default the session's shuffle partitions. The first start fixes that.
+    """
+    with _STARTING:
+        settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with configured(spark, settings):
+            return writer.trigger(**trigger).start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Process everything that has landed, and stop."""
-    start(spark, writer, availableNow=True).awaitTermination()
+    start(spark, writer, partitions, availableNow=True).awaitTermination()
 
 
 class _Replay:
@@ -96,10 +101,12 @@ def follow(warehouse: Warehouse, tables: Sequence[str], writer: Callable[..., Da
             batch_bytes = min(source.size(name) // MIN_BATCHES + 1, MAX_BATCH_BYTES)
             streams.append(read_stream(spark, f"{source.path}/{name}", table, batch_bytes))
 
+    # Adaptive execution cannot merge state partitions, and input that never grows needs no more than there are cores.
+    partitions = spark.sparkContext.defaultParallelism if len(replays) == len(tables) else None
     job = writer(*streams)
     for span in range(MIN_BATCHES if replays else 1):
         for replay in replays:
             replay.land(span)
-        catch_up(spark, job)
+        catch_up(spark, job, partitions)
     for replay in replays:
         replay.close()

@@ -192,12 +192,7 @@ class _Maker:
 
     def cafe24_responses(self) -> list[dict]:
         responses = []
-        for user_id, mall_id in [
-            (1, "mall"),
-            (1, "mall"),
-            (1, "other mall"),
-            *((user, "mall") for user in range(2, 9)),
-        ]:
+        for user_id, mall_id in [(1, mall) for mall in MALLS] + [(user, "mall") for user in range(2, 9)]:
             dirt = 0.15 if user_id in (4, 6) else 0
             records = {
                 entity: [self.record(entity, dirt) for _ in range(0 if user_id == 3 else 14)]

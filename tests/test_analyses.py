@@ -13,7 +13,8 @@ from marketlens.plans.summaries import approx_buyer_counts
 from marketlens.reports.baskets import bought_together, frequent_baskets
 from marketlens.reports.customers import customer_identity
 from marketlens.reports.sales import approx_order_value_quantiles, daily_sales_anomalies, sales_trend
-from tests.support import AS_IF_LARGE, lowest_connected, ordered, rows_of, settings, sql
+from marketlens.session import configured
+from tests.support import AS_IF_LARGE, lowest_connected, ordered, rows_of, sql
 
 
 @pytest.fixture(params=["samples", "awkward"])
@@ -38,7 +39,7 @@ def test_customers_are_the_connected_sets_of_orders(spark, tables):
             links.append((row_id, first_with.setdefault((user_id, email.strip(" ").lower()), row_id)))
     customer = lowest_connected(links)
     sizes = Counter(customer.values())
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         found = rows_of(customer_identity(spark, tables))
     assert found == ordered(
         (row_id, user_id, customer[row_id], sizes[customer[row_id]]) for row_id, user_id, *_ in orders
@@ -74,9 +75,8 @@ def test_buyer_estimates_are_close_at_every_level(spark, tables):
         FROM (SELECT *, strftime(order_ts, '%Y-%m') AS month FROM order_ledger)
         WHERE customer_name <> '' AND month IS NOT NULL AND platform IN ('ABLY', 'Homepage', '스마트스토어')
         GROUP BY CUBE (platform, month)"""
-    for found, wanted in zip(
-        rows_of(approx_buyer_counts(spark, tables)), ordered(sql(tables, exact).fetchall()), strict=True
-    ):
+    estimates = rows_of(approx_buyer_counts(spark, tables))
+    for found, wanted in zip(estimates, ordered(sql(tables, exact).fetchall()), strict=True):
         assert found[:3] == wanted[:3] and abs(found[3] - wanted[3]) <= max(2, 0.05 * wanted[3])
 
 

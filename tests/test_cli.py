@@ -8,19 +8,8 @@ from tests.support import rows_of
 
 
 def test_a_report_is_published_with_its_options(spark, source, output, warehouse, capsys):
-    lines = [{"order_ts": datetime(2020, 1, day), "sale_price": 1000} for day in (1, 9)]
-    main(
-        [
-            "dashboard_kpis",
-            source(order_ledger=lines),
-            "--output",
-            output,
-            "--period",
-            "week",
-            "--as-of",
-            "2020-01-10 08:00",
-        ]
-    )
+    tables = source(order_ledger=[{"order_ts": datetime(2020, 1, day), "sale_price": 1000} for day in (1, 9)])
+    main(["dashboard_kpis", tables, "--output", output, "--period", "week", "--as-of", "2020-01-10 08:00"])
     assert rows_of(warehouse.read("dashboard_kpis").where("platform = 'ALL'"), "sales") == [(1000,)]
     assert "1,000" in capsys.readouterr().out
 

@@ -33,9 +33,8 @@ def test_a_period_includes_its_start_and_the_future(spark, source):
 def test_panels_split_by_seller_in_one_pass(spark, source):
     lines = [{"user_id": user_id, "platform": "ABLY", "sale_price": user_id} for user_id in (1, 2, 2)]
     figures = line_figures(read_table(spark, source(order_ledger=lines), "order_ledger"))
-    assert rows_of(
-        dashboard.key_figures(figures, ["user_id"]).where("platform = 'ALL'"), "user_id", "sales"
-    ) == [(1, 1), (2, 4)]
+    overall = dashboard.key_figures(figures, ["user_id"]).where("platform = 'ALL'")
+    assert rows_of(overall, "user_id", "sales") == [(1, 1), (2, 4)]
 
 
 def test_an_empty_ledger_gives_zeros_for_every_period_and_platform(spark, source):

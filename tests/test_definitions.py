@@ -6,7 +6,8 @@ import pytest
 
 from marketlens.cli import jobs
 from marketlens.definitions import has_definition
-from tests.support import AS_IF_LARGE, assert_as_defined, settings, write_tables
+from marketlens.session import configured
+from tests.support import AS_IF_LARGE, assert_as_defined, write_tables
 
 JOBS = jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -30,7 +31,7 @@ def sample_comparisons(request, spark, samples):
 
 @pytest.fixture(scope="module")
 def awkward_comparisons(request, spark, awkward):
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         return compare_selected(request, spark, awkward)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlens.cli import jobs
 from marketlens.models import cancellations, categories, forecasts, recommendations, segments
+from marketlens.session import configured
 from marketlens.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings, sql
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, sql
 
 MODELS = [name for name, job in jobs().items() if job.__module__.startswith("marketlens.models")]
 
@@ -34,7 +35,7 @@ def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
 @pytest.mark.parametrize("name", MODELS)
 def test_models_cope_with_no_rows_and_with_awkward_ones(spark, source, awkward, name):
     assert jobs()[name](spark, source()).isEmpty()
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         found = jobs()[name](spark, awkward).collect()
     assert found and all(
         np.isfinite(value) and value >= 0 for row in found for value in row if isinstance(value, float)
@@ -114,11 +115,8 @@ def test_reordering_follows_stock_and_demand(spark, source):
     ]
     assert plan["some"].daily_demand == pytest.approx(2, rel=0.01)
     # Two a day: 14 units during the lead time, 7 for safety and 56 until the next review.
-    assert (
-        plan["sold out"].reorder_point,
-        plan["sold out"].reorder_units,
-        plan["sold out"].reorder_date,
-    ) == (21, 77, date(2024, 3, 1))
+    sold_out = plan["sold out"]
+    assert (sold_out.reorder_point, sold_out.reorder_units, sold_out.reorder_date) == (21, 77, date(2024, 3, 1))
     assert (plan["some"].reorder_units, plan["some"].reorder_date) == (56, date(2024, 3, 1) + timedelta(39))
 
 
@@ -159,9 +157,8 @@ def test_risk_ranks_better_than_the_payment_method_and_the_saved_model_agrees(sp
 
 def test_risk_when_nothing_was_ever_cancelled(spark, source):
     orders = [{"order_id": str(year), "order_date": date(year, 1, 1), "canceled": "F"} for year in (2023, 2024)]
-    assert rows_of(
-        cancellations.cancellation_risk(spark, source(cafe24_orders=orders)), "order_id", "risk"
-    ) == [("2024", 0)]
+    risks = cancellations.cancellation_risk(spark, source(cafe24_orders=orders))
+    assert rows_of(risks, "order_id", "risk") == [("2024", 0)]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
@@ -215,16 +212,12 @@ def test_recommendations_are_new_to_the_buyer_and_beat_best_sellers(spark, large
     )
     earlier = purchases[~purchases.later]
     owned, later, offered = (
-        rows.groupby(["user_id", "customer_name"]).product_name.agg(set).to_dict() for rows in (
-            earlier,
-            purchases[purchases.later],
-            found,
-        )
+        rows.groupby(["user_id", "customer_name"]).product_name.agg(set).to_dict()
+        for rows in (earlier, purchases[purchases.later], found)
     )
     buyers = earlier.groupby(["user_id", "product_name"]).size().reset_index(name="buyers")
-    popular = buyers.sort_values(
-        ["buyers", "product_name"], ascending=[False, True]
-    ).groupby("user_id").product_name.agg(list)
+    ranked = buyers.sort_values(["buyers", "product_name"], ascending=[False, True])
+    popular = ranked.groupby("user_id").product_name.agg(list)
 
     model_hits = baseline_hits = 0
     for buyer, products in owned.items():

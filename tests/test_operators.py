@@ -10,7 +10,8 @@ from marketlens.operators.joins import salted_join, skew_join
 from marketlens.operators.ranking import rank_all, running_total, top_k, with_new_ids
 from marketlens.operators.similarity import jaccard_join
 from marketlens.operators.versions import latest
-from tests.support import AS_IF_LARGE, lowest_connected, ordered, plan_of, rows_of, settings
+from marketlens.session import configured
+from tests.support import AS_IF_LARGE, lowest_connected, ordered, plan_of, rows_of
 
 UNCOALESCED = AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -31,7 +32,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, skewed, join, how):
     other = spark.range(-1000, 1000).select(F.floor(F.col("id") / 2).alias("key"), F.col("id").alias("value"))
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         actual, expected = join(skewed, other, ["key"], how), skewed.join(other, "key", how)
         assert actual.columns == expected.columns
         assert actual.exceptAll(expected).isEmpty() and expected.exceptAll(actual).isEmpty()
@@ -40,7 +41,7 @@ def test_salting_does_not_change_a_join(spark, skewed, join, how):
 @pytest.mark.parametrize("join", [salted_join, skew_join])
 def test_a_hot_key_is_spread_over_partitions(spark, skewed, join):
     other = spark.range(-2500, 2501).toDF("key").withColumn("value", F.col("key"))
-    with settings(spark, UNCOALESCED):
+    with configured(spark, UNCOALESCED):
         assert largest_partition_share(skewed.join(other, "key")) > 0.5
         assert largest_partition_share(join(skewed, other, ["key"])) < 0.3
 
@@ -52,7 +53,7 @@ def test_adaptive_execution_can_split_a_salted_join_with_an_aggregate(spark, ske
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with settings(spark, AS_IF_LARGE | eager):
+    with configured(spark, AS_IF_LARGE | eager):
         totals = salted_join(skewed, skewed.groupBy("key").count(), ["key"], salts=2).groupBy("key").sum("count", "id")
         totals.collect()
     assert "skew=true" in plan_of(totals)
@@ -71,7 +72,7 @@ def test_top_k_limits_each_task_before_the_shuffle(skewed):
 
 @pytest.mark.parametrize("partitions", ["1", "8", "200"])
 def test_rank_all_ranks_sorts_and_spreads_a_frequent_key(spark, skewed, partitions):
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
         ranked = rank_all(skewed.dropna(), F.col("key"), "rank")
         found = ranked.collect()
     keys = [row.key for row in found]
@@ -88,7 +89,7 @@ def test_rank_all_spreads_exact_copies(spark):
 
 def test_running_total_continues_across_ranges(spark):
     rows = spark.range(3000).select("id", F.least(F.col("id") % 10, F.lit(3)).alias("group"))
-    with settings(spark, UNCOALESCED):
+    with configured(spark, UNCOALESCED):
         found = rows_of(running_total(rows, ["group"], [F.desc("id")], F.col("id")), "id", "before", "total")
     groups = {group: [i for i in range(3000) if min(i % 10, 3) == group] for group in range(4)}
     assert found == ordered((i, sum(j for j in ids if j > i), sum(ids)) for ids in groups.values() for i in ids)
@@ -109,7 +110,7 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_noise(spark):
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(400, 600)), (700, 700), (701, None)]
     links += [(generator.randrange(1000, 1200), generator.randrange(1000, 1200)) for _ in range(120)]
     roots = lowest_connected([link for link in links if None not in link])
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         found = rows_of(connected_components(spark.createDataFrame(links, "a long, b long")))
     assert found == ordered((node, root) for node, root in roots.items() if node != root)
 
@@ -143,5 +144,5 @@ def test_jaccard_join_equals_comparing_every_pair(spark, threshold):
         if key == other_key and a and Fraction(len({*a} & {*b}), len({*a, *b})) >= threshold
     ]
     frames = (spark.createDataFrame(sets, "key long, id long, tokens array<string>") for sets in (left, right))
-    with settings(spark, AS_IF_LARGE):
+    with configured(spark, AS_IF_LARGE):
         assert rows_of(jaccard_join(*frames, ["key"], threshold)) == ordered(expected)

@@ -3,7 +3,8 @@
 import pytest
 
 from marketlens.cli import jobs
-from tests.support import AS_IF_LARGE, plan_of, settings
+from marketlens.session import configured
+from tests.support import AS_IF_LARGE, plan_of
 
 JOBS = jobs()
 READ_ONLY = [name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("extract", "reports")]
@@ -11,7 +12,7 @@ READ_ONLY = [name for name, job in JOBS.items() if job.__module__.split(".")[1]
 
 @pytest.fixture
 def plan(spark, awkward):
-    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda name: plan_of(JOBS[name](spark, awkward))
 
 

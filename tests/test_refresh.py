@@ -65,10 +65,8 @@ def test_ably_refresh_replaces_clears_and_keeps(spark, tables, output, warehouse
         sales = ably_refresh(spark, tables, output)
         assert rows_of(sales, "user_id", "product_order_number") == [(1, "first"), (1, "second"), *KEPT]
     assert rows_of(warehouse.read("ably_products"), "user_id", "price") == [(1, 9900), *KEPT]
-    assert rows_of(
-        warehouse.read("ably_rejects"), "user_id", "entity", "reason", "cells"
-    )[0][:3] == (3, "products", "bad_value")
-    assert "문의" in warehouse.read("ably_rejects").where("user_id = 3").first().cells
+    (fault,) = warehouse.read("ably_rejects").where("user_id = 3").collect()
+    assert (fault.entity, fault.reason) == ("products", "bad_value") and "문의" in fault.cells
     by_row_id = rows_of(warehouse.read("ably_sales"), "row_id", "product_order_number")
     assert by_row_id[:3] == KEPT and [line for _, line in by_row_id[3:]] == ["first", "second"]
 
@@ -148,9 +146,8 @@ def test_on_demand_leaves_the_sellers_other_mall(spark, tables, output, warehous
 
 def test_in_one_folder_each_job_reads_what_the_one_before_wrote(spark, tables):
     ably_refresh(spark, tables, tables)
-    assert rows_of(
-        order_status_list(spark, tables), "user_id", "product_order_number"
-    )[:2] == [(1, "first"), (1, "second")]
+    lines = rows_of(order_status_list(spark, tables), "user_id", "product_order_number")
+    assert lines == [(1, "first"), (1, "second"), *KEPT]
     unify_orders(spark, tables, tables)
     figures = dashboard_build(spark, tables, tables, "year", lines="unified_orders")
     assert rows_of(figures.where("platform = 'ABLY'"), "sales", "order_count") == [(59_800, 2)]
