@@ -22,6 +22,7 @@ def _with_inputs(name: str) -> list[str]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether SQL states the query's result; for estimates and models it cannot."""
     return name in _statements()
 
 

@@ -109,10 +109,12 @@ def sound_rows(checked: DataFrame, entity: str) -> DataFrame:
 
 
 def sales(checked: DataFrame) -> DataFrame:
+    """The rows for the `ably_sales` table."""
     return sound_rows(checked, "sales")
 
 
 def products(checked: DataFrame) -> DataFrame:
+    """The rows for the `ably_products` table."""
     return sound_rows(checked, "products")
 
 

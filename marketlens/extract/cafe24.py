@@ -129,6 +129,7 @@ def check_responses(responses: DataFrame, entities: Sequence[str] = tuple(RECORD
 
 
 def sound_records(checked: DataFrame, entity: str) -> DataFrame:
+    """An entity's loadable records, still nested."""
     return checked.where((F.col("entity") == entity) & F.col("reason").isNull() & F.col("record_no").isNotNull())
 
 

@@ -53,6 +53,7 @@ class Form:
     fields: dict[str, Text | Whole]
 
 
+# The fields of the two forms, with the longest text that the web application stores in each.
 SALES_FORM = Form(
     "sales",
     "ably_sales",

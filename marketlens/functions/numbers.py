@@ -51,6 +51,7 @@ def zero_to_null(number: Column) -> Column:
 
 
 def null_to_zero(number: Column | str) -> Column:
+    """0 for a total that had nothing to add."""
     return F.coalesce(number, F.lit(0))
 
 

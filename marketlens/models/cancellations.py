@@ -83,7 +83,7 @@ def quality(scored: DataFrame) -> DataFrame:
 def cancellation_risk(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 10, 1)
 ) -> DataFrame:
-    """Learn from orders before `cutoff` and return the risk of all later ones.
+    """Predict how likely each Cafe24 order from `cutoff` on is to be cancelled, learning from the earlier ones.
 
     Writes `cancellation_model`, for scoring new orders, and `cancellation_quality`.
     """

@@ -70,7 +70,7 @@ def suggest(model: DataFrame, named: DataFrame) -> DataFrame:
 def category_suggestion(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = date(2023, 1, 1)
 ) -> DataFrame:
-    """Learn from filed products created before `cutoff` and suggest a category for all others.
+    """Suggest a mid-level category for new and unfiled Cafe24 products, learning from filed ones before `cutoff`.
 
     Writes `category_model`, the suggestions, and `category_accuracy` over those that are filed already.
     """

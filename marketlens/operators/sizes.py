@@ -16,4 +16,5 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of the rows would make."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

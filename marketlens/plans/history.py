@@ -51,10 +51,9 @@ def ably_sales_merge(spark: SparkSession, source: str, output: str | None = None
     with Scratch(spark) as scratch:
         fetch = todays_fetch(warehouse, ABLY, scratch)
         fresh = with_new_ids(fetch.rows("ably_sales"), table.read(), "row_id", *ABLY.position, arrivals=fetch.checked)
-        merged = scratch.keep(merge_lines(table.read(), fresh))
-        table.overwrite(merged)
-        outcomes = warehouse.publish("ably_sales_merge_outcomes", merged.select("row_id", "outcome"))
-    return table.read().join(outcomes, "row_id").select(*data_columns("ably_sales"), "outcome")
+        merged = warehouse.publish("ably_sales_merge_outcomes", merge_lines(table.read(), fresh))
+    table.overwrite(merged)
+    return merged.select(*data_columns("ably_sales"), "outcome")
 
 
 def order_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The dashboard's panels.
 
-Each takes order lines that are already cut to a period. By default it covers all sellers together;
+Each takes order lines that are already cut to a period. By default it covers all sellers together; where it adds up,
 `by=["user_id"]` gives every seller their own in the same pass.
 """
 

@@ -22,10 +22,12 @@ PLATFORMS_AND_TOTAL = (*PLATFORMS, ALL)
 
 
 def is_return() -> Column:
+    """Whether a line was cancelled or returned; never null."""
     return F.col("cancel_return").eqNullSafe("T")
 
 
 def dated(lines: DataFrame) -> DataFrame:
+    """The lines that have an order time. The others belong to no period."""
     return lines.where(F.col("order_ts").isNotNull())
 
 
@@ -56,6 +58,7 @@ def figure_sums() -> list[Column]:
 
 
 def totals(figures: DataFrame, *by: str | Column) -> DataFrame:
+    """The three figures for each group that has rows."""
     return figures.groupBy(*by).agg(*figure_sums())
 
 

@@ -13,6 +13,9 @@ from marketlens.settings import MALL
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
 
+# The messages of the quality report.
+_NO_ABLY_PRODUCTS = "No products for Ably user "
+_NO_CAFE24_PRODUCTS = "No products for Cafe24 mall "
 _NO_PRODUCTS_AT_ALL = "No product data found across all platforms"
 
 # Per referring table: its column, the table and column that it points at, and the columns within which it does so.
@@ -72,8 +75,8 @@ def account_statistics(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_products_issue() -> Column:
     """The message for an account without products, else null. A shop without sales is no issue: it may be new."""
-    ably = F.concat(F.lit("No products for Ably user "), "username")
-    cafe24 = F.concat_ws("", F.lit("No products for Cafe24 mall "), "mall_id")
+    ably = F.concat(F.lit(_NO_ABLY_PRODUCTS), "username")
+    cafe24 = F.concat_ws("", F.lit(_NO_CAFE24_PRODUCTS), "mall_id")
     return F.when(F.col("product_rows") == 0, F.when(F.col("platform") == "ably", ably).otherwise(cafe24))
 
 

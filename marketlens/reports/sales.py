@@ -28,10 +28,12 @@ def _revenue(lines: DataFrame, period: Column) -> DataFrame:
 
 
 def daily_revenue(lines: DataFrame) -> DataFrame:
+    """`sales` per seller and `sale_date` with a line."""
     return _revenue(lines, F.to_date("order_ts").alias("sale_date"))
 
 
 def monthly_revenue(lines: DataFrame) -> DataFrame:
+    """`sales` per seller and `month` with a line."""
     return _revenue(lines, month_of("order_ts").alias("month"))
 
 

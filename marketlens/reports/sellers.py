@@ -77,6 +77,7 @@ def signup_availability(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_statuses(sales: DataFrame) -> DataFrame:
+    """Each seller's distinct combinations of order line, product and status."""
     return sales.select("user_id", *ORDER_STATUS).distinct()
 
 

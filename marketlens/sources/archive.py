@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.sizes import input_bytes
+
+# A shelf takes a few thousand pages.
+_STORED_BYTES_PER_SHELF = 4 << 20
+_MIN_SHELVES = 64
+
 _PAGE_PATH = r"/page=(-?[0-9]+)_(-?[0-9]+)_([^/]*)/[^/]*$"
 
 _RESPONSE_LINE = "response_id bigint, user_id bigint, mall_id string, body string, entity string"
 
 
-def save_pages(pages: DataFrame, path: str, shelves: int = 64) -> None:
+def save_pages(pages: DataFrame, path: str) -> None:
     """Write each page that has HTML as one file in `shelf=<n>/page=<user_id>_<page_id>_<entity>/`.
 
     Pages are spread over shelves by their id, so a large seller fills no folder and shelves are listed in parallel.
     """
+    shelves = _MIN_SHELVES + input_bytes(pages) // _STORED_BYTES_PER_SHELF
     files = pages.where(F.col("html").isNotNull()).select(
         F.pmod(F.xxhash64("page_id"), F.lit(shelves)).alias("shelf"),
         F.concat_ws("_", "user_id", "page_id", "entity").alias("page"),
@@ -43,4 +50,5 @@ def save_responses(responses: DataFrame, path: str) -> None:
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read what `save_responses` wrote, with the entity taken from the folder name."""
     return spark.read.schema(_RESPONSE_LINE).json(path)

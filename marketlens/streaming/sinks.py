@@ -56,9 +56,11 @@ class Intake:
         return routed.writeStream.format("parquet").partitionBy("route").options(**options)
 
     def accepted(self) -> DataFrame:
+        """The rows of all finished batches that passed their checks."""
         return self._read("table")
 
     def quarantined(self) -> DataFrame:
+        """The other rows, with what was wrong with them."""
         return self._read("quarantine")
 
     def _read(self, route: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.cli import main
+from marketlens.cli import jobs, main
 from tests.support import rows_of
 
 
@@ -20,6 +20,13 @@ def test_help_lists_the_jobs(capsys):
     assert "daily_refresh" in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    root = Path(__file__).parents[1]
+    for document in ("README.md", "docs/jobs.md"):
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in jobs() if f"`{name}`" not in text] == []
+
+
 def test_superseded_folders_are_listed_and_left_in_place(spark, warehouse, capsys):
     warehouse.publish("numbers", spark.range(1))
     (first,) = warehouse.output("numbers").paths()

@@ -1,3 +1,5 @@
+import html
+import random
 from datetime import datetime
 
 import pytest
@@ -20,6 +22,26 @@ def test_repeated_sales_rows_count_once_per_seller(spark, source):
     ]
 
 
+def test_any_text_survives_being_written_into_a_page_and_read_back(spark, source):
+    generator = random.Random(11)
+    pieces = ["<td>", "</table>", "<tr", "&amp;", "&nbsp;", "&", "lt;", ">", " ", "\n", "\t", "$1", "\\", "한", "😀", "a"]
+    rows = [["".join(generator.choices(pieces, k=generator.randrange(6))) for _ in range(4)] for _ in range(500)]
+    escaped = [[html.escape(text, quote=False) for text in row] for row in rows]
+    pages = read_table(spark, source(ably_pages=[page(1, "sales", *escaped)]), "ably_pages")
+    expected = [[" ".join(text.split()) or None for text in row] for row in rows]
+    assert rows_of(ably.page_rows(pages), "row_no", "cells") == list(enumerate(expected, 1))
+
+
+def test_very_long_cells_and_fields_are_kept_whole(spark, source):
+    name = "긴 이름 " * 200_000 + "끝"
+    tables = source(
+        ably_pages=[page(1, "sales", sale_cells(name=" " * 500_000 + name))],
+        cafe24_responses=[response(1, "products", [{"product_name": name}])],
+    )
+    for extract in (ably.ably_sales_extract, cafe24.cafe24_products_extract):
+        assert rows_of(extract(spark, tables), "product_name") == [(name,)]
+
+
 def test_products_that_differ_only_in_a_dropped_cell_both_stay(spark, source):
     rows = [product_cells(running="1"), product_cells(running="2"), product_cells(price="문의"), product_cells()[:-1]]
     product = (1, "1", "셔츠", 9900, "상시", "-", datetime(2024, 1, 2), "진열중", "1,200", 1204, "택배", 2500, 0)
