@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
@@ -42,9 +43,13 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("label", F.col("was_canceled").cast("double")).where("label IS NOT NULL")
+
+
 def train(features: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to the labelled orders; None if there are none."""
-    labelled = features.withColumn("label", F.col("was_canceled").cast("double")).where("label IS NOT NULL")
+    labelled = _labelled(features)
     if labelled.isEmpty():
         return None
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -59,24 +64,14 @@ def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """Over the labelled orders: the area under the ROC curve, the mean risk and the share really cancelled.
-
-    Risks are grouped to four decimals first, so the one ordered window holds at most 10,001 rows.
-    """
-    label = F.col("was_canceled")
-    steps = (
-        scored.where(label.isNotNull())
-        .groupBy(F.round("risk", 4).alias("step"))
-        .agg(F.count_if(label).alias("cancelled"), F.count_if(~label).alias("kept"), F.sum("risk").alias("risk"))
-        .withColumn("outranked", F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2)
-    )
-    cancelled, kept = F.sum("cancelled"), F.sum("kept")
-    pairs_in_order = F.sum(F.col("cancelled") * F.col("outranked"))
-    return steps.agg(
-        (cancelled + kept).alias("orders"),
-        F.try_divide(pairs_in_order, cancelled.cast("double") * kept).alias("area_under_roc"),
-        (F.sum("risk") / (cancelled + kept)).alias("mean_risk"),
-        (cancelled / (cancelled + kept)).alias("cancelled_share"),
+    """Over the labelled orders: the area under the ROC curve, the mean risk and the share really cancelled."""
+    labelled = _labelled(scored)
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("orders"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        F.avg("risk").alias("mean_risk"),
+        F.avg("label").alias("cancelled_share"),
     )
 
 

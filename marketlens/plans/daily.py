@@ -88,7 +88,7 @@ class DailyRun:
     def __init__(self, spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF):
         self.spark = spark
         self.warehouse = Warehouse(spark, output, source)
-        self.mark = Mark("daily_refresh", int(f"{as_of:%Y%m%d%H%M%S}"))
+        self.mark = Mark("daily_refresh", as_of.isoformat())
         self.errors: dict[str, Exception] = {}
 
     def pending(self) -> list[str]:
@@ -98,7 +98,7 @@ class DailyRun:
     def load(self, tables: Sequence[str] = STORED_TABLES) -> None:
         """Validate the fetches behind those of the tables that are pending, and then load them."""
         due = [name for name in self.pending() if name in tables]
-        log.info("Tables to load for run %d: %s", self.mark.position, ", ".join(due) or "none")
+        log.info("Tables to load for run %s: %s", self.mark.position, ", ".join(due) or "none")
         fetches: dict[str, Fetch] = {}
         with Scratch(self.spark) as scratch:
 
@@ -118,7 +118,7 @@ class DailyRun:
             try:
                 step(marketplace)
             except Exception as error:
-                log.exception("The %s branch of run %d failed", marketplace.name, self.mark.position)
+                log.exception("The %s branch of run %s failed", marketplace.name, self.mark.position)
                 self.errors[marketplace.name] = error
 
         run_together(self.spark, [partial(attempt, marketplace) for marketplace in marketplaces])

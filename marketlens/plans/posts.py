@@ -30,7 +30,7 @@ def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataF
     verdicts = journal.read()
 
     def due(table: Table, accepted: bool) -> DataFrame:
-        taken = table.version().marks.get(mark.job, 0)
+        taken = table.position(mark.job) or 0
         return verdicts.where((F.col("intake") > taken) & (F.col("accepted") == accepted))
 
     table = warehouse.stored(form.table)

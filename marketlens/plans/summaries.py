@@ -1,7 +1,7 @@
 """Summary tables kept beside the ledger, so that common questions need not scan it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.functions.text import blank_to_null, has_text
 from marketlens.functions.times import month_label, month_of, wall_clock
-from marketlens.reports.figures import FIGURES, dated, figure_sums, is_return, line_figures, totals
+from marketlens.reports.figures import dated, figure_sums, is_return, line_figures, totals
 from marketlens.settings import ALL, PLATFORMS, SMART_STORE
 from marketlens.sources.outputs import Mark
 from marketlens.sources.tables import read_table
@@ -21,20 +21,31 @@ _MONTH = ("user_id", "platform", "sales_month")
 _SKETCH_BITS = 14
 
 
-def add_to_monthly_summary(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
-    """Merge newly arrived lines into `monthly_summary`. Batch numbers must rise; one seen before is skipped.
+def add_to_monthly_summary(warehouse: Warehouse, lines: DataFrame, batch: int, mark: Mark | None = None) -> None:
+    """Merge an increment into `monthly_summary`, unless the table has its mark, which by default is the batch number.
 
     Only the lines and the stored summary are read. A late line simply adds to its old month.
     """
-    increment = totals(line_figures(dated(lines)), "user_id", "platform", month_of("order_ts").alias("month")).select(
-        "user_id", "platform", month_label("month").alias("sales_month"), *FIGURES, F.lit(batch).alias("last_batch")
-    )
+    months = totals(line_figures(dated(lines)), "user_id", "platform", month_of("order_ts").alias("sales_month"))
+    increment = months.withColumns({"sales_month": month_label("sales_month"), "last_batch": F.lit(batch)})
 
     def add(stored: DataFrame) -> DataFrame:
-        months = stored.unionByName(increment).groupBy(*_MONTH)
-        return months.agg(*figure_sums(), F.max("last_batch").alias("last_batch"))
+        both = stored.unionByName(increment).groupBy(*_MONTH)
+        return both.agg(*figure_sums(), F.max("last_batch").alias("last_batch"))
+
+    summary = warehouse.table("monthly_summary", increment.schema)
+    summary.rewrite(lines.select("user_id"), add, mark or Mark("increment", batch))
 
-    warehouse.table("monthly_summary", increment.schema).rewrite(lines.select("user_id"), add, Mark("increment", batch))
+
+def add_new_arrivals(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
+    """Merge in those of the lines that arrived after all that the summary holds.
+
+    This relies on the feed delivering the lines of one arrival time together.
+    """
+    if merged_until := warehouse.output("monthly_summary").position("arrivals"):
+        lines = lines.where(F.col("loaded_at") > wall_clock(datetime.fromisoformat(merged_until)))
+    (last,) = lines.agg(F.max("loaded_at")).first()
+    add_to_monthly_summary(warehouse, lines, batch, Mark("arrivals", (last or datetime.min).isoformat()))
 
 
 def monthly_sales_incremental(
@@ -43,13 +54,14 @@ def monthly_sales_incremental(
     output: str | None = None,
     cuts: Sequence[date] = (date(2024, 3, 1), date(2024, 3, 16)),
 ) -> DataFrame:
-    """Build the monthly summary per seller and platform from the ledger, one span of arrival times after another."""
-    warehouse, waiting = Warehouse(spark, output), read_table(spark, source, "order_ledger")
+    """Keep the monthly summary per seller and platform current by merging in the lines that have arrived.
+
+    Lines go in as one batch per cut and a last one for the rest. Running it again adds only what arrived since.
+    """
+    warehouse, ledger = Warehouse(spark, output), read_table(spark, source, "order_ledger")
     for batch, cut in enumerate(cuts):
-        arrived = F.col("loaded_at") < wall_clock(cut)
-        add_to_monthly_summary(warehouse, waiting.where(arrived), batch)
-        waiting = waiting.where(~arrived)
-    add_to_monthly_summary(warehouse, waiting, len(cuts))
+        add_new_arrivals(warehouse, ledger.where(F.col("loaded_at") < wall_clock(cut)), batch)
+    add_new_arrivals(warehouse, ledger, len(cuts))
     return warehouse.read("monthly_summary")
 
 

@@ -1,6 +1,8 @@
 """Profiles of what arrives from outside, to notice when a marketplace or a feed changes or slips."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +54,20 @@ def response_field_census(spark: SparkSession, source: str) -> DataFrame:
 def column_profile(rows: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Null, empty and exactly distinct values per group and column.
 
-    Counting each value first spreads a large group over the cluster and leaves the second step little to do.
+    One grouping set per column counts each of its values, with all the other columns null. That spreads a large group
+    over the cluster and leaves the second step little to do.
     """
-    texts = rows.select(by, *(F.col(name).cast("string") for name in columns))
-    values = texts.unpivot(by, list(columns), "column_name", "value").groupBy(by, "column_name", "value").count()
+    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    values = rows.groupingSets([[by, name] for name in columns], by, *columns).agg(
+        column_name.alias("column_name"), F.count("*").alias("count")
+    )
+    filled = reduce(or_, (F.col(name).isNotNull() for name in columns))
+    empty = reduce(or_, (F.col(name) == "" for name in columns if (name, "string") in rows.dtypes), F.lit(False))
     return values.groupBy(by, "column_name").agg(
         F.sum("count").alias("row_count"),
-        sum_or_zero("count", F.col("value").isNull()).alias("null_count"),
-        sum_or_zero("count", F.col("value") == "").alias("empty_count"),
-        F.count("value").alias("distinct_count"),
+        sum_or_zero("count", ~filled).alias("null_count"),
+        sum_or_zero("count", empty).alias("empty_count"),
+        F.count_if(filled).alias("distinct_count"),
     )
 
 

@@ -9,7 +9,6 @@ be, and a reader never sees half a write. Each output has one writer at a time.
 """
 
 import json
-import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -21,10 +20,10 @@ from marketlens.sources.folders import Folder
 
 
 class Mark(NamedTuple):
-    """How far a job has got, such as a batch id or a run time. It is recorded together with the rows it wrote."""
+    """How far a job has got: a batch id, or a time in ISO form. It is recorded together with the rows it wrote."""
 
     job: str
-    position: int
+    position: int | str
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Version:
     schema: dict | None = None
     buckets: int = 1
     folder_bytes: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int | str] = field(default_factory=dict)
 
 
 class Output:
@@ -60,9 +59,14 @@ class Output:
         """Where the current files are, for readers that do not use this library."""
         return [f"{self.folder.path}/{name}" for name in self.version().folders]
 
+    def position(self, job: str) -> int | str | None:
+        """The last position that the job wrote here, if any."""
+        return self.version().marks.get(job)
+
     def has(self, mark: Mark | None) -> bool:
         """Whether the job has already written this position or a later one."""
-        return mark is not None and self.version().marks.get(mark.job, -math.inf) >= mark.position
+        reached = self.position(mark.job) if mark else None
+        return reached is not None and reached >= mark.position
 
     def read(self) -> DataFrame:
         version = self.version()

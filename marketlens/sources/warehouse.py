@@ -59,10 +59,10 @@ class Table(Output):
         rows = self.read() if self._reads_seed() else self._read_folders(self._folders_holding(keys))
         return rows.where(F.col(self.bucket_by) == value)
 
-    def create(self) -> None:
+    def create(self, mark: Mark | None = None) -> None:
         """Make a table that starts empty readable by others before its first write."""
         if self.version().number == 0 and not self.seed:
-            self._commit(None, format=self.format, schema=self.schema.jsonValue())
+            self._commit(mark, format=self.format, schema=self.schema.jsonValue())
 
     def overwrite(self, rows: DataFrame, mark: Mark | None = None, expected_bytes: int = 0) -> None:
         """Replace every row. `expected_bytes` sizes the buckets of a table that has no earlier size to go by."""

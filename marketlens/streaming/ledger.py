@@ -9,17 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.reports.figures import FIGURES, dated, figure_sums, line_figures, totals, trailing
 from marketlens.settings import ALL, DEFAULT_AS_OF, PLATFORMS
+from marketlens.sources.outputs import Mark
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.runner import follow
 from marketlens.streaming.sinks import upsert_into
 
 
 def seller_kpis_writer(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> DataStreamWriter:
-    """Publish in `live_seller_kpis` each seller's figures, per platform and overall, since a year before `as_of`."""
-    counted_under = F.when(F.col("platform").isin(*PLATFORMS), F.array("platform", F.lit(ALL))).otherwise(F.lit([ALL]))
+    """Publish in `live_seller_kpis` each seller's figures, per platform and overall, since a year before `as_of`.
+
+    Lines are only ever added to the figures, so their start cannot move: another `as_of` needs another warehouse.
+    """
+    known = F.col("platform").isin(*PLATFORMS)
+    counted_under = F.when(known, F.array("platform", F.lit(ALL))).otherwise(F.lit([ALL]))
     figures = line_figures(trailing(lines, "year", as_of)).withColumn("platform", F.explode(counted_under))
     kpis = totals(figures, "user_id", "platform")
-    return upsert_into(kpis, warehouse.table("live_seller_kpis", kpis.schema), ["user_id", "platform"])
+    table = warehouse.table("live_seller_kpis", kpis.schema)
+    table.create(Mark("as_of", as_of.isoformat()))
+    if table.position("as_of") != as_of.isoformat():
+        raise ValueError(f"the figures at {table.folder.path} were begun as of {table.position('as_of')}")
+    return upsert_into(kpis, table, ["user_id", "platform"])
 
 
 def stream_dashboard_kpis(

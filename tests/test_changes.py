@@ -9,7 +9,7 @@ import pytest
 from marketlens.plans.accounts import account_removal, account_upsert, seller_deletion
 from marketlens.plans.history import ably_sales_merge, product_price_history
 from marketlens.plans.posts import posted_sales_append
-from marketlens.plans.summaries import add_to_monthly_summary
+from marketlens.plans.summaries import add_to_monthly_summary, monthly_sales_incremental
 from marketlens.plans.unify import unify_orders
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
@@ -137,6 +137,14 @@ def test_an_increment_counts_once_and_reopens_a_closed_month(spark, source, outp
     ]
 
 
+def test_the_summary_follows_a_growing_ledger(spark, source, output):
+    arrivals = [datetime(2024, 2, 1), datetime(2024, 3, 20), datetime(2024, 3, 20, 0, 0, 0, 1)]
+    lines = [{"order_ts": datetime(2024, 1, 5), "sale_price": 10, "loaded_at": arrival} for arrival in arrivals]
+    for count in (2, 2, 3):
+        summary = monthly_sales_incremental(spark, source(order_ledger=lines[:count]), output)
+        assert rows_of(summary, "sales_month", "sales") == [("2024-01", 10 * count)]
+
+
 def test_a_product_listed_twice_does_not_double_revenue(spark, source):
     tables = source(
         cafe24_orders=[{"product_no": 1, "payment_amount": 1000, "quantity": 2, "paid": "T"}],

@@ -107,5 +107,7 @@ def test_a_folder_is_followed_in_place_in_several_batches(spark, awkward, tmp_pa
             write_table(growing / "order_ledger.parquet" / f"{part}.parquet", "order_ledger", lines[part::5])
         kpis = ledger.stream_dashboard_kpis(spark, str(growing), output)
     assert_as_defined(kpis, "stream_dashboard_kpis", awkward)
-    assert warehouse.output("live_seller_kpis").version().marks["stream"] >= 3
+    assert warehouse.output("live_seller_kpis").position("stream") >= 3
     assert not Path(output, "inbox").exists()
+    with pytest.raises(ValueError, match="begun as of 2024-03-31"):
+        ledger.stream_dashboard_kpis(spark, str(growing), output, DEFAULT_AS_OF.replace(year=2025))
