@@ -9,17 +9,18 @@ from marketlens.operators.joins import skew_join
 from marketlens.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """For links between ids, given as two columns: each `node` but the lowest of its component, with that as `root`.
 
     This is the alternating star algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-    A node's neighbours are reduced to their minimum and never gathered, so a hub of any size is safe.
+    A node's neighbours are reduced to their minimum and never gathered, so a hub of any size is safe. The result is
+    kept in `scratch`, if one is given.
     """
-    scratch = Scratch(links.sparkSession)
+    scratch = scratch or Scratch(links.sparkSession)
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = scratch.keep(ends.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(edges):
-        edges = scratch.keep_only(_small_star(_large_star(edges), probe=edges).distinct())
+        edges = scratch.keep(_small_star(_large_star(edges), probe=edges).distinct(), replacing=edges)
     return edges
 
 
@@ -59,6 +60,6 @@ def ancestors(parents: DataFrame, scope: Sequence[str]) -> DataFrame:
         heads = longest.select(*scope, "node", F.col("ancestor").alias("via"))
         continued = skew_join(heads, paths.withColumnRenamed("node", "via"), [*scope, "via"])
         longer = continued.select(*path, (F.col("distance") + reach).alias("distance"))
-        paths = scratch.keep_only(paths.unionByName(longer).groupBy(*path).agg(F.min("distance").alias("distance")))
-        reach *= 2
+        shortest = paths.unionByName(longer).groupBy(*path).agg(F.min("distance").alias("distance"))
+        paths, reach = scratch.keep(shortest, replacing=paths), 2 * reach
     return paths

@@ -1,6 +1,7 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +27,21 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._shared = shared_folder(spark)
         self._name = self._shared.new_name("scratch")
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return them read back, with their lineage cut and their true size known."""
-        path = f"{self._shared.path}/{self._name}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._shared.spark.read.schema(rows.schema).parquet(path)
-
-    def keep_only(self, rows: DataFrame) -> DataFrame:
-        """`keep` for one pass of an iteration: what was kept before is removed afterwards."""
-        earlier = self._shared.names(self._name)
-        kept = self.keep(rows)
-        for name in earlier:
-            self._shared.remove_own(f"{self._name}/{name}")
+        self._kept: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame, partition_by: Sequence[str] = (), replacing: DataFrame | None = None) -> DataFrame:
+        """Compute the rows once and return them read back, with their lineage cut and their true size known.
+
+        A filter on the `partition_by` columns later reads only its own files. If `replacing` was returned by this
+        method, as the pass before in an iteration is, its files are removed afterwards.
+        """
+        name = f"{self._name}/{uuid4().hex}"
+        path = f"{self._shared.path}/{name}"
+        rows.write.parquet(path, partitionBy=list(partition_by))
+        if replacing in self._kept:
+            self._shared.remove_own(self._kept.pop(replacing))
+        kept = self._shared.spark.read.schema(rows.schema).parquet(path)
+        self._kept[kept] = name
         return kept
 
     def __enter__(self) -> "Scratch":
