@@ -16,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.llm.arrays import as_binaries, as_lists, as_objects, offsets_of, ranges, row_blocks, string_bytes
 from marketlens.llm.corpus import read_corpus
 from marketlens.llm.transducer import Transducer, compile_transducer
 from marketlens.llm.vocabularies import ByteVocabulary, load_vocabulary, merge_pairs
-from marketlens.llm.workers import in_chunks, map_texts, share_file, ship_library, whole_text
+from marketlens.llm.workers import in_chunks, share_file, ship_library, whole_text
 from marketlens.sources.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +33,9 @@ _LONGEST_WORD_BYTES = 32
 
 _IDS_AT_ONCE = 1 << 19
 
+_IDS = "ids array<int>"
+_AUDIT = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 def _merged_ids(word: bytes, vocabulary: ByteVocabulary) -> list[int]:
     symbols = vocabulary.symbols(word)
@@ -86,32 +90,84 @@ class Encoder:
         return as_lists(ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets])
 
 
-def encode(
+class Decoder:
+    """Decodes batches of id lists inside a task."""
+
+    def __init__(self, vocabulary: ByteVocabulary):
+        tokens = {number: token.encode("latin-1") for token, number in vocabulary.ids.items()}
+        self._unknown = max(tokens) + 1
+        self._spellings = pa.array([tokens.get(number, b"") for number in range(self._unknown + 1)], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        lengths, blocks = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+        for rows in row_blocks(offsets_of(lengths), _IDS_AT_ONCE):
+            ids = lists[rows].flatten().fill_null(-1).to_numpy()
+            known = (0 <= ids) & (ids < self._unknown)
+            utf8, starts = string_bytes(self._spellings.take(np.where(known, ids, self._unknown)))
+            texts = as_objects(as_binaries(utf8, starts[offsets_of(lengths[rows])]))
+            blocks.append(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
+        return pa.concat_arrays(blocks)
+
+
+def _audit(ids: pa.Array, decoded: pa.Array) -> dict[str, list | np.ndarray]:
+    offsets, packed = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+    return {
+        "n_tokens": np.diff(offsets).astype(np.int64),
+        "ids_sha256": [sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)],
+        "decoded_sha256": [sha256(text).hexdigest() for text in as_objects(decoded.cast(pa.binary()))],
+    }
+
+
+def _encoded(docs: DataFrame, encoder: Encoder, decoder: Decoder | None, columns: str) -> DataFrame:
+    """The named columns of the encoding of `doc_id` and `text`.
+
+    Ids are twice the size of their text, so they leave the task chunk by chunk, and are decoded before they do.
+    """
+    schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(columns)])
+    shared = docs.sparkSession.sparkContext.broadcast((encoder, decoder))
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        to_ids, to_text = shared.value
+        for chunk in in_chunks(batches):
+            ids = to_ids(chunk["text"])
+            audit = _audit(ids, to_text(ids)) if to_text else {}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, **audit}).select(schema.names)
+
+    return docs.mapInArrow(by_chunk, schema)
+
+
+def _prepare(
     docs: DataFrame,
     vocabulary: ByteVocabulary,
     id_column: str = "doc_id",
     text_column: str = "text",
     lexicon_words: int = LEXICON_WORDS,
-) -> DataFrame:
-    """For every row: `doc_id` and the `ids` that the tokenizers library gives its whole text, adding no tokens.
-
-    Texts and words may have any length. Null and empty texts have no ids. Document ids are only passed on, so null
-    and repeated ones are encoded like any other. Other columns are ignored; no rows give no rows. Only word counts
-    are shuffled.
-    """
+) -> tuple[DataFrame, Encoder]:
     if not isinstance(vocabulary, ByteVocabulary):
         raise TypeError("encoding needs a byte-level vocabulary")
     words = frequent_words(docs, vocabulary, text_column, lexicon_words)
     lexicon = share_file(docs.sparkSession, compile_transducer({word: _merged_ids(word, vocabulary) for word in words}))
-    ids = map_texts(Encoder(vocabulary, lexicon), text_column, "array<int>")
-    return docs.select(F.col(id_column).alias("doc_id"), ids.alias("ids"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
+    return texts, Encoder(vocabulary, lexicon)
+
 
+def encode(docs: DataFrame, vocabulary: ByteVocabulary, **options) -> DataFrame:
+    """For every row: `doc_id` and the `ids` that the tokenizers library gives its whole text, adding no tokens.
+
+    The options are `id_column`, `text_column` and `lexicon_words`. Texts and words may have any length. Null and
+    empty texts have no ids. Document ids are only passed on, so null and repeated ones are encoded like any other.
+    Other columns are ignored; no rows give no rows. Only word counts are shuffled.
+    """
+    return _encoded(*_prepare(docs, vocabulary, **options), None, _IDS)
 
-def _id_blocks(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lists of ids as blocks of values and offsets. A null list is empty and a null id is -1."""
-    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    for rows in row_blocks(offsets_of(lengths), _IDS_AT_ONCE):
-        yield lists[rows].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[rows])
+
+def encode_audited(docs: DataFrame, vocabulary: ByteVocabulary, keep_ids: bool = True, **options) -> DataFrame:
+    """`encode`, with `n_tokens` and the SHA-256 of the ids and of the text that they decode to.
+
+    `ids_sha256` covers the ids as little-endian unsigned 32-bit numbers, and `decoded_sha256` the text in UTF-8.
+    """
+    columns = f"{_IDS}, {_AUDIT}" if keep_ids else _AUDIT
+    return _encoded(*_prepare(docs, vocabulary, **options), Decoder(vocabulary), columns)
 
 
 def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
@@ -119,48 +175,16 @@ def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
 
     Null and unknown ids are skipped, a null list is the empty text, and bytes that are not UTF-8 become U+FFFD.
     """
-    ship_library(SparkSession.active())
-    tokens = {number: token.encode("latin-1") for token, number in vocabulary.ids.items()}
-    unknown = max(tokens) + 1
-    spellings = pa.array([tokens.get(number, b"") for number in range(unknown + 1)], pa.large_binary())
+    spark = SparkSession.active()
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(Decoder(vocabulary))
 
     def decoded(lists: pa.Array) -> pa.Array:
-        blocks = []
-        for values, offsets in _id_blocks(lists):
-            utf8, starts = string_bytes(spellings.take(np.where((0 <= values) & (values < unknown), values, unknown)))
-            texts = as_objects(as_binaries(utf8, starts[offsets]))
-            blocks.append(pa.array([text.decode(errors="replace") for text in texts], pa.string()))
-        return pa.concat_arrays(blocks)
+        return shared.value(lists)
 
     return F.arrow_udf(decoded, "string")(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256, in hex, of a list of ids as little-endian unsigned 32-bit numbers."""
-    ship_library(SparkSession.active())
-
-    def digests(lists: pa.Array) -> pa.Array:
-        found = []
-        for values, offsets in _id_blocks(lists):
-            packed = values.astype("<u4")
-            found += [sha256(packed[start:end]).hexdigest() for start, end in pairwise(offsets)]
-        return pa.array(found, pa.string())
-
-    return F.arrow_udf(digests, "string")(ids)
-
-
-def with_digests(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
-    """Add to the result of `encode` its `n_tokens`, and digests of the ids and of the text that they decode to."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": ids_sha256("ids"),
-            "decoded_sha256": F.sha2(decode("ids", vocabulary), 256),
-        }
-    )
-
-
 def token_round_trip(spark: SparkSession, source: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode every document, and give digests by which both steps can be audited."""
-    vocabulary = load_vocabulary(tokenizer)
-    return with_digests(encode(read_corpus(spark, source, "documents"), vocabulary), vocabulary).drop("ids")
+    return encode_audited(read_corpus(spark, source, "documents"), load_vocabulary(tokenizer), keep_ids=False)
