@@ -39,8 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token `ids`, their number, and digests of the ids and of the text that they decode to."""
-    vocabulary = load_vocabulary(bpe.TOKENIZER)
-    return bpe.with_digests(bpe.encode(docs, vocabulary), vocabulary)
+    return bpe.encode_audited(docs, load_vocabulary(bpe.TOKENIZER))
 
 
 STAGES = [
