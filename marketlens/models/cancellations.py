@@ -66,7 +66,7 @@ def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """Over the labelled orders: the area under the ROC curve, the mean risk and the share really cancelled."""
     labelled = _labelled(scored)
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("orders"),
         F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
