@@ -11,7 +11,7 @@ from marketlens.functions.text import has_text
 from marketlens.operators.joins import salted_join, salts_for, skew_join
 from marketlens.operators.unions import union_all
 from marketlens.reports.products import PRODUCT
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 
 _BASKET = ("user_id", "order_no")
@@ -29,16 +29,17 @@ class Baskets:
         if min_count < 2:
             raise ValueError("products go together only if they share at least two baskets")
         self.min_count, self.min_share = min_count, min_share
+        self.scratch = Scratch(lines.sparkSession)
         lines = lines.where(has_text("order_no") & has_text("product_name")).select(*_BASKET, "product_name")
         sizes = lines.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-        bulk_orders = materialize(sizes.where(F.col("size") > BULK_LINES))
+        bulk_orders = self.scratch.keep(sizes.where(F.col("size") > BULK_LINES))
 
         # A bulk basket is kept as one row per product. Other baskets are short arrays, and equal ones share a row.
         self.bulk = None
         if not bulk_orders.isEmpty():
-            self.bulk = materialize(salted_join(lines, bulk_orders, _BASKET).distinct())
+            self.bulk = self.scratch.keep(salted_join(lines, bulk_orders, _BASKET).distinct())
             lines = salted_join(lines, bulk_orders, _BASKET, "left_anti")
-        self.ordinary = materialize(_add_up(_gather(lines, *_BASKET), "user_id", "products"))
+        self.ordinary = self.scratch.keep(_add_up(_gather(lines, *_BASKET), "user_id", "products"))
 
     def _frequent(self) -> Column:
         count = F.col("basket_count")
@@ -57,8 +58,8 @@ class Baskets:
         """Frequent pairs with their `basket_count`, each product's own count and the seller's number of baskets."""
         firsts = self.ordinary.select("*", F.posexplode("products").alias("index", "product_a"))
         met = firsts.withColumn("product_b", F.explode(F.slice("products", F.col("index") + 2, BULK_LINES)))
-        pairs = _add_up(met, *_PAIR) if self.bulk is None else _add_bulk_pairs(met, self.bulk)
-        pairs = counted = materialize(pairs.where(F.col("basket_count") >= self.min_count))
+        pairs = _add_up(met, *_PAIR) if self.bulk is None else _add_bulk_pairs(met, self.bulk, self.scratch)
+        pairs = counted = self.scratch.keep(pairs.where(F.col("basket_count") >= self.min_count))
         products, sellers = self._counts()
         for side in "ab":
             own = products.toDF("user_id", f"product_{side}", f"baskets_{side}")
@@ -71,7 +72,7 @@ class Baskets:
         A set grows only by products that form a frequent pair with each of its members, and only while it is
         frequent itself. A bulk basket takes part with just its products from frequent pairs.
         """
-        pairs = materialize(self.pairs())
+        pairs = self.scratch.keep(self.pairs())
         partners = pairs.groupBy("user_id", "product_a").agg(F.collect_list("product_b")).toDF(*PRODUCT, "later")
         sellers = pairs.select("user_id", "seller_baskets").distinct()
         baskets = [self.ordinary.where(F.size("products") > 2)]
@@ -84,7 +85,7 @@ class Baskets:
         found = [pairs.withColumn("product_names", F.array("product_a", "product_b")).select(*_SET, "basket_count")]
         grow = partial(_grow, partners=partners, probe=self.ordinary.withColumn("product_name", F.explode("products")))
         growing = grow(grow(empty_sets))
-        while not (grown := materialize(_add_up(grow(growing), *_SET, "products"))).isEmpty():
+        while not (grown := self.scratch.keep(_add_up(grow(growing), *_SET, "products"))).isEmpty():
             found.append(_add_up(grown, *_SET).where(self._frequent()))
             growing = skew_join(grown.where(F.size("products") > 0), found[-1].select(*_SET), _SET, "left_semi")
         return union_all(found)
@@ -99,7 +100,7 @@ def _add_up(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.sum("basket_count").alias("basket_count"))
 
 
-def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame) -> DataFrame:
+def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame, scratch: Scratch) -> DataFrame:
     """Count pairs over ordinary and bulk baskets; exactly, for every pair that shares two baskets or more.
 
     The smaller of two shared baskets is not the largest basket of either product. So each product can be left out
@@ -112,7 +113,7 @@ def _add_bulk_pairs(ordinary_pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     a, b = (recurring.select(*basket, F.col("product_name").alias(f"product_{side}")) for side in "ab")
     met = salted_join(a, b, basket, salts=salts_for(F.col("size"))).where(F.col("product_a") < F.col("product_b"))
     met = union_all([ordinary_pairs, met.withColumn("basket_count", F.lit(1))])
-    pairs = counted = materialize(_add_up(met, *_PAIR))
+    pairs = counted = scratch.keep(_add_up(met, *_PAIR))
     for side in "ab":
         own = largest.toDF("user_id", f"product_{side}", f"largest_{side}")
         pairs = skew_join(pairs, own, own.columns[:2], "left", probe=counted)
@@ -139,7 +140,8 @@ def _grow(sets: DataFrame, partners: DataFrame, probe: DataFrame) -> DataFrame:
 
 def bought_together(spark: SparkSession, source: str, min_count: int = 2) -> DataFrame:
     """Pairs of a seller's products that share baskets, with the confidence in both directions and the lift."""
-    pairs = Baskets(read_table(spark, source, "order_ledger"), min_count).pairs()
+    baskets = Baskets(read_table(spark, source, "order_ledger"), min_count)
+    pairs = baskets.scratch.release_unread(baskets.pairs())
     shared, a, b = (F.col(name).cast("double") for name in ("basket_count", "baskets_a", "baskets_b"))
     return pairs.select(
         *_PAIR,
@@ -154,6 +156,7 @@ def frequent_baskets(
     spark: SparkSession, source: str, min_count: int = 3, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """Sets of any size that a seller's buyers often order together: candidates for bundles."""
-    sets = Baskets(read_table(spark, source, "order_ledger"), min_count, min_share).sets()
+    baskets = Baskets(read_table(spark, source, "order_ledger"), min_count, min_share)
+    sets = baskets.scratch.release_unread(baskets.sets())
     support = F.col("basket_count") / F.col("seller_baskets")
     return sets.select("user_id", "product_names", "basket_count", support.alias("support"))

@@ -18,6 +18,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and return its full URI."""
+        self._files.mkdirs(self._at())
+        return self._files.makeQualified(self._at()).toUri().toASCIIString()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The entries of this folder or of one inside it, sorted; none if it does not exist."""
         folder = self._at(subfolder)
@@ -28,6 +33,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.getFileStatus(self._at(name)).isFile()
 
+    def modified(self, name: str) -> int:
+        """When one of the entries was last written, in milliseconds."""
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def size(self, name: str) -> int:
         """Bytes in one of the entries."""
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -11,6 +11,7 @@ be, and a reader never sees half a write. Each output has one writer at a time.
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from marketlens.sources.folders import Folder
 
+# A batch id, a time in ISO form, or a list of such values that is compared in order.
+Position = int | str | list
+
 
 class Mark(NamedTuple):
-    """How far a job has got: a batch id, or a time in ISO form. It is recorded together with the rows it wrote."""
+    """How far a job has got. It is recorded together with the rows that the job wrote."""
 
     job: str
-    position: int | str
+    position: Position
 
 
 @dataclass(frozen=True)
@@ -31,12 +35,13 @@ class Version:
     """The contents of a note. Number 0 stands for an output that was never written."""
 
     number: int = 0
+    # A folder of which only some files are still current is listed as those files.
     folders: list[str] = field(default_factory=list)
     format: str = "parquet"
     schema: dict | None = None
     buckets: int = 1
     folder_bytes: dict[str, int] = field(default_factory=dict)
-    marks: dict[str, int | str] = field(default_factory=dict)
+    marks: dict[str, Position] = field(default_factory=dict)
 
 
 class Output:
@@ -59,7 +64,7 @@ class Output:
         """Where the current files are, for readers that do not use this library."""
         return [f"{self.folder.path}/{name}" for name in self.version().folders]
 
-    def position(self, job: str) -> int | str | None:
+    def position(self, job: str) -> Position | None:
         """The last position that the job wrote here, if any."""
         return self.version().marks.get(job)
 
@@ -82,7 +87,7 @@ class Output:
             self._commit(mark, folders=[name], schema=schema and schema.jsonValue())
 
     def vacuum(self) -> list[str]:
-        """Remove the superseded folders that this object wrote, and return the paths of all other superseded ones.
+        """Remove the superseded files that this object wrote, and return the paths of all other superseded ones.
 
         Those are never touched: whoever runs the storage decides when they expire.
         """
@@ -96,16 +101,17 @@ class Output:
 
     def _superseded(self) -> list[str]:
         current, superseded = set(self.version().folders), []
-        writes_in_use = {name.partition("/")[0] for name in current}
-        for write in (name for name in self.folder.names() if name.startswith("data-")):
-            if write not in writes_in_use:
-                superseded.append(write)
-            elif write not in current:
-                superseded += [name for name in self._bucket_folders(write) if name not in current]
-        return superseded
-
-    def _bucket_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self.folder.names(write) if name.startswith("bucket=")]
+        in_use = {str(parent) for name in current for parent in PurePosixPath(name).parents}
+        unsorted = [name for name in self.folder.names() if name.startswith("data-")]
+        while unsorted:
+            if (name := unsorted.pop()) in in_use:
+                unsorted += self._contents(name)
+            elif name not in current:
+                superseded.append(name)
+        return sorted(superseded)
+
+    def _contents(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.folder.names(folder) if not name.startswith(("_", "."))]
 
     def _load(self, paths: list[str], format: str, schema: StructType) -> DataFrame:
         if not paths:

@@ -44,6 +44,14 @@ class Scratch:
         self._kept[kept] = name
         return kept
 
+    def release_unread(self, result: DataFrame) -> DataFrame:
+        """Remove everything that was kept but that the result does not read, and return the result."""
+        read = {part for file in result.inputFiles() for part in file.split("/")}
+        for rows, name in list(self._kept.items()):
+            if name.rpartition("/")[2] not in read:
+                self._shared.remove_own(self._kept.pop(rows))
+        return result
+
     def __enter__(self) -> "Scratch":
         return self
 

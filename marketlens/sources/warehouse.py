@@ -1,6 +1,7 @@
 """The folder in which jobs keep their tables and publish their results."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,13 +20,18 @@ from marketlens.sources.tables import table_paths
 BUCKET_BYTES = 1 << 30
 MAX_BUCKETS = 4096
 
+# A bucket's keys are dealt into this many groups that are written apart, so that one key is in few of its files.
+_KEY_GROUPS = 32
+_MIN_FILE_ROWS = 100
+_ASSUMED_ROW_BYTES = 64
+
 
 class Table(Output):
     """A table that jobs change piece by piece.
 
-    Rows are hashed by `bucket_by` into folders of about `bucket_bytes`, and a change reads and rewrites only the
-    buckets that its keys fall into. Until its first write the table holds the rows of the `seed` files, which are
-    only ever read. A write with a `mark` that the table already has is skipped, so a replayed batch is harmless.
+    Rows are hashed by `bucket_by` into folders of about `bucket_bytes`, and a change rewrites only the files
+    that hold its keys. Until its first write the table holds the rows of the `seed` files, which are only ever
+    read. A write with a `mark` that the table already has is skipped, so a replayed batch is harmless.
     """
 
     def __init__(
@@ -50,13 +56,17 @@ class Table(Output):
         return self.seed if self._reads_seed() else super().paths()
 
     def read(self) -> DataFrame:
-        return self._load(self.paths(), self.format, self.schema)
+        return self.read_paths(self.paths())
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """Some of the table's files, current or not."""
+        return self._load(paths, self.format, self.schema)
 
     def lookup(self, key: object) -> DataFrame:
         """The rows with this value in the `bucket_by` column, read from their one bucket."""
         value = F.lit(key).cast(self.schema[self.bucket_by].dataType)
         keys = self.spark.range(1).select(value.alias(self.bucket_by))
-        rows = self.read() if self._reads_seed() else self._read_folders(self._folders_holding(keys))
+        rows = self.read() if self._reads_seed() else self._read_parts(self._parts_in_buckets_of(keys))
         return rows.where(F.col(self.bucket_by) == value)
 
     def create(self, mark: Mark | None = None) -> None:
@@ -77,16 +87,19 @@ class Table(Output):
             self._write(rows, self.version().folders, self.version().buckets, mark)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], mark: Mark | None = None) -> None:
-        """Pass the buckets that hold `keys` through `change`, which must leave the rows of other keys as they are."""
+        """Pass the files that hold `keys` through `change`, which must leave the rows of other keys as they are."""
         if self.has(mark):
             return
-        version = self.version()
-        if self._reads_seed() or self._wanted_buckets() > version.buckets:
+        if self._reads_seed() or self._wanted_buckets() > self.version().buckets:
             self.overwrite(change(self.read()), mark)
-            return
-        touched = self._folders_holding(keys)
-        untouched = sorted(set(version.folders) - set(touched))
-        self._write(change(self._read_folders(touched)), untouched, version.buckets, mark)
+        else:
+            self.rewrite_parts(*self._parts_with_and_without(keys), change, mark)
+
+    def rewrite_parts(
+        self, touched: list[str], kept: list[str], change: Callable[[DataFrame], DataFrame], mark: Mark | None = None
+    ) -> None:
+        """Make the table the `kept` folders or files, and what `change` makes of the `touched` ones."""
+        self._write(change(self._read_parts(touched)), kept, self.version().buckets, mark)
 
     def replace(self, keys: DataFrame, rows: DataFrame, mark: Mark | None = None) -> None:
         """Delete every row that matches `keys` and add `rows`, in one step."""
@@ -99,8 +112,8 @@ class Table(Output):
     def _reads_seed(self) -> bool:
         return bool(self.seed) and self.version().number == 0
 
-    def _read_folders(self, names: list[str]) -> DataFrame:
-        return self._load([f"{self.folder.path}/{name}" for name in names], self.format, self.schema)
+    def _read_parts(self, names: list[str]) -> DataFrame:
+        return self.read_paths([f"{self.folder.path}/{name}" for name in names])
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).alias("bucket")
@@ -112,12 +125,26 @@ class Table(Output):
         needed = 1 << (max(stored_bytes, expected_bytes) // self.bucket_bytes).bit_length()
         return max(version.buckets, min(needed, MAX_BUCKETS))
 
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
+    def _parts_in_buckets_of(self, keys: DataFrame) -> list[str]:
         version = self.version()
         if version.buckets == 1:
             return version.folders
         touched = {f"bucket={row.bucket}" for row in keys.select(self._bucket(version.buckets)).distinct().collect()}
-        return [name for name in version.folders if name.rpartition("/")[2] in touched]
+        return [name for name in version.folders if name.split("/")[1] in touched]
+
+    def _parts_with_and_without(self, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The files that hold any of the keys, found from that one column, and the rest of the table."""
+        version = self.version()
+        candidates = self._parts_in_buckets_of(keys)
+        if version.buckets == 1 or not candidates:
+            return candidates, [name for name in version.folders if name not in candidates]
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        owners = self._read_parts(candidates).select(self.bucket_by, file).distinct()
+        holding = owners.join(keys.select(self.bucket_by).distinct(), self.bucket_by, "left_semi")
+        touched = {row.file for row in holding.select("file").distinct().collect()}
+        opened = {name.rpartition("/")[0] for name in touched}
+        parts = (part for name in version.folders for part in (self._contents(name) if name in opened else [name]))
+        return sorted(touched), [part for part in parts if part not in touched]
 
     def _write(self, rows: DataFrame, kept: list[str], buckets: int, mark: Mark | None) -> None:
         name = self.folder.new_name("data")
@@ -126,12 +153,15 @@ class Table(Output):
             rows.write.save(path, self.format, ignoreNullFields=False)
             written = [name]
         else:
-            # Rebalancing gives a small bucket one file and splits a large seller's bucket over many tasks.
-            bucketed = rows.select("*", self._bucket(buckets)).hint("rebalance", "bucket")
-            bucketed.write.save(path, self.format, partitionBy="bucket", ignoreNullFields=False)
-            written = self._bucket_folders(name)
-        sizes = {folder: self.version().folder_bytes[folder] for folder in kept}
-        sizes |= {folder: self.folder.size(folder) for folder in written}
+            # Rebalancing joins small groups in one task and splits a large seller's group over many.
+            grouped = rows.withColumn("bucket", self._bucket(buckets * _KEY_GROUPS)).hint("rebalance", "bucket")
+            bucketed = grouped.withColumn("bucket", self._bucket(buckets))
+            file_rows = max(self.bucket_bytes // (_KEY_GROUPS * _ASSUMED_ROW_BYTES), _MIN_FILE_ROWS)
+            options = {"partitionBy": "bucket", "maxRecordsPerFile": file_rows, "ignoreNullFields": False}
+            bucketed.sortWithinPartitions("bucket", self.bucket_by).write.save(path, self.format, **options)
+            written = self._contents(name)
+        known = self.version().folder_bytes
+        sizes = {part: known[part] if part in known else self.folder.size(part) for part in (*kept, *written)}
         self._commit(
             mark,
             folders=list(sizes),
@@ -142,6 +172,19 @@ class Table(Output):
         )
 
 
+@contextmanager
+def changed_together(tables: Sequence[Table]) -> Iterator[None]:
+    """If the block fails after changing some of the tables, give those their earlier rows back."""
+    earlier = [(table, table.version().number, table.read()) for table in tables]
+    try:
+        yield
+    except Exception:
+        for table, number, rows in earlier:
+            if table.version().number != number:
+                table.overwrite(rows)
+        raise
+
+
 class Warehouse:
     """A folder of tables and results. Without a path it is a fresh folder in the cluster's shared folder.
 
