@@ -1,51 +1,95 @@
 """Summary tables kept beside the ledger, so that common questions need not scan it."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.numbers import sum_or_zero
 from marketlens.functions.text import blank_to_null, has_text
 from marketlens.functions.times import month_label, month_of, wall_clock
-from marketlens.reports.figures import dated, figure_sums, is_return, line_figures, totals
+from marketlens.reports.figures import FIGURES, dated, figure_sums, is_return, line_figures
 from marketlens.settings import ALL, PLATFORMS, SMART_STORE
 from marketlens.sources.outputs import Mark
 from marketlens.sources.tables import read_table
-from marketlens.sources.warehouse import Warehouse
+from marketlens.sources.warehouse import Table, Warehouse
+
+log = logging.getLogger(__name__)
 
 _MONTH = ("user_id", "platform", "sales_month")
+# Beside each figure, the summary keeps the part of it that came with the newest arrival time.
+_NEWEST = {name: f"newest_{name}" for name in FIGURES}
 
 # 2^14 registers: about 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def add_to_monthly_summary(warehouse: Warehouse, lines: DataFrame, batch: int, mark: Mark | None = None) -> None:
-    """Merge an increment into `monthly_summary`, unless the table has its mark, which by default is the batch number.
+def _monthly_summary(warehouse: Warehouse) -> Table:
+    figures = ", ".join(f"{name} bigint" for name in (*FIGURES, *_NEWEST.values()))
+    schema = f"user_id bigint, platform string, sales_month string, {figures}, last_batch int"
+    return warehouse.table("monthly_summary", StructType.fromDDL(schema))
 
-    Only the lines and the stored summary are read. A late line simply adds to its old month.
-    """
-    months = totals(line_figures(dated(lines)), "user_id", "platform", month_of("order_ts").alias("sales_month"))
-    increment = months.withColumns({"sales_month": month_label("sales_month"), "last_batch": F.lit(batch)})
 
-    def add(stored: DataFrame) -> DataFrame:
-        both = stored.unionByName(increment).groupBy(*_MONTH)
-        return both.agg(*figure_sums(), F.max("last_batch").alias("last_batch"))
+def _contributions(lines: DataFrame, batch: Column, is_newest: Column) -> DataFrame:
+    """What the lines add to the summary."""
+    newest = (sum_or_zero(name, is_newest).alias(part) for name, part in _NEWEST.items())
+    months = line_figures(dated(lines)).groupBy("user_id", "platform", month_of("order_ts").alias("sales_month"))
+    sums = months.agg(*figure_sums(), *newest, F.max(batch).alias("last_batch"))
+    return sums.withColumn("sales_month", month_label("sales_month"))
+
+
+def _added(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*FIGURES, *_NEWEST.values()))
+    return stored.unionByName(increment).groupBy(*_MONTH).agg(*sums, F.max("last_batch").alias("last_batch"))
+
 
-    summary = warehouse.table("monthly_summary", increment.schema)
-    summary.rewrite(lines.select("user_id"), add, mark or Mark("increment", batch))
+def _without_newest(stored: DataFrame) -> DataFrame:
+    settled = {name: F.col(name) - F.col(part) for name, part in _NEWEST.items()}
+    return stored.withColumns(settled | dict.fromkeys(_NEWEST.values(), F.lit(0)))
+
+
+def add_to_monthly_summary(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
+    """Merge an increment into `monthly_summary`, unless the table already has that batch.
+
+    Only the lines and the stored summary are read. A late line simply adds to its old month.
+    """
+    add = partial(_added, increment=_contributions(lines, F.lit(batch), F.lit(False)))
+    _monthly_summary(warehouse).rewrite(lines.select("user_id"), add, Mark("increment", batch))
 
 
-def add_new_arrivals(warehouse: Warehouse, lines: DataFrame, batch: int) -> None:
-    """Merge in those of the lines that arrived after all that the summary holds.
+def add_new_arrivals(warehouse: Warehouse, lines: DataFrame, batch: Column, until: date | None = None) -> None:
+    """Merge in those of the lines, up to an arrival day if one is given, that the summary does not hold yet.
 
-    This relies on the feed delivering the lines of one arrival time together.
+    More lines may follow under the newest arrival time, so that time's share is taken back and its lines are read
+    again. The summary also remembers how many lines arrived before that time. If there are more now, a delivery was
+    backdated and the summary is built anew; if there are fewer, it cannot be made right, and that is an error.
     """
-    if merged_until := warehouse.output("monthly_summary").position("arrivals"):
-        lines = lines.where(F.col("loaded_at") > wall_clock(datetime.fromisoformat(merged_until)))
-    (last,) = lines.agg(F.max("loaded_at")).first()
-    add_to_monthly_summary(warehouse, lines, batch, Mark("arrivals", (last or datetime.min).isoformat()))
+    summary, arrival = _monthly_summary(warehouse), F.col("loaded_at")
+    reached, held, settled = summary.position("arrivals") or (datetime.min.isoformat(), 0, 0)
+    summary.create()
+    if until:
+        if until.isoformat() <= reached:
+            return
+        lines = lines.where(arrival < wall_clock(until))
+    is_settled = arrival < wall_clock(datetime.fromisoformat(reached))
+    total, earlier, last = lines.agg(F.count("*"), F.count_if(is_settled), F.max(arrival)).first()
+    if earlier < settled or total - earlier < held - settled:
+        raise ValueError(f"lines that {summary.folder.path} has counted are gone; build it in another warehouse")
+    if total == held:
+        return
+    is_newest = arrival == wall_clock(last)
+    mark = Mark("arrivals", [last.isoformat(), total, total - lines.where(is_newest).count()])
+    if earlier > settled:
+        log.warning("%d lines were delivered under earlier arrival times; rebuilding the summary", earlier - settled)
+        summary.overwrite(_contributions(lines, batch, is_newest), mark)
+    else:
+        recent = lines.where(~is_settled)
+        increment = _contributions(recent, batch, is_newest)
+        summary.rewrite(recent.select("user_id"), lambda stored: _added(_without_newest(stored), increment), mark)
 
 
 def monthly_sales_incremental(
@@ -56,13 +100,14 @@ def monthly_sales_incremental(
 ) -> DataFrame:
     """Keep the monthly summary per seller and platform current by merging in the lines that have arrived.
 
-    Lines go in as one batch per cut and a last one for the rest. Running it again adds only what arrived since.
+    Lines go in as one batch per cut and a last one for the rest. Running it again adds what was delivered since,
+    whatever its arrival time.
     """
     warehouse, ledger = Warehouse(spark, output), read_table(spark, source, "order_ledger")
-    for batch, cut in enumerate(cuts):
-        add_new_arrivals(warehouse, ledger.where(F.col("loaded_at") < wall_clock(cut)), batch)
-    add_new_arrivals(warehouse, ledger, len(cuts))
-    return warehouse.read("monthly_summary")
+    batch = sum(((F.col("loaded_at") >= wall_clock(cut)).cast("int") for cut in cuts), F.lit(0))
+    for until in (*sorted(cuts), None):
+        add_new_arrivals(warehouse, ledger, batch, until)
+    return warehouse.read("monthly_summary").drop(*_NEWEST.values())
 
 
 def daily_performance(lines: DataFrame) -> DataFrame:
