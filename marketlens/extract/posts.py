@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.documents import parse_object
+from marketlens.functions.documents import mark_scalars, marked_kind, marked_text, parse_object
 from marketlens.functions.numbers import INTEGER, parse_integer
 from marketlens.functions.text import if_matches, strip_white_space
 from marketlens.functions.times import CLOCK, DASHED_DATE, parse_timestamp
@@ -14,6 +14,8 @@ from marketlens.operators.columns import with_columns_once
 from marketlens.operators.joins import skew_join
 from marketlens.schemas import column_types
 
+_NUMBER_PARTS = r"([0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)"
+
 
 @dataclass(frozen=True)
 class Text:
@@ -36,9 +38,13 @@ class Whole:
     """A whole number within signed 32 bits, as a JSON number or as a string of digits."""
 
     def error(self, text: Column, kind: Column) -> Column:
-        number = F.when(kind == "STRING", if_matches(text, INTEGER)).otherwise(text).try_cast("double")
-        fractional = number.isNull() | (number != F.rint(number))
-        return F.when(fractional, "invalid").when(~number.between(-(2**31), 2**31 - 1), "range")
+        number = F.when(kind == "string", if_matches(text, INTEGER)).otherwise(text)
+        # Wholeness is judged on the digits. Every whole number that is in range is then exact as a double.
+        integer, decimals, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+        significant = F.length(F.rtrim(F.concat(integer, decimals), F.lit("0")))
+        places = F.length(integer) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+        fractional = number.isNull() | (significant > F.greatest(places, F.lit(0)))
+        return F.when(fractional, "invalid").when(~number.try_cast("double").between(-(2**31), 2**31 - 1), "range")
 
     def value(self, text: Column) -> Column:
         return text.try_cast("double").try_cast("bigint")
@@ -91,54 +97,48 @@ PRODUCTS_FORM = Form(
 
 
 def _with_fields(posts: DataFrame, form: Form) -> DataFrame:
-    """Add the structs `texts` and `kinds`, with each field's text and JSON type. An absent field has no type.
-
-    Reading the fields as strings gives their text. Only reading them as variants tells absent from null and true
-    from "true".
-    """
-
-    def fields_as(kind: str) -> Column:
-        fields = ", ".join(f"{name} {kind}" for name in form.fields)
-        return parse_object(F.col("body"), f"struct<{fields}>")
-
-    parsed = with_columns_once(posts, texts=fields_as("string"), variants=fields_as("variant"))
-    kinds = (F.substring_index(F.schema_of_variant(f"variants.{name}"), "<", 1).alias(name) for name in form.fields)
-    return with_columns_once(parsed, kinds=F.struct(*kinds))
+    """Add the struct `members` with the form's fields, marked with their types; null if the body is no JSON object."""
+    body, schema = F.col("body"), f"struct<{', '.join(f'{name} string' for name in form.fields)}>"
+    is_object = parse_object(body, schema).isNotNull()
+    return with_columns_once(posts, members=F.when(is_object, parse_object(mark_scalars(body), schema)))
 
 
 def _field_error(name: str, rule: Text | Whole) -> Column:
     """'field:code' for the first rule that the field breaks, or null."""
-    kind = F.col(f"kinds.{name}")
+    member = F.col(f"members.{name}")
+    kind = marked_kind(member)
     code = (
-        F.when(kind.isNull(), "required")
-        .when(kind == "VOID", "null")
-        .when(kind.isin("BOOLEAN", "ARRAY", "OBJECT"), "invalid")
-        .otherwise(rule.error(F.col(f"texts.{name}"), kind))
+        F.when(member.isNull(), "required")
+        .when(kind == "null", "null")
+        .when(kind.isin("boolean", "array", "object"), "invalid")
+        .otherwise(rule.error(marked_text(member), kind))
     )
     return F.concat(F.lit(f"{name}:"), code)
 
 
-def check_posts(requests: DataFrame, sellers: DataFrame, form: Form) -> DataFrame:
-    """Judge each post of the form's entity once, however often it was delivered. `requests` may be a stream.
+def distinct_posts(requests: DataFrame, form: Form) -> DataFrame:
+    """Each post of the form's entity once, however often it was delivered. `requests` may be a stream."""
+    posts = requests.where((F.col("request_type") == "post") & (F.col("entity") == form.entity))
+    return posts.select("request_id", "user_id", "body").dropDuplicates(["request_id"])
+
+
+def check_posts(posts: DataFrame, sellers: DataFrame, form: Form) -> DataFrame:
+    """Judge distinct posts, which should be cheap to read twice. Only the sellers who posted are joined to them.
 
     Returns request_id, user_id, body, the sorted `errors`, `accepted`, and an accepted post's typed fields.
     """
-    posts = (
-        requests.where((F.col("request_type") == "post") & (F.col("entity") == form.entity))
-        .select("request_id", "user_id", "body")
-        .dropDuplicates(["request_id"])
-    )
-    known = sellers.select("user_id", F.lit(True).alias("known"))
+    posting = sellers.join(posts.select("user_id").distinct(), "user_id", "left_semi")
+    known = posting.select("user_id", F.lit(True).alias("known"))
     posts = _with_fields(skew_join(posts, known, ["user_id"], "left", spread_by=["request_id"]), form)
 
     problems = [F.when(F.col("known").isNull(), "user_id:unknown")]
     problems += [_field_error(name, rule) for name, rule in form.fields.items()]
-    no_object = F.col("texts").isNull()
+    no_object = F.col("members").isNull()
     errors = F.when(no_object, F.lit(["body:invalid"])).otherwise(F.sort_array(F.array_compact(F.array(*problems))))
 
     accepted, types = F.size("errors") == 0, column_types(form.table)
     values = [
-        F.when(accepted, rule.value(F.col(f"texts.{name}"))).cast(types[name]).alias(name)
+        F.when(accepted, rule.value(marked_text(F.col(f"members.{name}")))).cast(types[name]).alias(name)
         for name, rule in form.fields.items()
     ]
     judged = with_columns_once(posts, errors=errors)

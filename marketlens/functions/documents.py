@@ -1,26 +1,57 @@
 """Strict reading of JSON documents."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Nobody who writes a document can know the envelope's keys, so no text can close the envelope and forge its rest.
+_ENVELOPE_KEYS = [uuid4().hex, uuid4().hex]
+
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+# From the end of the last match, everything up to the next member that is no object or array, and then its value.
+_NEXT_SCALAR = rf'\G((?:"{_INSIDE_STRING}"|[^":]++|:(?=\s*+[\[{{]))*+:)\s*+(?:"({_INSIDE_STRING})"|([^\s,\]}}]++))'
+
 
 def parse_object(text: Column, schema: str) -> Column:
     """A JSON object as the struct or map type `schema`; null unless the whole text is one valid object of that shape.
 
     On its own, `from_json` keeps the readable part of a damaged document and ignores whatever follows the first
-    value. Here the text is parsed as the only element of an array in an envelope, whose last field is reached only if
-    the document ends where it should. The envelope is inspected in a lambda so that it is parsed once.
+    value. Here the text is parsed as the only element of an array in an envelope, which has exactly its own two keys
+    only if the document ends where it should. The envelope is inspected in a lambda so that it is parsed once.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}')),
-        f"documents array<{schema}>, complete boolean, corrupt string",
-        _STRICT,
-    )
-    return F.get(F.transform(F.array(envelope), _only_document), 0)
+    opening, closing = _ENVELOPE_KEYS
+    wrapped = F.concat(F.lit(f'{{"envelope":{{"{opening}":['), text, F.lit(f'],"{closing}":[]}}}}'))
+    parsed = F.from_json(wrapped, f"envelope map<string, array<{schema}>>, corrupt string", _STRICT)
+    return F.get(F.transform(F.array(parsed), _only_document), 0)
+
+
+def _only_document(parsed: Column) -> Column:
+    documents = F.get(F.map_values(parsed["envelope"]), 0)
+    intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["envelope"]) == F.lit(_ENVELOPE_KEYS))
+    return F.when(intact & (F.size(documents) == 1), F.get(documents, 0))
+
+
+def mark_scalars(text: Column) -> Column:
+    """Rewrite valid JSON so that members read as strings keep their type and their exact spelling.
+
+    Spark would print a number anew, through a double, and read null as absent and true as "true". Here a string
+    `"abc"` becomes `"|abc"`, and any other scalar, such as `1.50`, becomes `"1.50|"`.
+    """
+    return F.regexp_replace(text, _NEXT_SCALAR, '$1"$3|$2"')
+
+
+def marked_kind(member: Column) -> Column:
+    """The JSON type of a member that went through `mark_scalars`; null if it is absent."""
+    kinds = {"|": "string", "n": "null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+    kind = F.when(member.isNull(), None)
+    for start, name in kinds.items():
+        kind = kind.when(member.startswith(start), name)
+    return kind.otherwise("number")
 
 
-def _only_document(envelope: Column) -> Column:
-    documents = envelope["documents"]
-    return F.when(envelope["complete"] & envelope["corrupt"].isNull() & (F.size(documents) == 1), F.get(documents, 0))
+def marked_text(member: Column) -> Column:
+    """The text of a string or number that went through `mark_scalars`."""
+    return F.when(member.startswith("|"), F.substr(member, F.lit(2))).otherwise(F.substring_index(member, "|", 1))

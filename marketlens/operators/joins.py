@@ -31,32 +31,33 @@ def skew_join(
     """Join, salting just the keys that would fill more than a partition by themselves, as finely as they need.
 
     Hot keys are found in a random hundredth of the key columns of `rows`, or of a `probe` that has the same hot keys
-    and is cheaper to scan. That decides only how the work is spread; every row is joined. A stream cannot be
-    probed, so all its keys are salted.
+    and is cheaper to scan. That decides only how the work is spread; every row is joined.
     """
-    if rows.isStreaming:
-        return salted_join(rows, other, keys, how, spread_by=spread_by)
     if is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
-    key = F.xxhash64(*keys)
-    hot = _hot_keys(rows if probe is None else probe, key)
-    if not hot:
-        return rows.join(other, list(keys), how)
-    salts = F.coalesce(*(F.when(key.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
+    probed = (rows if probe is None else probe).select(*keys).sample(_PROBED_SHARE, seed=0)
+    salts, _ = hot_key_salts(probed, keys, F.lit(1))
     return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
 
 
-def _hot_keys(rows: DataFrame, key: Column) -> dict[int, list[int]]:
-    """The values of `key` that are hot, by the number of salts they need."""
-    probed = rows.select(key.alias("key")).sample(_PROBED_SHARE, seed=0)
-    counts = dict(probed.rollup("key").count().orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
-    fair_share = counts.pop(None, 0) / shuffle_partitions(rows)
-    hot = defaultdict(list)
-    for value, count in counts.items():
+def hot_key_salts(loads: DataFrame, keys: Sequence[str], rows: Column, *more: Column) -> tuple[Column | None, list]:
+    """The `salts` for joins on the keys, from a table that says how many `rows` each has; none if no key is hot.
+
+    The same pass works out `more` aggregates over the whole table, whose values are returned too.
+    """
+    key = F.xxhash64(*keys)
+    counted = loads.rollup(key.alias("_key")).agg(F.sum(rows).alias("_rows"), *more)
+    found = counted.orderBy(F.desc("_rows"), "_key").take(_MAX_HOT_KEYS + 1)
+    if not found:
+        return None, [None] * len(more)
+    (_, total, *totals), *heaviest = found
+    fair_share, hot = total / shuffle_partitions(loads), defaultdict(list)
+    for value, count, *_ in heaviest:
         if count > fair_share:
             # Four salts or more for each partition that the key fills, because salts land on partitions at random.
             hot[4 << math.ceil(math.log2(count / fair_share))].append(value)
-    return hot
+    choices = [F.when(key.isin(values), salts) for salts, values in hot.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None, totals
 
 
 def salted_join(
@@ -66,7 +67,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str] | None = None,
-    salts: int | Column = 16,
+    salts: int | Column | None = 16,
 ) -> DataFrame:
     """Join with every key's rows split over `salts` partitions, without looking at the rows first.
 
@@ -74,7 +75,7 @@ def salted_join(
     columns, all by default, so a retried task sends every row to the same place. Salting also gives both sides a
     shuffle that nothing downstream relies on, which lets adaptive execution cut a partition that is still too large.
     """
-    if is_small(rows) or is_small(other):
+    if salts is None or is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
     salts = F.lit(salts).cast("int")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
-from marketlens.extract.posts import PRODUCTS_FORM, SALES_FORM, Form, check_posts
+from marketlens.extract.posts import PRODUCTS_FORM, SALES_FORM, Form, check_posts, distinct_posts
 from marketlens.operators.ranking import with_new_ids
 from marketlens.schemas import data_columns
 from marketlens.sources.outputs import Mark
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Table, Warehouse
 
@@ -23,10 +24,13 @@ def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataF
     the number of the intake that saw it. The table and the quarantine each remember the last intake they took in. A
     request that is delivered again adds nothing, and a run that stopped halfway is completed by the next.
     """
-    checked = check_posts(requests, warehouse.stored("sellers").read(), form).withColumn("intake", F.lit(0))
-    journal = warehouse.table(f"{form.table}_posts", checked.schema, bucket_by="request_id")
-    mark = Mark("posts", journal.version().number + 1)
-    journal.append(checked.join(journal.read(), "request_id", "left_anti").withColumn("intake", F.lit(mark.position)))
+    with Scratch(warehouse.spark) as scratch:
+        posts = scratch.keep(distinct_posts(requests, form))
+        checked = check_posts(posts, warehouse.stored("sellers").read(), form).withColumn("intake", F.lit(0))
+        journal = warehouse.table(f"{form.table}_posts", checked.schema, bucket_by="request_id")
+        mark = Mark("posts", journal.version().number + 1)
+        unseen = checked.join(journal.read(), "request_id", "left_anti")
+        journal.append(unseen.withColumn("intake", F.lit(mark.position)))
     verdicts = journal.read()
 
     def due(table: Table, accepted: bool) -> DataFrame:

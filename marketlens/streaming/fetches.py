@@ -14,7 +14,10 @@ from marketlens.reports.malls import ORDER
 from marketlens.schemas import data_columns
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.runner import follow
-from marketlens.streaming.sinks import Intake, merge_into, upsert_into
+from marketlens.streaming.sinks import Intake, LiveTable, last_sent
+
+LIVE_ORDERS = LiveTable("live_cafe24_orders", partial(latest, keys=ORDER, order=cafe24.POSITION))
+LIVE_FETCHES = LiveTable("live_fetch_counts", partial(last_sent, keys=["platform", "window_start", "failed_seller"]))
 
 
 def ably_sales_writer(intake: Intake, pages: DataFrame) -> DataStreamWriter:
@@ -40,21 +43,19 @@ def stream_ably_sales(spark: SparkSession, source: str, output: str | None = Non
 
 
 def cafe24_orders_writer(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
-    """Upsert orders into `live_cafe24_orders`. The newest response wins, whichever arrives last."""
-    orders = cafe24.orders(cafe24.check_responses(responses, ["orders"]))
-    table = warehouse.table("live_cafe24_orders", orders.schema)
-    return merge_into(orders, table, lambda stored, batch: latest(stored.unionByName(batch), ORDER, cafe24.POSITION))
+    """Upsert orders into `LIVE_ORDERS`. The newest response wins, whichever arrives last."""
+    return LIVE_ORDERS.writer(warehouse, cafe24.orders(cafe24.check_responses(responses, ["orders"])))
 
 
 def stream_cafe24_order_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each Cafe24 order's latest state as responses land, and return it with the response it came from."""
     warehouse = Warehouse(spark, output, source)
     follow(warehouse, ["cafe24_responses"], partial(cafe24_orders_writer, warehouse))
-    return warehouse.read("live_cafe24_orders").drop("record_no")
+    return LIVE_ORDERS.read(warehouse).drop("record_no")
 
 
 def fetch_health_writer(warehouse: Warehouse, pages: DataFrame, responses: DataFrame) -> DataStreamWriter:
-    """Count fetches per platform and five minutes in `live_fetch_counts`.
+    """Count fetches per platform and five minutes in `LIVE_FETCHES`.
 
     Successes share one counter and failures have one per seller, which is all that an exact number of affected
     sellers needs.
@@ -73,15 +74,14 @@ def fetch_health_writer(warehouse: Warehouse, pages: DataFrame, responses: DataF
         .agg(F.count("*").alias("fetches"))
         .select("platform", F.col("window.start").alias("window_start"), "failed_seller", "fetches")
     )
-    table = warehouse.table("live_fetch_counts", counts.schema, bucket_by="window_start")
-    return upsert_into(counts, table, ["platform", "window_start", "failed_seller"])
+    return LIVE_FETCHES.writer(warehouse, counts)
 
 
 def fetch_health(warehouse: Warehouse) -> DataFrame:
     """The health of collection so far; it can be read while the job runs."""
     failures = sum_or_zero("fetches", F.col("failed_seller").isNotNull())
     return (
-        warehouse.read("live_fetch_counts")
+        LIVE_FETCHES.read(warehouse)
         .groupBy("platform", "window_start")
         .agg(
             F.sum("fetches").alias("fetch_count"),

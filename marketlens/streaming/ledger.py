@@ -9,26 +9,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.reports.figures import FIGURES, dated, figure_sums, line_figures, totals, trailing
 from marketlens.settings import ALL, DEFAULT_AS_OF, PLATFORMS
-from marketlens.sources.outputs import Mark
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.runner import follow
-from marketlens.streaming.sinks import upsert_into
+from marketlens.streaming.sinks import LiveTable, last_sent
+
+LIVE_KPIS = LiveTable("live_seller_kpis", partial(last_sent, keys=["user_id", "platform"]))
+LIVE_WEEKS = LiveTable("live_trailing_week", partial(last_sent, keys=["platform", "window_start"]))
 
 
 def seller_kpis_writer(warehouse: Warehouse, lines: DataFrame, as_of: datetime) -> DataStreamWriter:
-    """Publish in `live_seller_kpis` each seller's figures, per platform and overall, since a year before `as_of`.
+    """Publish in `LIVE_KPIS` each seller's figures, per platform and overall, since a year before `as_of`.
 
     Lines are only ever added to the figures, so their start cannot move: another `as_of` needs another warehouse.
     """
     known = F.col("platform").isin(*PLATFORMS)
     counted_under = F.when(known, F.array("platform", F.lit(ALL))).otherwise(F.lit([ALL]))
     figures = line_figures(trailing(lines, "year", as_of)).withColumn("platform", F.explode(counted_under))
-    kpis = totals(figures, "user_id", "platform")
-    table = warehouse.table("live_seller_kpis", kpis.schema)
-    table.create(Mark("as_of", as_of.isoformat()))
-    if table.position("as_of") != as_of.isoformat():
-        raise ValueError(f"the figures at {table.folder.path} were begun as of {table.position('as_of')}")
-    return upsert_into(kpis, table, ["user_id", "platform"])
+    folder = warehouse.output(LIVE_KPIS.name).folder
+    if "_as_of" not in folder.names():
+        folder.create_file("_as_of", as_of.isoformat().encode())
+    if (begun := folder.read_text("_as_of")) != as_of.isoformat():
+        raise ValueError(f"the figures at {folder.path} were begun as of {begun}")
+    return LIVE_KPIS.writer(warehouse, totals(figures, "user_id", "platform"))
 
 
 def stream_dashboard_kpis(
@@ -37,11 +39,11 @@ def stream_dashboard_kpis(
     """Keep every seller's yearly revenue, orders and returns current as order lines arrive, and return them."""
     warehouse = Warehouse(spark, output, source)
     follow(warehouse, ["order_ledger"], partial(seller_kpis_writer, warehouse, as_of=as_of))
-    return warehouse.read("live_seller_kpis")
+    return LIVE_KPIS.read(warehouse)
 
 
 def trailing_week_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Publish in `live_trailing_week` each platform's figures for the seven days that start on each day."""
+    """Publish in `LIVE_WEEKS` each platform's figures for the seven days that start on each day."""
     late = F.col("loaded_at") > F.col("order_ts") + F.expr("INTERVAL 24 HOURS")
     weeks = (
         line_figures(dated(lines))
@@ -49,12 +51,11 @@ def trailing_week_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWr
         .agg(*figure_sums(), F.count_if(late).alias("late_rows"))
         .select("platform", F.to_date("window.start").alias("window_start"), *FIGURES, "late_rows")
     )
-    table = warehouse.table("live_trailing_week", weeks.schema, bucket_by="window_start")
-    return upsert_into(weeks, table, ["platform", "window_start"])
+    return LIVE_WEEKS.writer(warehouse, weeks)
 
 
 def stream_trailing_week(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Maintain each platform's seven-day revenue, orders, returns and late arrivals for every day, and return them."""
     warehouse = Warehouse(spark, output, source)
     follow(warehouse, ["order_ledger"], partial(trailing_week_writer, warehouse))
-    return warehouse.read("live_trailing_week")
+    return LIVE_WEEKS.read(warehouse)

@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.extract.posts import SALES_FORM, check_posts
+from marketlens.extract.posts import SALES_FORM, check_posts, distinct_posts
 from marketlens.reports.sellers import ACCOUNT
 from marketlens.schemas import data_columns
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming.runner import follow
-from marketlens.streaming.sinks import Intake, merge_into, upsert_into
+from marketlens.streaming.sinks import LiveTable, each_batch, last_sent
 
 BURST_GAP = "300 seconds"
 
+LIVE_ACCOUNTS = LiveTable("live_account_state", partial(last_sent, keys=ACCOUNT))
+LIVE_POSTS = LiveTable("live_posted_sales")
+REFUSED_POSTS = LiveTable("live_posted_sales_quarantine")
+
 
 def _distinct_requests(requests: DataFrame, *types: str) -> DataFrame:
     addressed = F.col("user_id").isNotNull() & F.col("platform").isNotNull()
@@ -22,7 +27,7 @@ def _distinct_requests(requests: DataFrame, *types: str) -> DataFrame:
 
 
 def account_state_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
-    """Publish in `live_account_state` what the latest save or removal, by request time, says about each account."""
+    """Publish in `LIVE_ACCOUNTS` what the latest save or removal, by request time, says about each account."""
     saved = F.col("request_type") == "save_account"
     setting = F.struct(
         F.col("requested_at").alias("changed_at"),
@@ -44,14 +49,14 @@ def account_state_writer(warehouse: Warehouse, requests: DataFrame) -> DataStrea
             "request_count",
         )
     )
-    return upsert_into(state, warehouse.table("live_account_state", state.schema), ACCOUNT)
+    return LIVE_ACCOUNTS.writer(warehouse, state)
 
 
 def stream_account_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Track each seller's current account settings from their saves and removals, and return them."""
     warehouse = Warehouse(spark, output, source)
     follow(warehouse, ["seller_requests"], partial(account_state_writer, warehouse))
-    return warehouse.read("live_account_state")
+    return LIVE_ACCOUNTS.read(warehouse)
 
 
 def _fuse(bursts: DataFrame, together: Column) -> DataFrame:
@@ -60,6 +65,7 @@ def _fuse(bursts: DataFrame, together: Column) -> DataFrame:
         F.max("burst_end").alias("burst_end"),
         F.sum("request_count").alias("request_count"),
         F.min("first_request_id").alias("first_request_id"),
+        F.max("batch_id").alias("batch_id"),
     )
     return fused.drop("together")
 
@@ -77,8 +83,11 @@ def join_bursts(bursts: DataFrame) -> DataFrame:
     return _fuse(slots.withColumn("opens", opens), F.count_if("opens").over(timeline))
 
 
+LIVE_BURSTS = LiveTable("live_refresh_bursts", join_bursts)
+
+
 def refresh_bursts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
-    """Keep `live_refresh_bursts` complete after every batch, open bursts included.
+    """Keep `LIVE_BURSTS` complete after every batch, open bursts included.
 
     A session window would have to drop late requests or emit all its state each time. Here each new request is a
     burst of one that is fused with the stored ones, so a late request can still bridge two of them.
@@ -90,26 +99,39 @@ def refresh_bursts_writer(warehouse: Warehouse, requests: DataFrame) -> DataStre
         F.lit(1).cast("bigint").alias("request_count"),
         F.col("request_id").alias("first_request_id"),
     )
-    table = warehouse.table("live_refresh_bursts", presses.schema)
-    return merge_into(presses, table, lambda stored, batch: join_bursts(stored.unionByName(batch)))
+    return LIVE_BURSTS.writer(warehouse, presses)
 
 
 def stream_refresh_bursts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fold repeated presses of the refresh button into bursts, so that one collection can serve each."""
     warehouse = Warehouse(spark, output, source)
     follow(warehouse, ["seller_requests"], partial(refresh_bursts_writer, warehouse))
-    return warehouse.read("live_refresh_bursts")
+    return LIVE_BURSTS.read(warehouse)
+
+
+def posted_sales_writer(warehouse: Warehouse, sellers: DataFrame, requests: DataFrame) -> DataStreamWriter:
+    """Append each valid posted order line to `LIVE_POSTS` once, and the others with their errors to `REFUSED_POSTS`."""
+
+    def routes(checked: DataFrame) -> dict[LiveTable, DataFrame]:
+        return {
+            LIVE_POSTS: checked.where("accepted").select("request_id", *data_columns("ably_sales")),
+            REFUSED_POSTS: checked.where("NOT accepted").select("request_id", "user_id", "body", "errors"),
+        }
+
+    posts = distinct_posts(requests, SALES_FORM)
+    no_posts = check_posts(warehouse.spark.range(0).select().to(posts.schema), sellers, SALES_FORM)
+    tables = {live: live.open(warehouse, rows.schema) for live, rows in routes(no_posts).items()}
 
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            for live, rows in routes(scratch.keep(check_posts(batch, sellers, SALES_FORM))).items():
+                live.add(tables[live], rows, batch_id)
 
-def posted_sales_writer(intake: Intake, sellers: DataFrame, requests: DataFrame) -> DataStreamWriter:
-    """Append each valid posted order line once, and quarantine the others with their body and per-field errors."""
-    checked = check_posts(requests, sellers, SALES_FORM)
-    return intake.writer(checked.withColumn("body", F.when(~F.col("accepted"), F.col("body"))))
+    return each_batch(posts, LIVE_POSTS.checkpoint(warehouse), judge)
 
 
 def stream_posted_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate posted order lines as they arrive, and return the table of accepted ones."""
     warehouse = Warehouse(spark, output, source)
-    intake = Intake(warehouse, "live_posted_sales")
-    follow(warehouse, ["seller_requests"], partial(posted_sales_writer, intake, warehouse.stored("sellers").read()))
-    return intake.accepted().select("request_id", *data_columns("ably_sales"))
+    follow(warehouse, ["seller_requests"], partial(posted_sales_writer, warehouse, warehouse.stored("sellers").read()))
+    return LIVE_POSTS.read(warehouse)

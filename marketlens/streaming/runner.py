@@ -4,27 +4,18 @@ from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.functions.times import epoch_micros
 from marketlens.schemas import SCHEMAS
 from marketlens.session import configured
 from marketlens.sources.folders import Folder
-from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Warehouse
 
 # A backlog is taken in at least this many batches, so that results appear early, and in batches of at most this size.
 MIN_BATCHES = 3
 MAX_BATCH_BYTES = 256 << 30
 
-# When each table's rows arrived.
-_ARRIVAL = {
-    "ably_pages": "fetched_at",
-    "cafe24_responses": "fetched_at",
-    "seller_requests": "requested_at",
-    "order_ledger": "loaded_at",
-}
+_INBOX_FILE_BYTES = 128 << 20
 
 # State that never expires must not live on the heap. These apply unless the session has chosen otherwise.
 _STATE_ON_DISK = {
@@ -61,52 +52,39 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | No
     start(spark, writer, partitions, availableNow=True).awaitTermination()
 
 
-class _Replay:
-    """A table that is one file, cut into spans of arrival time that land in an inbox one after another."""
-
-    def __init__(self, warehouse: Warehouse, table: str):
-        self._inbox = Folder(warehouse.spark, f"{warehouse.path}/inbox/{table}")
-        self._waiting = self._inbox.new_name("waiting")
-        self.path = f"{self._inbox.path}/landed-*"
-
-        rows, moment = read_table(warehouse.spark, warehouse.source, table), epoch_micros(F.col(_ARRIVAL[table]))
-        first, last = (value or 0 for value in rows.agg(F.min(moment), F.max(moment)).first())
-        span = F.least(F.floor((moment - first) / (last - first + 1) * MIN_BATCHES), F.lit(MIN_BATCHES - 1))
-        rows.withColumn("span", span).write.parquet(f"{self._inbox.path}/{self._waiting}", partitionBy="span")
-
-    def land(self, span: int) -> None:
-        """Let the span's rows appear all at once, unless it has none or they landed in an earlier run."""
-        waiting, landed = f"span={span}", f"landed-{span}"
-        if waiting in self._inbox.names(self._waiting) and landed not in self._inbox.names():
-            self._inbox.rename_own(f"{self._waiting}/{waiting}", landed)
-
-    def close(self) -> None:
-        self._inbox.remove_own(self._waiting)
+def _deliver_file(source: Folder, table: str, inbox: Folder) -> None:
+    """Split the rows that a single-file table has gained into files of the inbox, unless the file is unchanged."""
+    name, reader = f"{table}.parquet", source.spark.read.schema(SCHEMAS[table])
+    delivery = f"delivery-{source.modified(name)}-{source.size(name)}"
+    earlier = [entry for entry in inbox.names() if entry.startswith("delivery-")]
+    if delivery in earlier:
+        return
+    rows = reader.parquet(f"{source.path}/{name}")
+    if earlier:
+        delivered = reader.parquet(*(f"{inbox.path}/{entry}" for entry in earlier))
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"{source.path}/{name} has lost rows that were streamed; start in another warehouse")
+        rows = rows.exceptAll(delivered)
+    draft = inbox.new_name("draft")
+    rows.repartition(max(MIN_BATCHES, source.size(name) // _INBOX_FILE_BYTES)).write.parquet(f"{inbox.path}/{draft}")
+    inbox.rename_own(draft, delivery)
 
 
 def follow(warehouse: Warehouse, tables: Sequence[str], writer: Callable[..., DataStreamWriter]) -> None:
     """Give `writer` one stream per source table and run its job until it has caught up.
 
-    A table that is a folder is streamed where it lies, and the next call resumes with the files added since. A single
-    file can never grow, so it is replayed in order of arrival, the job stopping and resuming between the spans.
+    A table that is a folder is streamed where it lies, and the next call resumes with the files added since. Spark
+    takes a file into one batch and never looks at it again, so a table that is a single file goes through an inbox.
     """
     spark, source = warehouse.spark, Folder(warehouse.spark, warehouse.source)
-    streams, replays = [], []
+    # Adaptive execution cannot merge state partitions, and single files need no more than there are cores.
+    streams, partitions = [], spark.sparkContext.defaultParallelism
     for table in tables:
-        name = f"{table}.parquet"
-        if source.is_file(name):
-            replays.append(_Replay(warehouse, table))
-            streams.append(read_stream(spark, replays[-1].path, table))
+        if source.is_file(name := f"{table}.parquet"):
+            inbox = Folder(spark, f"{warehouse.path}/inbox/{table}")
+            _deliver_file(source, table, inbox)
+            path, size = f"{inbox.path}/delivery-*", inbox.size("")
         else:
-            batch_bytes = min(source.size(name) // MIN_BATCHES + 1, MAX_BATCH_BYTES)
-            streams.append(read_stream(spark, f"{source.path}/{name}", table, batch_bytes))
-
-    # Adaptive execution cannot merge state partitions, and input that never grows needs no more than there are cores.
-    partitions = spark.sparkContext.defaultParallelism if len(replays) == len(tables) else None
-    job = writer(*streams)
-    for span in range(MIN_BATCHES if replays else 1):
-        for replay in replays:
-            replay.land(span)
-        catch_up(spark, job, partitions)
-    for replay in replays:
-        replay.close()
+            path, size, partitions = f"{source.path}/{name}", source.size(name), None
+        streams.append(read_stream(spark, path, table, min(size // MIN_BATCHES + 1, MAX_BATCH_BYTES)))
+    catch_up(spark, writer(*streams), partitions)

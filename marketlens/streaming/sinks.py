@@ -1,44 +1,78 @@
 """Where streams end. Each sink applies a batch exactly once, also when a restart replays it."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.warehouse import Table, Warehouse
 
+# Appended batches are folded together once this many of a similar size have gathered.
+FOLDED_AT_ONCE = 8
 
-def merge_into(stream: DataFrame, table: Table, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataStreamWriter:
-    """After each batch, replace the buckets that it touches by `merge(stored, batch)`.
 
-    The table records the batch id with the rows. The checkpoint lies in the table's folder, so the two stay together.
-    """
+def each_batch(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every batch, with its id, to `apply`, which may read it as often as it needs."""
+
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(stream.sparkSession) as scratch:
+            # This also runs a replayed batch, whose state Spark must commit even though the tables skip it.
+            apply(scratch.keep(batch), batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(kept).option("checkpointLocation", checkpoint)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(table.spark) as scratch:
-            # This also runs a replayed batch, whose state Spark must commit even though the table skips it.
-            rows = scratch.keep(batch)
-            # Clearing up before the write leaves readers of the current version one batch to finish.
-            table.vacuum()
-            table.rewrite(rows, lambda stored: merge(stored, rows), Mark("stream", batch_id))
 
-    table.create()
-    checkpoint = f"{table.folder.path}/_checkpoint"
-    return stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+def last_sent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a streaming aggregate, which sends each changed group once per batch."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_newest")).select(*keys, "_newest.*")
 
 
-def upsert_into(stream: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep the table equal to a streaming aggregate, which sends each changed group once per batch."""
+@dataclass(frozen=True)
+class LiveTable:
+    """A table to which a stream only appends, so that a batch costs its own size however much is stored.
+
+    `resolve` turns any run of appended rows, each with its `batch_id`, into the fewer rows that they amount to. It is
+    applied on reading, and now and then to the newest batches, to keep files few. Older rows take part in that only
+    once as much has been added after them, so a row is rewritten once each time that the table doubles.
+    """
+
+    name: str
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current rows, as of the last finished batch."""
+        return self.resolve(warehouse.read(self.name)).drop("batch_id")
+
+    def open(self, warehouse: Warehouse, schema: StructType) -> Table:
+        """The table behind it, for rows of the schema."""
+        table = warehouse.table(self.name, StructType([*schema, StructField("batch_id", LongType())]))
+        table.create()
+        return table
+
+    def add(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch to the opened table, unless it is there already."""
+        parts = table.version().folders
+        sizes = [table.version().folder_bytes[part] for part in parts]
+        first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(parts))
+        if len(parts) - first >= FOLDED_AT_ONCE:
+            # What the previous fold superseded has stayed until now, for readers that were still at it.
+            table.vacuum()
+            table.rewrite_parts(parts[first:], parts[:first], self.resolve)
+        table.append(rows.withColumn("batch_id", F.lit(batch_id)), Mark("stream", batch_id))
 
-    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        both = stored.withColumn("_age", F.lit(1)).unionByName(changed.withColumn("_age", F.lit(0)))
-        newest = F.min_by(F.struct(*(name for name in stored.columns if name not in keys)), "_age")
-        return both.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
+    def checkpoint(self, warehouse: Warehouse) -> str:
+        """It lies in the table's folder, so that the two stay together."""
+        return f"{warehouse.path}/{self.name}/_checkpoint"
 
-    return merge_into(stream, table, upsert)
+    def writer(self, warehouse: Warehouse, stream: DataFrame) -> DataStreamWriter:
+        return each_batch(stream, self.checkpoint(warehouse), partial(self.add, self.open(warehouse, stream.schema)))
 
 
 class Intake:
