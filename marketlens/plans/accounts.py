@@ -1,22 +1,22 @@
 """Applying sellers' requests to save an account, remove one, or leave the service."""
 
-import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
+from marketlens.functions.numbers import sum_or_zero
 from marketlens.operators.joins import with_row_counts
 from marketlens.operators.ranking import with_new_ids
+from marketlens.operators.unions import union_all, union_labelled
 from marketlens.reports.quality import row_count_changes
 from marketlens.reports.sellers import ACCOUNT, ORDER_TABLES, first_accounts, owners
 from marketlens.settings import ACCOUNT_PLATFORMS
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
-from marketlens.sources.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from marketlens.sources.warehouse import Table, Warehouse
 
 # The tables whose rows go when their seller does.
 CASCADE = ("shop_accounts", "ably_sales", "ably_products")
@@ -93,22 +93,39 @@ def account_removal(spark: SparkSession, source: str, output: str | None = None)
     return counted.select(*ACCOUNT, "accounts_removed", "accounts_left", "order_rows_kept")
 
 
+def erasure_report(tables: Mapping[str, Table], leaving: DataFrame) -> DataFrame:
+    """A 'file' row for each superseded file that still holds rows of deleted sellers, and a 'verdict' on them all.
+
+    The verdict's `item` is 'erased' if there is no such file and else 'pending'.
+    """
+    traces = []
+    for name, table in tables.items():
+        gone = leaving.join(table.read().select("user_id").distinct(), "user_id", "left_anti")
+        old = table.read_paths(table.vacuum()).select("user_id", F.input_file_name().alias("item"))
+        held = old.groupBy("user_id", "item").count().join(gone, "user_id", "left_semi")
+        traces.append(held.withColumn("table_name", F.lit(name)))
+    files = union_all(traces).groupBy("table_name", "item").agg(F.sum("count").alias("held_rows"))
+    outcome = F.when(F.count("*") == 0, "erased").otherwise("pending")
+    verdict = files.agg(outcome.alias("item"), sum_or_zero("held_rows").alias("held_rows"))
+    return union_labelled({"file": files, "verdict": verdict}, "kind")
+
+
 def delete_sellers(warehouse: Warehouse, leaving: DataFrame) -> DataFrame:
     """Erase the sellers and everything that cascades from them. Returns row counts per table and seller.
 
     The seller's own row goes last: after a stop it is still there to say whose other rows have to go. Superseded
-    files that this run wrote are removed; those of earlier runs are logged for the storage's expiry rule.
+    files that this run wrote are removed; a job never removes those of earlier runs, so `seller_erasure` lists the
+    ones that whoever runs the storage still has to erase.
     """
     tables = {name: warehouse.stored(name) for name in ("sellers", *CASCADE)}
     before = {name: table.read() for name, table in tables.items()}
-    known = leaving.select("user_id").distinct().join(before["sellers"], "user_id", "left_semi")
+    leaving = leaving.select("user_id").distinct()
+    known = leaving.join(before["sellers"], "user_id", "left_semi")
     run_together(warehouse.spark, [partial(tables[name].delete, known) for name in CASCADE])
     tables["sellers"].delete(known)
     after = {name: table.read() for name, table in tables.items()}
     counts = warehouse.publish("seller_deletions", row_count_changes(before, after))
-    for table in tables.values():
-        for path in table.vacuum():
-            log.warning("%s is superseded and may hold deleted sellers' rows until it expires", path)
+    warehouse.publish("seller_erasure", erasure_report(tables, leaving))
     return counts
 
 
