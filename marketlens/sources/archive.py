@@ -1,31 +1,54 @@
 """Saved pages and responses as folders of text files, the form in which collectors hand them over."""
 
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.sizes import input_bytes
+from marketlens.sources.folders import Folder
 
 # A shelf takes a few thousand pages.
 _STORED_BYTES_PER_SHELF = 4 << 20
 _MIN_SHELVES = 64
 
-_PAGE_PATH = r"/page=(-?[0-9]+)_(-?[0-9]+)_([^/]*)/[^/]*$"
+_PAGE_PATH = r"/page_(-?[0-9]+)_(-?[0-9]+)_([^/]*)\.html$"
 
 _RESPONSE_LINE = "response_id bigint, user_id bigint, mall_id string, body string, entity string"
 
 
 def save_pages(pages: DataFrame, path: str) -> None:
-    """Write each page that has HTML as one file in `shelf=<n>/page=<user_id>_<page_id>_<entity>/`.
+    """Write each page that has HTML as the file `shelf-<n>/page_<user_id>_<page_id>_<entity>.html`.
 
     Pages are spread over shelves by their id, so a large seller fills no folder and shelves are listed in parallel.
+    Spark's writers cannot name a file, so the tasks write through PyArrow. A file appears under its name only when it
+    is complete, so a task that runs twice does no harm.
     """
+    root = Folder(pages.sparkSession, path).create().replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        files, folder = FileSystem.from_uri(root)
+        for batch in batches:
+            for shelf in batch["shelf"].unique():
+                files.create_dir(f"{folder}/shelf-{shelf}")
+            for shelf, name, html in zip(*batch.columns):
+                draft = f"{folder}/shelf-{shelf}/.{uuid4().hex}"
+                with files.open_output_stream(draft) as stream:
+                    stream.write(html.as_buffer())
+                files.move(draft, f"{folder}/shelf-{shelf}/page_{quote(name.as_py(), safe='')}.html")
+        yield from ()
+
     shelves = _MIN_SHELVES + input_bytes(pages) // _STORED_BYTES_PER_SHELF
-    files = pages.where(F.col("html").isNotNull()).select(
+    named = pages.where(F.col("html").isNotNull()).select(
         F.pmod(F.xxhash64("page_id"), F.lit(shelves)).alias("shelf"),
-        F.concat_ws("_", "user_id", "page_id", "entity").alias("page"),
+        F.concat_ws("_", "user_id", "page_id", "entity").alias("name"),
         "html",
     )
-    files.write.partitionBy("shelf", "page").text(path)
+    named.mapInArrow(write, "nothing int").collect()
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
