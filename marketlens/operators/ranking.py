@@ -1,8 +1,7 @@
 """Ranks, running totals and ids that never sort a whole group in one task."""
 
-from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,53 +25,43 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def rank_all(rows: DataFrame, key: Column, rank: str) -> DataFrame:
-    """Add `rank`, 1 plus the number of rows with a lower `key` (a non-null integer), and sort the rows by it.
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch | None, *count: int) -> DataFrame:
+    """Add `_range`, which cuts the ordered rows into parts of equal size, `count` of them if that is given.
 
-    Quantiles of the key cut the rows into parts of equal size, and a count per part says where its ranks start, so
-    the rows are shuffled only once. Rows equal to a cut all tie; a key so frequent that it is several cuts is shared
-    out among their parts.
+    The cut is written down because Spark would choose other bounds the next time.
     """
-    keyed = rows.withColumn("_key", key)
-    cuts = _even_cuts(keyed.select("_key"))
+    ranged = rows.repartitionByRange(*count, *order).withColumn("_range", F.spark_partition_id())
+    return (scratch or Scratch(rows.sparkSession)).keep(ranged)
 
-    # Group 2n holds the keys between the cuts n - 1 and n, and group 2n + 1 those equal to cut n.
-    tied = F.col("_key").eqNullSafe(_element(cuts, "_below"))
-    grouped = _with_cuts_below(keyed, cuts).withColumn("_group", 2 * F.col("_below") + tied.cast("int"))
-    sizes = dict(grouped.groupBy("_group").count().collect()) if cuts else {}
-    starts = list(accumulate((sizes.get(group, 0) for group in range(2 * len(cuts))), initial=0))
-
-    copies = Counter(cuts)
-    # The input partition is hashed too, which parts exact copies of a row and is the same when a task is retried.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    share = F.pmod(row_hash, _element([copies[cut] for cut in cuts], "_below"))
-    placed = grouped.withColumn("_part", (F.col("_below") + F.when(tied, share).otherwise(0)).cast("int"))
-    in_part = F.rank().over(Window.partitionBy("_part").orderBy("_key"))
-    ranks = _element(starts, "_group") + F.when(tied, 1).otherwise(in_part)
-    return placed.repartitionById(len(cuts) + 1, "_part").select(ranks.alias(rank), *rows.columns)
-
-
-def _even_cuts(keys: DataFrame) -> list[int]:
-    """Rough quantiles, from about a hundred keys per part. They affect how evenly work is spread, never a result."""
-    count = keys.count()
-    parts = min(shuffle_partitions(keys), count // _MIN_PART_ROWS)
-    if parts < 2:
-        return []
-    drawn = sorted(key for (key,) in keys.sample(100 * parts / count, seed=0).collect())
-    return [drawn[len(drawn) * part // parts] for part in range(1, parts)]
-
-
-def _element(values: list[int], index: Column | str) -> Column:
-    return F.get(F.expr(f"CAST(array({', '.join(map(str, values))}) AS array<bigint>)"), index)
 
+def rank_all(
+    rows: DataFrame, key: Column, rank: str, scratch: Scratch | None = None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `rank`, 1 plus the number of the group's rows with a lower non-null `key`, and sort by group and rank.
 
-def _with_cuts_below(keyed: DataFrame, cuts: list[int]) -> DataFrame:
-    """Add `_below`, the number of the sorted cuts that are less than `_key`, by binary search."""
-    below, keyed = F.col("_below"), keyed.withColumn("_below", F.lit(0))
-    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        passed = _element(cuts, below + (step - 1)) < F.col("_key")
-        keyed = keyed.withColumn("_below", below + F.when(passed, step).otherwise(0))
-    return keyed
+    The rows are counted, sampled and read, so they should come from written files. Their place there breaks ties, so
+    a frequent key spans ranges like any others. Each range ranks its own rows and adds the sizes of those before it.
+    """
+    ranges = max(min(shuffle_partitions(rows), rows.count() // _MIN_PART_ROWS), 1)
+    keyed = rows.withColumns({"_key": key, "_tie": F.monotonically_increasing_id()})
+    ranged, piece = _in_ranges(keyed, [*within, "_key", "_tie"], scratch, ranges).drop("_tie"), ["_range", *within]
+
+    # A piece's `_head` has the rows before it, their highest key, and where the rows with that key begin, negated.
+    last = F.max(F.struct("_key", "count")).alias("_last")
+    sizes = ranged.groupBy(*piece, "_key").count().groupBy(*piece).agg(F.sum("count").alias("_size"), last)
+    in_order = Window.partitionBy(*within).orderBy("_range")
+    sizes = sizes.withColumn("_start", _sum_of_earlier(F.col("_size"), in_order))
+    tail = F.struct("_last._key", (F.col("_last.count") - F.col("_size") - F.col("_start")).alias("_minus_start"))
+    carried = F.max(tail).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    heads = sizes.select(*piece, F.struct("_start", carried.alias("_carried")).alias("_head"))
+
+    # Each head sorts in front of its piece, so that no join disturbs the order.
+    ordered = Window.partitionBy(*piece).orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head = F.first("_head").over(ordered)
+    continued = F.when(F.col("_key") == head["_carried"]["_key"], 1 - head["_carried"]["_minus_start"])
+    ranks = F.coalesce(continued, head["_start"] + F.rank().over(ordered) - 1)
+    placed = union_all([ranged, heads]).repartitionById(ranges, "_range").withColumn(rank, ranks)
+    return placed.where(F.col("_head").isNull()).select(rank, *rows.columns)
 
 
 def running_total(
@@ -82,11 +71,9 @@ def running_total(
 
     Keys must not be null and `order` must leave no ties; without keys all rows are one group. The rows are cut into
     ranges of equal size, so a large group spans many. Each range adds up its own rows and starts from the subtotals
-    of the ranges before it. The cut is written down first because Spark would choose other bounds the next time.
+    of the ranges before it.
     """
-    piece = [*keys, "_range"]
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = (scratch or Scratch(rows.sparkSession)).keep(ranged)
+    ranged, piece = _in_ranges(rows, [*keys, *order], scratch), [*keys, "_range"]
     group = Window.partitionBy(*keys)
     starts = (
         ranged.groupBy(*piece)
@@ -105,6 +92,15 @@ def _sum_of_earlier(value: Column, ordered: WindowSpec) -> Column:
     return null_to_zero(F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
 
 
+class IdBounds(NamedTuple):
+    """The first and last arrival, the highest position within one, and the highest id in use; null where none is."""
+
+    first: int | None
+    last: int | None
+    stride: int | None
+    used: int | None
+
+
 def with_new_ids(
     rows: DataFrame,
     stored: DataFrame,
@@ -113,18 +109,20 @@ def with_new_ids(
     position: str | None = None,
     *,
     arrivals: DataFrame | None = None,
+    bounds: IdBounds | None = None,
 ) -> DataFrame:
     """Add ids above all stored ones that rise with `arrival` and, within one arrival, with `position` (from 1).
 
     An id is worked out from the row alone, so it needs no shuffle and a retried task assigns the same one. Ids have
     gaps. Arrivals that lie so far apart as to use up a thousandth of the free ids are numbered consecutively first.
-    `arrivals` may name a superset of the rows that is cheaper to scan for the bounds.
+    `arrivals` may name a superset of the rows that is cheaper to scan, and known `bounds` save the scan.
     """
     arrivals = rows if arrivals is None else arrivals
     place = F.col(position) if position else F.lit(1)
-    bounds = union_all([arrivals.select(arrival, place.alias("_place")), stored.select(F.col(name).alias("_used"))])
-    extremes = bounds.agg(F.min(arrival), F.max(arrival), F.max("_place"), F.max("_used")).first()
-    first, last, stride, used = (value or 0 for value in extremes)
+    if bounds is None:
+        both = union_all([arrivals.select(arrival, place.alias("_place")), stored.select(F.col(name).alias("_used"))])
+        bounds = both.agg(F.min(arrival), F.max(arrival), F.max("_place"), F.max("_used")).first()
+    first, last, stride, used = (value or 0 for value in bounds)
     if (last - first + 1) * stride <= (2**63 - used) // 1000:
         return rows.withColumn(name, (F.col(arrival) - first) * stride + place + used)
     numbered = running_total(arrivals.select(arrival).distinct(), [], [F.col(arrival)], F.lit(1))

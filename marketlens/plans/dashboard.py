@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +10,9 @@ from pyspark.sql.types import StructType
 from marketlens.concurrency import run_together
 from marketlens.functions.times import PERIODS
 from marketlens.operators.sizes import input_bytes
-from marketlens.operators.unions import union_all
 from marketlens.reports import dashboard
-from marketlens.reports.figures import FIGURES, in_periods, line_figures, platform_entries, totals, trailing
-from marketlens.settings import ABLY, DEFAULT_AS_OF, HOMEPAGE, SMART_STORE
+from marketlens.reports.figures import in_periods, line_figures, platform_entries, totals, trailing
+from marketlens.settings import ABLY, DEFAULT_AS_OF, HOMEPAGE, LEDGER, SMART_STORE
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 from marketlens.sources.warehouse import Table, Warehouse
@@ -30,41 +28,38 @@ _SELLER_DOCUMENT = """
     platforms array<struct<platform string, sales bigint, order_count bigint, return_count bigint>>"""
 
 
-def _publish_totals(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> None:
-    """Four panels from one scan that adds up each period, platform and month. The trend always covers the year."""
-    figures = dashboard.monthly_figures(in_periods(lines, [*periods, "year"], as_of))
-    sums = figures.groupBy("period", "platform", "month").agg(*(F.sum(name).alias(name) for name in FIGURES))
-    # A row without figures for each period makes a period without sales show zeros.
-    every_period = warehouse.spark.range(1).select(F.explode(F.lit(list(periods))).alias("period"))
+def _filed_by_platform(tabs: DataFrame) -> DataFrame:
+    return tabs.withColumn("tab", F.col("platform")).replace(_TABS, subset="tab")
+
+
+def publish_dashboard(
+    warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime
+) -> dict[str, DataFrame]:
+    """Write every panel and order list for the periods as a `dashboard_*` result, and return the panels read back.
+
+    The lines are scanned once. Their trailing year, which holds every period, feeds all the results.
+    """
+    if not periods or not set(periods) <= set(PERIODS):
+        raise ValueError(f"choose one or more periods from {', '.join(PERIODS)}")
+
+    def publish_panels() -> dict[str, DataFrame]:
+        panels = dashboard.all_panels(year, periods, as_of, scratch)
+        written = warehouse.publish_all({f"dashboard_{name}": rows for name, rows in panels.items()})
+        return dict(zip(panels, written.values()))
+
+    def publish_details() -> None:
+        # A shorter period's list is the head of a longer one's, so one ranking serves them all.
+        ranked = dashboard.ranked_details(trailing(year, max(periods, key=PERIODS.index), as_of), scratch)
+        details = in_periods(ranked, periods, as_of).sortWithinPartitions("period", "recency_rank")
+        warehouse.publish("dashboard_order_details", details, ["period"])
+
+    def publish_tabs() -> None:
+        tabs = dashboard.order_tabs(in_periods(year, periods, as_of), ["period"])
+        warehouse.publish("dashboard_platform_orders", _filed_by_platform(tabs), ["period", "tab"])
+
     with Scratch(warehouse.spark) as scratch:
-        sums = scratch.keep(sums)
-        asked, year = sums.where(F.col("period").isin(*periods)), sums.where(F.col("period") == "year")
-        panels = {
-            "dashboard_key_figures": dashboard.key_figures(union_all([asked, every_period]), ["period"]),
-            "dashboard_platform_mix": dashboard.platform_shares(asked, ["period"]),
-            "dashboard_trend": dashboard.revenue_trend(year),
-            "dashboard_platform_trend": dashboard.platform_trend(year),
-        }
-        warehouse.publish_all(panels)
-
-
-def _publish_details(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> None:
-    """A shorter period's list is the head of a longer one's, so one ranking serves them all."""
-    ranked = dashboard.ranked_details(trailing(lines, max(periods, key=PERIODS.index), as_of))
-    details = in_periods(ranked, periods, as_of).sortWithinPartitions("period", "recency_rank")
-    warehouse.publish("dashboard_order_details", details, ["period"])
-
-
-def publish_dashboard(warehouse: Warehouse, lines: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
-    """Write every panel for the periods as a `dashboard_*` result, and return the key figures."""
-    products = dashboard.product_shares(in_periods(lines, periods, as_of), ["period"])
-    writes = [
-        partial(_publish_totals, warehouse, lines, periods, as_of),
-        partial(_publish_details, warehouse, lines, periods, as_of),
-        partial(warehouse.publish, "dashboard_product_mix", products, ["period"]),
-    ]
-    run_together(warehouse.spark, writes)
-    return warehouse.read("dashboard_key_figures")
+        year = scratch.keep(trailing(lines, "year", as_of).select(*dashboard.DETAIL_COLUMNS, "cancel_return"))
+        return run_together(warehouse.spark, [publish_panels, publish_details, publish_tabs])[0]
 
 
 def dashboard_build(
@@ -73,31 +68,41 @@ def dashboard_build(
     output: str | None = None,
     periods: str | Sequence[str] = PERIODS,
     as_of: datetime = DEFAULT_AS_OF,
-    lines: str = "order_ledger",
+    lines: str = LEDGER,
 ) -> DataFrame:
-    """Write key figures, trend, platform and product mix and order details per period. Returns the key figures.
+    """Write key figures, trend, platform and product mix and the order lists per period. Returns the key figures.
 
     `lines` names the input table: the ledger, or 'unified_orders'. An unknown period is refused before any work.
     """
     periods = [periods] if isinstance(periods, str) else periods
-    return publish_dashboard(Warehouse(spark, output), read_table(spark, source, lines), periods, as_of)
+    return publish_dashboard(Warehouse(spark, output), read_table(spark, source, lines), periods, as_of)["key_figures"]
 
 
 def order_details(
-    spark: SparkSession, source: str, output: str | None = None, period: str = "year", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    period: str = "year",
+    as_of: datetime = DEFAULT_AS_OF,
+    lines: str = LEDGER,
 ) -> DataFrame:
     """Write every order line of the trailing period, newest first, and return the list."""
-    details = dashboard.ranked_details(dashboard.read_period(spark, source, period, as_of))
-    return Warehouse(spark, output).publish("order_details", details)
+    shown = dashboard.read_period(spark, source, period, as_of, lines).select(*dashboard.DETAIL_COLUMNS)
+    with Scratch(spark) as scratch:
+        return Warehouse(spark, output).publish("order_details", dashboard.ranked_details(scratch.keep(shown), scratch))
 
 
 def platform_order_tabs(
-    spark: SparkSession, source: str, output: str | None = None, period: str = "month", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    period: str = "month",
+    as_of: datetime = DEFAULT_AS_OF,
+    lines: str = LEDGER,
 ) -> DataFrame:
     """Write each platform's order table for the trailing period to a folder of its own, and return them all."""
-    tabs = dashboard.order_tabs(dashboard.read_period(spark, source, period, as_of))
-    filed = tabs.withColumn("tab", F.col("platform")).replace(_TABS, subset="tab")
-    return Warehouse(spark, output).publish("platform_order_tabs", filed, ["tab"]).drop("tab")
+    tabs = dashboard.order_tabs(dashboard.read_period(spark, source, period, as_of, lines))
+    return Warehouse(spark, output).publish("platform_order_tabs", _filed_by_platform(tabs), ["tab"]).drop("tab")
 
 
 def order_tab(warehouse: Warehouse, platform: str) -> DataFrame:
@@ -123,11 +128,11 @@ def seller_dashboards(warehouse: Warehouse) -> Table:
 
 
 def seller_dashboard_export(
-    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
 ) -> DataFrame:
     """Export every seller's weekly, monthly and yearly figures as JSON, replacing the last export, and read it back."""
-    lines, sellers = read_table(spark, source, "order_ledger"), read_table(spark, source, "sellers")
-    documents = seller_documents(lines, sellers, EXPORTED_PERIODS, as_of)
+    sellers = read_table(spark, source, "sellers")
+    documents = seller_documents(read_table(spark, source, lines), sellers, EXPORTED_PERIODS, as_of)
     export = seller_dashboards(Warehouse(spark, output))
     export.overwrite(documents, expected_bytes=sellers.count() * _EXPORTED_BYTES_PER_SELLER)
     return export.read().select("user_id", "period", F.inline("platforms"))

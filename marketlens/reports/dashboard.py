@@ -1,10 +1,11 @@
 """The dashboard's panels.
 
 Each takes order lines that are already cut to a period. By default it covers all sellers together; where it adds up,
-`by=["user_id"]` gives every seller their own in the same pass.
+`by=["user_id"]` gives every seller their own in the same pass. Every job's `lines` names the table to read: the
+ledger, or 'unified_orders' for what the daily run collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from marketlens.functions.numbers import null_to_zero, with_thousands
 from marketlens.functions.text import dash_if_missing
 from marketlens.functions.times import epoch_micros, month_label, month_of, time_text
 from marketlens.operators.ranking import rank_all
-from marketlens.reports.figures import line_figures, platform_totals, trailing
-from marketlens.settings import DEFAULT_AS_OF, HOMEPAGE, PLATFORMS
+from marketlens.operators.unions import union_all
+from marketlens.reports.figures import FIGURES, in_periods, line_figures, platform_totals, trailing
+from marketlens.settings import ALL, DEFAULT_AS_OF, HOMEPAGE, LEDGER, PLATFORMS
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 
 DETAIL_COLUMNS = (
@@ -67,9 +70,9 @@ def product_shares(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return known.groupBy(*by, "platform", "product_name").agg(F.count("quantity").alias("line_count"))
 
 
-def ranked_details(lines: DataFrame) -> DataFrame:
-    """The lines' display columns, newest first, with `recency_rank`: 1 plus the number of later lines."""
-    return rank_all(lines.select(*DETAIL_COLUMNS), -epoch_micros(F.col("order_ts")), "recency_rank")
+def ranked_details(lines: DataFrame, scratch: Scratch, by: Sequence[str] = ()) -> DataFrame:
+    """Written lines' display columns, newest first, with `recency_rank`: 1 plus the number of later lines."""
+    return rank_all(lines.select(*by, *DETAIL_COLUMNS), -epoch_micros(F.col("order_ts")), "recency_rank", scratch, by)
 
 
 def order_tabs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -84,38 +87,83 @@ def order_tabs(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_period(spark: SparkSession, source: str, period: str, as_of: datetime) -> DataFrame:
-    """The ledger's lines of a trailing period."""
-    return trailing(read_table(spark, source, "order_ledger"), period, as_of)
+def all_panels(
+    lines: DataFrame, periods: Sequence[str], as_of: datetime, scratch: Scratch, owners: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Every panel that adds up, for each period and for each of the `owners` if given. The trends cover the year."""
+    owners = lines.sparkSession.range(1).select() if owners is None else owners
+    by, by_period = owners.columns, [*owners.columns, "period"]
+    figures = monthly_figures(in_periods(lines, [*periods, "year"], as_of)).groupBy(*by_period, "platform", "month")
+    sums = scratch.keep(figures.agg(*(F.sum(name).alias(name) for name in FIGURES)))
+    asked, year = sums.where(F.col("period").isin(*periods)), sums.where(F.col("period") == "year")
+    # A row without figures for each period makes a period without sales show zeros.
+    every_period = owners.withColumn("period", F.explode(F.lit(list(periods))))
+    return {
+        "key_figures": key_figures(union_all([asked, every_period]), by_period),
+        "trend": revenue_trend(year, by),
+        "platform_trend": platform_trend(year, by),
+        "platform_mix": platform_shares(asked, by_period),
+        "product_mix": product_shares(in_periods(lines, periods, as_of), by_period),
+    }
+
+
+def panel_entries(panels: Mapping[str, DataFrame], periods: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`all_panels` as one list with a `figure` per `period`, `panel`, `platform` and `label`."""
+    place = [*by, "period", "platform"]
+    trends = union_all([panels["platform_trend"], panels["trend"].withColumn("platform", F.lit(ALL))])
+    labelled = {
+        "trend": (trends.withColumn("period", F.explode(F.lit(list(periods)))), "sales_month", "sales"),
+        "platform_mix": (panels["platform_mix"], "platform_label", "order_count"),
+        "product_mix": (panels["product_mix"], "product_name", "line_count"),
+    }
+    entries = [
+        rows.select(*place, F.lit(panel).alias("panel"), F.col(label).alias("label"), F.col(figure).alias("figure"))
+        for panel, (rows, label, figure) in labelled.items()
+    ]
+    entries.append(panels["key_figures"].unpivot(place, list(FIGURES), "panel", "figure"))
+    return union_all(entries).select(*by, "period", "panel", "platform", "label", "figure")
+
+
+def read_period(spark: SparkSession, source: str, period: str, as_of: datetime, lines: str = LEDGER) -> DataFrame:
+    """A table's order lines of a trailing period."""
+    return trailing(read_table(spark, source, lines), period, as_of)
 
 
 def dashboard_kpis(
-    spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
 ) -> DataFrame:
     """Revenue, orders and returns of the trailing period, per platform and overall."""
-    return key_figures(line_figures(read_period(spark, source, period, as_of)))
+    return key_figures(line_figures(read_period(spark, source, period, as_of, lines)))
 
 
-def monthly_sales(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def monthly_sales(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER) -> DataFrame:
     """Revenue per month over the trailing year, for the main chart."""
-    return revenue_trend(monthly_figures(read_period(spark, source, "year", as_of)))
+    return revenue_trend(monthly_figures(read_period(spark, source, "year", as_of, lines)))
 
 
-def monthly_sales_by_platform(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def monthly_sales_by_platform(
+    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
+) -> DataFrame:
     """Each platform's monthly revenue over the trailing year, with zeros for its silent months."""
-    return platform_trend(monthly_figures(read_period(spark, source, "year", as_of)))
+    return platform_trend(monthly_figures(read_period(spark, source, "year", as_of, lines)))
 
 
-def seller_chart_series(spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def seller_chart_series(
+    spark: SparkSession, source: str, as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
+) -> DataFrame:
     """Every seller's monthly revenue of the trailing year as label and value arrays, ready for a chart."""
-    return chart_series(monthly_figures(read_period(spark, source, "year", as_of)), ["user_id"])
+    return chart_series(monthly_figures(read_period(spark, source, "year", as_of, lines)), ["user_id"])
 
 
-def platform_mix(spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def platform_mix(
+    spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
+) -> DataFrame:
     """Order counts for every platform found in the trailing period, for the overview pie."""
-    return platform_shares(line_figures(read_period(spark, source, period, as_of)))
+    return platform_shares(line_figures(read_period(spark, source, period, as_of, lines)))
 
 
-def product_mix(spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def product_mix(
+    spark: SparkSession, source: str, period: str = "year", as_of: datetime = DEFAULT_AS_OF, lines: str = LEDGER
+) -> DataFrame:
     """How often each product was ordered on each platform in the trailing period, for the product pies."""
-    return product_shares(read_period(spark, source, period, as_of))
+    return product_shares(read_period(spark, source, period, as_of, lines))

@@ -8,6 +8,9 @@ DEFAULT_AS_OF = datetime(2024, 3, 31, 8, 0)
 # The day of the load that the stored tables come from, unless the caller passes `loaded_on`.
 DEFAULT_LOADED_ON = date(2024, 3, 1)
 
+# The table of order lines that dashboards read, unless the caller passes `lines`, such as 'unified_orders'.
+LEDGER = "order_ledger"
+
 # Platform labels in the order ledger. A Cafe24 mall is the seller's own home page.
 ABLY = "ABLY"
 HOMEPAGE = "Homepage"
