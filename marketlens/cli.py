@@ -15,6 +15,7 @@ from marketlens.sources.database import Database
 from marketlens.sources.warehouse import Warehouse
 
 _PACKAGES = ("extract", "plans", "reports", "streaming", "models")
+_MOMENTS = {"as_of": datetime, "loaded_on": date}
 
 
 def _is_job(function: Callable) -> bool:
@@ -43,9 +44,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.name == "database":
         command.add_argument(flag, type=Database, metavar="JDBC_URL")
-    elif parameter.name in ("as_of", "loaded_on"):
+    elif parameter.name in _MOMENTS:
         # A scheduled job that fell back on a fixed date would quietly repeat an old run.
-        command.add_argument(flag, type=_reader(default), required=True)
+        command.add_argument(flag, type=_MOMENTS[parameter.name].fromisoformat, required=True)
     elif isinstance(default, tuple):
         command.add_argument(flag, type=_reader(default[0]), nargs="+", default=default)
     else:

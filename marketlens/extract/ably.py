@@ -95,36 +95,43 @@ def check_pages(pages: DataFrame, entities: Sequence[str] = tuple(LAYOUTS)) -> D
     return rows.select("user_id", "entity", *POSITION, reason.alias("reason"), "cells")
 
 
-def sound_rows(checked: DataFrame, entity: str) -> DataFrame:
-    """An entity's loadable rows, typed, with the position at which each was last seen.
+def distinct_rows(pages: DataFrame, entities: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
+    """`check_pages` without the repeats that paging causes. A row keeps the position at which it was last seen.
 
-    Paging repeats rows, so each seller's equal rows count once. They are compared on all cells, kept or not.
+    A seller's rows are compared on all cells, kept or not. Every fault stays, repeated or not.
     """
+    fault_at = F.when(F.col("reason").isNotNull(), F.struct(*POSITION))
     return (
-        checked.where((F.col("entity") == entity) & F.col("reason").isNull() & F.col("row_no").isNotNull())
-        .groupBy("user_id", "cells")
+        check_pages(pages, entities)
+        .groupBy("user_id", "entity", "reason", "cells", fault_at)
         .agg(F.max(F.struct(*POSITION)).alias("seen"))
-        .select("user_id", *LAYOUTS[entity].columns(), "seen.*")
+        .select("user_id", "entity", "seen.*", "reason", "cells")
     )
 
 
-def sales(checked: DataFrame) -> DataFrame:
+def sound_rows(distinct: DataFrame, entity: str) -> DataFrame:
+    """Of the `distinct_rows`, an entity's loadable ones, typed and with their position."""
+    loadable = (F.col("entity") == entity) & F.col("reason").isNull() & F.col("cells").isNotNull()
+    return distinct.where(loadable).select("user_id", *LAYOUTS[entity].columns(), *POSITION)
+
+
+def sales(distinct: DataFrame) -> DataFrame:
     """The rows for the `ably_sales` table."""
-    return sound_rows(checked, "sales")
+    return sound_rows(distinct, "sales")
 
 
-def products(checked: DataFrame) -> DataFrame:
+def products(distinct: DataFrame) -> DataFrame:
     """The rows for the `ably_products` table."""
-    return sound_rows(checked, "products")
+    return sound_rows(distinct, "products")
 
 
 def ably_sales_extract(spark: SparkSession, source: str) -> DataFrame:
     """Every seller's saved sales pages as typed order lines. Unreadable rows are left out."""
-    checked = check_pages(read_landing(spark, source, "ably_pages"), ["sales"])
-    return sales(checked).select(*data_columns("ably_sales"))
+    rows = distinct_rows(read_landing(spark, source, "ably_pages"), ["sales"])
+    return sales(rows).select(*data_columns("ably_sales"))
 
 
 def ably_products_extract(spark: SparkSession, source: str) -> DataFrame:
     """Every seller's saved product pages as typed products. Unreadable rows are left out."""
-    checked = check_pages(read_landing(spark, source, "ably_pages"), ["products"])
-    return products(checked).select(*data_columns("ably_products"))
+    rows = distinct_rows(read_landing(spark, source, "ably_pages"), ["products"])
+    return products(rows).select(*data_columns("ably_products"))

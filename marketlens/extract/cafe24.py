@@ -15,6 +15,7 @@ from marketlens.operators.joins import skew_join
 from marketlens.operators.versions import latest
 from marketlens.schemas import data_columns
 from marketlens.settings import MALL
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_landing
 
 # Where a record was found; later arrivals have higher values.
@@ -227,7 +228,9 @@ def cafe24_categories_extract(spark: SparkSession, source: str) -> DataFrame:
 
 def cafe24_products_extract(spark: SparkSession, source: str) -> DataFrame:
     """Every readable product in today's responses with its primary category, repeats included."""
-    return products(_checked(spark, source, "products", "product")).select(*data_columns("cafe24_products"))
+    # Both sides of the join, and its probe for hot keys, read the records, so they are parsed once and written down.
+    records = Scratch(spark).keep(_checked(spark, source, "products", "product").drop("raw"), ["entity"])
+    return products(records).select(*data_columns("cafe24_products"))
 
 
 def cafe24_orders_extract(spark: SparkSession, source: str) -> DataFrame:

@@ -4,25 +4,23 @@ A seller's batch is everything fetched for them on one marketplace. One fault ho
 snapshot would silently delete the rows it lacks. All sellers go through one plan; nothing loops over them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from operator import and_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
 from marketlens.extract import ably, cafe24
-from marketlens.operators.joins import skew_join
-from marketlens.operators.ranking import with_new_ids
-from marketlens.operators.replace import without_keys
-from marketlens.operators.unions import union_all
-from marketlens.schemas import data_columns
+from marketlens.operators.joins import hot_key_salts, salted_join, skew_join
+from marketlens.operators.ranking import IdBounds, with_new_ids
+from marketlens.operators.unions import union_all, union_labelled
+from marketlens.schemas import STORED_TABLES
 from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_landing
-from marketlens.sources.warehouse import Warehouse
+from marketlens.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,33 +28,57 @@ class Marketplace:
     """How one marketplace's fetch is checked and which stored tables it fills.
 
     `check` parses the `landing` table into rows that have the two `position` columns, a `reason` if they are faulty,
-    and their raw form in the `evidence` column. Each function in `tables` picks one stored table's rows from those.
+    and their raw form in the `evidence` column. `parse` does the same without the repeats that a load leaves out,
+    and each function in `tables` picks one stored table's rows from its result.
     """
 
     name: str
     landing: str
     required: tuple[str, ...]
     check: Callable[[DataFrame], DataFrame]
+    parse: Callable[[DataFrame], DataFrame]
     position: tuple[str, str]
     evidence: str
     tables: dict[str, Callable[[DataFrame], DataFrame]]
 
     def account_holders(self, accounts: DataFrame) -> DataFrame:
-        """Each seller with an account here, once."""
-        return accounts.where(F.col("platform") == self.name).select("user_id").distinct()
-
-    def sound(self, checked: DataFrame, batches: DataFrame) -> DataFrame:
-        """Those of the batches that have every required entity and no fault."""
-        complete = reduce(and_, (F.bool_or(F.col("entity") == entity) for entity in self.required))
-        verdicts = checked.groupBy(*batches.columns).agg((complete & (F.count("reason") == 0)).alias("sound"))
-        return batches.join(verdicts.where("sound"), batches.columns, "left_semi")
+        """The seller of each account here."""
+        return accounts.where(F.col("platform") == self.name).select("user_id")
+
+    def verdicts(self, checked: DataFrame, batches: DataFrame, stored: Iterable[DataFrame] = ()) -> DataFrame:
+        """All that a load needs to know about each batch, from one aggregation.
+
+        A batch is `attempted` if it is among `batches`, and then `sound` if it has no fault and is `lacking` no entity.
+        It has `fetched` and `stored` rows for the tables, and `rows` of any kind. The rest are its `IdBounds`.
+        """
+        keys, (arrival, place), entity = batches.columns, self.position, F.col("entity")
+        facts = [
+            checked.select(*keys, entity, arrival, place, "reason"),
+            batches.withColumns({"attempted": F.lit(True), "row_id": F.lit(None).cast("bigint")}),
+            *(rows.select(*keys, "row_id") for rows in stored),
+        ]
+        lacking = F.array_compact(F.array(*(F.when(F.count_if(entity == name) == 0, name) for name in self.required)))
+        attempted = F.count("attempted") > 0
+        bounds = (F.min(arrival), F.max(arrival), F.max(place), F.max("row_id"))
+        return union_all(facts).groupBy(*keys).agg(
+            attempted.alias("attempted"),
+            (attempted & (F.size(lacking) == 0) & (F.count("reason") == 0)).alias("sound"),
+            lacking.alias("lacking"),
+            F.count_if(entity.isin(*self.required) & F.col(place).isNotNull()).alias("fetched"),
+            F.count("row_id").alias("stored"),
+            F.count("*").alias("rows"),
+            *(bound.alias(name) for bound, name in zip(bounds, IdBounds._fields)),
+        )
+
+    def faults(self, checked: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Every fault, with the raw cells or JSON that show it."""
+        return checked.select(*keys, "entity", *self.position, "reason", self.evidence).where("reason IS NOT NULL")
 
     def rejects(self, landed: DataFrame, checked: DataFrame, batches: DataFrame) -> DataFrame:
-        """Every fault of the given batches, with the raw cells or JSON that show it, and every entity they lack."""
-        keys = batches.columns
-        faults = checked.select(*keys, "entity", *self.position, "reason", self.evidence).where("reason IS NOT NULL")
+        """Every fault of the given batches and every entity they lack, without keeping what is sound."""
+        keys, faults = batches.columns, self.faults(checked, batches.columns)
         faults = skew_join(faults, batches, keys, "left_semi", spread_by=self.position, probe=landed)
-        expected = batches.withColumn("entity", F.explode(F.lit(list(self.required))))
+        expected = batches.distinct().withColumn("entity", F.explode(F.lit(list(self.required))))
         missing = expected.join(landed.select(*expected.columns).distinct(), expected.columns, "left_anti")
         return union_all([faults, missing.withColumn("reason", F.lit("missing"))])
 
@@ -66,6 +88,7 @@ ABLY = Marketplace(
     landing="ably_pages",
     required=("sales", "products"),
     check=ably.check_pages,
+    parse=ably.distinct_rows,
     position=ably.POSITION,
     evidence="cells",
     tables={"ably_sales": ably.sales, "ably_products": ably.products},
@@ -76,6 +99,7 @@ CAFE24 = Marketplace(
     landing="cafe24_responses",
     required=("categories", "products", "orders", "coupons"),
     check=cafe24.check_responses,
+    parse=cafe24.check_responses,
     position=cafe24.POSITION,
     evidence="raw",
     tables={
@@ -92,46 +116,73 @@ MARKETPLACES = (ABLY, CAFE24)
 class Fetch:
     """A fetch that has been parsed once and validated. It is usable for as long as `scratch` lives.
 
-    `batches` lists the batches to judge, each once: by user_id, or by user_id and mall_id. `sound` holds those
-    without a fault.
+    `batches` lists the batches to judge, by user_id or by user_id and mall_id, and `sound` holds those without a
+    fault. `stored` has the present rows of the tables that the fetch is meant for.
     """
 
-    def __init__(self, marketplace: Marketplace, landed: DataFrame, batches: DataFrame, scratch: Scratch):
-        self.marketplace = marketplace
-        self.batches = batches
-        self.checked = scratch.keep(marketplace.check(landed))
-        self.sound = scratch.keep(marketplace.sound(self.checked, batches))
+    def __init__(
+        self,
+        marketplace: Marketplace,
+        landed: DataFrame,
+        batches: DataFrame,
+        stored: Mapping[str, DataFrame],
+        scratch: Scratch,
+    ):
+        self.marketplace, self.keys, self.stored = marketplace, batches.columns, stored
+        self.checked = scratch.keep(marketplace.parse(landed), ["entity"])
+        self.verdicts = scratch.keep(marketplace.verdicts(self.checked, batches, stored.values()))
+        self.sound = self.verdicts.where("sound").select(*self.keys)
+        extremes = (F.min("first"), F.max("last"), F.max("stride"), F.max("used"))
+        self._salts, bounds = hot_key_salts(self.verdicts, self.keys, F.col("rows"), *extremes)
+        self._bounds = IdBounds(*bounds)
+
+    def _join(self, rows: DataFrame, batches: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        return salted_join(rows, batches, self.keys, how, spread_by=spread_by, salts=self._salts)
 
     def rejects(self) -> DataFrame:
         """Why the other batches are held back."""
-        return self.marketplace.rejects(self.checked, self.checked, self.batches)
+        failed = self.verdicts.where("attempted AND NOT sound")
+        faults = self.marketplace.faults(self.checked, self.keys)
+        missing = failed.select(*self.keys, F.explode("lacking").alias("entity"), F.lit("missing").alias("reason"))
+        return union_all([self._join(faults, failed, "left_semi", self.marketplace.position), missing])
 
-    def rows(self, table: str) -> DataFrame:
-        """The sound batches' rows for a stored table, with the position at which each arrived."""
+    def _numbered(self, table: str) -> DataFrame:
         rows, position = self.marketplace.tables[table](self.checked), self.marketplace.position
-        return skew_join(rows, self.sound, self.sound.columns, "left_semi", spread_by=position, probe=self.checked)
+        return with_new_ids(rows, self.stored[table], "row_id", *position, arrivals=self.checked, bounds=self._bounds)
+
+    def rows(self, table: str) -> DataFrame:
+        """The sound batches' rows for a stored table, with new row ids and the position at which each arrived."""
+        return self._join(self._numbered(table), self.sound, "left_semi", ["row_id"])
 
-    def applied_to(self, stored: DataFrame, table: str) -> DataFrame:
-        """What the table would hold after the load, without row ids and without writing it."""
-        return union_all([without_keys(stored, self.sound), self.rows(table)]).select(*data_columns(table))
+    def applied_to(self, stored: DataFrame, table: str, batches: DataFrame | None = None) -> DataFrame:
+        """Rows of the table, with those of the sound batches, or of some of them, replaced by their fetched ones."""
+        both = union_labelled({"stored": stored, "fresh": self._numbered(table).to(stored.schema)}, "_side")
+        replaced = (self.sound if batches is None else batches).withColumn("_wanted", F.lit("fresh"))
+        chosen = F.col("_side") == F.coalesce("_wanted", F.lit("stored"))
+        return self._join(both, replaced, "left", ["row_id"]).where(chosen).select(*stored.columns)
 
-    def load(self, warehouse: Warehouse, tables: Iterable[str] | None = None, mark: Mark | None = None) -> None:
-        """Replace the sound batches' rows in the stored tables. An empty snapshot clears; everyone else is kept."""
-        names = self.marketplace.tables if tables is None else tables
-        run_together(warehouse.spark, [partial(self._load_table, warehouse, name, mark) for name in names])
+    def load_table(self, table: Table, name: str, batches: DataFrame, mark: Mark | None = None) -> None:
+        """Replace the rows of some sound batches in one table. An empty snapshot clears; everyone else is kept."""
+        table.rewrite(batches, partial(self.applied_to, table=name, batches=batches), mark)
 
-    def _load_table(self, warehouse: Warehouse, name: str, mark: Mark | None) -> None:
-        table = warehouse.stored(name)
-        rows = with_new_ids(self.rows(name), table.read(), "row_id", *self.marketplace.position, arrivals=self.checked)
-        table.replace(self.sound, rows, mark)
+    def load(self, warehouse: Warehouse, tables: Iterable[str] | None = None, mark: Mark | None = None) -> None:
+        """Replace the rows of all sound batches in the stored tables."""
+        names = self.stored if tables is None else tables
+        loads = [partial(self.load_table, warehouse.stored(name), name, self.sound, mark) for name in names]
+        run_together(warehouse.spark, loads)
 
 
-def todays_fetch(warehouse: Warehouse, marketplace: Marketplace, scratch: Scratch) -> Fetch:
-    """Validate the batch of every account holder, from the landing table in the warehouse's source."""
+def todays_fetch(
+    warehouse: Warehouse, marketplace: Marketplace, scratch: Scratch, tables: Sequence[str] = STORED_TABLES
+) -> Fetch:
+    """Validate the batch of every account holder, from the landing table in the warehouse's source, for the tables."""
     holders = marketplace.account_holders(warehouse.stored("shop_accounts").read())
-    return Fetch(marketplace, read_landing(warehouse.spark, warehouse.source, marketplace.landing), holders, scratch)
+    landed = read_landing(warehouse.spark, warehouse.source, marketplace.landing)
+    stored = {name: warehouse.stored(name).read() for name in marketplace.tables if name in tables}
+    return Fetch(marketplace, landed, holders, stored, scratch)
 
 
-def todays_fetches(warehouse: Warehouse, scratch: Scratch) -> list[Fetch]:
+def todays_fetches(warehouse: Warehouse, scratch: Scratch, tables: Sequence[str] = STORED_TABLES) -> list[Fetch]:
     """The same for Ably and Cafe24 side by side."""
-    return run_together(warehouse.spark, [partial(todays_fetch, warehouse, each, scratch) for each in MARKETPLACES])
+    fetches = [partial(todays_fetch, warehouse, marketplace, scratch, tables) for marketplace in MARKETPLACES]
+    return run_together(warehouse.spark, fetches)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.concurrency import run_together
@@ -17,10 +17,10 @@ from marketlens.functions.numbers import sum_or_zero
 from marketlens.operators.joins import row_counts, skew_join
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.plans.batches import MARKETPLACES, Fetch, Marketplace, todays_fetch, todays_fetches
-from marketlens.reports.quality import account_row_counts, missing_products_issue, quality_findings
-from marketlens.reports.sellers import ACCOUNT, roster
+from marketlens.reports.quality import missing_products_issue, quality_findings, run_report
+from marketlens.reports.sellers import ORDER_TABLES, PRODUCT_TABLES
 from marketlens.schemas import ABLY_TABLES, STORED_TABLES
-from marketlens.settings import DEFAULT_AS_OF
+from marketlens.settings import ACCOUNT_PLATFORMS, DEFAULT_AS_OF
 from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.warehouse import Warehouse
@@ -40,27 +40,45 @@ CONTROL_COLUMNS = {
 }
 
 
-def seller_outcomes(fetch: Fetch, warehouse: Warehouse) -> DataFrame:
-    """Per account holder, whether their batch loads, and how many rows that deletes and adds. Ask before loading."""
-    tables = fetch.marketplace.tables
-    counted = {
-        "attempted": fetch.batches,
-        "succeeded": fetch.sound,
-        "stored": union_all(warehouse.stored(name).read().select("user_id") for name in tables),
-        "fetched": union_all(extract(fetch.checked).select("user_id") for extract in tables.values()),
-    }
-    return row_counts(counted, ["user_id"]).where("attempted = 1").selectExpr(
-        "user_id",
-        "attempted",
-        "succeeded",
-        "attempted - succeeded AS failed",
-        "stored * succeeded AS rows_deleted",
-        "fetched * succeeded AS rows_loaded",
-    )
+def run_time(output: str | None, as_of: datetime | None) -> datetime:
+    """The time of a run. In a warehouse that lasts, the default would make every day's run a repeat of the first."""
+    if output is not None and as_of is None:
+        raise ValueError("a run into a named output needs its as_of")
+    return as_of or DEFAULT_AS_OF
+
+
+def seller_outcomes(fetch: Fetch) -> DataFrame:
+    """Per account holder, whether their batch loads, and how many rows that deletes and adds."""
+    succeeded = F.col("sound").cast("bigint")
+    counters = (F.col("attempted"), succeeded, 1 - succeeded, F.col("stored") * succeeded, F.col("fetched") * succeeded)
+    named = (counter.cast("bigint").alias(name) for counter, name in zip(counters, _COUNTERS))
+    return fetch.verdicts.where("attempted").select("user_id", *named)
 
 
 def _all_failed(sellers: DataFrame) -> DataFrame:
-    return sellers.selectExpr("user_id", "1L", "0L", "1L", "0L", "0L").toDF("user_id", *_COUNTERS)
+    return sellers.distinct().selectExpr("user_id", "1L", "0L", "1L", "0L", "0L").toDF("user_id", *_COUNTERS)
+
+
+def _on_platform(columns: Mapping[str, str]) -> Column:
+    """Of the columns named by platform, that of the row's own."""
+    return F.coalesce(*(F.when(F.col("platform") == platform, F.col(name)) for platform, name in columns.items()))
+
+
+def _account_results(accounts: DataFrame, counts: DataFrame) -> DataFrame:
+    """From each seller's name, rows per table and loads per platform, the result of each of their accounts."""
+    collected = accounts.where(F.col("platform").isin(*ACCOUNT_PLATFORMS))
+    loads = _on_platform({platform: platform for platform in ACCOUNT_PLATFORMS})
+    results = skew_join(collected, counts.where("username IS NOT NULL"), ["user_id"], spread_by=["account_id"]).select(
+        "account_id",
+        "user_id",
+        "platform",
+        "username",
+        "mall_id",
+        F.when(loads > 0, "loaded").otherwise("failed").alias("outcome"),
+        _on_platform(PRODUCT_TABLES).alias("product_rows"),
+        _on_platform(ORDER_TABLES).alias("order_rows"),
+    )
+    return results.withColumn("issue", missing_products_issue())
 
 
 def with_platform_totals(outcomes: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,10 +103,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 class DailyRun:
     """One attempt at the run for `as_of`. It knows nothing but its inputs and what the warehouse holds."""
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, source: str, output: str | None = None, as_of: datetime | None = None):
         self.spark = spark
+        self.as_of = run_time(output, as_of)
         self.warehouse = Warehouse(spark, output, source)
-        self.mark = Mark("daily_refresh", as_of.isoformat())
+        self.mark = Mark("daily_refresh", self.as_of.isoformat())
         self.errors: dict[str, Exception] = {}
 
     def pending(self) -> list[str]:
@@ -126,12 +145,12 @@ class DailyRun:
     def _write(self, fetch: Fetch, tables: list[str]) -> None:
         # The outcomes count rows that the load deletes, so they are written before it and only once per run.
         name = fetch.marketplace.name
-        records = {f"{name}_rejects": fetch.rejects(), f"{name}_outcomes": seller_outcomes(fetch, self.warehouse)}
+        records = {f"{name}_rejects": fetch.rejects(), f"{name}_outcomes": seller_outcomes(fetch)}
         self.warehouse.publish_all(records, self.mark)
         fetch.load(self.warehouse, tables, self.mark)
 
     def report(self) -> DataFrame:
-        """Write the load summary and the quality report, and return each account's result.
+        """Write the load summary, the quality report and the run's closing report, and return each account's result.
 
         Every seller counts as failed on a marketplace that is not completely loaded.
         """
@@ -146,22 +165,18 @@ class DailyRun:
         return results
 
     def _check(self, accounts: DataFrame, outcomes: Mapping[str, DataFrame]) -> DataFrame:
-        tables = {name: self.warehouse.stored(name).read() for name in STORED_TABLES}
-        accounts = roster(accounts, self.warehouse.stored("sellers").read())
-        accounts = skew_join(accounts, union_labelled(outcomes, "platform"), ACCOUNT)
-        results = account_row_counts(accounts, tables).select(
-            "account_id",
-            "user_id",
-            "platform",
-            "username",
-            "mall_id",
-            F.when(F.col("succeeded") == 1, "loaded").otherwise("failed").alias("outcome"),
-            "product_rows",
-            "order_rows",
-            missing_products_issue().alias("issue"),
-        )
-        results = self.warehouse.publish("account_results", results)
-        self.warehouse.publish("quality_report", quality_findings(results, tables))
+        publish = self.warehouse.publish
+        counted = {name: self.warehouse.stored(name).read() for name in STORED_TABLES}
+        counted |= {platform: sellers.where("succeeded = 1") for platform, sellers in outcomes.items()}
+        names = self.warehouse.stored("sellers").read().select("user_id", "username")
+        with Scratch(self.spark) as scratch:
+            counts = scratch.keep(row_counts(counted, ["user_id"]).join(names, "user_id", "full"))
+            sums = counts.agg(*(sum_or_zero(name).alias(name) for name in STORED_TABLES))
+            totals = sums.unpivot([], list(STORED_TABLES), "table_name", "row_count")
+            reports = {"account_results": _account_results(accounts, counts), "table_totals": totals}
+            results, totals = self.warehouse.publish_all(reports).values()
+        findings = publish("quality_report", quality_findings(results, totals))
+        publish("daily_run_report", run_report(totals, results, findings))
         return results
 
     def raise_errors(self) -> None:
@@ -170,32 +185,45 @@ class DailyRun:
             raise ExceptionGroup(f"not loaded: {', '.join(self.errors)}", list(self.errors.values()))
 
 
+def _complete(run: DailyRun) -> DataFrame:
+    run.load()
+    results = run.report()
+    run.raise_errors()
+    return results
+
+
 def daily_refresh(
-    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Refresh all six stored tables from today's fetch. Returns each account's outcome, row counts and issue.
 
-    Also writes both marketplaces' rejects, the load summary and the quality report. Failed sellers and quality issues
-    never fail the run. A whole marketplace that breaks does, but only after everything else has been written.
+    Also writes both marketplaces' rejects, the load summary, the table totals, the quality report and the closing
+    report. Failed sellers and quality issues never fail the run. A whole marketplace that breaks does, but only after
+    everything else has been written. `as_of` names the run, so it must be given whenever `output` is.
     """
+    return _complete(DailyRun(spark, source, output, as_of))
+
+
+def daily_run_report(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Complete the daily run and return its closing report: table totals, account statistics, issues and verdict."""
     run = DailyRun(spark, source, output, as_of)
-    run.load()
-    results = run.report()
-    run.raise_errors()
-    return results
+    _complete(run)
+    return run.warehouse.read("daily_run_report")
 
 
 def daily_refresh_restart(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     stop_after: Sequence[str] = (*ABLY_TABLES, "cafe24_categories", "cafe24_products"),
 ) -> DataFrame:
     """Stop a daily run after some tables and let a new attempt finish it. Returns control totals to reconcile."""
     stopped = DailyRun(spark, source, output, as_of)
     stopped.load(stop_after)
-    resumed = DailyRun(spark, source, stopped.warehouse.path, as_of)
+    resumed = DailyRun(spark, source, stopped.warehouse.path, stopped.as_of)
     resumed.load()
     resumed.raise_errors()
     return control_totals(resumed.warehouse)
@@ -206,5 +234,5 @@ def load_summary(spark: SparkSession, source: str, output: str | None = None) ->
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
         fetches = todays_fetches(warehouse, scratch)
-        outcomes = {fetch.marketplace.name: seller_outcomes(fetch, warehouse) for fetch in fetches}
+        outcomes = {fetch.marketplace.name: seller_outcomes(fetch) for fetch in fetches}
         return warehouse.publish("load_summary", with_platform_totals(outcomes))

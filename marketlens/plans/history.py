@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlens.extract import cafe24
 from marketlens.operators.joins import skew_join
-from marketlens.operators.ranking import with_new_ids
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import compare_versions, latest
 from marketlens.plans.batches import ABLY, CAFE24, todays_fetch
@@ -49,8 +48,7 @@ def ably_sales_merge(spark: SparkSession, source: str, output: str | None = None
     warehouse = Warehouse(spark, output, source)
     table = warehouse.stored("ably_sales")
     with Scratch(spark) as scratch:
-        fetch = todays_fetch(warehouse, ABLY, scratch)
-        fresh = with_new_ids(fetch.rows("ably_sales"), table.read(), "row_id", *ABLY.position, arrivals=fetch.checked)
+        fresh = todays_fetch(warehouse, ABLY, scratch, ["ably_sales"]).rows("ably_sales")
         merged = warehouse.publish("ably_sales_merge_outcomes", merge_lines(table.read(), fresh))
     table.overwrite(merged)
     return merged.select(*data_columns("ably_sales"), "outcome")
@@ -69,7 +67,7 @@ def cafe24_order_changes(spark: SparkSession, source: str, output: str | None =
     """What today's fetch changes in each sound seller's Cafe24 orders. Run it before the refresh."""
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
-        fetch = todays_fetch(warehouse, CAFE24, scratch)
+        fetch = todays_fetch(warehouse, CAFE24, scratch, ["cafe24_orders"])
         stored = warehouse.stored("cafe24_orders").read()
         stored = skew_join(stored, fetch.sound, ["user_id"], "left_semi", spread_by=["row_id"])
         return warehouse.publish("cafe24_order_changes", order_changes(stored, fetch.rows("cafe24_orders")))

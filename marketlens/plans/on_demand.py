@@ -1,58 +1,93 @@
 """Refreshes for just the sellers who asked. Nobody else's pages are parsed and nobody else's rows change."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.concurrency import run_together
 from marketlens.operators.joins import skew_join, with_row_counts
 from marketlens.operators.ranking import top_k
+from marketlens.operators.unions import union_all
 from marketlens.plans.batches import ABLY, CAFE24, Fetch, Marketplace
 from marketlens.reports.sellers import ORDER_STATUS, first_accounts, order_statuses
 from marketlens.settings import MALL
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_landing, read_table
-from marketlens.sources.warehouse import Warehouse
+from marketlens.sources.warehouse import Warehouse, changed_together
 
 PREVIEW_LINES = 100
 
 
-def sellers_asking(requests: DataFrame, platform: str, entity: str | None = None) -> DataFrame:
-    """Each seller who asked to refresh the platform, once; with `entity`, only those who asked for it or for all."""
-    asked = requests.where((F.col("request_type") == "refresh") & (F.col("platform") == platform))
-    if entity:
-        asked = asked.where(F.col("entity").isin(entity, "all"))
-    return asked.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+def sellers_asking(requests: DataFrame, marketplace: Marketplace, tables: Sequence[str]) -> DataFrame:
+    """Each seller who asked to refresh some of the tables, once, with those as `tables`.
+
+    An Ably request names one entity or 'all'. A Cafe24 request is always for everything.
+    """
+
+    def is_asked(table: str) -> Column:
+        entity = table.removeprefix(f"{marketplace.name}_")
+        return F.bool_or(F.lit(True) if marketplace is CAFE24 else F.col("entity").isin(entity, "all"))
+
+    refreshes = requests.where((F.col("request_type") == "refresh") & (F.col("platform") == marketplace.name))
+    asked = F.array_compact(F.array(*(F.when(is_asked(table), table) for table in tables))).alias("tables")
+    return refreshes.where("user_id IS NOT NULL").groupBy("user_id").agg(asked).where(F.size("tables") > 0)
 
 
-def refresh_sellers(
-    warehouse: Warehouse, marketplace: Marketplace, sellers: DataFrame, tables: list[str], job: str
-) -> DataFrame:
-    """Refresh the tables for the given sellers, each through their first account; on Cafe24 that is one mall.
+def refresh_sellers(warehouse: Warehouse, marketplace: Marketplace, names: Sequence[str], job: str) -> DataFrame:
+    """Refresh the named tables for the sellers who asked, each through their first account; on Cafe24 that is one mall.
 
-    Writes `<job>_rejects` and `<job>_outcomes`, and returns the latter: each seller with the account used and
-    'loaded', 'failed' or 'no_account'.
+    The tables change together or not at all. Writes `<job>_rejects` and `<job>_outcomes`, and returns the latter: each
+    seller with the account used and 'loaded', 'failed' or 'no_account'.
     """
     spark, source = warehouse.spark, warehouse.source
     keys = list(MALL) if marketplace is CAFE24 else ["user_id"]
+    tables = {name: warehouse.stored(name) for name in names}
+    sellers = sellers_asking(read_table(spark, source, "seller_requests"), marketplace, names)
     accounts = first_accounts(warehouse.stored("shop_accounts").read().where(F.col("platform") == marketplace.name))
     with Scratch(spark) as scratch:
-        asking = scratch.keep(sellers.join(accounts, "user_id", "left").select("user_id", "account_id", "mall_id"))
+        asking = scratch.keep(sellers.join(accounts.select("user_id", "account_id", "mall_id"), "user_id", "left"))
         batches = asking.where(F.col("account_id").isNotNull()).select(*keys)
         landed = read_landing(spark, source, marketplace.landing)
         wanted = skew_join(landed, batches, keys, "left_semi", spread_by=marketplace.position[:1])
-        fetch = Fetch(marketplace, wanted, batches, scratch)
-        loaded = fetch.sound.select("user_id", F.lit("loaded").alias("outcome"))
-        refusal = F.when(F.col("account_id").isNull(), "no_account").otherwise("failed")
-        outcomes = asking.join(loaded, "user_id", "left").withColumn("outcome", F.coalesce("outcome", refusal))
-        fetch.load(warehouse, tables)
-        warehouse.publish_all({f"{job}_outcomes": outcomes, f"{job}_rejects": fetch.rejects()})
+        fetch = Fetch(marketplace, wanted, batches, {name: table.read() for name, table in tables.items()}, scratch)
+        sound = fetch.sound.select("user_id", F.lit("loaded").alias("outcome"))
+        outcome = F.coalesce("outcome", F.when(F.col("account_id").isNull(), "no_account").otherwise("failed"))
+        outcomes = asking.join(sound, "user_id", "left").withColumn("outcome", outcome)
+
+        def load(name: str) -> None:
+            due = outcomes.where((F.col("outcome") == "loaded") & F.array_contains("tables", name))
+            fetch.load_table(tables[name], name, due.select(*keys))
+
+        with changed_together(list(tables.values())):
+            run_together(spark, [partial(load, name) for name in names])
+        warehouse.publish_all({f"{job}_outcomes": outcomes.drop("tables"), f"{job}_rejects": fetch.rejects()})
     return warehouse.read(f"{job}_outcomes")
 
 
+def ably_on_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Serve all Ably refresh requests from one reading of the pages.
+
+    Returns each seller who asked or has stored rows, with their outcome and their totals in the two written tables.
+    """
+    warehouse = Warehouse(spark, output, source)
+    outcomes = refresh_sellers(warehouse, ABLY, list(ABLY.tables), "ably_on_demand")
+    sales = warehouse.read("ably_sales").select("user_id", F.col("row_id").alias("sale"), "total")
+    products = warehouse.read("ably_products").select("user_id", F.col("row_id").alias("product"), "price")
+    totals = union_all([sales, products]).groupBy("user_id").agg(
+        F.count("sale").alias("sales_rows"),
+        F.count("product").alias("product_rows"),
+        F.sum("total").alias("total_sum"),
+        F.sum("price").alias("price_sum"),
+    )
+    return outcomes.select("user_id", "outcome").join(totals, "user_id", "full").fillna("not_asked").fillna(0)
+
+
 def _refresh_ably(spark: SparkSession, source: str, output: str | None, entity: str) -> tuple[DataFrame, DataFrame]:
     """The outcomes, and the loaded sellers' rows in the written table."""
     warehouse, table = Warehouse(spark, output, source), f"ably_{entity}"
-    sellers = sellers_asking(read_table(spark, source, "seller_requests"), ABLY.name, entity)
-    outcomes = refresh_sellers(warehouse, ABLY, sellers, [table], f"{table}_on_demand")
+    outcomes = refresh_sellers(warehouse, ABLY, [table], f"{table}_on_demand")
     loaded = outcomes.where(F.col("outcome") == "loaded").select("user_id")
     return outcomes, skew_join(warehouse.read(table), loaded, ["user_id"], "left_semi", spread_by=["row_id"])
 
@@ -78,7 +113,6 @@ def ably_products_on_demand(spark: SparkSession, source: str, output: str | None
 def cafe24_on_demand(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Refresh the first Cafe24 mall of the sellers who asked. Returns each one's outcome and stored row counts."""
     warehouse = Warehouse(spark, output, source)
-    sellers = sellers_asking(read_table(spark, source, "seller_requests"), CAFE24.name)
-    outcomes = refresh_sellers(warehouse, CAFE24, sellers, list(CAFE24.tables), "cafe24_on_demand")
+    outcomes = refresh_sellers(warehouse, CAFE24, list(CAFE24.tables), "cafe24_on_demand")
     counts = ("category_rows", "product_rows", "order_rows", "coupon_rows")
     return with_row_counts(outcomes, {count: warehouse.read(table) for count, table in zip(counts, CAFE24.tables)})

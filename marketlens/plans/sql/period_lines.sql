@@ -1,7 +1,4 @@
 -- Each ledger line once per trailing period that holds it, under its own platform and again under 'ALL'.
 SELECT period, user_id, unnest([nullif(platform, 'ALL'), 'ALL']) AS platform, status, sale_price, cancel_return
 FROM order_ledger
-JOIN (
-    VALUES ('day', TIMESTAMP '2024-03-30 08:00:00'), ('week', TIMESTAMP '2024-03-24 08:00:00'),
-           ('month', TIMESTAMP '2024-02-29 08:00:00'), ('year', TIMESTAMP '2023-03-31 08:00:00')
-) periods (period, since) ON order_ts >= since
+JOIN trailing_periods ON order_ts >= since

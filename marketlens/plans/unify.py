@@ -1,15 +1,19 @@
 """Every platform's orders in the one table that the dashboard reads."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.times import PERIODS
 from marketlens.operators.joins import skew_join
-from marketlens.operators.replace import replace_rows
 from marketlens.operators.unions import union_all
 from marketlens.operators.versions import latest
 from marketlens.plans.batches import todays_fetches
+from marketlens.plans.daily import DailyRun
+from marketlens.plans.dashboard import publish_dashboard
+from marketlens.reports.dashboard import panel_entries
 from marketlens.reports.figures import line_figures, totals, trailing
 from marketlens.settings import ABLY, CANCELLED_OR_RETURNED, DEFAULT_AS_OF, HOMEPAGE, MALL, SMART_STORE
 from marketlens.sources.scratch import Scratch
@@ -17,6 +21,7 @@ from marketlens.sources.tables import conform, read_table
 from marketlens.sources.warehouse import Warehouse
 
 _PRODUCT = (*MALL, "product_no")
+_INPUTS = ("ably_sales", "cafe24_orders", "cafe24_products")
 
 
 def ably_lines(sales: DataFrame) -> DataFrame:
@@ -54,9 +59,9 @@ def cafe24_lines(orders: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def product_catalogue(products: DataFrame, order: tuple[str, ...] = ("row_id",)) -> DataFrame:
+def product_catalogue(products: DataFrame) -> DataFrame:
     """Each product's newest name and cost. A product listed twice would otherwise double its orders' revenue."""
-    return latest(products.select(*_PRODUCT, *order, "product_name", "supply_price"), _PRODUCT, order).drop(*order)
+    return latest(products.select(*_PRODUCT, "row_id", "product_name", "supply_price"), _PRODUCT).drop("row_id")
 
 
 def unify(*platforms: DataFrame) -> DataFrame:
@@ -69,18 +74,35 @@ def _smart_store_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "order_ledger").where(F.col("platform") == SMART_STORE)
 
 
-def unify_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the stored Ably and Cafe24 orders and the ledger's Smart Store lines as one table, and return it."""
-    warehouse = Warehouse(spark, output, source)
-    catalogue = product_catalogue(warehouse.stored("cafe24_products").read())
+def _publish_unified(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     lines = unify(
-        ably_lines(warehouse.stored("ably_sales").read()),
-        cafe24_lines(warehouse.stored("cafe24_orders").read(), catalogue),
-        _smart_store_lines(spark, source),
+        ably_lines(tables["ably_sales"]),
+        cafe24_lines(tables["cafe24_orders"], product_catalogue(tables["cafe24_products"])),
+        _smart_store_lines(warehouse.spark, warehouse.source),
     )
     return warehouse.publish("unified_orders", lines)
 
 
+def unify_orders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the stored Ably and Cafe24 orders and the ledger's Smart Store lines as one table, and return it."""
+    warehouse = Warehouse(spark, output, source)
+    return _publish_unified(warehouse, {name: warehouse.stored(name).read() for name in _INPUTS})
+
+
+def collected_dashboard(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Load today's fetch, unify the orders and write the whole dashboard from them. Returns every panel's entries.
+
+    Afterwards any panel or export can also run alone, with the output as its source and `lines="unified_orders"`.
+    """
+    run = DailyRun(spark, source, output, as_of)
+    run.load()
+    run.raise_errors()
+    lines = unify_orders(spark, source, run.warehouse.path)
+    return panel_entries(publish_dashboard(run.warehouse, lines, PERIODS, run.as_of), PERIODS)
+
+
 def landing_to_dashboard(
     spark: SparkSession, source: str, output: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -90,14 +112,7 @@ def landing_to_dashboard(
     """
     warehouse = Warehouse(spark, output, source)
     with Scratch(spark) as scratch:
-        ably, cafe24 = todays_fetches(warehouse, scratch)
-        sales = ably.applied_to(warehouse.stored("ably_sales").read(), "ably_sales")
-        orders = cafe24.applied_to(warehouse.stored("cafe24_orders").read(), "cafe24_orders")
-        catalogue = replace_rows(
-            product_catalogue(warehouse.stored("cafe24_products").read()),
-            cafe24.sound,
-            product_catalogue(cafe24.rows("cafe24_products"), cafe24.marketplace.position),
-        )
-        lines = unify(ably_lines(sales), cafe24_lines(orders, catalogue), _smart_store_lines(spark, source))
-        unified = warehouse.publish("unified_orders", lines)
+        fetches = todays_fetches(warehouse, scratch, _INPUTS)
+        tables = {name: fetch.applied_to(rows, name) for fetch in fetches for name, rows in fetch.stored.items()}
+        unified = _publish_unified(warehouse, tables)
     return totals(line_figures(trailing(unified, "year", as_of)), "user_id", "platform")

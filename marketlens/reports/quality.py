@@ -44,13 +44,16 @@ def row_count_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataF
     return row_counts(states, ["table_name", "user_id"])
 
 
-def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """The number of rows in each of the six stored tables."""
-    tables = _read_stored(spark, source, STORED_TABLES)
+def _table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
     return union_labelled(counts, "table_name")
 
 
+def table_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The number of rows in each of the six stored tables."""
+    return _table_totals(_read_stored(spark, source, STORED_TABLES))
+
+
 def account_row_counts(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add the seller's `product_rows` and `order_rows` on the account's platform, over all their malls."""
     counted = {"product_rows": owners(tables, PRODUCT_TABLES), "order_rows": owners(tables, ORDER_TABLES)}
@@ -80,10 +83,11 @@ def missing_products_issue() -> Column:
     return F.when(F.col("product_rows") == 0, F.when(F.col("platform") == "ably", ably).otherwise(cafe24))
 
 
-def quality_findings(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def quality_findings(accounts: DataFrame, table_totals: DataFrame) -> DataFrame:
     """A row per account with an `issue`, one more if no platform has any product, and the verdict."""
     per_account = accounts.select("account_id", F.col("issue").alias("message")).where("message IS NOT NULL")
-    products = owners(tables, PRODUCT_TABLES).agg(F.count("*").alias("products"))
+    product_tables = table_totals.where(F.col("table_name").isin(*PRODUCT_TABLES.values()))
+    products = product_tables.agg(F.sum("row_count").alias("products"))
     overall = products.where("products = 0").select(F.lit(_NO_PRODUCTS_AT_ALL).alias("message"))
     issues = union_labelled({"account": per_account, "global": overall}, "kind").withColumn("issue_count", F.lit(1))
     verdict = issues.agg(
@@ -98,10 +102,22 @@ def quality_report(spark: SparkSession, source: str, output: str | None = None)
     """Write and return the check that follows a load: accounts without products, and whether it passed."""
     tables = _read_stored(spark, source, PRODUCT_TABLES.values())
     accounts = with_row_counts(_read_roster(spark, source), {"product_rows": owners(tables, PRODUCT_TABLES)}, ACCOUNT)
-    findings = quality_findings(accounts.withColumn("issue", missing_products_issue()), tables)
+    findings = quality_findings(accounts.withColumn("issue", missing_products_issue()), _table_totals(tables))
     return Warehouse(spark, output).publish("quality_report", findings)
 
 
+def run_report(table_totals: DataFrame, accounts: DataFrame, findings: DataFrame) -> DataFrame:
+    """Table totals, accounts' row counts, issues and verdict as one list of items with a figure each."""
+    found = findings.select("kind", "account_id", F.col("message").alias("item"), F.col("issue_count").alias("figure"))
+    sections = {
+        "account": accounts.unpivot("account_id", ["product_rows", "order_rows"], "item", "figure"),
+        "table": table_totals.toDF("item", "figure"),
+        "issue": found.where("kind != 'verdict'"),
+        "verdict": found.where("kind = 'verdict'"),
+    }
+    return union_labelled(sections, "section").drop("kind")
+
+
 def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The stored rows whose non-null link leads nowhere."""
     orphans = {}

@@ -45,6 +45,8 @@ SCHEMAS = {
         row_id bigint, user_id bigint, mall_id string, coupon_no string, benefit_price bigint, coupon_type string,
         coupon_name string, created_date date, deleted string, benefit_text string, benefit_percentage decimal(5,2),
         issue_member_join string, issued_count bigint""",
+    # One entry per attempt of a daily run to load a seller's rows on a platform.
+    "seller_loads": "load_id bigint, user_id bigint, platform string, run_at timestamp_ntz, outcome string",
     # Order lines of all platforms: built here from the stored tables, or delivered by an outside feed.
     "unified_orders": """
         user_id bigint, platform string, order_no string, status string, order_ts timestamp_ntz,
