@@ -338,4 +338,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ably_pages": maker.ably_pages(),
         "cafe24_responses": maker.cafe24_responses(),
         "order_ledger": maker.ledger(),
+        "seller_loads": [
+            {
+                "user_id": maker.pick(*range(1, 12)),
+                "platform": maker.pick("ably", "cafe24", "ABLY"),
+                "run_at": maker.pick(*(datetime(2024, 3, day, 23) for day in (1, 2, 9, 10, 11, 30, 31))),
+                "outcome": maker.pick("loaded", "failed", "failed", "Loaded", None),
+            }
+            for _ in range(120)
+        ],
     }

@@ -6,11 +6,14 @@ from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.definitions import definition
 from marketlens.schemas import SCHEMAS, column_types
@@ -32,8 +35,8 @@ _ARROW_TYPES = {
 }
 
 _SOME_TIME = datetime(2024, 3, 31, 7)
-_TIMES = ("joined_at", "created_at", "updated_at", "requested_at", "fetched_at", "loaded_at")
-_IDS = ("row_id", "account_id", "request_id", "page_id", "response_id")
+_TIMES = ("joined_at", "created_at", "updated_at", "requested_at", "fetched_at", "loaded_at", "run_at")
+_IDS = ("row_id", "account_id", "request_id", "page_id", "response_id", "load_id")
 
 
 def _completed(table: str, number: int, row: dict) -> dict:
@@ -136,3 +139,27 @@ def lowest_connected(links: list[tuple[int, int]]) -> dict[int, int]:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; after an action on the frame, the one that ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the ids of the Spark jobs that it started."""
+    context, group, started = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    started += context.statusTracker().getJobIdsForGroup(group)
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that rises each time that one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(_):
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(counted, "boolean").asNondeterministic()(rows.columns[0])), reads

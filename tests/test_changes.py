@@ -69,6 +69,20 @@ def test_a_deletion_that_stopped_between_tables_is_finished_by_the_next(spark, s
     for name in ("sellers", "shop_accounts", "ably_sales", "ably_products"):
         files = Path(output, name).rglob("*.parquet")
         assert {owner for file in files for owner in pq.read_table(file)["user_id"].to_pylist()} == {2}
+    assert rows_of(Warehouse(spark, output).read("seller_erasure")) == [("verdict", None, "erased", 0)]
+
+
+def test_a_deletion_names_the_files_of_earlier_runs_that_still_hold_the_seller(spark, source, output, warehouse):
+    requests = [post("sales", POSTED_SALE), {"request_type": "delete_seller"}]
+    tables = source(sellers=[{}, {}], ably_sales=[{}, {"user_id": 2}], seller_requests=requests)
+    posted_sales_append(spark, tables, output)
+    for _ in range(2):
+        seller_deletion(spark, tables, output)
+        files = Path(output, "ably_sales").rglob("*.parquet")
+        holding = sorted((file.as_uri(),) for file in files if 1 in pq.read_table(file)["user_id"].to_pylist())
+        report = warehouse.read("seller_erasure")
+        assert rows_of(report.where("kind = 'file'"), "item") == holding
+        assert rows_of(report.where("kind = 'verdict'"), "item", "held_rows") == [("pending", 2)]
 
 
 def test_each_post_is_appended_once_across_stops_and_redeliveries(spark, source, output, warehouse):
@@ -145,6 +159,22 @@ def test_the_summary_follows_a_growing_ledger(spark, source, output):
         assert rows_of(summary, "sales_month", "sales") == [("2024-01", 10 * count)]
 
 
+def test_lines_delivered_at_or_before_the_newest_arrival_time_count_once(spark, source, output, caplog):
+    def summary(*days: int) -> list[tuple]:
+        lines = [
+            {"order_ts": datetime(2024, 1, 5), "sale_price": 10**place, "loaded_at": datetime(2024, 3, day)}
+            for place, day in enumerate(days)
+        ]
+        return rows_of(monthly_sales_incremental(spark, source(order_ledger=lines), output), "sales", "last_batch")
+
+    assert summary(2, 9) == [(11, 1)]
+    assert summary(2, 9, 9) == summary(2, 9, 9) == [(111, 1)]
+    assert summary(2, 9, 9, 9, 20) == [(11_111, 2)] and "rebuilding" not in caplog.text
+    assert summary(2, 9, 9, 9, 20, 1) == [(111_111, 2)] and "rebuilding" in caplog.text
+    with pytest.raises(ValueError, match="are gone"):
+        summary(2, 9, 20)
+
+
 def test_a_product_listed_twice_does_not_double_revenue(spark, source):
     tables = source(
         cafe24_orders=[{"product_no": 1, "payment_amount": 1000, "quantity": 2, "paid": "T"}],

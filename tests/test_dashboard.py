@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens.plans import dashboard as publishing
+from marketlens.plans.payloads import dashboard_payload_export, seller_payload
 from marketlens.reports import dashboard
 from marketlens.reports.figures import line_figures
 from marketlens.reports.quality import quality_report, table_row_counts
 from marketlens.sources.tables import read_table
 from tests.payloads import accounts
-from tests.support import assert_as_defined, plan_of, rows_of, sql
+from tests.support import assert_as_defined, counting_reads, plan_of, rows_of, sql
 
 
 def ranks_in_file_order(folder: str) -> list[int]:
@@ -112,3 +113,30 @@ def test_quality_verdict(spark, source):
         ("verdict", 2),
     ]
     assert rows_of(table_row_counts(spark, source()), "row_count") == [(0,)] * 6
+
+
+@pytest.mark.parametrize("job", [publishing.order_details, publishing.dashboard_build])
+def test_the_ledger_is_scanned_once(spark, awkward, monkeypatch, job):
+    ledger = read_table(spark, awkward, "order_ledger")
+    counted, reads = counting_reads(ledger)
+    for module in (publishing, dashboard):
+        monkeypatch.setattr(module, "read_table", lambda *_: counted)
+    job(spark, awkward).collect()
+    assert reads.value == ledger.count()
+
+
+def test_each_platforms_order_list_is_written_per_period(spark, awkward, output, warehouse):
+    publishing.dashboard_build(spark, awkward, output, ["week", "month"])
+    month = warehouse.read("dashboard_platform_orders").where("period = 'month'")
+    assert_as_defined(month.drop("period", "tab"), "platform_order_tabs", awkward)
+
+
+def test_a_payload_lists_orders_newest_first_with_every_value_unchanged(spark, source, output, warehouse):
+    # The first time does not exist in the session's time zone.
+    times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 30, 0, 0, 0, 1), *[datetime(2024, 3, 30, 0, 0, 0, 2)] * 2]
+    lines = [{"order_ts": time, "product_name": name} for time, name in zip(times, [None, "", *[" e\u0301\n"] * 2])]
+    exported = dashboard_payload_export(spark, source(sellers=[{}, {}], order_ledger=lines), output)
+    assert rows_of(exported.where("user_id = 2"), "figure") == [(0,)] * 36
+    orders = [row for row in seller_payload(warehouse, 1, "month").collect() if row.panel == "all_orders"]
+    assert [row.figure for row in orders] == [1, 1, 3, 4]
+    assert [{"order_ts": row.order_ts, "product_name": row.product_name} for row in orders] == lines[::-1]

@@ -105,6 +105,7 @@ def test_only_a_whole_valid_object_parses(spark):
     invalid = [
         '{"a": "1"', '{"a": "1"} x', '{"a": "1"}}', '{"a": "1"}{"a": "2"}', '{"a": "1"}, "b": 2', '[{"a": "1"}]',
         "{'a': '1'}", '{"a": NaN}', '{"a": "\\x", "b": "2"}', "null", '""', "", None,
+        '{"a": "1"}],"x":[1', '{"a": "1"}],"x":[{}', '{"a": "1"}]}}', '{}]},"envelope":{"x":[{"a": "1"}',
     ]
     cases = dict.fromkeys(invalid) | {' {"a": "\\u0031", "b": {"c": []}}\n': "1"}
     assert_maps(spark, lambda body: documents.parse_object(body, "struct<a string>")["a"], cases)

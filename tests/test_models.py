@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.cli import jobs
 from marketlens.models import cancellations, categories, forecasts, recommendations, segments
 from marketlens.session import configured
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, sql
 
@@ -146,7 +147,7 @@ def test_risk_ranks_better_than_the_payment_method_and_the_saved_model_agrees(sp
     area = area_under_roc(tested.label, tested.risk)
     assert area > area_under_roc(tested.label, by_method) + 0.03
     assert tested.risk.mean() == pytest.approx(tested.label.mean(), abs=0.02)
-    assert warehouse.read("cancellation_quality").first().area_under_roc == pytest.approx(area, abs=0.001)
+    assert warehouse.read("cancellation_quality").first().area_under_roc == pytest.approx(area)
 
     unsettled = dict.fromkeys(("canceled", "paid", "actual_order_amount", "payment_amount"), F.lit(None).cast("string"))
     features = cancellations.order_features(read_table(spark, large, "cafe24_orders").withColumns(unsettled))
@@ -228,3 +229,39 @@ def test_recommendations_are_new_to_the_buyer_and_beat_best_sellers(spark, large
     assert (found.groupby(["user_id", "customer_name"]).cumcount() + 1 == found.rank_no).all()
     assert model_hits > 1.03 * baseline_hits
     assert tuple(warehouse.read("recommendation_hits").first()) == (model_hits, baseline_hits)
+
+
+@pytest.mark.parametrize("piece, partitions", [(10_000, "1"), (7, "20")])
+def test_neighbours_are_adjacent_purchases_in_a_history_of_any_length(spark, monkeypatch, piece, partitions):
+    monkeypatch.setattr(recommendations, "_PIECE", piece)
+    length = 10_001
+    lines = spark.sql(f"""
+        SELECT 1L AS user_id, customer_name, string(id) AS product_name, timestamp_seconds(id) AS order_ts
+        FROM range({length}), LATERAL explode(array('a', 'b', IF(id = 5000, 'new', 'a'))) AS buyers (customer_name)""")
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings), Scratch(spark) as scratch:
+        recommender = recommendations.Recommender(lines, scratch)
+        steps = recommender.links.groupBy(F.expr("int(neighbour) - int(product_name)")).count()
+        assert rows_of(steps) == [(step, length - abs(step)) for step in (-2, -1, 1, 2)]
+        offered = recommender.recommend().where("customer_name = 'new'")
+        assert rows_of(offered, "product_name") == [("4998",), ("4999",), ("5001",)]
+
+
+def test_the_models_also_beat_their_baselines_at_an_earlier_cut_off(spark, large, output, warehouse):
+    forecasts.sales_forecast(spark, large, output, date(2023, 9, 3))
+    revenue = warehouse.read("sales_forecast_errors").first()
+    assert revenue.forecast_error < revenue.baseline_error
+    forecasts.product_demand_forecast(spark, large, output, date(2023, 9, 3))
+    demand = warehouse.read("product_demand_errors").first()
+    assert demand.forecast_error < min(demand.baseline_error, demand.zero_error)
+
+
+def test_risk_and_recommendations_hold_on_months_before_their_usual_test_rows(spark, large, source, output, warehouse):
+    earlier = source()
+    for table, column in (("cafe24_orders", "order_date"), ("order_ledger", "order_ts")):
+        sql(large, f"COPY (FROM {table} WHERE {column} < '2023-10-01') TO '{earlier}/{table}.parquet'")
+    cancellations.cancellation_risk(spark, earlier, output, date(2023, 5, 1))
+    assert warehouse.read("cancellation_quality").first().area_under_roc > 0.7
+    recommendations.product_recommendations(spark, earlier, output, date(2023, 7, 1))
+    found = warehouse.read("recommendation_hits").first()
+    assert found.model_hits > found.baseline_hits

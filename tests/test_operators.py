@@ -3,6 +3,7 @@ from bisect import bisect_left
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.graphs import ancestors, connected_components
@@ -87,6 +88,12 @@ def test_rank_all_spreads_exact_copies(spark):
     assert rows_of(ranked.groupBy("rank").count()) == [(1, 120_000)] and largest_partition_share(ranked) < 0.3
 
 
+def test_rank_all_starts_again_in_each_group(spark, skewed):
+    rows = skewed.dropna().withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
+    expected = rows.select(F.rank().over(Window.partitionBy("group").orderBy("key")), "*")
+    assert rows_of(rank_all(rows, F.col("key"), "rank", within=["group"])) == rows_of(expected)
+
+
 def test_running_total_continues_across_ranges(spark):
     rows = spark.range(3000).select("id", F.least(F.col("id") % 10, F.lit(3)).alias("group"))
     with configured(spark, UNCOALESCED):

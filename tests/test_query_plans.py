@@ -1,10 +1,14 @@
 """Properties of the physical plans that small inputs would never reveal."""
 
+from pathlib import Path
+
 import pytest
 
 from marketlens.cli import jobs
+from marketlens.extract import cafe24
 from marketlens.session import configured
-from tests.support import AS_IF_LARGE, plan_of
+from marketlens.sources.tables import read_table
+from tests.support import AS_IF_LARGE, counting_reads, plan_of
 
 JOBS = jobs()
 READ_ONLY = [name for name, job in JOBS.items() if job.__module__.split(".")[1] in ("extract", "reports")]
@@ -17,9 +21,15 @@ def plan(spark, awkward):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_python_workers_and_no_cross_joins(plan, name):
-    steps = plan(name)
-    assert not [step for step in ("Python", "Pandas", "CartesianProduct", "NestedLoop") if step in steps]
+def test_no_python_workers_no_cross_joins_and_no_files_left_unread(spark, awkward, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*/scratch-*/*"))
+    with configured(spark, AS_IF_LARGE):
+        result = JOBS[name](spark, awkward)
+        steps = plan_of(result)
+    assert not [step for step in ("Python", "Pandas", "Arrow", "CartesianProduct", "NestedLoop") if step in steps]
+    left = {folder.name for folder in set(shared.glob("*/scratch-*/*")) - earlier}
+    assert left <= {Path(file).parts[-depth] for file in result.inputFiles() for depth in (2, 3)}
 
 
 @pytest.mark.parametrize(
@@ -41,3 +51,12 @@ def test_a_response_is_parsed_once(plan, name):
 def test_a_page_is_parsed_once(plan, name):
     steps = plan(name)
     assert steps.count("regexp_extract_all") == 1 and "EqualTo(entity" in steps
+
+
+def test_products_and_their_details_are_parsed_once(spark, awkward, monkeypatch):
+    responses = read_table(spark, awkward, "cafe24_responses")
+    counted, reads = counting_reads(responses)
+    monkeypatch.setattr(cafe24, "read_landing", lambda *_: counted)
+    with configured(spark, AS_IF_LARGE):
+        cafe24.cafe24_products_extract(spark, awkward).collect()
+    assert reads.value == responses.count()

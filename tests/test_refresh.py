@@ -5,15 +5,22 @@ from pathlib import Path
 
 import pytest
 
-from marketlens.plans.daily import DailyRun, control_totals, daily_refresh
+from marketlens.plans.daily import DailyRun, control_totals, daily_refresh, daily_run_report
 from marketlens.plans.dashboard import dashboard_build
-from marketlens.plans.on_demand import ably_sales_on_demand, cafe24_on_demand
+from marketlens.plans.freshness import data_freshness
+from marketlens.plans.on_demand import ably_on_demand, ably_products_on_demand, ably_sales_on_demand, cafe24_on_demand
+from marketlens.plans.payloads import dashboard_payload_export, seller_payload
 from marketlens.plans.refresh import ably_refresh, cafe24_full_reload, cafe24_refresh
-from marketlens.plans.unify import unify_orders
+from marketlens.plans.unify import collected_dashboard, unify_orders
+from marketlens.reports.dashboard import product_mix
 from marketlens.reports.sellers import order_status_list
 from marketlens.schemas import ABLY_TABLES, STORED_TABLES
+from marketlens.session import configured
+from marketlens.sources.warehouse import Warehouse
 from tests.payloads import ably_fetch, accounts, cafe24_fetch, product_cells, sale_cells
-from tests.support import assert_as_defined, rows_of
+from tests.support import AS_IF_LARGE, assert_as_defined, failing_writes, jobs_started, rows_of
+
+NOW = datetime(2024, 3, 31, 8)
 
 OLD = [{"user_id": user_id} for user_id in range(1, 6)]
 
@@ -88,7 +95,7 @@ def test_full_reload_overwrites_written_tables(spark, tables, output, warehouse)
 
 def test_daily_run_reports_and_a_second_one_changes_nothing(spark, tables, output, warehouse):
     for _ in range(2):
-        assert_as_defined(daily_refresh(spark, tables, output), "daily_refresh", tables)
+        assert_as_defined(daily_refresh(spark, tables, output, NOW), "daily_refresh", tables)
         assert_as_defined(warehouse.read("load_summary"), "load_summary", tables)
         assert versions(warehouse) == dict.fromkeys(STORED_TABLES, 1)
     assert rows_of(warehouse.read("quality_report"), "message", "issue_count") == [
@@ -100,13 +107,13 @@ def test_daily_run_reports_and_a_second_one_changes_nothing(spark, tables, outpu
 
 
 def test_a_stopped_run_resumes_without_reading_the_finished_platform(spark, source, tables, output, warehouse):
-    stopped = DailyRun(spark, tables, output)
+    stopped = DailyRun(spark, tables, output, NOW)
     stopped.load([*ABLY_TABLES, "cafe24_products"])
     assert rows_of(stopped.warehouse.stored("cafe24_products").read(), "user_id", "product_no") == [(1, 1), *KEPT]
     assert stopped.warehouse.stored("cafe24_orders").read().count() == len(TABLES["cafe24_orders"])
 
     for _ in range(2):
-        resumed = DailyRun(spark, without(source, "ably_pages"), output)
+        resumed = DailyRun(spark, without(source, "ably_pages"), output, NOW)
         resumed.load()
         assert not resumed.errors and versions(warehouse) == dict.fromkeys(STORED_TABLES, 1)
     resumed.report()
@@ -116,12 +123,12 @@ def test_a_stopped_run_resumes_without_reading_the_finished_platform(spark, sour
 
 def test_a_broken_platform_does_not_stop_the_other(spark, source, tables, output, warehouse):
     with pytest.raises(ExceptionGroup, match="not loaded: cafe24"):
-        daily_refresh(spark, without(source, "cafe24_responses"), output)
+        daily_refresh(spark, without(source, "cafe24_responses"), output, NOW)
     results = warehouse.read("account_results").where("user_id = 1")
     assert set(rows_of(results, "platform", "outcome")) == {("ably", "loaded"), ("cafe24", "failed")}
     totals = warehouse.read("load_summary").where("user_id IS NULL")
     assert rows_of(totals, "platform", "succeeded", "failed", "rows_loaded") == [("ably", 2, 2, 3), ("cafe24", 0, 4, 0)]
-    assert_as_defined(daily_refresh(spark, tables, output), "daily_refresh", tables)
+    assert_as_defined(daily_refresh(spark, tables, output, NOW), "daily_refresh", tables)
 
 
 def test_on_demand_touches_only_those_who_asked_and_records_refusals(spark, tables, output, warehouse):
@@ -151,3 +158,98 @@ def test_in_one_folder_each_job_reads_what_the_one_before_wrote(spark, tables):
     unify_orders(spark, tables, tables)
     figures = dashboard_build(spark, tables, tables, "year", lines="unified_orders")
     assert rows_of(figures.where("platform = 'ABLY'"), "sales", "order_count") == [(59_800, 2)]
+
+
+@pytest.mark.parametrize("job", [daily_refresh, daily_run_report, collected_dashboard, data_freshness])
+def test_a_run_into_a_named_output_must_say_which_run_it_is(spark, tables, output, job):
+    with pytest.raises(ValueError, match="as_of"):
+        job(spark, tables, output)
+
+
+def test_the_daily_run_on_large_tables_takes_few_passes(spark, samples):
+    with configured(spark, AS_IF_LARGE), jobs_started(spark) as started:
+        daily_refresh(spark, str(samples / "sf0.01"))
+    assert 20 < len(started) <= 64
+
+
+def test_the_closing_report(spark, tables):
+    report = daily_run_report(spark, tables)
+    assert rows_of(report.where("section != 'account' OR account_id = 1")) == [
+        ("account", 1, "order_rows", 2),
+        ("account", 1, "product_rows", 1),
+        ("issue", 3, "No products for Ably user seller2", 1),
+        ("issue", 7, "No products for Cafe24 mall mall", 1),
+        ("table", None, "ably_products", 4),
+        ("table", None, "ably_sales", 5),
+        ("table", None, "cafe24_categories", 3),
+        ("table", None, "cafe24_coupons", 4),
+        ("table", None, "cafe24_orders", 5),
+        ("table", None, "cafe24_products", 4),
+        ("verdict", None, "failed", 2),
+    ]
+
+
+def test_both_ably_tables_are_replaced_or_neither(spark, source, output, warehouse):
+    sales_only = {"user_id": 2, "request_type": "refresh", "platform": "ably", "entity": "sales"}
+    tables = source(**TABLES | {"seller_requests": [*TABLES["seller_requests"], sales_only]})
+    with failing_writes("ably_products"), pytest.raises(OSError):
+        ably_on_demand(spark, tables, output)
+    assert rows_of(warehouse.read("ably_sales"), "user_id", "total") == [(1, None), (2, None), *KEPT]
+    for _ in range(2):
+        assert rows_of(ably_on_demand(spark, tables, output)) == [
+            (1, "loaded", 2, 1, 59_800, 9900),
+            (2, "loaded", 0, 1, 0, 0),
+            (3, "failed", 1, 1, 0, 0),
+            (4, "not_asked", 1, 1, 0, 0),
+            (5, "no_account", 1, 1, 0, 0),
+        ]
+
+
+def test_product_numbers_are_answered_sorted_and_only_to_loaded_sellers(spark, source):
+    listed = [product_cells(number, running=str(place)) for place, number in enumerate(["9", "10", "9", ""])]
+    asking = [{"user_id": n, "request_type": "refresh", "platform": "ably", "entity": "products"} for n in range(1, 5)]
+    pages = [*ably_fetch(1, products=listed), *ably_fetch(2), *ably_fetch(3, [sale_cells(total="many")])]
+    tables = source(shop_accounts=accounts("ably", 1, 2, 3), seller_requests=asking, ably_pages=pages)
+    assert rows_of(ably_products_on_demand(spark, tables)) == [
+        (1, "loaded", ["10", "9"]),
+        (2, "loaded", []),
+        (3, "failed", None),
+        (4, "no_account", None),
+    ]
+
+
+def test_freshness_counts_runs_not_entries_and_logs_a_run_once(spark, source, output, warehouse):
+    earlier = [(3, 1, "failed"), (3, 2, "failed"), (3, 2, "loaded"), (3, 9, None), (3, 9, None), (4, 5, "Loaded")]
+    log = [
+        {"user_id": user_id, "platform": "ably", "run_at": datetime(2024, 3, day, 23), "outcome": outcome}
+        for user_id, day, outcome in earlier
+    ]
+    tables = source(**TABLES, seller_loads=log)
+    for _ in range(2):
+        assert rows_of(data_freshness(spark, tables, output, NOW).where("platform = 'ably'").drop("platform")) == [
+            (1, NOW, 0, 0),
+            (2, NOW, 0, 0),
+            (3, datetime(2024, 3, 2, 23), 29, 2),
+            (4, None, None, 2),
+        ]
+        ids = rows_of(warehouse.read("seller_loads"), "load_id")
+        assert len(ids) == len(set(ids)) == len(log) + 8
+
+
+def test_from_raw_pages_to_a_sellers_json(spark, tables):
+    panels = collected_dashboard(spark, tables, tables, NOW).where("period = 'month' AND platform = 'ABLY'")
+    expected = [
+        ("order_count", None, 2),
+        ("platform_mix", "ABLY", 2),
+        ("product_mix", "셔츠", 2),
+        ("return_count", None, 0),
+        ("sales", None, 59_800),
+        ("trend", "2024-03", 59_800),
+    ]
+    assert rows_of(panels, "panel", "label", "figure") == expected
+    assert rows_of(product_mix(spark, tables, lines="unified_orders")) == [("ABLY", "셔츠", 2)]
+    dashboard_payload_export(spark, tables, tables, lines="unified_orders")
+    payload = seller_payload(Warehouse(spark, tables), 1, "month").where("platform = 'ABLY'")
+    assert rows_of(payload.where("order_no IS NULL"), "panel", "label", "figure") == expected
+    orders = [("all_orders", 1, 29_900)] * 2 + [("platform_orders", None, 29_900)] * 2
+    assert rows_of(payload.where("order_no = 'order'"), "panel", "figure", "sale_price") == orders

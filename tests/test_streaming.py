@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketlens.schemas import data_columns
 from marketlens.settings import DEFAULT_AS_OF
 from marketlens.sources.warehouse import Warehouse
 from marketlens.streaming import fetches, ledger, requests
 from marketlens.streaming.runner import catch_up, read_stream
-from marketlens.streaming.sinks import Intake
+from marketlens.streaming.sinks import FOLDED_AT_ONCE, Intake, LiveTable, last_sent
 from tests.awkward import awkward_tables
+from tests.payloads import POSTED_SALE, post, response
 from tests.support import assert_as_defined, failing_writes, rows_of, sql, write_table
 
 TABLES = awkward_tables()
@@ -23,24 +25,24 @@ MERGING = {
     "stream_cafe24_order_upsert": (
         ["cafe24_responses"],
         fetches.cafe24_orders_writer,
-        "live_cafe24_orders",
-        lambda warehouse: warehouse.read("live_cafe24_orders").drop("record_no"),
+        fetches.LIVE_ORDERS,
+        lambda warehouse: fetches.LIVE_ORDERS.read(warehouse).drop("record_no"),
     ),
     "stream_fetch_health": (
         ["ably_pages", "cafe24_responses"],
         fetches.fetch_health_writer,
-        "live_fetch_counts",
+        fetches.LIVE_FETCHES,
         fetches.fetch_health,
     ),
     "stream_dashboard_kpis": (
         ["order_ledger"],
         partial(ledger.seller_kpis_writer, as_of=DEFAULT_AS_OF),
-        "live_seller_kpis",
+        ledger.LIVE_KPIS,
         None,
     ),
-    "stream_trailing_week": (["order_ledger"], ledger.trailing_week_writer, "live_trailing_week", None),
-    "stream_account_state": (["seller_requests"], requests.account_state_writer, "live_account_state", None),
-    "stream_refresh_bursts": (["seller_requests"], requests.refresh_bursts_writer, "live_refresh_bursts", None),
+    "stream_trailing_week": (["order_ledger"], ledger.trailing_week_writer, ledger.LIVE_WEEKS, None),
+    "stream_account_state": (["seller_requests"], requests.account_state_writer, requests.LIVE_ACCOUNTS, None),
+    "stream_refresh_bursts": (["seller_requests"], requests.refresh_bursts_writer, requests.LIVE_BURSTS, None),
 }
 
 
@@ -66,8 +68,8 @@ def complete_rows(table: str) -> list[dict]:
 
 @pytest.mark.parametrize("name", MERGING)
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkward, tmp_path, output, name):
-    inputs, make_writer, table, read = MERGING[name]
-    warehouse, feed = Warehouse(spark, output, bucket_bytes=4000), Feed(spark, tmp_path, inputs)
+    inputs, make_writer, live, read = MERGING[name]
+    warehouse, feed, table = Warehouse(spark, output, bucket_bytes=4000), Feed(spark, tmp_path, inputs), live.name
     writer = make_writer(warehouse, *feed.streams)
     created = warehouse.output(table).version().number
     assert warehouse.read(table).isEmpty()
@@ -77,7 +79,7 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkwar
     feed.deliver(1)
     catch_up(spark, make_writer(warehouse, *feed.streams))
     assert warehouse.output(table).version().number == created + 2
-    assert_as_defined(read(warehouse) if read else warehouse.read(table), name, awkward)
+    assert_as_defined((read or live.read)(warehouse), name, awkward)
 
 
 def test_pages_that_land_again_add_nothing(spark, awkward, tmp_path, warehouse):
@@ -95,7 +97,7 @@ def test_repeating_a_replay_adds_nothing_and_invalid_posts_are_kept(spark, awkwa
     for _ in range(2):
         accepted = requests.stream_posted_sales(spark, awkward, output)
         assert_as_defined(accepted, "stream_posted_sales", awkward)
-    quarantined = Intake(warehouse, "live_posted_sales").quarantined()
+    quarantined = requests.REFUSED_POSTS.read(warehouse)
     posts = "SELECT DISTINCT request_id FROM seller_requests WHERE request_type = 'post' AND entity = 'sales'"
     assert quarantined.where("size(errors) > 0").count() + accepted.count() == len(sql(awkward, posts).fetchall())
 
@@ -111,3 +113,52 @@ def test_a_folder_is_followed_in_place_in_several_batches(spark, awkward, tmp_pa
     assert not Path(output, "inbox").exists()
     with pytest.raises(ValueError, match="begun as of 2024-03-31"):
         ledger.stream_dashboard_kpis(spark, str(growing), output, DEFAULT_AS_OF.replace(year=2025))
+
+
+def test_a_single_file_that_grows_is_followed_and_one_that_shrinks_is_refused(spark, source, output):
+    tables = source(sellers=[{}], seller_requests=[post("sales", POSTED_SALE)] * 3)
+    file, inbox = Path(tables, "seller_requests.parquet"), Path(output, "inbox", "seller_requests")
+    for _ in range(2):
+        assert requests.stream_posted_sales(spark, tables, output).count() == 3
+    assert len(list(inbox.iterdir())) == 1
+    write_table(file, "seller_requests", [post("sales", POSTED_SALE)] * 6)
+    assert rows_of(requests.stream_posted_sales(spark, tables, output), "request_id") == [(n,) for n in range(1, 7)]
+    write_table(file, "seller_requests", [post("sales", POSTED_SALE)] * 5)
+    with pytest.raises(ValueError, match="lost rows"):
+        requests.stream_posted_sales(spark, tables, output)
+
+
+def test_a_single_file_is_taken_in_several_batches(spark, awkward, output, warehouse):
+    ledger.stream_trailing_week(spark, awkward, output)
+    assert warehouse.output(ledger.LIVE_WEEKS.name).position("stream") >= 2
+
+
+def test_a_batch_for_two_hundred_sellers_does_not_even_read_the_stored_rows(spark, tmp_path, warehouse):
+    writer = fetches.cafe24_orders_writer(warehouse, read_stream(spark, f"{tmp_path}/landed/*", "cafe24_responses"))
+
+    def deliver(part: int, orders: list[dict]) -> None:
+        responses = [response(seller, "orders", orders, response_id=part * 200 + seller) for seller in range(200)]
+        write_table(tmp_path / "landed" / str(part) / "rows.parquet", "cafe24_responses", responses)
+        catch_up(spark, writer)
+
+    deliver(0, [{"order_id": str(number), "paid": "F"} for number in range(20)])
+    (folder,) = warehouse.output(fetches.LIVE_ORDERS.name).paths()
+    stored = {file: file.read_bytes() for file in Path(folder).glob("*.parquet")}
+    # The stored files are corrupted on purpose while the next batch runs.
+    for file in stored:
+        file.write_bytes(b"unreadable")
+    deliver(1, [{"order_id": "7", "paid": "T"}])
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert rows_of(fetches.LIVE_ORDERS.read(warehouse).groupBy("paid").count()) == [("F", 3800), ("T", 200)]
+
+
+def test_small_batches_are_folded_together_and_leave_a_large_first_one_alone(spark, warehouse):
+    live, rows = LiveTable("live", partial(last_sent, keys=["id"])), spark.range(50_000).withColumn("value", F.lit(0))
+    table = live.open(warehouse, rows.schema)
+    live.add(table, rows, 0)
+    (first,) = table.paths()
+    for batch_id in range(1, 2 * FOLDED_AT_ONCE + 2):
+        live.add(table, spark.range(batch_id, 20, numPartitions=1).withColumn("value", F.lit(batch_id)), batch_id)
+    assert table.paths()[0] == first and len(table.paths()) <= FOLDED_AT_ONCE
+    assert rows_of(live.read(warehouse).where("value > 0")) == [(key, min(key, batch_id)) for key in range(1, 20)]
