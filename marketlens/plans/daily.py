@@ -170,7 +170,7 @@ class DailyRun:
         counted |= {platform: sellers.where("succeeded = 1") for platform, sellers in outcomes.items()}
         names = self.warehouse.stored("sellers").read().select("user_id", "username")
         with Scratch(self.spark) as scratch:
-            counts = scratch.keep(row_counts(counted, ["user_id"]).join(names, "user_id", "full"))
+            counts = scratch.keep(row_counts(counted, ["user_id"]).join(names, "user_id", "full").fillna(0))
             sums = counts.agg(*(sum_or_zero(name).alias(name) for name in STORED_TABLES))
             totals = sums.unpivot([], list(STORED_TABLES), "table_name", "row_count")
             reports = {"account_results": _account_results(accounts, counts), "table_totals": totals}

@@ -172,6 +172,11 @@ def test_the_daily_run_on_large_tables_takes_few_passes(spark, samples):
     assert 20 < len(started) <= 64
 
 
+def test_a_new_seller_whose_first_fetch_fails_has_no_rows_and_an_issue(spark, source):
+    results = daily_refresh(spark, source(sellers=[{}], shop_accounts=accounts("ably", 1)))
+    assert rows_of(results, *results.columns[-4:]) == [("failed", 0, 0, "No products for Ably user seller1")]
+
+
 def test_the_closing_report(spark, tables):
     report = daily_run_report(spark, tables)
     assert rows_of(report.where("section != 'account' OR account_id = 1")) == [
