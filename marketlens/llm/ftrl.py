@@ -83,6 +83,8 @@ class Training:
     l1: float
     l2: float
     epochs: int
+    # The power to which a feature's scale is raised. A higher one leans more on the most telling features.
+    scale_power: float = 1.0
     # The most labelled documents that are used. Beyond that many, a hash of the id chooses.
     max_documents: int = 40_000
     # Features are admitted if this many texts of the rarer class hold them, the most widespread first.
@@ -203,7 +205,8 @@ def fit_linear_model(
             class_counts = over_shards(vectors, partial(_class_counts, width=len(keys) + 1))
             if not class_counts:
                 return LinearModel(features, keys, np.zeros(0), 0.0)
-            scales, state = _scales(sum(class_counts)), np.zeros((2, len(keys) + 1), np.float32)
+            scales = _scales(sum(class_counts)) ** training.scale_power
+            state = np.zeros((2, len(scales)), np.float32)
             for _ in range(training.epochs):
                 state = np.mean(over_shards(vectors, partial(_epoch, state=state, scales=scales, training=training)), 0)
 

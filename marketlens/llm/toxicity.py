@@ -13,7 +13,7 @@ THRESHOLD = 0.5
 HELD_OUT = Fold(remainder=0, folds=5)
 
 FEATURES = Features(patterns=((0,), (0, 1), (0, 2), (0, 3)))
-TRAINING = Training(alpha=0.3, beta=1.0, l1=3.0, l2=0.1, epochs=6)
+TRAINING = Training(alpha=0.3, beta=1.0, l1=6.0, l2=0.1, epochs=6, scale_power=2.0)
 
 
 def fit_toxicity_model(
