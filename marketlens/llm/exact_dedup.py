@@ -17,7 +17,7 @@ from marketlens.llm.corpus import read_corpus
 from marketlens.llm.selection import keep_rows, lookup_join, precedence, row_key
 from marketlens.operators.joins import skew_join
 from marketlens.operators.sizes import shuffle_partitions
-from marketlens.sources.scratch import Scratch, materialize
+from marketlens.sources.scratch import Scratch
 
 FAN_IN = 8
 
@@ -69,11 +69,11 @@ def _compare_texts(docs: DataFrame, copies: DataFrame, text_column: str) -> None
         raise DigestCollision(f"different texts share the digest {clash.sha256.hex()}")
 
 
-def _verdicts(docs: DataFrame, id_column: str, text_column: str, fan_in: int) -> DataFrame:
+def _verdicts(docs: DataFrame, id_column: str, text_column: str, fan_in: int, scratch: Scratch) -> DataFrame:
     texts = docs.select(row_key(id_column, text_column), precedence(id_column), _normalised(text_column))
     entries = texts.select(F.spark_partition_id().alias("run"), *_digest("text"), "row_key", "precedence")
-    runs = materialize(entries.sortWithinPartitions(*_DIGEST))
-    groups = materialize(merge_runs(runs, fan_in).where(F.col("group_size") > 1))
+    runs = scratch.keep(entries.sortWithinPartitions(*_DIGEST))
+    groups = scratch.keep(merge_runs(runs, fan_in).where(F.col("group_size") > 1))
     placed = skew_join(runs, groups, _DIGEST, "left")
     _compare_texts(docs, placed.where(F.col("leader").isNotNull()), text_column)
     leader = F.coalesce("leader", "precedence")
@@ -95,7 +95,7 @@ def find_exact_copies(
     as empty. Exactly one row of each group is kept: that with the smallest id, a null id last, and among equal ids
     the first read. Repeated rows are listed and counted each time. Other columns are ignored; no rows give no rows.
     """
-    verdicts = _verdicts(docs, id_column, text_column, fan_in)
+    verdicts = _verdicts(docs, id_column, text_column, fan_in, Scratch(docs.sparkSession))
     return verdicts.select(F.col("row_key.id").alias("doc_id"), *verdicts.columns[1:])
 
 
@@ -103,7 +103,8 @@ def drop_exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = FAN_IN
 ) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all their columns unchanged, whatever their names."""
-    return keep_rows(docs, _verdicts(docs, id_column, text_column, fan_in), id_column, text_column)
+    with Scratch(docs.sparkSession) as scratch:
+        return keep_rows(docs, _verdicts(docs, id_column, text_column, fan_in, scratch), id_column, text_column)
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:

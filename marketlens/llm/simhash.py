@@ -16,7 +16,7 @@ from marketlens.llm.selection import keep_rows, precedence, row_key
 from marketlens.llm.workers import map_texts
 from marketlens.operators.graphs import connected_components
 from marketlens.operators.joins import skew_join
-from marketlens.sources.scratch import Scratch, materialize
+from marketlens.sources.scratch import Scratch
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -61,18 +61,23 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return map_texts(partial(_fingerprints, shingle_words=shingle_words), text, "bigint")
 
 
-def _verdicts(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
+def _leaders(rows: DataFrame, max_distance: int, scratch: Scratch) -> DataFrame:
+    """Each fingerprint with the `leader` of its group. However many documents share one, the search sees it once."""
+    distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("precedence").alias("first")))
+    roots = connected_components(near_links(distinct, max_distance, scratch), scratch)
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = scratch.keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
+    return scratch.keep(skew_join(rooted, leaders, ["root"]).select("fingerprint", "leader"))
+
+
+def _verdicts(
+    docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int, scratch: Scratch
+) -> DataFrame:
     printed = fingerprint(text_column, shingle_words).alias("fingerprint")
-    rows = materialize(docs.select(row_key(id_column, text_column), precedence(id_column), printed))
-    with Scratch(docs.sparkSession) as scratch:
-        # However many documents share a fingerprint, the search sees it once.
-        distinct = scratch.keep(rows.groupBy("fingerprint").agg(F.min("precedence").alias("first")))
-        roots = connected_components(near_links(distinct, max_distance, scratch), scratch)
-        rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        rooted = scratch.keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-        leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-        led = materialize(skew_join(rooted, leaders, ["root"]).select("fingerprint", "leader"))
-    return skew_join(rows, led, ["fingerprint"]).select(
+    rows = scratch.keep(docs.select(row_key(id_column, text_column), precedence(id_column), printed))
+    led = scratch.release_unread(skew_join(rows, _leaders(rows, max_distance, scratch), ["fingerprint"]))
+    return led.select(
         "row_key",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("leader.id").alias("component_id"),
@@ -94,7 +99,7 @@ def find_near_copies(
     smallest id, a null id last, and among equal ids the first read. Repeated rows are listed each time. Other columns
     are ignored; no rows give no rows.
     """
-    verdicts = _verdicts(docs, id_column, text_column, shingle_words, max_distance)
+    verdicts = _verdicts(docs, id_column, text_column, shingle_words, max_distance, Scratch(docs.sparkSession))
     return verdicts.select(F.col("row_key.id").alias("doc_id"), *verdicts.columns[1:])
 
 
@@ -106,7 +111,9 @@ def drop_near_copies(
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
     """The rows that `find_near_copies` keeps, with all their columns unchanged, whatever their names."""
-    return keep_rows(docs, _verdicts(docs, id_column, text_column, shingle_words, max_distance), id_column, text_column)
+    with Scratch(docs.sparkSession) as scratch:
+        verdicts = _verdicts(docs, id_column, text_column, shingle_words, max_distance, scratch)
+        return keep_rows(docs, verdicts, id_column, text_column)
 
 
 def near_copies(spark: SparkSession, source: str) -> DataFrame:
