@@ -8,9 +8,10 @@ lacks. The lexicon saves time and changes no result.
 from collections.abc import Iterator
 from functools import cached_property
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.llm.arrays import as_binaries, as_lists, as_objects, offsets_of, ranges, row_blocks, string_bytes
+from marketlens.llm.arrays import as_binaries, as_lists, as_objects, offsets_of, row_blocks, string_bytes
 from marketlens.llm.corpus import read_corpus
 from marketlens.llm.transducer import Transducer, compile_transducer
 from marketlens.llm.vocabularies import ByteVocabulary, load_vocabulary, merge_pairs
@@ -29,18 +30,63 @@ TOKENIZER = "byte_bpe_50k.json"
 
 # These two bound the lexicon, which is compiled where the job is submitted.
 LEXICON_WORDS = 150_000
-_LONGEST_WORD_BYTES = 32
+_SHORT_WORD_BYTES = 32
 
 _IDS_AT_ONCE = 1 << 19
+# Stands between words that are merged in step.
+_GAP = -1
 
 _IDS = "ids array<int>"
 _AUDIT = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
 
-def _merged_ids(word: bytes, vocabulary: ByteVocabulary) -> list[int]:
-    symbols = vocabulary.symbols(word)
-    merge_pairs(symbols, vocabulary.ranks)
-    return [vocabulary.ids[symbol] for symbol in symbols if symbol]
+class Merger:
+    """Merges words exactly. Short ones go in step, each merging its best pair per pass, and long ones by a heap."""
+
+    def __init__(self, vocabulary: ByteVocabulary):
+        self._vocabulary, ids = vocabulary, vocabulary.ids
+        pairs = sorted(vocabulary.ranks, key=vocabulary.ranks.get)
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in pairs])
+        self._merged = np.array([ids[left + right] for left, right in pairs])
+        self._byte_ids = np.array([ids[chr(byte)] for byte in range(256)])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each pair's rank, or the number of ranks if it never merges."""
+        return self._pairs.get_indexer(left << 32 | right) % (len(self._pairs) + 1)
+
+    def _in_step(self, words: pa.Array) -> pa.Array:
+        utf8, offsets = string_bytes(words)
+        symbols = np.insert(self._byte_ids[utf8], offsets, _GAP)
+        gaps, ranks = offsets + np.arange(len(offsets)), self._ranks(symbols[:-1], symbols[1:])
+        while True:
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), gaps[:-1])
+            merging = best >> 32 < len(self._pairs)
+            if not merging.any():
+                return as_lists(symbols[symbols != _GAP].astype(np.int32), gaps - np.arange(len(gaps)))
+            places = best[merging] & 0xFFFFFFFF
+            symbols[places] = self._merged[ranks[places]]
+            symbols, ranks = np.delete(symbols, places + 1), np.delete(ranks, places + 1)
+            gaps, places = gaps - offsets_of(merging), places - np.arange(len(places))
+            for left in (places - 1, places):
+                ranks[left] = self._ranks(symbols[left], symbols[left + 1])
+
+    def _by_heap(self, word: bytes) -> list[int]:
+        symbols = self._vocabulary.symbols(word)
+        merge_pairs(symbols, self._vocabulary.ranks)
+        return [self._vocabulary.ids[symbol] for symbol in symbols if symbol]
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """Each word's list of ids."""
+        is_added = pc.is_in(words, pa.array(self._vocabulary.added, words.type))
+        singly = pc.or_(is_added, pc.greater(pc.binary_length(words), _SHORT_WORD_BYTES))
+        one_by_one = pa.array(map(self._by_heap, as_objects(words.filter(singly))), pa.list_(pa.int32()))
+        return _interleave(np.asarray(singly), one_by_one, self._in_step(words.filter(pc.invert(singly))))
+
+
+def _interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Put the results for the marked rows and for the others back into the order of the rows."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
 
 
 def frequent_words(docs: DataFrame, vocabulary: ByteVocabulary, text_column: str, limit: int) -> list[bytes]:
@@ -53,7 +99,7 @@ def frequent_words(docs: DataFrame, vocabulary: ByteVocabulary, text_column: str
         for chunk in in_chunks(batches):
             words = shared.value.split(chunk["text"])
             counts = pa.record_batch({"word": words.distinct.cast(pa.binary()), "uses": np.bincount(words.codes)})
-            yield counts.filter(pc.less_equal(pc.binary_length(words.distinct), _LONGEST_WORD_BYTES))
+            yield counts.filter(pc.less_equal(pc.binary_length(words.distinct), _SHORT_WORD_BYTES))
 
     by_chunk = docs.select(whole_text(text_column).alias("text")).mapInArrow(count_words, "word binary, uses long")
     with Scratch(spark) as scratch:
@@ -70,9 +116,8 @@ def frequent_words(docs: DataFrame, vocabulary: ByteVocabulary, text_column: str
 class Encoder:
     """Encodes batches of texts inside a task. `lexicon` is a file name for `SparkFiles`."""
 
-    def __init__(self, vocabulary: ByteVocabulary, lexicon: str):
-        self._vocabulary = vocabulary
-        self._lexicon = lexicon
+    def __init__(self, vocabulary: ByteVocabulary, merger: Merger, lexicon: str):
+        self._vocabulary, self._merger, self._lexicon = vocabulary, merger, lexicon
 
     @cached_property
     def _transducer(self) -> Transducer:
@@ -80,14 +125,11 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = self._vocabulary.split(texts)
-        known_ids, counts = self._transducer.lookup(words.distinct)
-        starts, unseen = offsets_of(counts)[:-1], np.flatnonzero(counts == 0)
-        merged = [_merged_ids(word, self._vocabulary) for word in as_objects(words.distinct.take(unseen))]
-        counts[unseen] = [len(ids) for ids in merged]
-        starts[unseen] = len(known_ids) + offsets_of(counts[unseen])[:-1]
-        ids = np.concatenate([known_ids.astype(np.int32), np.fromiter(chain.from_iterable(merged), np.int32)])
-        lengths = counts[words.codes]
-        return as_lists(ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets])
+        ids, counts = self._transducer.lookup(words.distinct)
+        known = counts > 0
+        looked_up = as_lists(ids.astype(np.int32), offsets_of(counts[known]))
+        by_word = _interleave(known, looked_up, self._merger(words.distinct.filter(~known))).take(words.codes)
+        return as_lists(by_word.values, by_word.offsets.to_numpy()[words.offsets])
 
 
 class Decoder:
@@ -145,10 +187,11 @@ def _prepare(
 ) -> tuple[DataFrame, Encoder]:
     if not isinstance(vocabulary, ByteVocabulary):
         raise TypeError("encoding needs a byte-level vocabulary")
-    words = frequent_words(docs, vocabulary, text_column, lexicon_words)
-    lexicon = share_file(docs.sparkSession, compile_transducer({word: _merged_ids(word, vocabulary) for word in words}))
+    words, merger = frequent_words(docs, vocabulary, text_column, lexicon_words), Merger(vocabulary)
+    entries = dict(zip(words, merger(pa.array(words, pa.binary())).to_pylist()))
+    lexicon = share_file(docs.sparkSession, compile_transducer(entries))
     texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
-    return texts, Encoder(vocabulary, lexicon)
+    return texts, Encoder(vocabulary, merger, lexicon)
 
 
 def encode(docs: DataFrame, vocabulary: ByteVocabulary, **options) -> DataFrame:

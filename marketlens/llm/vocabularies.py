@@ -138,7 +138,7 @@ class ByteVocabulary:
         self.ranks = {tuple(half.translate(respelled) for half in pair): rank for rank, pair in enumerate(pairs)}
         self.ids = {token.translate(respelled): number for token, number in model["vocab"].items()}
         self.ids |= {token["content"].encode().decode("latin-1"): token["id"] for token in added}
-        self._added = frozenset(token["content"].encode() for token in added)
+        self.added = frozenset(token["content"].encode() for token in added)
 
     @staticmethod
     def _check(spec: dict) -> None:
@@ -157,7 +157,7 @@ class ByteVocabulary:
         """Where added tokens stand. Of overlapping ones the leftmost counts, and then the longest."""
         found = [
             (start, -len(token))
-            for token in self._added
+            for token in self.added
             for start in _places(utf8, is_edge, np.flatnonzero(utf8 == token[0]), token).tolist()
         ]
         spans = []
@@ -196,7 +196,7 @@ class ByteVocabulary:
     def symbols(self, word: bytes) -> list[str]:
         """The word's bytes, or the word itself if it is an added token."""
         spelled = word.decode("latin-1")
-        return [spelled] if word in self._added else list(spelled)
+        return [spelled] if word in self.added else list(spelled)
 
 
 Vocabulary = PieceVocabulary | ByteVocabulary
