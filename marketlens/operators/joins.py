@@ -1,7 +1,7 @@
 """Joins whose key may be hot, such as the largest seller or their best-selling product.
 
-Both joins take inner, left, left_semi and left_anti, and give the result of a plain join. Neither hints at a
-broadcast: where a side is small, they leave the choice to Spark, which checks its size.
+`skew_join` and `salted_join` take inner, left, left_semi and left_anti. All give the result of a plain join, and none
+hints at a broadcast: where a side is small, they leave the choice to Spark, which checks its size.
 """
 
 import math
@@ -35,11 +35,34 @@ def skew_join(
     """
     if is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
-    probed = (rows if probe is None else probe).select(*keys).sample(_PROBED_SHARE, seed=0)
-    salts, _ = hot_key_salts(probed, keys, F.lit(1))
+    salts = _probed_salts(rows if probe is None else probe, keys)
     return salted_join(rows, other, keys, how, spread_by=spread_by, salts=salts)
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose keys may be hot on either side. Each side's hot keys are salted and repeated on the other."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(keys))
+    sides, salt_columns = [left, right], []
+    for own, rows in enumerate([left, right]):
+        if (salts := _probed_salts(rows, keys)) is not None:
+            salt_columns.append(f"_salt{own}")
+            sides[own], sides[1 - own] = _salted(sides[own], sides[1 - own], salts, rows.columns, salt_columns[-1])
+    return sides[0].join(sides[1], [*keys, *salt_columns]).drop(*salt_columns)
+
+
+def _probed_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    return hot_key_salts(rows.select(*keys).sample(_PROBED_SHARE, seed=0), keys, F.lit(1))[0]
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, salts: int | Column, spread_by: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    salts = F.lit(salts).cast("int")
+    salted = rows.withColumn(name, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    return salted, other.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def hot_key_salts(loads: DataFrame, keys: Sequence[str], rows: Column, *more: Column) -> tuple[Column | None, list]:
     """The `salts` for joins on the keys, from a table that says how many `rows` each has; none if no key is hot.
 
@@ -77,9 +100,7 @@ def salted_join(
     """
     if salts is None or is_small(rows) or is_small(other):
         return rows.join(other, list(keys), how)
-    salts = F.lit(salts).cast("int")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts).cast("int"))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted, repeated = _salted(rows, other, salts, spread_by or rows.columns, "_salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import reaches_share
 from marketlens.operators.joins import salted_join, salts_for, skew_join
 from marketlens.operators.unions import union_labelled
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import Scratch
 
 
-def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: Fraction) -> DataFrame:
+def jaccard_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], threshold: Fraction, scratch: Scratch | None = None
+) -> DataFrame:
     """All (left_id, right_id, similarity) with equal keys and a similarity of at least `threshold`.
 
     Both sides have the keys, a unique `id` and an array of distinct `tokens`. Two sets that are similar enough must
@@ -20,7 +22,7 @@ def jaccard_join(left: DataFrame, right: DataFrame, keys: Sequence[str], thresho
     al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). No match is missed.
     """
     sides = {"left": left, "right": right}
-    rare = materialize(_rarest_tokens(union_labelled(sides, "side"), keys, threshold))
+    rare = (scratch or Scratch(left.sparkSession)).keep(_rarest_tokens(union_labelled(sides, "side"), keys, threshold))
     meeting = [*keys, "token", "left_sets"]
 
     def rare_tokens(side: str) -> DataFrame:

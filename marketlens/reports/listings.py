@@ -10,13 +10,13 @@ from marketlens.functions.numbers import null_to_zero, parse_stock, sum_or_zero
 from marketlens.functions.text import character_grams, fold, has_text, letters_and_digits, without_tags
 from marketlens.functions.times import parse_date, wall_clock
 from marketlens.operators.columns import with_columns_once
-from marketlens.operators.joins import skew_join
+from marketlens.operators.joins import grid_join, skew_join
 from marketlens.operators.similarity import jaccard_join
 from marketlens.operators.unions import union_all, union_labelled
 from marketlens.operators.versions import latest
 from marketlens.reports.products import PRODUCT
 from marketlens.settings import DEFAULT_LOADED_ON
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import Scratch, materialize
 from marketlens.sources.tables import read_table
 
 LISTING = ("user_id", "product_number")
@@ -129,11 +129,13 @@ def matching_listings(ably: DataFrame, cafe24: DataFrame, threshold: Fraction) -
     rows = materialize(_both_catalogues(ably, cafe24, "row_id").withColumn("product_name", bare_name))
     names = materialize(rows.where(has_text("product_name")).groupBy(*same_name).agg(F.min("row_id").alias("id")))
     sets = names.withColumn("tokens", character_grams(F.col("product_name"), 2))
-    matches = jaccard_join(sets.where("platform = 'ably'"), sets.where("platform = 'cafe24'"), ["user_id"], threshold)
+    sides = (sets.where("platform = 'ably'"), sets.where("platform = 'cafe24'"))
+    with Scratch(ably.sparkSession) as scratch:
+        matches = materialize(jaccard_join(*sides, ["user_id"], threshold, scratch))
     copies = skew_join(rows, names, same_name, spread_by=["row_id"])
     for name_id, platform in (("left_id", "ably"), ("right_id", "cafe24")):
         own = copies.where(F.col("platform") == platform).select("id", "row_id").toDF(name_id, f"{platform}_row_id")
-        matches = skew_join(own, matches, [name_id])
+        matches = grid_join(own, matches, [name_id])
     return matches.select("ably_row_id", "cafe24_row_id", "user_id", "similarity")
 
 

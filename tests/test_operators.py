@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.graphs import ancestors, connected_components
-from marketlens.operators.joins import salted_join, skew_join
+from marketlens.operators.joins import grid_join, salted_join, skew_join
 from marketlens.operators.ranking import rank_all, running_total, top_k, with_new_ids
 from marketlens.operators.similarity import jaccard_join
 from marketlens.operators.versions import latest
@@ -47,6 +47,15 @@ def test_a_hot_key_is_spread_over_partitions(spark, skewed, join):
         assert largest_partition_share(join(skewed, other, ["key"])) < 0.3
 
 
+def test_a_grid_join_spreads_the_hot_keys_of_both_sides(spark, skewed):
+    left = skewed.where("key = 0 OR id < 2000")
+    right = left.select((-2499 - F.col("key")).alias("key"), F.col("id").alias("other"))
+    with configured(spark, UNCOALESCED):
+        joined, plain = grid_join(left, right, ["key"]), left.join(right, "key")
+        assert largest_partition_share(plain) > 0.45 > 0.3 > largest_partition_share(joined)
+        assert rows_of(joined) == rows_of(plain)
+
+
 def test_adaptive_execution_can_split_a_salted_join_with_an_aggregate(spark, skewed):
     eager = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
