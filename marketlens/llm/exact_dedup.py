@@ -58,12 +58,13 @@ def merge_runs(runs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     return runs.drop("run")
 
 
-def _compare_texts(docs: DataFrame, copies: DataFrame, text_column: str) -> None:
+def _compare_texts(docs: DataFrame, copies: DataFrame, id_column: str, text_column: str) -> None:
     """Make sure that each digest among the copies stands for one text. A task sends on one specimen of each."""
+    hashed = docs.select(id_column, F.xxhash64(text_column), text_column).toDF("id", "text_hash", "text")
     with Scratch(docs.sparkSession) as scratch:
         hashes = scratch.keep(copies.select("row_key.text_hash").distinct())
-        hashed = docs.select(F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-        specimens = lookup_join(hashed, hashes, ["text_hash"], "left_semi").select(_normalised("text")).distinct()
+        copied = lookup_join(hashed, hashes, "text_hash", "left_semi", spread_by="id")
+        specimens = copied.select(_normalised("text")).distinct()
         clash = specimens.groupBy(*_digest("text")).count().where(F.col("count") > 1).first()
     if clash:
         raise DigestCollision(f"different texts share the digest {clash.sha256.hex()}")
@@ -75,7 +76,7 @@ def _verdicts(docs: DataFrame, id_column: str, text_column: str, fan_in: int, sc
     runs = scratch.keep(entries.sortWithinPartitions(*_DIGEST))
     groups = scratch.keep(merge_runs(runs, fan_in).where(F.col("group_size") > 1))
     placed = skew_join(runs, groups, _DIGEST, "left")
-    _compare_texts(docs, placed.where(F.col("leader").isNotNull()), text_column)
+    _compare_texts(docs, placed.where(F.col("leader").isNotNull()), id_column, text_column)
     leader = F.coalesce("leader", "precedence")
     return placed.select(
         "row_key",

@@ -1,7 +1,5 @@
 """Choosing which row of a group stays, and applying such choices to tables whose rows are costly to move."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +10,14 @@ from marketlens.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def lookup_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join wide rows to a written table of narrow ones. If that is short enough, the wide rows stay where they are."""
+def lookup_join(rows: DataFrame, other: DataFrame, key: str, how: str, spread_by: str | None = None) -> DataFrame:
+    """Join wide rows to a written table of narrow ones. If that is short enough, the wide rows stay where they are.
+
+    Otherwise both are shuffled. If the key may be hot, name a column to `spread_by` that tells its rows apart.
+    """
     if other.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(other), list(keys), how)
-    return skew_join(rows, other, keys, how)
+        return rows.join(F.broadcast(other), key, how)
+    return skew_join(rows, other, [key], how, spread_by=[spread_by]) if spread_by else rows.join(other, key, how)
 
 
 def row_key(id_column: str, text_column: str) -> Column:
@@ -38,8 +39,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column:
     tallies = verdicts.groupBy("row_key").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
     exceptions = materialize(tallies.where((F.col("rows") > 1) | ~F.col("kept")))
     keyed = docs.select(row_key(id_column, text_column), F.struct("*").alias("row"))
-    staying = lookup_join(keyed, exceptions, ["row_key"], "left_anti")
+    staying = lookup_join(keyed, exceptions, "row_key", "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
-        staying = staying.union(lookup_join(keyed, repeated, ["row_key"], "left_semi").dropDuplicates(["row_key"]))
+        staying = staying.union(lookup_join(keyed, repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
     return staying.select("row.*")

@@ -105,7 +105,7 @@ def write_archives(
     folder = Folder(spark, parent)
     name = folder.new_name("archives")
     with Scratch(spark) as scratch:
-        marked = lookup_join(keyed, scratch.keep(repeated), ["payload_key"], "left")
+        marked = lookup_join(keyed, scratch.keep(repeated), "payload_key", "left", spread_by="page_id")
         original = F.when(F.col("original") != page, F.col("original")).alias("original")
         compress = partial(_compress, date=f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
         stretches = marked.select("page_id", "url", "payload", original).mapInArrow(compress, "frames binary")
