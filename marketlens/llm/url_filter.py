@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.corpus import read_corpus
 from marketlens.operators.joins import skew_join
-from marketlens.sources.scratch import Scratch, materialize
+from marketlens.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -89,11 +89,9 @@ def judge_urls(
     urls = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("address", F.concat("host", "path"))
     url_tokens = urls.select("address", _tokens(F.col("address"), _TOKEN).alias("token"))
-    with Scratch(pages.sparkSession) as scratch:
-        candidates = skew_join(url_tokens, scratch.keep(index_rules(rules, url_tokens)), ["token"])
-        fitting = candidates.where(F.regexp_like("address", "regex"))
-        strongest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("decision")
-        decisions = materialize(fitting.groupBy("address").agg(strongest))
+    candidates = skew_join(url_tokens, materialize(index_rules(rules, url_tokens)), ["token"])
+    strongest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("decision")
+    decisions = candidates.where(F.regexp_like("address", "regex")).groupBy("address").agg(strongest)
     verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
     return skew_join(urls, decisions, ["address"], "left").select("page_id", "host", "path", "decision.rule", verdict)
 
