@@ -88,7 +88,7 @@ def judge_urls(
     host, path = _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     urls = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"))
     urls = urls.withColumn("address", F.concat("host", "path"))
-    url_tokens = urls.select("address", _tokens(F.col("address"), _TOKEN).alias("token"))
+    url_tokens = urls.select("page_id", "address", _tokens(F.col("address"), _TOKEN).alias("token"))
     candidates = skew_join(url_tokens, materialize(index_rules(rules, url_tokens)), ["token"])
     strongest = F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("decision")
     decisions = candidates.where(F.regexp_like("address", "regex")).groupBy("address").agg(strongest)
