@@ -146,12 +146,15 @@ def _next_frame(stream: BinaryIO) -> tuple[int, bytes]:
 
 
 def _decompress(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    content = bytearray()
     try:
-        if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-            raise Fault("the frame is too large")
-        return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+        for part in decompressor.read_to_iter(frame):
+            content += part
+            if len(content) > MAX_RECORD_BYTES:
+                raise Fault("the frame is too large")
     except zstandard.ZstdError as error:
         raise Fault(f"the frame cannot be decoded: {error}") from error
+    return bytes(content)
 
 
 def archive_records(stream: BinaryIO, size: int) -> Iterator[dict]:

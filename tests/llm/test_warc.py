@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from marketlens.llm import selection
+from marketlens.llm import selection, warc
 from marketlens.llm.warc import archive_records, archive_round_trip, read_archives, write_archives
 from marketlens.session import configured
 from tests.llm.texts import ODD_TEXTS, prose, table_rows, very_long, with_clashing_columns, write_corpus
@@ -123,6 +123,12 @@ def test_an_invalid_record_is_reported_and_the_next_is_read(sound, damaged, faul
     assert first == {"offset": 0, "fault": fault} and second["payload"] == b"hello"
 
 
+def test_a_frame_that_expands_beyond_the_limit_is_reported(monkeypatch):
+    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", 1 << 20)
+    first, second = read(zstandard.compress(bytes(2 << 20)) + zstandard.compress(RECORD))
+    assert first["fault"] == "the frame is too large" and second["payload"] == b"hello"
+
+
 def test_no_damage_to_the_bytes_goes_unreported_or_crashes():
     frame, generator = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD), random.Random(2)
     for cut in range(1, len(frame)):
