@@ -70,13 +70,16 @@ def _compare_texts(docs: DataFrame, copies: DataFrame, id_column: str, text_colu
         raise DigestCollision(f"different texts share the digest {clash.sha256.hex()}")
 
 
-def _verdicts(docs: DataFrame, id_column: str, text_column: str, fan_in: int, scratch: Scratch) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, id_column: str, text_column: str, scratch: Scratch, fan_in: int = FAN_IN, compare: bool = True
+) -> DataFrame:
     texts = docs.select(row_key(id_column, text_column), precedence(id_column), _normalised(text_column))
     entries = texts.select(F.spark_partition_id().alias("run"), *_digest("text"), "row_key", "precedence")
     runs = scratch.keep(entries.sortWithinPartitions(*_DIGEST))
     groups = scratch.keep(merge_runs(runs, fan_in).where(F.col("group_size") > 1))
     placed = skew_join(runs, groups, _DIGEST, "left")
-    _compare_texts(docs, placed.where(F.col("leader").isNotNull()), id_column, text_column)
+    if compare:
+        _compare_texts(docs, placed.where(F.col("leader").isNotNull()), id_column, text_column)
     leader = F.coalesce("leader", "precedence")
     return placed.select(
         "row_key",
@@ -87,25 +90,23 @@ def _verdicts(docs: DataFrame, id_column: str, text_column: str, fan_in: int, sc
     )
 
 
-def find_exact_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = FAN_IN
-) -> DataFrame:
+def find_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """For every row: `doc_id`, the `keep_id` of the row that stays for its text, `group_size`, `kept`, `text_sha256`.
 
     Texts of any length are equal if they are identical once each run of ASCII white space is one space; null counts
     as empty. Exactly one row of each group is kept: that with the smallest id, a null id last, and among equal ids
     the first read. Repeated rows are listed and counted each time. Other columns are ignored; no rows give no rows.
+
+    The options are `fan_in`, and `compare=False` to trust the hashes and save the second reading of the texts.
     """
-    verdicts = _verdicts(docs, id_column, text_column, fan_in, Scratch(docs.sparkSession))
+    verdicts = _verdicts(docs, id_column, text_column, Scratch(docs.sparkSession), **options)
     return verdicts.select(F.col("row_key.id").alias("doc_id"), *verdicts.columns[1:])
 
 
-def drop_exact_copies(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = FAN_IN
-) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all their columns unchanged, whatever their names."""
     with Scratch(docs.sparkSession) as scratch:
-        return keep_rows(docs, _verdicts(docs, id_column, text_column, fan_in, scratch), id_column, text_column)
+        return keep_rows(docs, _verdicts(docs, id_column, text_column, scratch, **options), id_column, text_column)
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:

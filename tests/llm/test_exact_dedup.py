@@ -70,8 +70,9 @@ def test_texts_whose_sha256_collides_are_told_apart(spark, monkeypatch):
     assert rows_of(found, "doc_id", "keep_id") == [(0, 0), (1, 1), (2, 0)]
 
 
-def test_texts_that_no_hash_tells_apart_are_never_dropped(spark, monkeypatch):
+def test_texts_that_no_hash_tells_apart_are_caught_by_comparing_them(spark, monkeypatch):
     blind = [F.lit(b"same").alias("sha256"), F.lit(1).alias("length"), F.lit(1).alias("second_hash")]
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: blind)
     with pytest.raises(DigestCollision):
         find_exact_copies(documents(spark, ["a", "b"]))
+    assert find_exact_copies(documents(spark, ["a", "b"]), compare=False).where("kept").count() == 1
