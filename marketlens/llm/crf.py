@@ -18,7 +18,7 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.nd
     steps = offsets_of(running)
     chain_ranks = np.argsort(np.argsort(-lengths, kind="stable"))
     places = steps[ranges(np.zeros_like(lengths), lengths)] + chain_ranks[row_numbers(offsets)]
-    spans = list(zip(steps[:-2].tolist(), steps[1:-1].tolist(), running[1:].tolist()))
+    spans = (steps[:-2].data, steps[1:-1].data, running[1:].data)
 
     factors, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
     chances = np.empty(scores.shape)
@@ -28,14 +28,14 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.nd
 
     # Forward, `chances` become those given the chain so far; `expected` holds what the step before contributed.
     expected = np.empty(scores.shape)
-    for before, start, count in spans:
+    for before, start, count in zip(*spans):
         now = chances[start : start + count]
         now *= np.dot(chances[before : before + count], factors, out=expected[start : start + count])
         now /= now.dot(ones)
 
     # Backward, each step is corrected by how much likelier the rest of the chain made the labels of the next.
     pairs = np.zeros(factors.shape)
-    for before, start, count in reversed(spans):
+    for before, start, count in zip(*map(reversed, spans)):
         earlier = chances[before : before + count]
         gain = chances[start : start + count] / expected[start : start + count]
         pairs += earlier.T.dot(gain)
