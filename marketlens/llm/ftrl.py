@@ -189,8 +189,8 @@ def fit_linear_model(
     1, and equal texts count once. Other columns are ignored. With nothing to learn from, every score is 0.5.
     """
     ship_library(docs.sparkSession)
-    labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    labels = labels.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
+    usable = F.col(id_column).isNotNull() & F.col(label_column).try_cast("double").isin(0, 1)
+    labels = labels.where(usable).select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
     sizes = dict(labels.groupBy("label").count().collect())
     total, limit = sum(sizes.values()), training.max_documents
     sample = bounded_sample(labels, "id", total, limit, limit).groupBy("id").agg(F.max("label").alias("label"))
