@@ -97,21 +97,25 @@ PRODUCTS_FORM = Form(
 
 
 def _with_fields(posts: DataFrame, form: Form) -> DataFrame:
-    """Add the struct `members` with the form's fields, marked with their types; null if the body is no JSON object."""
+    """Add the structs `texts` and `kinds`, with each field's text and JSON type, and whether the body `is_object`."""
     body, schema = F.col("body"), f"struct<{', '.join(f'{name} string' for name in form.fields)}>"
-    is_object = parse_object(body, schema).isNotNull()
-    return with_columns_once(posts, members=F.when(is_object, parse_object(mark_scalars(body), schema)))
+    members = F.when(parse_object(body, schema).isNotNull(), parse_object(mark_scalars(body), schema))
+    texts, kinds = (
+        F.struct(*(part(F.col(f"members.{name}")).alias(name) for name in form.fields))
+        for part in (marked_text, marked_kind)
+    )
+    parsed = with_columns_once(posts, members=members)
+    return with_columns_once(parsed, texts=texts, kinds=kinds, is_object=F.col("members").isNotNull())
 
 
 def _field_error(name: str, rule: Text | Whole) -> Column:
     """'field:code' for the first rule that the field breaks, or null."""
-    member = F.col(f"members.{name}")
-    kind = marked_kind(member)
+    kind = F.col(f"kinds.{name}")
     code = (
-        F.when(member.isNull(), "required")
+        F.when(kind.isNull(), "required")
         .when(kind == "null", "null")
         .when(kind.isin("boolean", "array", "object"), "invalid")
-        .otherwise(rule.error(marked_text(member), kind))
+        .otherwise(rule.error(F.col(f"texts.{name}"), kind))
     )
     return F.concat(F.lit(f"{name}:"), code)
 
@@ -133,12 +137,12 @@ def check_posts(posts: DataFrame, sellers: DataFrame, form: Form) -> DataFrame:
 
     problems = [F.when(F.col("known").isNull(), "user_id:unknown")]
     problems += [_field_error(name, rule) for name, rule in form.fields.items()]
-    no_object = F.col("members").isNull()
+    no_object = ~F.col("is_object")
     errors = F.when(no_object, F.lit(["body:invalid"])).otherwise(F.sort_array(F.array_compact(F.array(*problems))))
 
     accepted, types = F.size("errors") == 0, column_types(form.table)
     values = [
-        F.when(accepted, rule.value(marked_text(F.col(f"members.{name}")))).cast(types[name]).alias(name)
+        F.when(accepted, rule.value(F.col(f"texts.{name}"))).cast(types[name]).alias(name)
         for name, rule in form.fields.items()
     ]
     judged = with_columns_once(posts, errors=errors)

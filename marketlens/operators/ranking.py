@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import null_to_zero
-from marketlens.operators.sizes import shuffle_partitions
+from marketlens.operators.sizes import is_small, shuffle_partitions
 from marketlens.operators.unions import union_all
 from marketlens.sources.scratch import Scratch
 
@@ -34,6 +34,15 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch
     return (scratch or Scratch(rows.sparkSession)).keep(ranged)
 
 
+def _rank_few(keyed: DataFrame, rank: str, within: Sequence[str], ranges: int, count: int) -> DataFrame:
+    """Rows that Spark would broadcast are ranked faster by one task, and are only then dealt into ranges."""
+    in_order = Window.orderBy(*within, "_key")
+    place, group = F.row_number().over(in_order).cast("bigint"), Window.partitionBy(*within)
+    ranked = keyed.withColumns({rank: F.rank().over(group.orderBy("_key")).cast("bigint"), "_place": place})
+    dealt = ranked.repartitionById(ranges, (F.col("_place") * ranges / (count + 1)).cast("int"))
+    return dealt.sortWithinPartitions("_place")
+
+
 def rank_all(
     rows: DataFrame, key: Column, rank: str, scratch: Scratch | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
@@ -42,8 +51,11 @@ def rank_all(
     The rows are counted, sampled and read, so they should come from written files. Their place there breaks ties, so
     a frequent key spans ranges like any others. Each range ranks its own rows and adds the sizes of those before it.
     """
-    ranges = max(min(shuffle_partitions(rows), rows.count() // _MIN_PART_ROWS), 1)
+    count = rows.count()
+    ranges = max(min(shuffle_partitions(rows), count // _MIN_PART_ROWS), 1)
     keyed = rows.withColumns({"_key": key, "_tie": F.monotonically_increasing_id()})
+    if is_small(rows):
+        return _rank_few(keyed, rank, within, ranges, count).select(rank, *rows.columns)
     ranged, piece = _in_ranges(keyed, [*within, "_key", "_tie"], scratch, ranges).drop("_tie"), ["_range", *within]
 
     # A piece's `_head` has the rows before it, their highest key, and where the rows with that key begin, negated.

@@ -165,7 +165,6 @@ class DailyRun:
         return results
 
     def _check(self, accounts: DataFrame, outcomes: Mapping[str, DataFrame]) -> DataFrame:
-        publish = self.warehouse.publish
         counted = {name: self.warehouse.stored(name).read() for name in STORED_TABLES}
         counted |= {platform: sellers.where("succeeded = 1") for platform, sellers in outcomes.items()}
         names = self.warehouse.stored("sellers").read().select("user_id", "username")
@@ -175,8 +174,9 @@ class DailyRun:
             totals = sums.unpivot([], list(STORED_TABLES), "table_name", "row_count")
             reports = {"account_results": _account_results(accounts, counts), "table_totals": totals}
             results, totals = self.warehouse.publish_all(reports).values()
-        findings = publish("quality_report", quality_findings(results, totals))
-        publish("daily_run_report", run_report(totals, results, findings))
+        findings = quality_findings(results, totals)
+        closing = run_report(totals, results, findings)
+        self.warehouse.publish_all({"quality_report": findings, "daily_run_report": closing})
         return results
 
     def raise_errors(self) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.concurrency import run_together
 from marketlens.extract.posts import PRODUCTS_FORM, SALES_FORM, Form, check_posts, distinct_posts
 from marketlens.operators.ranking import with_new_ids
+from marketlens.operators.sizes import is_small
 from marketlens.schemas import data_columns
 from marketlens.sources.outputs import Mark
 from marketlens.sources.scratch import Scratch
@@ -25,7 +26,8 @@ def append_posts(warehouse: Warehouse, requests: DataFrame, form: Form) -> DataF
     request that is delivered again adds nothing, and a run that stopped halfway is completed by the next.
     """
     with Scratch(warehouse.spark) as scratch:
-        posts = scratch.keep(distinct_posts(requests, form))
+        posts = distinct_posts(requests, form)
+        posts = posts if is_small(posts) else scratch.keep(posts)
         checked = check_posts(posts, warehouse.stored("sellers").read(), form).withColumn("intake", F.lit(0))
         journal = warehouse.table(f"{form.table}_posts", checked.schema, bucket_by="request_id")
         mark = Mark("posts", journal.version().number + 1)

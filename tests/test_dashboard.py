@@ -11,9 +11,10 @@ from marketlens.plans.payloads import dashboard_payload_export, seller_payload
 from marketlens.reports import dashboard
 from marketlens.reports.figures import line_figures
 from marketlens.reports.quality import quality_report, table_row_counts
+from marketlens.session import configured
 from marketlens.sources.tables import read_table
 from tests.payloads import accounts
-from tests.support import assert_as_defined, counting_reads, plan_of, rows_of, sql
+from tests.support import AS_IF_LARGE, assert_as_defined, counting_reads, plan_of, rows_of, sql
 
 
 def ranks_in_file_order(folder: str) -> list[int]:
@@ -68,9 +69,11 @@ def test_the_trend_covers_the_year_whatever_the_period(spark, awkward, output, w
     assert_as_defined(warehouse.read("dashboard_trend"), "monthly_sales", awkward)
 
 
-def test_order_details_are_written_newest_first_across_files(spark, samples, output, warehouse):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_order_details_are_written_newest_first_across_files(spark, samples, output, warehouse, settings):
     source = str(samples / "sf0.1")
-    assert_as_defined(publishing.order_details(spark, source, output), "order_details", source)
+    with configured(spark, settings):
+        assert_as_defined(publishing.order_details(spark, source, output), "order_details", source)
     (folder,) = warehouse.output("order_details").paths()
     ranks = ranks_in_file_order(folder)
     assert ranks == sorted(ranks) and len(list(Path(folder).glob("*.parquet"))) > 1
@@ -121,7 +124,8 @@ def test_the_ledger_is_scanned_once(spark, awkward, monkeypatch, job):
     counted, reads = counting_reads(ledger)
     for module in (publishing, dashboard):
         monkeypatch.setattr(module, "read_table", lambda *_: counted)
-    job(spark, awkward).collect()
+    with configured(spark, AS_IF_LARGE):
+        job(spark, awkward).collect()
     assert reads.value == ledger.count()
 
 

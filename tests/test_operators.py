@@ -22,6 +22,12 @@ def largest_partition_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def either_plan(request, spark):
+    with configured(spark, request.param):
+        yield
+
+
 @pytest.fixture
 def skewed(spark):
     """120,000 rows, half of them under key 0."""
@@ -81,7 +87,7 @@ def test_top_k_limits_each_task_before_the_shuffle(skewed):
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "200"])
-def test_rank_all_ranks_sorts_and_spreads_a_frequent_key(spark, skewed, partitions):
+def test_rank_all_ranks_sorts_and_spreads_a_frequent_key(spark, skewed, either_plan, partitions):
     with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
         ranked = rank_all(skewed.dropna(), F.col("key"), "rank")
         found = ranked.collect()
@@ -91,13 +97,13 @@ def test_rank_all_ranks_sorts_and_spreads_a_frequent_key(spark, skewed, partitio
     assert partitions == "1" or largest_partition_share(ranked) < 0.3
 
 
-def test_rank_all_spreads_exact_copies(spark):
+def test_rank_all_spreads_exact_copies(spark, either_plan):
     copies = spark.range(0, 120_000, numPartitions=40).select(F.lit(7).alias("key"))
     ranked = rank_all(copies, F.col("key"), "rank")
     assert rows_of(ranked.groupBy("rank").count()) == [(1, 120_000)] and largest_partition_share(ranked) < 0.3
 
 
-def test_rank_all_starts_again_in_each_group(spark, skewed):
+def test_rank_all_starts_again_in_each_group(spark, skewed, either_plan):
     rows = skewed.dropna().withColumn("group", F.least(F.col("id") % 7, F.lit(2)))
     expected = rows.select(F.rank().over(Window.partitionBy("group").orderBy("key")), "*")
     assert rows_of(rank_all(rows, F.col("key"), "rank", within=["group"])) == rows_of(expected)
