@@ -12,6 +12,7 @@ from marketlens.functions.text import if_matches, strip_white_space
 from marketlens.functions.times import CLOCK, DASHED_DATE, parse_timestamp
 from marketlens.operators.columns import with_columns_once
 from marketlens.operators.joins import skew_join
+from marketlens.operators.sizes import is_small
 from marketlens.schemas import column_types
 
 _NUMBER_PARTS = r"([0-9]+)\.?([0-9]*)[eE]?([-+]?[0-9]*)"
@@ -41,7 +42,7 @@ class Whole:
         number = F.when(kind == "string", if_matches(text, INTEGER)).otherwise(text)
         # Wholeness is judged on the digits. Every whole number that is in range is then exact as a double.
         integer, decimals, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
-        significant = F.length(F.rtrim(F.concat(integer, decimals), F.lit("0")))
+        significant = F.length(F.regexp_extract(F.concat(integer, decimals), "^[0-9]*[1-9]", 0))
         places = F.length(integer) + F.coalesce(exponent.try_cast("double"), F.lit(0))
         fractional = number.isNull() | (significant > F.greatest(places, F.lit(0)))
         return F.when(fractional, "invalid").when(~number.try_cast("double").between(-(2**31), 2**31 - 1), "range")
@@ -127,12 +128,13 @@ def distinct_posts(requests: DataFrame, form: Form) -> DataFrame:
 
 
 def check_posts(posts: DataFrame, sellers: DataFrame, form: Form) -> DataFrame:
-    """Judge distinct posts, which should be cheap to read twice. Only the sellers who posted are joined to them.
+    """Judge distinct posts, which should be cheap to read twice. Of many sellers, only those who posted are joined.
 
     Returns request_id, user_id, body, the sorted `errors`, `accepted`, and an accepted post's typed fields.
     """
-    posting = sellers.join(posts.select("user_id").distinct(), "user_id", "left_semi")
-    known = posting.select("user_id", F.lit(True).alias("known"))
+    if not is_small(sellers):
+        sellers = sellers.join(posts.select("user_id").distinct(), "user_id", "left_semi")
+    known = sellers.select("user_id", F.lit(True).alias("known"))
     posts = _with_fields(skew_join(posts, known, ["user_id"], "left", spread_by=["request_id"]), form)
 
     problems = [F.when(F.col("known").isNull(), "user_id:unknown")]
