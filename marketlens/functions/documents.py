@@ -13,7 +13,7 @@ _ENVELOPE_KEYS = [uuid4().hex, uuid4().hex]
 _INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
 # From the end of the last match, everything up to the next member that is no object or array, and then its value.
 _NEXT_SCALAR = rf'\G((?:"{_INSIDE_STRING}"|[^":]++|:(?=\s*+[\[{{]))*+:)\s*+(?:"({_INSIDE_STRING})"|([^\s,\]}}]++))'
-_KIND_BY_START = "|:string,n:null,t:boolean,f:boolean,[:array,{:object"
+_KIND_BY_START = "map('|', 'string', 'n', 'null', 't', 'boolean', 'f', 'boolean', '[', 'array', '{', 'object')"
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -46,7 +46,7 @@ def mark_scalars(text: Column) -> Column:
 
 def marked_kind(member: Column) -> Column:
     """The JSON type of a member that went through `mark_scalars`; null if it is absent."""
-    kind = F.try_element_at(F.str_to_map(F.lit(_KIND_BY_START)), F.substring(member, 1, 1))
+    kind = F.try_element_at(F.expr(_KIND_BY_START), F.substring(member, 1, 1))
     return F.when(member.isNotNull(), F.coalesce(kind, F.lit("number")))
 
 
