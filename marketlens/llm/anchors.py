@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import offsets_of, ranges, row_blocks
-from marketlens.llm.workers import ship_library
+from marketlens.llm.workers import prepare_workers
 from marketlens.operators.joins import skew_join
 from marketlens.sources.scratch import Scratch
 
@@ -134,7 +134,7 @@ def near_links(distinct: DataFrame, max_distance: int, scratch: Scratch, tile_si
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be between 0 and 31")
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     blocks = max_distance // (_BLOCK_THRESHOLD + 1) + 1
     width = min(64 // blocks, 63)
     parts = [F.shiftrightunsigned("fingerprint", block * width).bitwiseAND((1 << width) - 1) for block in range(blocks)]

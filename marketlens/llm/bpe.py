@@ -23,7 +23,7 @@ from marketlens.llm.arrays import as_binaries, as_lists, as_objects, offsets_of,
 from marketlens.llm.corpus import read_corpus
 from marketlens.llm.transducer import Transducer, compile_transducer
 from marketlens.llm.vocabularies import ByteVocabulary, load_vocabulary, merge_pairs
-from marketlens.llm.workers import in_chunks, share_file, ship_library, whole_text
+from marketlens.llm.workers import in_chunks, prepare_workers, share_file, whole_text
 from marketlens.sources.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -92,7 +92,7 @@ def _interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.A
 def frequent_words(docs: DataFrame, vocabulary: ByteVocabulary, text_column: str, limit: int) -> list[bytes]:
     """The most frequent words of all documents that occur twice or more. Equally frequent ones fit all or none."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +219,7 @@ def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
     Null and unknown ids are skipped, a null list is the empty text, and bytes that are not UTF-8 become U+FFFD.
     """
     spark = SparkSession.active()
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(Decoder(vocabulary))
 
     def decoded(lists: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import as_lists, row_numbers
 from marketlens.llm.training import bounded_sample, cached, deal_shards, over_shards
 from marketlens.llm.words import DIGIT, LETTER, gram_hashes, split_words
-from marketlens.llm.workers import in_chunks, map_texts, ship_library, whole_text
+from marketlens.llm.workers import in_chunks, map_texts, prepare_workers, whole_text
 
 _KEY_BITS = 40
 _DITTO_HASH = 1
@@ -188,7 +188,7 @@ def fit_linear_model(
     Labels that are null, anything else, or for a null or unknown id are left out. An id with both labels counts as
     1, and equal texts count once. Other columns are ignored. With nothing to learn from, every score is 0.5.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     usable = F.col(id_column).isNotNull() & F.col(label_column).try_cast("double").isin(0, 1)
     labels = labels.where(usable).select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
     sizes = dict(labels.groupBy("label").count().collect())

@@ -25,7 +25,7 @@ from marketlens.llm.corpus import Fold, read_corpus
 from marketlens.llm.crf import forward_backward
 from marketlens.llm.training import bounded_sample, cached, deal_shards, over_shards
 from marketlens.llm.words import LETTER, Words, extend_hashes, gram_hashes, split_words
-from marketlens.llm.workers import in_chunks, map_texts, ship_library, whole_text
+from marketlens.llm.workers import in_chunks, map_texts, prepare_workers, whole_text
 from marketlens.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -201,7 +201,7 @@ def fit_language_model(
     Rows with a null id or language are left out, and equal texts count once. Other columns are ignored. With nothing
     to learn from, the model calls every text undetermined.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     named = docs.select(
         F.col(id_column).alias("id"), F.col(language_column).alias("lang"), whole_text(text_column).alias("text")
     ).where("id IS NOT NULL AND lang IS NOT NULL")

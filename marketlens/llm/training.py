@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.workers import ship_library
+from marketlens.llm.workers import prepare_workers
 
 # Averaging more shards learns less per epoch, and each one hands in a whole state.
 _MAX_SHARDS = 8
@@ -54,7 +54,7 @@ def deal_shards(examples: DataFrame, rows: int) -> DataFrame:
 def over_shards(shards: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> list[np.ndarray]:
     """What `work` makes of each shard that has rows. It is broadcast with any state that it is bound to."""
     spark = shards.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(work)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

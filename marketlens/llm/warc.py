@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketlens.llm.corpus import read_corpus
 from marketlens.llm.selection import lookup_join
 from marketlens.llm.warc_records import PAGE_ID, REFERS_TO_PAGE_ID, Fault, format_record, parse_record
-from marketlens.llm.workers import CHUNK_BYTES, in_chunks, ship_library
+from marketlens.llm.workers import CHUNK_BYTES, in_chunks, prepare_workers
 from marketlens.settings import DEFAULT_AS_OF
 from marketlens.sources.folders import Folder
 from marketlens.sources.scratch import Scratch, shared_folder
@@ -94,7 +94,7 @@ def write_archives(
     in UTC. Other columns are ignored; no rows give archives without records.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload")
     keyed = pages.select(F.col(id_column).cast("bigint").alias("page_id"), F.col(url_column).alias("url"), payload)
     # Different payloads with the same SHA-1 can be made on purpose, so they are told apart by SHA-256.
@@ -212,7 +212,7 @@ def read_archives(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
     is skipped silently. Empty files give no rows. Archives above `whole_file_bytes` are streamed, which needs a file
     system that PyArrow can open.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
     is_small = F.col("length") <= whole_file_bytes
     small = files.where(is_small).select("path", "length", "content")

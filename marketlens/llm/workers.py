@@ -18,6 +18,10 @@ from marketlens.sources.scratch import shared_folder
 # A task's working memory is some thirty times this much text, or thirty times its longest text if that is more.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch with the row that passes this size, so room is left for that row in the same chunk.
+_BATCH_BYTES = CHUNK_BYTES * 3 // 4
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _LIBRARY_ARCHIVE = "marketlens-library.zip"
 _sharing = Lock()
@@ -44,8 +48,14 @@ def share_file(spark: SparkSession, content: bytes) -> str:
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python workers import this library, whether or not it is installed on their machines."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, installed on their machines or not, and have rows sent in chunks.
+
+    By default Spark sends up to 64 MB at once, which a task holds several times over outside the heap. The smaller
+    size stays set, because Spark reads it only when a result is computed. A size that the session names is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
     with _sharing:
         if _LIBRARY.is_dir() and not _is_shared(spark, _LIBRARY_ARCHIVE):
             content = io.BytesIO()
@@ -79,7 +89,7 @@ def map_texts(
     The function, with any model that it is bound to, is broadcast, so the caller must have bounded its size.
     """
     spark = SparkSession.active()
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def by_chunk(texts: pa.Array) -> pa.Array:
