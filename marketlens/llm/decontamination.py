@@ -7,13 +7,18 @@ document is signed in windows of w shingles. Under any hash function, an item's
 a chance equal to its containment, and is then the least of its window at least half of the time. That holds however
 long the document is and however scattered the item's shingles are in it.
 
-Every item that shares a minimum with a window is then compared with the whole document, word for word. The index goes
-to the documents, in blocks of bounded size, so no document is shuffled.
+Benchmarks are often written to a template, and a phrase such as "which of the following is" would fetch thousands of
+items for every document that has it. So an item is signed without the shingles that many items share, as far as a
+leak must still hold most of the rest, and its partition gets the hash functions that this lower containment needs.
+
+Every item that shares a minimum with a window is then compared with the whole document, first by the hashes of its
+shingles and then word for word. The index goes to the documents, in blocks of bounded size, so no document is shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import as_lists, offsets_of, ranges, row_numbers
+from marketlens.llm.arrays import as_lists, offsets_of, ranges, row_numbers, row_sums
 from marketlens.llm.corpus import read_corpus
 from marketlens.llm.words import Words, extend_hashes, gram_hashes, split_words
 from marketlens.llm.workers import map_texts, whole_text
@@ -30,6 +35,8 @@ from marketlens.operators.unions import union_all
 from marketlens.sources.scratch import Scratch
 
 _SHINGLES_AT_ONCE = 1 << 14
+# A shingle that more items than this share is taken for part of a template.
+_TEMPLATE_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -48,9 +55,13 @@ class Search:
         if not (self.shingle_words >= 1 and 0 < self.min_containment <= 1 and 0 < self.miss_chance < 1):
             raise ValueError(f"{self} is out of range")
 
-    def hash_functions(self, window: int) -> int:
-        """How many hash functions the partition of items with `window` to 2 * `window` - 1 shingles needs."""
-        hit_chance = self.min_containment * window / (2 * window - 1)
+    def spare_shingles(self, sizes: np.ndarray) -> np.ndarray:
+        """The most shingles that a document can lack of an item of each size and still contain it."""
+        return sizes - np.ceil(sizes * self.min_containment * (1 - 1e-12)).astype(np.int64)
+
+    def hash_functions(self, window: int, containment: float) -> int:
+        """How many hash functions find sets of `window` to 2 * `window` - 1 shingles at that containment."""
+        hit_chance = containment * window / (2 * window - 1)
         return 1 if window == 1 else math.ceil(math.log(self.miss_chance) / math.log(1 - hit_chance))
 
 
@@ -108,14 +119,28 @@ class _ItemIndex:
         self._ids = items["item_id"].combine_chunks()
         self._words = split_words(items["text"].combine_chunks())
         hashes, offsets = _shingle_hashes(self._words, search.shingle_words)
+        distinct = [np.unique(hashes[start:end]) for start, end in pairwise(offsets)]
+        self._hashes, self._sizes = np.concatenate([hashes[:0], *distinct]), np.fromiter(map(len, distinct), np.int64)
+        self._offsets, self._spare = offsets_of(self._sizes), search.spare_shingles(self._sizes)
         by_window: dict[int, dict[int, np.ndarray]] = {}
-        for item in np.flatnonzero(np.diff(offsets)).tolist():
-            shingles = np.unique(hashes[offsets[item] : offsets[item + 1]])
-            window = 1 << (len(shingles).bit_length() - 1)
-            by_window.setdefault(window, {})[item] = _permuted(shingles, search.hash_functions(window)).min(axis=0)
-        self._partitions = {
-            window: _Partition(list(signed), np.array(list(signed.values()))) for window, signed in by_window.items()
-        }
+        for item, shingles in self._telling_shingles():
+            by_window.setdefault(1 << (len(shingles).bit_length() - 1), {})[item] = shingles
+        self._partitions = {window: self._sign(window, members) for window, members in by_window.items()}
+
+    def _telling_shingles(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item's shingles outside templates, with the rarest others until a leak must hold over half of them."""
+        _, numbers, counts = np.unique(self._hashes, return_inverse=True, return_counts=True)
+        holders = counts[numbers]
+        kept = np.maximum(row_sums(holders <= _TEMPLATE_ITEMS, self._offsets), 2 * self._spare + 1)
+        for item in np.flatnonzero(self._sizes).tolist():
+            own = slice(self._offsets[item], self._offsets[item + 1])
+            yield item, self._hashes[own][np.argsort(holders[own], kind="stable")[: kept[item]]]
+
+    def _sign(self, window: int, members: dict[int, np.ndarray]) -> _Partition:
+        containment = min(1 - self._spare[item] / len(shingles) for item, shingles in members.items())
+        functions = self._search.hash_functions(window, containment)
+        signatures = [_permuted(shingles, functions).min(axis=0) for shingles in members.values()]
+        return _Partition(list(members), np.array(signatures))
 
     def _candidates(self, shingles: np.ndarray, texts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Sign windows of 1, 2, 4 and more shingles, each from two of the size before, and look each size up."""
@@ -130,6 +155,12 @@ class _ItemIndex:
             if partition := self._partitions.get(1 << level):
                 yield from partition.find(signatures, np.repeat(present, counts))
 
+    def _contained_by_hash(self, items: np.ndarray, shingles: np.ndarray) -> list[int]:
+        """Those of the items that a text with these shingles contains, unless hashes collide."""
+        sizes = self._sizes[items]
+        lacking = ~pd.Index(self._hashes[ranges(self._offsets[items], sizes)]).isin(shingles)
+        return items[row_sums(lacking, offsets_of(sizes)) <= self._spare[items]].tolist()
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains."""
         words, width = split_words(texts), self._search.shingle_words
@@ -141,8 +172,9 @@ class _ItemIndex:
                 candidates[text] = np.union1d(candidates.get(text, items), items)
         verified = []
         for text, items in sorted(candidates.items()):
-            held = _shingles(words.of_text(text), width)
-            for item in items.tolist():
+            likely = self._contained_by_hash(items, shingles[offsets[text] : offsets[text + 1]])
+            held = _shingles(words.of_text(text), width) if likely else set()
+            for item in likely:
                 wanted = _shingles(self._words.of_text(item), width)
                 if (shared := len(wanted & held)) / len(wanted) >= self._search.min_containment:
                     verified.append((text, item, shared, len(wanted)))

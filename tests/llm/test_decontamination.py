@@ -1,8 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from marketlens.llm import decontamination
 from marketlens.llm.decontamination import Search, benchmark_leaks, drop_leaks, find_leaks
 from tests.llm.texts import ODD_TEXTS, documents, prose, table_rows, very_long, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -51,6 +53,35 @@ def test_partial_and_scattered_items_of_every_size_match_comparing_every_pair(sp
     assert 100 < len(clean) < 300 and any(leak[3] == 0.8 for leak in expected)
 
 
+@pytest.mark.parametrize("own_words", [2, 8, 12, 30])
+def test_items_of_one_template_match_comparing_every_pair(spark, own_words):
+    template = prose(-1, 24, "east")
+    items = [f"{template} {prose(number, own_words, 'south')}" for number in range(60)]
+    # Each document lacks only words that are the item's own, which is the hardest case for its signature.
+    cut = [" ".join(item.split()[: 24 + own_words - number % 12]) for number, item in enumerate(items)]
+    texts = [f"{prose(number, 150)} {part} {prose(-number, 50)}" for number, part in enumerate(cut)]
+    expected = every_leak(dict(enumerate(texts)), dict(enumerate(items)))
+    assert_same_rows(find_leaks(documents(spark, texts), benchmark(spark, items)).collect(), expected)
+    assert 0 < len({leak[0] for leak in expected}) < len(texts)
+
+
+def test_a_template_alone_fetches_no_item(monkeypatch):
+    template = "which of the following statements is true about"
+    items = [f"{template} {number} {prose(number, 30)}" for number in range(500)]
+    index, fetched = decontamination._ItemIndex(pa.table({"item_id": range(500), "text": items}), Search()), []
+    monkeypatch.setattr(index, "_contained_by_hash", lambda found, _: fetched.append(found.tolist()) or found.tolist())
+    leaks = index.leaks(pa.array([template, f"{template} {prose(1, 200, 'south')}", items[7]]))
+    assert fetched == [[7]] and [len(found) for found in leaks] == [0, 0, 1]
+
+
+@pytest.mark.parametrize("share, words", [(0.07, 11), (0.55, 59), (1.0, 104)])
+def test_other_shares_are_met_exactly(spark, share, words):
+    item = prose(3, 104, "south").split()
+    docs = documents(spark, [" ".join(item[:words]), " ".join(item[: words - 1])])
+    found = find_leaks(docs, benchmark(spark, [" ".join(item)]), search=Search(min_containment=share))
+    assert rows_of(found) == [(0, 0, words - 4, share)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = "Which of these is the largest planet?"
     texts = [very_long() + " WHICH of\nthese, is the largest planet", item, item, "say yes", "Yes!", *ODD_TEXTS[:4]]
