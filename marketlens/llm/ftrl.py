@@ -85,7 +85,8 @@ class Training:
     epochs: int
     # The power to which a feature's scale is raised. A higher one leans more on the most telling features.
     scale_power: float = 1.0
-    # The most labelled documents that are used. Beyond that many, a hash of the id chooses.
+    # The most labelled documents that are used. Beyond that many, a hash of the id chooses within each class, and the
+    # rarer class may fill half of the places.
     max_documents: int = 40_000
     # Features are admitted if this many texts of the rarer class hold them, the most widespread first.
     min_texts: int = 2
@@ -174,6 +175,11 @@ def _epoch(batches: Iterator[pa.RecordBatch], state: np.ndarray, scales: np.ndar
     return np.array([z, n], np.float32)
 
 
+def _sampled_shares(sizes: list[int], limit: int) -> list[float]:
+    """The share of each class to learn from. Each may fill half of the limit, and what the other leaves of its half."""
+    return [min(max(limit / 2, limit - other) / max(size, 1), 1.0) for size, other in zip(sizes, reversed(sizes))]
+
+
 def fit_linear_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -187,18 +193,23 @@ def fit_linear_model(
 
     Labels that are null, anything else, or for a null or unknown id are left out. An id with both labels counts as
     1, and equal texts count once. Other columns are ignored. With nothing to learn from, every score is 0.5.
+
+    Of more labels than `Training.max_documents`, those of the commoner class are thinned first, so that a rare class
+    is learned as well among many labels as among few. The bias is then moved back to the odds of all labels.
     """
     prepare_workers(docs.sparkSession)
     usable = F.col(id_column).isNotNull() & F.col(label_column).try_cast("double").isin(0, 1)
     labels = labels.where(usable).select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
-    sizes = dict(labels.groupBy("label").count().collect())
-    total, limit = sum(sizes.values()), training.max_documents
-    sample = bounded_sample(labels, "id", total, limit, limit).groupBy("id").agg(F.max("label").alias("label"))
+    counted, limit = dict(labels.groupBy("label").count().collect()), training.max_documents
+    sizes = [counted.get(label, 0) for label in (0, 1)]
+    shares = _sampled_shares(sizes, limit)
+    among = limit / F.lit(shares)[F.col("label")]
+    sample = bounded_sample(labels, "id", among, limit, limit).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").select("label", "text")
 
-    with cached(deal_shards(examples, min(total, limit))) as shards:
-        rarer_class = min(sizes, key=lambda label: (sizes[label], -label), default=1)
+    with cached(deal_shards(examples, min(sum(sizes), limit))) as shards:
+        rarer_class = min(counted, key=lambda label: (counted[label], -label), default=1)
         keys = _admitted_keys(shards.where(F.col("label") == rarer_class), features, training)
         vectorise = partial(_vectorise, features=features, keys=keys)
         with cached(shards.mapInArrow(vectorise, "label int, columns array<int>, values array<float>")) as vectors:
@@ -212,7 +223,7 @@ def fit_linear_model(
 
     weights = training.weights(state[0], np.sqrt(state[1])) * scales
     used = np.flatnonzero(weights[:-1])
-    return LinearModel(features, keys[used], weights[used], float(weights[-1]))
+    return LinearModel(features, keys[used], weights[used], float(weights[-1]) + math.log(shares[0] / shares[1]))
 
 
 def classify(

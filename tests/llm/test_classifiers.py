@@ -101,6 +101,23 @@ def test_copies_partitions_and_unusable_labels_do_not_change_the_model(spark, in
     assert model.keys.equals(insult_model.keys) and np.array_equal(model.weights, insult_model.weights)
 
 
+def test_a_rare_class_is_learned_from_a_small_sample_of_many_labels(spark):
+    toxic = [int(number % 100 == 0) for number in range(6000)]
+    docs = documents(spark, [prose(number, 20) + " zorp" * label for number, label in enumerate(toxic)])
+    training = replace(toxicity.TRAINING, max_documents=150)
+    model = toxicity.fit_toxicity_model(docs, labels(spark, toxic), training=training)
+    insulting, harmless = scores(model, f"{prose(-1, 20, 'south')} zorp", prose(-1, 20, "south"))
+    assert insulting > 0.5 and harmless < 0.02
+
+
+def test_thinning_one_class_leaves_the_odds_of_all_labels(spark):
+    # No two texts share a word, so there is nothing to learn but the odds.
+    docs = documents(spark, [str(number) for number in range(8000)])
+    known = labels(spark, [int(number % 10 == 0) for number in range(8000)])
+    model = toxicity.fit_toxicity_model(docs, known, training=replace(toxicity.TRAINING, max_documents=1000))
+    assert scores(model, "unseen") == [pytest.approx(0.1, abs=0.02)]
+
+
 def test_stuffing_is_junk_even_with_a_word_never_seen(spark):
     texts = [prose(n) if n % 3 else f"{prose(n, 1)} " * 60 for n in range(150)]
     known = labels(spark, [int(n % 3 > 0) for n in range(150)])
