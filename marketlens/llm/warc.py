@@ -7,6 +7,7 @@ it can be decoded, or found damaged, by itself. Tasks write one archive each and
 import io
 import struct
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from itertools import chain, islice
@@ -40,6 +41,7 @@ _RUN_LENGTH_BLOCK = 1
 
 _DICTIONARY_BYTES = 32 << 10
 _DICTIONARY_RECORDS = 256
+_RENAMES_AT_ONCE = 64
 
 _RECORDS = pa.schema(
     {
@@ -77,6 +79,16 @@ def _compress(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Recor
             lead = b""
 
 
+def _name_archives(folder: Folder, name: str) -> None:
+    """Give the files of Spark's text writer an archive's suffix, many at once, as an object store copies each."""
+
+    def rename(file: str) -> None:
+        folder.rename_own(f"{name}/{file}", f"{name}/{file.removesuffix('.txt')}.warc.zst")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (file for file in folder.names(name) if file.endswith(".txt"))))
+
+
 def write_archives(
     pages: DataFrame,
     parent: str,
@@ -113,9 +125,7 @@ def write_archives(
         # insists on ending every row with a separator, so it gets one that every Zstandard reader skips.
         lines = stretches.select(F.col("frames").cast("string"))
         lines.write.text(f"{folder.path}/{name}", compression="none", lineSep=_EMPTY_SKIPPABLE_FRAME.decode())
-    for file in folder.names(name):
-        if file.endswith(".txt"):
-            folder.rename_own(f"{name}/{file}", f"{name}/{file.removesuffix('.txt')}.warc.zst")
+    _name_archives(folder, name)
     return f"{folder.path}/{name}"
 
 
