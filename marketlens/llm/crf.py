@@ -1,33 +1,45 @@
-"""The forward-backward algorithm for a batch of linear chains of different lengths."""
+"""The forward-backward algorithm for a batch of linear chains of different lengths.
+
+All chains advance together, one step per pass of a loop, so one long chain would keep that loop running for itself
+alone. It is therefore cut into pieces that advance together too. Each piece is summed up in a transfer matrix, and
+those tell every piece exactly what the rest of its chain says about its first and its last label.
+"""
 
 import numpy as np
 
 from marketlens.llm.arrays import offsets_of, ranges, row_numbers
 
+PIECE_LENGTH = 1024
+# A transfer matrix multiplies a position's work by the number of labels, so beyond this many cutting gains no time.
+_MAX_CUT_LABELS = 16
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each position's chance of each label, and the expected number of steps from each label to each other.
 
-    `scores` has a row per position and a column per label, `offsets` cut its rows into chains, and
-    `transitions[a, b]` is the score of label b after label a. All chains advance together, one step per pass of a
-    loop, so the loop is as long as the longest chain.
-    """
+def _unit_sum(weights: np.ndarray, axis: tuple[int, ...] | None = None) -> np.ndarray:
+    return weights / weights.sum(axis=axis, keepdims=True)
+
+
+def _running(lengths: np.ndarray) -> np.ndarray:
+    """For each step, the number of chains that are long enough to take it."""
+    return np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+
+
+def _smooth(weights: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`forward_backward` on exponentiated scores, in as many passes as the longest chain has positions."""
     lengths = np.diff(offsets)
     # Positions are laid out step by step with the longest chains first, so those still running are always a prefix.
-    running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+    running = _running(lengths)
     steps = offsets_of(running)
     chain_ranks = np.argsort(np.argsort(-lengths, kind="stable"))
     places = steps[ranges(np.zeros_like(lengths), lengths)] + chain_ranks[row_numbers(offsets)]
     spans = (steps[:-2].data, steps[1:-1].data, running[1:].data)
 
-    factors, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
-    chances = np.empty(scores.shape)
-    chances[places] = np.exp(scores - scores.max(axis=1, keepdims=True))
+    chances, ones = np.empty(weights.shape), np.ones((len(factors), 1))
+    chances[places] = weights
     first = chances[: np.count_nonzero(lengths)]
     first /= first @ ones
 
     # Forward, `chances` become those given the chain so far; `expected` holds what the step before contributed.
-    expected = np.empty(scores.shape)
+    expected = np.empty(weights.shape)
     for before, start, count in zip(*spans):
         now = chances[start : start + count]
         now *= np.dot(chances[before : before + count], factors, out=expected[start : start + count])
@@ -41,3 +53,50 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, offsets: np.nd
         pairs += earlier.T.dot(gain)
         earlier *= gain.dot(factors.T)
     return chances.take(places, axis=0), pairs * factors
+
+
+def _transfers(weights: np.ndarray, factors: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each piece, the relative weight of all its labellings that start with label a and end with label b."""
+    order, labels = np.argsort(-lengths), len(factors)
+    starts = starts[order]
+    matrices = np.eye(labels) * weights[starts, None]
+    for step, count in enumerate(_running(lengths)[1:].tolist(), 1):
+        moved = matrices[:count].reshape(-1, labels).dot(factors).reshape(count, labels, labels)
+        matrices[:count] = _unit_sum(moved * weights[starts[:count] + step, None], (1, 2))
+    return matrices[np.argsort(order)]
+
+
+def _across_cuts(transfers: np.ndarray, factors: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chances of the label before and of that after each cut, given its own side of the chain alone.
+
+    A cut is named by the piece that follows it.
+    """
+    last, first = transfers.sum(axis=1), transfers.sum(axis=2)
+    for piece in cuts.tolist():
+        last[piece] = _unit_sum(last[piece - 1].dot(factors).dot(transfers[piece]))
+    for piece in reversed(cuts.tolist()):
+        first[piece - 1] = _unit_sum(transfers[piece - 1].dot(factors.dot(first[piece])))
+    return last[cuts - 1], first[cuts]
+
+
+def forward_backward(
+    scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, piece_length: int = PIECE_LENGTH
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each position's chance of each label, and the expected number of steps from each label to each other.
+
+    `scores` has a row per position and a column per label, `offsets` cut its rows into chains, and
+    `transitions[a, b]` is the score of label b after label a. `piece_length` changes the speed and no result.
+    """
+    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+    factors, lengths = np.exp(transitions - transitions.max()), np.diff(offsets)
+    cuts = ranges(offsets[:-1] + piece_length, np.maximum(lengths - 1, 0) // piece_length, piece_length)
+    if not len(cuts) or len(factors) > _MAX_CUT_LABELS:
+        return _smooth(weights, factors, offsets)
+
+    bounds, starts = np.union1d(offsets, cuts), np.union1d(cuts - piece_length, cuts)
+    transfers = _transfers(weights, factors, starts, bounds[np.searchsorted(bounds, starts, "right")] - starts)
+    before, after = _across_cuts(transfers, factors, np.searchsorted(starts, cuts))
+    weights[cuts] *= before.dot(factors)
+    weights[cuts - 1] *= after.dot(factors.T)
+    chances, pairs = _smooth(weights, factors, bounds)
+    return chances, pairs + _unit_sum(before[:, :, None] * factors * after[:, None], (1, 2)).sum(axis=0)

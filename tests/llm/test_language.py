@@ -26,7 +26,8 @@ def model(spark):
     return fit_language_model(with_clashing_columns(docs))
 
 
-def test_forward_backward_equals_adding_up_every_labelling():
+@pytest.mark.parametrize("piece_length", [1, 2, 4, 5])
+def test_forward_backward_equals_adding_up_every_labelling(piece_length):
     generator, offsets = np.random.default_rng(0), np.array([0, 2, 2, 7, 8, 13])
     scores, transitions = generator.normal(0, 3, (13, 3)), generator.normal(0, 2, (3, 3))
     chances, pairs = np.zeros((13, 3)), np.zeros((3, 3))
@@ -39,12 +40,23 @@ def test_forward_backward_equals_adding_up_every_labelling():
                 chances[cell] += weight
             for step in pairwise(path):
                 pairs[step] += weight
-    found_chances, found_pairs = forward_backward(scores, transitions, offsets)
+    found_chances, found_pairs = forward_backward(scores, transitions, offsets, piece_length)
     assert np.allclose(found_chances, chances) and np.allclose(found_pairs, pairs)
 
 
-def test_extreme_scores_do_not_overflow():
-    chances, _ = forward_backward(np.tile([[5000.0, 0], [0, 5000.0]], (500, 1)), np.eye(2) * 9, np.array([0, 1000]))
+def test_evidence_reaches_across_many_pieces_but_not_into_the_next_chain():
+    scores, transitions, offsets = np.zeros((3600, 2)), np.eye(2) * 12, np.array([0, 3000, 3600])
+    scores[1500, 0] = 20
+    chances, pairs = forward_backward(scores, transitions, offsets, piece_length=100)
+    uncut_chances, uncut_pairs = forward_backward(scores, transitions, offsets, piece_length=3000)
+    assert np.allclose(chances, uncut_chances) and np.allclose(pairs, uncut_pairs)
+    assert chances[:3000, 0].min() > 0.98 and np.allclose(chances[3000:], 0.5)
+
+
+@pytest.mark.parametrize("piece_length", [99, 1000])
+def test_extreme_scores_do_not_overflow(piece_length):
+    scores = np.tile([[5000.0, 0], [0, 5000.0]], (500, 1))
+    chances, _ = forward_backward(scores, np.eye(2) * 9, np.array([0, 1000]), piece_length)
     assert np.allclose(chances, np.tile(np.eye(2), (500, 1)))
 
 
