@@ -1,6 +1,7 @@
 """Every seller's whole dashboard as JSON, for a web server to hand out.
 
 A payload is stored as one small document per entry, so no list is ever gathered or cut, however large its seller.
+Those documents repeat their field names, and a line stands in up to six lists, so the files are gzipped.
 """
 
 from datetime import datetime
@@ -26,13 +27,13 @@ _ENTRY = """
         order_no string, status string, order_ts string, customer_name string, product_name string,
         quantity bigint, sale_price bigint, profit bigint>"""
 
-# These size the export's buckets.
+# These size the export's buckets by the text that a lookup has to parse, not by its compressed size.
 _BYTES_PER_SELLER = 10_000
 _BYTES_PER_LINE = 1000
 
 
 def seller_payloads(warehouse: Warehouse) -> Table:
-    return warehouse.table("seller_payloads", StructType.fromDDL(_ENTRY), format="json")
+    return warehouse.table("seller_payloads", StructType.fromDDL(_ENTRY), format="json", gzip=True)
 
 
 def _flat(entries: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import gzip
 import json
 import re
 from datetime import datetime
@@ -144,3 +145,21 @@ def test_a_payload_lists_orders_newest_first_with_every_value_unchanged(spark, s
     orders = [row for row in seller_payload(warehouse, 1, "month").collect() if row.panel == "all_orders"]
     assert [row.figure for row in orders] == [1, 1, 3, 4]
     assert [{"order_ts": row.order_ts, "product_name": row.product_name} for row in orders] == lines[::-1]
+
+
+@pytest.mark.parametrize("bytes_per_line, buckets", [(1000, 1), (1 << 20, 2)])
+def test_payloads_are_json_that_takes_a_fraction_of_its_length_on_disk(
+    spark, source, output, warehouse, monkeypatch, bytes_per_line, buckets
+):
+    monkeypatch.setattr("marketlens.plans.payloads._BYTES_PER_LINE", bytes_per_line)
+    line = {"platform": "ABLY", "order_ts": datetime(2024, 3, 30), "product_name": "린넨 자켓"}
+    lines = [line | {"user_id": 1 + number % 4, "order_no": str(number)} for number in range(1200)]
+    tables = source(sellers=[{}] * 4, order_ledger=lines)
+    assert_as_defined(dashboard_payload_export(spark, tables, output), "dashboard_payload_export", tables)
+    export = warehouse.output("seller_payloads")
+    assert export.version().buckets == buckets
+    files = [file for folder in export.paths() for file in Path(folder.removeprefix("file:")).glob("part-*")]
+    assert sum(file.stat().st_size for file in files) < 200 * len(lines)
+    entries = [json.loads(text) for file in files for text in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    listed = [entry["line"]["product_name"] for entry in entries if entry["line"]]
+    assert listed == [line["product_name"]] * 6 * len(lines)
