@@ -4,12 +4,14 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from marketlens.cli import jobs
 from marketlens.models import cancellations, categories, forecasts, recommendations, segments
+from marketlens.operators import sizes
 from marketlens.session import configured
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import read_table
@@ -247,6 +249,31 @@ def test_neighbours_are_adjacent_purchases_in_a_history_of_any_length(spark, mon
         assert rows_of(offered, "product_name") == [("4998",), ("4999",), ("5001",)]
 
 
+def test_more_purchases_make_more_tasks_and_the_same_recommendations(spark, source, monkeypatch):
+    lines = [
+        {"customer_name": str(buyer), "product_name": str((buyer + day) % 50), "order_ts": datetime(2023, 1, day)}
+        for buyer in range(500)
+        for day in range(1, 5)
+    ]
+    tables, keep, parts = source(order_ledger=lines), Scratch.keep, []
+    expected = rows_of(recommendations.product_recommendations(spark, tables))
+
+    def keep_and_measure(scratch, rows):
+        kept = keep(scratch, rows)
+        parts.extend(pq.read_metadata(file).num_rows for file in kept.inputFiles())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_measure)
+    monkeypatch.setitem(vars(sizes), "_TASK_ROWS", 500)
+    monkeypatch.setitem(vars(sizes), "_TASK_BYTES", 4096)
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with configured(spark, settings):
+        before = spark.conf.getAll
+        assert rows_of(recommendations.product_recommendations(spark, tables)) == expected
+        assert spark.conf.getAll == before
+    assert len(expected) == 1500 and max(parts) <= 500
+
+
 def test_the_models_also_beat_their_baselines_at_an_earlier_cut_off(spark, large, output, warehouse):
     forecasts.sales_forecast(spark, large, output, date(2023, 9, 3))
     revenue = warehouse.read("sales_forecast_errors").first()
